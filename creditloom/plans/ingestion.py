@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import align, pick, stack
+from creditloom.operators.frames import pick, stack, with_expressions
 from creditloom.operators.upsert import VERSION_TYPES, as_stored, upsert_loans
 from creditloom.session import checkpointed
 from creditloom.sources.csv_files import read_csv_table, write_csv_table
@@ -24,6 +24,7 @@ def ingest_loan_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables["quarantine"] = rejected_lines(checked)
     written = Outputs.at(spark, out_dir).write_tables(tables)
     accepted = stack({source: written[f"accepted/{source}"] for source in LOAN_SOURCES})
+    accepted = with_expressions(accepted, {"status": "'ok'"})
     lines = accepted.unionByName(written["quarantine"], allowMissingColumns=True)
     return pick(lines, "file_name", "line_no", "source", "status", *LOAN_TYPES)
 
