@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 
 from creditloom.functions.sqltext import literal
-from creditloom.functions.text import number_from_digits
 
 # Issue dates are plausible strictly between these two days.
 ISSUE_PERIOD = ("2007-01-01", "2019-01-01")
 
 MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
+# The months of a longer year would overflow a double.
+_MAX_YEAR_DIGITS = 307
+
 
 def parse_date(text: str, separator: str) -> str:
     """Read year, month and day joined by `separator`; anything but a real date gives null."""
@@ -34,5 +36,6 @@ def credit_month_index(text: str) -> str:
     """
     name = f"regexp_extract({text}, '[A-Za-z]+', 0)"
     month = f"greatest(find_in_set({name}, '{MONTH_NAMES}') - 1, 0)"
-    year = number_from_digits(f"regexp_extract({text}, '[A-Za-z]-([0-9]+)', 1)")
+    digits = f"regexp_extract({text}, '[A-Za-z]-0*([0-9]+)', 1)"
+    year = f"IF({digits} = '' OR length({digits}) > {_MAX_YEAR_DIGITS}, NULL, double({digits}))"
     return f"(({year} + IF({year} < 20, 100, 0) - IF({year} > 1900, 1900, 0)) * 12 + {month})"

@@ -10,14 +10,13 @@ UNKNOWN_CODE = -1
 MISSING_SIGNATURE = "dfas"
 
 
-def number_from_digits(digits: str) -> str:
-    """A run of digits as a double; null if it is empty or too long for a double."""
-    return f"nullif(cast(nullif({digits}, '') AS double), double('inf'))"
-
-
 def joined_digits(text: str) -> str:
-    """All ASCII digits of a text read as one number: '10+ years' is 10, '1-2 years' is 12."""
-    return number_from_digits(f"regexp_replace({text}, '[^0-9]+', '')")
+    """All ASCII digits of a text read as one number: '10+ years' is 10, '1-2 years' is 12.
+
+    Text without digits, or with more than a double can hold, gives null.
+    """
+    digits = f"nullif(regexp_replace({text}, '[^0-9]+', ''), '')"
+    return f"nullif(double({digits}), double('inf'))"
 
 
 def code_point(text: str) -> str:

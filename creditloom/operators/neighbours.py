@@ -79,9 +79,11 @@ def _search(sites: DataFrame, cells: Cells, k: int, reach: float) -> DataFrame:
     visitors = lookup(visits, lanes, "block", lane_bytes).selectExpr(
         "block", "pmod(xxhash64(id, block), lanes) AS lane", "id", "packed", "radius"
     )
-    hosts = lookup(home, lanes, "block", lane_bytes).selectExpr(
-        "block", "explode(sequence(0L, lanes - 1)) AS lane", "id", "packed"
+    copies = lookup(home, lanes, "block", lane_bytes).selectExpr(
+        "block", "explode(sequence(0L, lanes - 1))", "id", "packed"
     )
+    # Both sides come from one table, so naming the columns anew tells Spark which is which.
+    hosts = copies.toDF("block", "lane", "id", "packed")
     meetings = visitors.groupBy("block", "lane").cogroup(hosts.groupBy("block", "lane"))
     found = meetings.applyInArrow(lambda lane, block: _search_away(lane, block, k), _PAIR_SCHEMA)
     return pairs.union(found)
