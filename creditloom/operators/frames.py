@@ -69,7 +69,7 @@ def unpack_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the array `features` by one named column per element."""
     columns = list(map(quoted, frame.columns))
     place = frame.columns.index("features")
-    elements = [f"features[{slot}] AS {quoted(name)}" for slot, name in enumerate(features)]
+    elements = [f"get(features, {i}) AS {quoted(name)}" for i, name in enumerate(features)]
     return frame.selectExpr(*columns[:place], *elements, *columns[place + 1 :])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
+from creditloom.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 2_000
@@ -20,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Any key outside this list holds less than one row in HOT_KEYS.
     frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot = F.broadcast(frequent.select(key, F.lit(True).alias("is_hot")))

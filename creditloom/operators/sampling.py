@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.numeric import keyed_hash, keyed_uniform
 from creditloom.functions.sqltext import literal
 from creditloom.operators.frames import aggregate, with_expressions
+from creditloom.session import shuffle_partitions
 
 TICKET_BITS = 63
 BITS_PER_PASS = 12
@@ -57,10 +58,9 @@ def repeat_rows(rows: DataFrame, times: str, counter: str) -> DataFrame:
     """
     few = rows.where(f"{times} BETWEEN 1 AND {REPEATS_PER_TASK}").selectExpr("*", "0L AS chunk")
     chunks = f"explode(sequence(0L, {times} - 1, {REPEATS_PER_TASK})) AS chunk"
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     many = rows.where(f"{times} > {REPEATS_PER_TASK}").selectExpr("*", chunks)
     numbers = f"explode(sequence(chunk, least(chunk + {REPEATS_PER_TASK}, {times}) - 1))"
-    chunked = few.union(many.repartition(partitions))
+    chunked = few.union(many.repartition(shuffle_partitions(rows.sparkSession)))
     return with_expressions(chunked, {counter: numbers}).drop("chunk", times)
 
 
