@@ -70,8 +70,8 @@ class Network:
         The network sees the values, gaps at the mean of the training noise, and then the mask.
         """
         observed = ~np.isnan(values)
-        estimates = self.outputs(np.hstack([np.where(observed, values, NOISE_CEILING / 2), observed]))
-        return np.where(observed, values, estimates)
+        given = np.where(observed, values, NOISE_CEILING / 2)
+        return np.where(observed, values, self.outputs(np.hstack([given, observed])))
 
     def score(self, vector: Column | str) -> Column:
         """As a classifier: the default probability for an array of inputs."""

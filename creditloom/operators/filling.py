@@ -115,11 +115,25 @@ def compare_fill_methods(fitted: DataFrame, truth: DataFrame, columns: Sequence[
     return aggregate(errors, ["method", "column_name"], cells="sum(n)", rmse=rmse)
 
 
-def imputation_error(cells: DataFrame) -> DataFrame:
-    """The `rmse` of `estimate` against `truth`, per `feature` and over 'all' of them.
+def hide_cells(rows: DataFrame, share: float, key: str, seed: int) -> DataFrame:
+    """Make each cell of `features` missing with the given chance, and move it to `truths`."""
+    hidden = f"{keyed_uniform(seed, quoted(key), 'slot')} < {literal(share)}"
+    parts = {"features": f"IF({hidden}, NULL, cell)", "truths": f"IF({hidden}, cell, NULL)"}
+    lists = {name: f"transform(features, (cell, slot) -> {part})" for name, part in parts.items()}
+    return with_expressions(rows, lists)
+
+
+def imputation_error(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `rmse` of the lists `features` against `truths`, per `feature` and over 'all' of them.
 
     Cells without a truth are not judged. `baseline_rmse` is the error of each feature's mean.
     """
+    names = array_of(map(literal, features))
+    cells = (
+        with_blank_row(pick(rows, "truths", "features"))
+        .selectExpr("*", f"posexplode({names}) AS (slot, feature)")
+        .selectExpr("feature", "truths[slot] AS truth", "features[slot] AS estimate")
+    )
     per_feature = aggregate(
         cells,
         ["feature"],

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
-from creditloom.session import shuffle_partitions
+from creditloom.session import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 2_000
 
+_ID_BYTES = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per `key`; null without a match.
@@ -31,3 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
     salted_rows = rows.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("is_hot")
     copies = table.join(hot, key, "left").withColumn("salt", F.expr(every_salt)).drop("is_hot")
     return salted_rows.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a `flag` that tells whether a row's numeric `key` occurs in `listing`."""
+    listed = checkpointed(listing.select(key, F.lit(True).alias(flag)).distinct())
+    return lookup(rows, listed, key, listed.count() * _ID_BYTES).fillna({flag: False})

@@ -39,14 +39,12 @@ _AUC = """try_divide(
     2D * sum(positives) * sum(negatives))"""
 
 
-def label_logged_scores(score_log: DataFrame, loans: DataFrame) -> DataFrame:
-    """Give each logged score, counted once, the label of its loan. The log may be a stream.
+def label_logged_scores(scores: DataFrame, loans: DataFrame) -> DataFrame:
+    """Give each logged score the label of its loan. The scores may be a stream.
 
-    Copies go first, so a loan brings at most one row per run and epoch to the join.
+    They must be free of copies, so that a loan brings at most a row per run and epoch to the join.
     """
-    keys = ["run_name", "epoch", "loan_id"]
-    scores = nans_as_nulls(pick(score_log, *keys, "score")).dropDuplicates(keys)
-    return scores.join(pick(loans, "loan_id", LABEL), "loan_id", "left")
+    return nans_as_nulls(scores).join(pick(loans, "loan_id", LABEL), "loan_id", "left")
 
 
 def threshold_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 
@@ -12,14 +13,17 @@ from creditloom.operators.categories import DICTIONARY_COLUMNS, CategoryDictiona
 from creditloom.operators.derivation import DERIVED_TYPES, derive
 from creditloom.operators.frames import aggregate, stack
 from creditloom.operators.one_hot import ONE_HOT_COLUMNS, Vocabulary
-from creditloom.operators.scaling import Bounds
-from creditloom.session import checkpointed, concurrently
+from creditloom.operators.scaling import Bounds, MinMaxScale
+from creditloom.session import checkpointed, concurrently, for_each
 from creditloom.sources.schemas import INTERNET, LABEL, PUBLIC, TABLE_TYPES, ddl
 from creditloom.sources.storage import Folder
 from creditloom.sources.tables import LabelCodes, label_codes_from
 
 PLAIN_COLUMNS = [name for name in DERIVED_TYPES if name not in ONE_HOT_COLUMNS + DICTIONARY_COLUMNS]
 
+# This many derived columns still compile into one fused method; more would fall out of it.
+COLUMNS_PER_SCAN = 12
+
 LAYOUT_SCHEMA = (
     "feature string, slot int, min_val double, max_val double, range_val double, "
     "in_public boolean, in_internet boolean"
@@ -48,7 +52,7 @@ class Preparation:
     def fit(cls, public: DataFrame, internet: DataFrame, label_codes: LabelCodes) -> Preparation:
         """Fit the dictionaries on the public loans, and the vocabulary and bounds on both sources.
 
-        The three fits read different columns and run side by side. The bounds of the encoded
+        The fits read different columns and run side by side. The bounds of the encoded
         features follow from their counts, so no loan has to be encoded to find them.
         """
         derived = {
@@ -56,24 +60,25 @@ class Preparation:
             INTERNET: derive(internet, INTERNET, label_codes),
         }
         both = stack(derived)
-        (dictionaries, top_scores), vocabulary, extremes = concurrently(
+        (dictionaries, top_scores), vocabulary, plain_bounds, census = concurrently(
             public.sparkSession,
             lambda: _fit_dictionaries(public),
             lambda: Vocabulary.fit(both),
-            lambda: _find_extremes(both),
+            lambda: _fit_plain_bounds(both),
+            lambda: _take_census(both),
         )
 
         columns = {source: set(frame.columns) for source, frame in derived.items()}
         layout = {}
         for column in DERIVED_TYPES:
             sources = [source for source in derived if column in columns[source]]
-            rows = sum(extremes[source] for source in sources)
+            rows = sum(census[source] for source in sources)
             if column in ONE_HOT_COLUMNS:
                 bounds = _indicator_bounds(vocabulary, column, rows)
             elif column in DICTIONARY_COLUMNS:
-                bounds = _group_bounds(dictionaries, column, top_scores, extremes[column])
+                bounds = _group_bounds(dictionaries, column, top_scores, census[column])
             else:
-                bounds = {column: Bounds(*extremes[column])}
+                bounds = {column: plain_bounds[column]}
             for name in bounds:
                 layout[name] = Feature(bounds[name], PUBLIC in sources, INTERNET in sources)
         return cls(label_codes, vocabulary, dictionaries, dict(sorted(layout.items())))
@@ -167,15 +172,20 @@ def _fit_dictionaries(public: DataFrame) -> tuple[CategoryDictionaries, dict[str
     return CategoryDictionaries(entries, fitted.columns), top_scores
 
 
-def _find_extremes(both: DataFrame) -> Row:
-    """Rows per source, bounds per plain column, and whether a dictionary column never varies."""
+def _fit_plain_bounds(both: DataFrame) -> dict[str, Bounds]:
+    groups = list(batched(PLAIN_COLUMNS, COLUMNS_PER_SCAN))
+    scales = for_each(both.sparkSession, groups, lambda columns: MinMaxScale.fit(both, columns))
+    return {name: bounds for scale in scales.values() for name, bounds in scale.bounds.items()}
+
+
+def _take_census(both: DataFrame) -> Row:
+    """The rows of each source, and for each dictionary column whether it never varies."""
     rows = {source: f"count_if(source = '{source}')" for source in (PUBLIC, INTERNET)}
-    bounds = {name: f"array(double(min({name})), double(max({name})))" for name in PLAIN_COLUMNS}
     is_constant = {
         name: f"count({name}) = count(1) AND min({name}) = max({name})"
         for name in DICTIONARY_COLUMNS
     }
-    return aggregate(both, [], **rows, **bounds, **is_constant).first()
+    return aggregate(both, [], **rows, **is_constant).first()
 
 
 def _indicator_bounds(vocabulary: Vocabulary, column: str, rows: int) -> dict[str, Bounds]:

@@ -18,6 +18,7 @@ from creditloom.operators.frames import (
     with_expressions,
 )
 from creditloom.operators.ranking import exact_quantiles, value_counts, with_rank
+from creditloom.session import checkpointed
 
 # A column with fewer distinct values is taken for a category.
 LOW_CARDINALITY = 20
@@ -30,19 +31,27 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of all columns of numeric tables."""
-    summary = {
-        "n": "count(value)",
-        "mean_val": "avg(value)",
-        "std_val": "stddev_samp(value)",
-        "min_val": "min(value)",
-        "max_val": "max(value)",
-    }
+    """Count, mean, deviation, extremes and exact quartiles of all columns of numeric tables.
+
+    Each table is scanned once, for the counts of its distinct values; the rest follows from those.
+    """
     keys = ["source", "column_name"]
-    moments = stack({name: _per_column(table, **summary) for name, table in tables.items()})
-    counts = stack({name: value_counts(table, table.columns) for name, table in tables.items()})
+    counts = checkpointed(
+        stack({name: value_counts(with_blank_row(t), t.columns) for name, t in tables.items()})
+    )
+    summary = aggregate(
+        counts,
+        keys,
+        n="sum(cells)",
+        mean_val="IF(min(value) = max(value), min(value), sum(cells * value) / sum(cells))",
+        min_val="min(value)",
+        max_val="max(value)",
+    )
+    # The summary has one row per column of the schemas, whatever the size of the tables.
+    spread = "sqrt(try_divide(sum(cells * pow(value - mean_val, 2)), n - 1))"
+    moments = aggregate(counts.join(F.broadcast(summary), keys), summary.columns, std_val=spread)
     picked = {f"q{25 * k}": f"max(IF(k = {k}, quantile, NULL))" for k in (1, 2, 3)}
-    quartiles = aggregate(exact_quantiles(counts, keys, 4), keys, **picked)
+    quartiles = aggregate(exact_quantiles(counts, keys, 4, counts.count()), keys, **picked)
     described = moments.join(quartiles, keys, "left")
     return pick(described, *keys, "n", "mean_val", "std_val", "min_val", *picked, "max_val")
 

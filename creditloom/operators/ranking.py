@@ -67,18 +67,21 @@ def with_rank(
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the `cells` with each distinct non-null `value` of each numeric `column_name`."""
-    counts = aggregate_columns(frame, columns, by=["value"], cells="count(1)")
-    return counts.where("value IS NOT NULL")
+    """Count the `cells` with each distinct `value` of each numeric `column_name`; 0 for null."""
+    return aggregate_columns(frame, columns, by=["value"], cells="count(value)")
 
 
-def exact_quantiles(counts: DataFrame, by: Sequence[str], parts: int | str) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, by: Sequence[str], parts: int | str, rows: int | None = None
+) -> DataFrame:
     """Per group, the `quantile` at `k / parts` for each `k` from 0 to `parts`.
 
     `counts` gives the `cells` of each distinct `value`; `parts` may be an expression over `by`.
     Positions are worked out in integers, and values between two positions are interpolated.
+    `rows` is as in `running_totals`.
     """
-    spans = running_totals(counts, by, ["value"], "cells").selectExpr(
+    observed = counts.where("value IS NOT NULL")
+    spans = running_totals(observed, by, ["value"], "cells", rows).selectExpr(
         "*", f"{parts} AS parts", f"explode(sequence(0, {parts})) AS k"
     )
     below, above = "((total - 1) * k) DIV parts", "((total - 1) * k + parts - 1) DIV parts"
@@ -92,9 +95,9 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], parts: int | str) -> D
     return neighbours.selectExpr(*by, "k", "low + (high - low) * fraction AS quantile")
 
 
-def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def exact_medians(counts: DataFrame, by: Sequence[str], rows: int | None = None) -> DataFrame:
     """Per group, the `median` of counted values."""
-    return exact_quantiles(counts, by, 2).where("k = 1").selectExpr(*by, "quantile AS median")
+    return exact_quantiles(counts, by, 2, rows).where("k = 1").selectExpr(*by, "quantile AS median")
 
 
 def _window_totals(

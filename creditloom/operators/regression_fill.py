@@ -56,7 +56,9 @@ def fill_by_chained_regression(
     columns = [name for name in columns if found[name].mean is not None]
     if not columns:
         return frame
-    chain = _Chain(*np.array([found[name][1:] for name in columns]).T)
+    means, lows, highs = np.array([found[name][1:] for name in columns]).T
+    # The clip makes a constant column's mean exact, so that it drops out of the fits.
+    chain = _Chain(means.clip(lows, highs), lows, highs)
 
     vector = array_of(map(quoted, columns))
     has_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in columns)
@@ -80,16 +82,16 @@ class _Chain:
     sweeps: tuple[np.ndarray, ...] = ()
 
     def _design(self, values: np.ndarray) -> np.ndarray:
-        centres = self.means.clip(self.lows, self.highs)
-        return np.column_stack([values - centres, np.ones(len(values))])
+        return np.column_stack([values - self.means, np.ones(len(values))])
 
     def fill(self, values: np.ndarray) -> np.ndarray:
         missing = np.isnan(values)
-        current = np.where(missing, self.means.clip(self.lows, self.highs), values)
+        current = np.where(missing, self.means, values)
         rows = np.flatnonzero(missing.any(axis=1))
         for fits in self.sweeps:
-            predicted = (self._design(current[rows]) @ fits + self.means).clip(self.lows, self.highs)
-            current[rows] = np.where(missing[rows], predicted, values[rows])
+            predicted = self._design(current[rows]) @ fits + self.means
+            in_range = predicted.clip(self.lows, self.highs)
+            current[rows] = np.where(missing[rows], in_range, values[rows])
         return current
 
     def cross_products(self, values: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.numeric import keyed_hash, keyed_uniform
 from creditloom.functions.sqltext import literal
-from creditloom.operators.frames import aggregate, with_expressions
+from creditloom.operators.frames import aggregate, pick, with_expressions
+from creditloom.operators.lookup import flag_listed
 from creditloom.session import shuffle_partitions
 
 TICKET_BITS = 63
@@ -70,3 +71,14 @@ def number_copies(rows: DataFrame) -> DataFrame:
     Copies are counted before the shuffle, where a window would send them all to one task.
     """
     return repeat_rows(aggregate(rows, rows.columns, copies="count(1)"), "copies", "copy_no")
+
+
+def drawn_copies(rows: DataFrame, tickets: DataFrame, key: str, drawn: str) -> DataFrame:
+    """The whole rows behind the `drawn` tickets, which are `number_copies` of the rows' keys.
+
+    Whether a key's first copy is drawn shows in the row itself, and few keys have further copies.
+    So the rows that are not drawn are dropped where they are read, without being shuffled.
+    """
+    flagged = flag_listed(rows, tickets.where(f"copy_no > 0 AND {drawn}"), key, "later_copy_drawn")
+    candidates = with_expressions(flagged, {"copy_no": "0L"}).where(f"{drawn} OR later_copy_drawn")
+    return number_copies(pick(candidates, *rows.columns)).where(drawn).drop("copy_no")

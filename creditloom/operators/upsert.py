@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditloom.operators.frames import aggregate, pick, with_expressions
+from creditloom.operators.lookup import flag_listed
 
 # Where a stored row came from, by falling precedence. All are null for a row never delivered.
 VERSION_TYPES = {"sent_at": "timestamp", "file_name": "string", "line_no": "bigint"}
@@ -23,9 +24,9 @@ def upsert_loans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     deliveries change nothing. `outcome` tells whether a delivered loan was in the first version
     ('updated') or not ('inserted').
     """
-    touched = delivered.select("loan_id").distinct()
+    flagged = flag_listed(stored, delivered, "loan_id", "touched")
     challengers = with_expressions(delivered, {"outcome": "'inserted'"})
-    contested = stored.join(touched, "loan_id", "left_semi").unionByName(challengers)
+    contested = flagged.where("touched").drop("touched").unionByName(challengers)
     winners = aggregate(
         contested,
         ["loan_id"],
@@ -36,4 +37,4 @@ def upsert_loans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         winners.select("newest.*", "was_stored"),
         {"outcome": "IF(was_stored, 'updated', 'inserted')"},
     )
-    return stored.join(touched, "loan_id", "left_anti").unionByName(pick(changed, *stored.columns))
+    return pick(flagged.where("NOT touched"), *stored.columns).union(pick(changed, *stored.columns))

@@ -33,6 +33,7 @@ _CONVERTED = f"""(SELECT * REPLACE (
         IF(source = 'train_internet', {each(_LABEL_CODE, ["work_type"])}, NULL) AS work_type,
         {each(DIGITS + " AS {0}", ["work_year", "sub_class"])},
         {CLASS_POINT} AS class, {_CREDIT_MONTH} AS earlies_credit_mon),
+    work_year AS work_year_text,
     (work_year IS NULL OR contains(work_year, '+'))::INT AS work_over_10ys FROM {_DATED})"""
 
 # Per cleaned column: the cap, the condition for a value that is too low, and what that becomes.
@@ -86,24 +87,29 @@ _LACKING = {
 CLEANED_COLUMNS = [*_CAPPED, *_RANGES]
 
 
-def _rules(capped: dict, ranges: dict) -> str:
+def _rules(capped: dict, ranges: dict, keep_gaps: bool = False) -> str:
     caps = [
-        f"""CASE WHEN {_LACKING.get(c, "false")} THEN NULL WHEN "{c}" {too_low} THEN {low}
-            ELSE least(coalesce("{c}", {cap}), {cap}) END AS "{c}" """
+        f"""CASE WHEN {_LACKING.get(c, "false")} OR "{c}" IS NULL AND {keep_gaps} THEN NULL
+            WHEN "{c}" {too_low} THEN {low} ELSE least(coalesce("{c}", {cap}), {cap}) END AS "{c}"
+        """
         for c, (cap, too_low, low) in capped.items()
     ]
     valid = [f'IF("{c}" BETWEEN {a} AND {b}, "{c}", NULL) AS "{c}"' for c, (a, b) in ranges.items()]
     return ", ".join(caps + valid)
 
 
-def cleaned(rows: str) -> str:
-    """Rows with all raw columns after the standard cleaning."""
+_STANDARD_RULES = _rules(_CAPPED, _RANGES)
+
+
+def cleaned(rows: str, rules: str = _STANDARD_RULES) -> str:
+    """Rows with all raw columns after cleaning."""
     return f"""(SELECT * REPLACE (IF(early_return_amount > 0 OR early_return_amount_3mon > 0,
                                      1, early_return) AS early_return)
-        FROM (SELECT * REPLACE ({_rules(_CAPPED, _RANGES)}) FROM {rows}))"""
+        FROM (SELECT * REPLACE ({rules}) FROM {rows}))"""
 
 
-ISSUE_DATES = f"SELECT source, loan_id, issued, epoch_day, issue_year, issue_dayofweek FROM {_DATED}"
+ISSUE_DATES = f"""SELECT source, loan_id, issued, epoch_day, issue_year, issue_dayofweek
+    FROM {_DATED}"""
 
 CREDIT_MONTHS = f"SELECT source, loan_id, {_CREDIT_MONTH} AS earlies_credit_mon FROM {ALL_LOANS}"
 
@@ -125,10 +131,24 @@ _LOGGED = """total_loan interest monthly_payment debt_loan_ratio del_in_18month
     known_outstanding_loan recircle_b recircle_u f0 f2 f3 f4 f5 early_return_amount
     early_return_amount_3mon income""".split()
 
-DERIVED_FEATURES = f"""
-    SELECT * EXCLUDE (user_id, policy_code, issue_date, sub_class, issued, epoch_day, is_default)
+
+def _extended(rows: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (user_id, policy_code, issue_date, sub_class, issued, epoch_day,
+                      work_year_text, is_default)
              REPLACE ({each("ln(1 + IF({0} > -1, {0}, NULL)) AS {0}", _LOGGED)}), is_default
     FROM (SELECT * REPLACE ((class - 65) * 6 + coalesce(sub_class, 0) AS class),
               IF(offsprings > 0, 1, offsprings) AS havent_springs,
               monthly_payment * year_of_loan / debt_loan_ratio AS income
-          FROM {cleaned(_CONVERTED)})"""
+          FROM {rows})"""
+
+
+DERIVED_FEATURES = _extended(cleaned(_CONVERTED))
+
+DERIVED_FEATURES_WITH_GAPS = _extended(
+    cleaned(
+        f"""(SELECT * REPLACE (contains(work_year_text, '+')::INT AS work_over_10ys)
+            FROM {_CONVERTED})""",
+        _rules(_CAPPED | _OPTIONAL_CAPPED, _RANGES | _OPTIONAL_RANGES, keep_gaps=True),
+    )
+)

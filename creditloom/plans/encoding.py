@@ -20,6 +20,8 @@ from creditloom.sources.schemas import INTERNET, LOAN_SOURCES, PUBLIC, TRAINING_
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
 
+ONE_HOT_BINS = ("issue_year_bin", "house_exist_bin", "earlies_credit_mon_bin")
+
 _COUNTED = ("column_name", "category", "loans", "defaults", "share", "score")
 
 
@@ -123,6 +125,13 @@ def assign_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(binned, "source", "loan_id", *(f"{column}_bin" for column in BIN_COUNTS))
 
 
+def one_hot_encode_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin all loans and one-hot encode the bins, except the grade's, whose order is informative."""
+    binned = assign_quantile_bins(spark, data_dir)
+    training = binned.where(f"source IN {TRAINING_SOURCES}")
+    return Vocabulary.fit(training, ONE_HOT_BINS).encode(binned)
+
+
 def _coded_loans(tables: Tables) -> dict[str, DataFrame]:
     codes = tables.label_codes()
     return {

@@ -104,3 +104,10 @@ ASSIGNED_BINS = f"""
         SELECT *, lead(edge) OVER (PARTITION BY column_name ORDER BY edge) AS top
         FROM ({BIN_EDGES}))
     SELECT source, loan_id, {each(_BIN, _BINNED)} FROM ({DERIVED_FEATURES})"""
+
+_BIN_INDICATORS = """list_transform(
+    (SELECT coalesce(list(DISTINCT {0}_bin ORDER BY {0}_bin), []) FROM binned
+     WHERE source != 'test_public' AND {0}_bin IS NOT NULL),
+    lambda bin: (bin IS NOT DISTINCT FROM {0}_bin)::INT) AS {0}_bin"""
+ONE_HOT_BINS = f"""WITH binned AS MATERIALIZED ({ASSIGNED_BINS})
+    SELECT source, loan_id, class_bin, {each(_BIN_INDICATORS, _BINNED[1:])} FROM binned"""

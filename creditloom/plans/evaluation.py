@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import NULL_DOUBLE, array_of, literal
+from creditloom.functions.sqltext import NULL_DOUBLE, array_of
 from creditloom.operators.filling import imputation_error
 from creditloom.operators.frames import pick, stack, with_blank_row, with_expressions
 from creditloom.operators.metrics import (
@@ -20,7 +20,7 @@ from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
 
 EPOCH_KEYS = ["run_name", "epoch"]
-PUBLIC_ONLY_FEATURES = ("known_outstanding_loan", "known_dero", "app_type")
+PUBLIC_ONLY = ("known_outstanding_loan", "known_dero", "app_type")
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +64,11 @@ def evaluate_saved_imputer(
     model, _ = saved_models(tables, Outputs.at(spark, out_dir), "imputer")
     hidden = with_expressions(
         prepared_loans(tables, model.preparation, PUBLIC),
-        {"truths": array_of(PUBLIC_ONLY_FEATURES)} | dict.fromkeys(PUBLIC_ONLY_FEATURES, NULL_DOUBLE),
+        {"truths": array_of(PUBLIC_ONLY), **dict.fromkeys(PUBLIC_ONLY, NULL_DOUBLE)},
     )
-    refilled = with_blank_row(pick(model.fill(hidden, PUBLIC_ONLY_FEATURES), "truths", "features"))
-    cells = array_of(
-        f"struct({literal(name)} AS feature, truths[{slot}] AS truth, features[{slot}] AS estimate)"
-        for slot, name in enumerate(PUBLIC_ONLY_FEATURES)
-    )
-    return imputation_error(refilled.selectExpr(f"inline({cells})"))
+    return imputation_error(model.fill(hidden, PUBLIC_ONLY), PUBLIC_ONLY)
 
 
 def _labelled_log(tables: Tables) -> DataFrame:
-    return label_logged_scores(tables.raw("score_log"), tables.raw(PUBLIC))
+    scores = pick(tables.raw("score_log"), *EPOCH_KEYS, "loan_id", "score").distinct()
+    return label_logged_scores(scores, tables.raw(PUBLIC))

@@ -19,7 +19,7 @@ _PLAIN = """total_loan year_of_loan interest monthly_payment class work_year hou
     f3 f4 early_return early_return_amount early_return_amount_3mon house_loan_status offsprings f5
     issue_year work_over_10ys havent_springs income""".split()
 _PUBLIC_ONLY = ("known_outstanding_loan", "known_dero", "app_type")
-_INTERNET_ONLY = ("work_type", "house_loan_status", "marriage", "offsprings", "f5", "havent_springs")
+_INTERNET_ONLY = tuple("work_type house_loan_status marriage offsprings f5 havent_springs".split())
 _TREE_BLOCKS = ["employer_type", "industry", "censor_status", "use", "issue_dayofweek"]
 _FLAGS = ("initial_list_status", "app_type", "early_return", "work_over_10ys")
 
@@ -74,7 +74,7 @@ _PREPARED = f"""
 
 
 def imputed(hidden: tuple[str, ...] = ()) -> str:
-    """A WITH clause up to `imputed`: rows with the imputer's `known`, `given` and `filled` lists."""
+    """A WITH clause up to `imputed`: rows with the lists `known`, `given` and `filled`."""
     slots = """(SELECT list(layout.slot + 1 ORDER BY input.slot) FROM model_inputs input
         LEFT JOIN layout ON layout.feature = input.feature AND %s WHERE model_name = 'imputer')"""
     visible = f"NOT list_contains({list(hidden)}, layout.feature)"
@@ -90,7 +90,7 @@ def imputed(hidden: tuple[str, ...] = ()) -> str:
 
 
 def filled_for(name: str, condition: str = "true") -> str:
-    """The `filled` values of those of a network's features that meet the condition, in its order."""
+    """The `filled` values of those of a network's features that meet a condition, in order."""
     return f"""list_select(filled, (
         SELECT list(imputer.slot + 1 ORDER BY wanted.slot)
         FROM model_inputs wanted JOIN model_inputs imputer USING (feature)

@@ -24,10 +24,9 @@ CLAMPED_AND_RESTORED = f"""SELECT source, loan_id, {each(_CLAMPED + " AS {0}", _
         {each(f"{_CLAMPED} * {_WIDTH} + {_LOW} AS {{0}}_restored", _MEASURES)}
     FROM {ALL_LOANS} WHERE source != 'train_internet'"""
 
-_STANDARD = """CASE WHEN count({0}) PUBLIC < 2 THEN NULL WHEN min({0}) PUBLIC = max({0}) PUBLIC THEN 0
-    ELSE ({0} - avg({0}) PUBLIC) / stddev_samp({0}) PUBLIC END AS {0}""".replace(
-    "PUBLIC", "FILTER (source = 'train_public') OVER ()"
-)
+_FITTED = "({0}) FILTER (source = 'train_public') OVER ()"
+_STANDARD = f"""CASE WHEN count{_FITTED} < 2 THEN NULL WHEN min{_FITTED} = max{_FITTED} THEN 0
+    ELSE ({{0}} - avg{_FITTED}) / stddev_samp{_FITTED} END AS {{0}}"""
 STANDARDISED = f"SELECT source, loan_id, {each(_STANDARD, _SCALED)} FROM {ALL_LOANS}"
 
 MARKED_GAPS = f"""SELECT loan_id, {each('coalesce("{0}", -1) AS "{0}"', numeric_columns(INTERNET))}

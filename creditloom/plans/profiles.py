@@ -10,6 +10,7 @@ from creditloom.operators.cleaning import audit_cleaning
 from creditloom.operators.derivation import derive
 from creditloom.operators.frames import aggregate, pick, stack, with_expressions
 from creditloom.operators.ranking import exact_medians
+from creditloom.session import checkpointed
 from creditloom.sources.schemas import (
     INTERNET,
     LABEL,
@@ -81,16 +82,19 @@ def default_share_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
         TRAINING_SOURCES, each=lambda loans, source: derive(with_expressions(loans, grade), source)
     )
     keys = ["source", "grade"]
+    incomes = loans.selectExpr(*keys, LABEL, "income AS value")
+    counts = checkpointed(
+        aggregate(incomes, [*keys, "value"], cells="count(1)", defaults=f"count_if({LABEL} = 1)")
+    )
     totals = aggregate(
-        loans,
+        counts,
         keys,
-        loans="count(1)",
-        defaults=f"count_if({LABEL} = 1)",
-        default_share=f"count_if({LABEL} = 1) / count(1)",
-        mean_income="avg(income)",
+        loans="sum(cells)",
+        defaults="sum(defaults)",
+        default_share="sum(defaults) / sum(cells)",
+        mean_income="sum(cells * value) / sum(cells) FILTER (WHERE value IS NOT NULL)",
     )
-    incomes = loans.selectExpr(*keys, "income AS value").where("value IS NOT NULL")
-    medians = exact_medians(aggregate(incomes, incomes.columns, cells="count(1)"), keys)
+    medians = exact_medians(counts, keys, counts.count())
     return totals.join(medians.withColumnRenamed("median", "median_income"), keys, "left")
 
 

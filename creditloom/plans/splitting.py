@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.frames import stack
-from creditloom.operators.sampling import chance_draw, exact_draw, number_copies
-from creditloom.session import concurrently
+from creditloom.operators.sampling import chance_draw, drawn_copies, exact_draw, number_copies
+from creditloom.session import checkpointed, concurrently
 from creditloom.sources.schemas import INTERNET, LABEL, PUBLIC, TRAINING_SOURCES
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
@@ -32,7 +32,7 @@ def split_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     public, internet = tables.raw(PUBLIC), tables.raw(INTERNET)
-    tickets = number_copies(internet.select("loan_id"))
+    tickets = checkpointed(number_copies(internet.select("loan_id")))
     held_out, sampled = concurrently(
         spark,
         lambda: draw_holdout(public),
@@ -42,7 +42,7 @@ def split_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
         {
             "raw/train": public.where(f"NOT {held_out}"),
             "raw/holdout": public.where(held_out),
-            "raw/sample": number_copies(internet).where(sampled).drop("copy_no"),
+            "raw/sample": drawn_copies(internet, tickets, "loan_id", sampled),
         }
     )
     return stack(

@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One preparation alone compiles dozens of classes, and the default of 100 would evict them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **WIDE_TABLE_SETTINGS,
 }
 
@@ -78,6 +81,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def for_each(spark: SparkSession, keys: Collection[str], action: Callable[[str], Any]) -> dict:
+def for_each(spark: SparkSession, keys: Collection, action: Callable[[Any], Any]) -> dict:
     """Run an action for several keys, such as table names, side by side."""
     return dict(zip(keys, concurrently(spark, *(partial(action, key) for key in keys))))

@@ -17,6 +17,18 @@ ID_COLUMNS = ("loan_id", "user_id")
 # What each source puts between the year, month and day of an issue date.
 DATE_SEPARATORS = {PUBLIC: "/", INTERNET: "-", UNLABELLED: "/"}
 
+# The known text labels of each column. A label's code is its position, unless the data folder
+# brings its own table `label_codes`.
+KNOWN_LABELS = {
+    "employer_type": "政府机构 世界五百强 幼教与中小学校 高等教育机构 普通企业 上市企业".split(),
+    "industry": """
+        金融业 公共服务、社会组织 文化和体育业 信息传输、软件和信息技术服务业 制造业 住宿和餐饮业
+        建筑业 电力、热力生产供应业 房地产业 交通运输、仓储和邮政业 批发和零售业 农、林、牧、渔业
+        采矿业 国际组织
+    """.split(),
+    "work_type": "职员 其他 工人 工程师 公务员".split(),
+}
+
 # Every raw loan column with its type, in the order of a table that stacks all sources.
 LOAN_TYPES = {
     "loan_id": "bigint",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.sqltext import quoted
 from creditloom.operators.frames import collect_bounded, nans_as_nulls, stack
 from creditloom.session import WIDE_TABLE_SETTINGS, apply_defaults
-from creditloom.sources.schemas import LOAN_SOURCES, TABLE_TYPES, ddl
+from creditloom.sources.schemas import KNOWN_LABELS, LOAN_SOURCES, TABLE_TYPES, ddl
 from creditloom.sources.storage import Folder
 
 LabelCodes = dict[str, dict[str, int]]
@@ -29,15 +29,14 @@ class Tables:
         self.spark = spark
         self.folder = Folder(spark, str(data_dir))
 
-    def _file_name(self, name: str) -> str:
-        for file_name in (f"{name}.parquet", f"{name}.csv"):
-            if self.folder.has(file_name):
-                return file_name
-        raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {self.folder.path}")
+    def _find(self, name: str) -> str | None:
+        return next(filter(self.folder.has, (f"{name}.parquet", f"{name}.csv")), None)
 
     def raw(self, name: str) -> DataFrame:
         """A table as stored, in its declared schema."""
-        types, file_name = TABLE_TYPES[name], self._file_name(name)
+        types, file_name = TABLE_TYPES[name], self._find(name)
+        if file_name is None:
+            raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {self.folder.path}")
         if file_name.endswith(".parquet"):
             return self.folder.read_frame(name, ddl(types))
         texts = self.spark.read.csv((self.folder / file_name).path, header=True, escape='"')
@@ -53,9 +52,8 @@ class Tables:
         A table too small to give each core a file split is dealt out over the cores. Larger
         tables are left as they are, so this never shuffles more than a few megabytes per core.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self.folder.size_of(self._file_name(source))
-        loans = self.loans(source)
+        loans, cores = self.loans(source), self.spark.sparkContext.defaultParallelism
+        size = self.folder.size_of(self._find(source))
         if not SPREAD_PARTITION_BYTES < size < cores * SPREAD_BELOW_BYTES_PER_CORE:
             return loans
         return loans.repartition(min(cores, math.ceil(size / SPREAD_PARTITION_BYTES)))
@@ -77,7 +75,12 @@ class Tables:
         return nans_as_nulls(reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern))
 
     def label_codes(self) -> LabelCodes:
-        """The fixed dictionary of text labels, by column."""
+        """The fixed dictionary of text labels by column: the folder's own, or the built-in one."""
+        if self._find("label_codes") is None:
+            return {
+                column: {text: code for code, text in enumerate(labels)}
+                for column, labels in KNOWN_LABELS.items()
+            }
         return label_codes_from(collect_bounded(self.raw("label_codes"), MAX_LABEL_CODES, "labels"))
 
 

@@ -21,6 +21,7 @@ from creditloom.sources.csv_lines import (
 from creditloom.sources.schemas import LOAN_SOURCES, TABLE_TYPES, ddl
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
+from creditloom.streaming.copies import first_copies
 from creditloom.streaming.sinks import BatchTable, drain
 
 _LINE_SCHEMA = ddl(TABLE_TYPES["loan_csv_lines"])
@@ -49,7 +50,8 @@ class Intake:
         batch = checkpointed(batch)
         self._headers.append(read_headers(batch), batch_id)
         carried = self._waiting.read(lambda other: other == batch_id - 1).drop("status")
-        lines = attach_headers(batch.where("line_no > 1").unionByName(carried), self._headers.read())
+        unread = batch.where("line_no > 1").unionByName(carried)
+        lines = attach_headers(unread, self._headers.read())
         checked = checkpointed(check_lines(lines.where("field_count IS NOT NULL")))
         waiting = lines.where("field_count IS NULL").selectExpr(*LINE_COLUMNS, "'shape' AS status")
         new_files = batch.where("line_no = 1").selectExpr("*", "'header' AS status")
@@ -92,7 +94,7 @@ def stream_ingest_loan_files(
     """Append arriving CSV lines to typed tables or the quarantine, and count them per file."""
     outputs = Outputs.at(spark, out_dir) / "streamed_ingestion"
     intake, lines = Intake(outputs), Tables(spark, data_dir).stream("loan_csv_lines")
-    drain(lines.dropDuplicates(["file_name", "line_no"]), outputs, intake.take)
+    drain(first_copies(lines, ["file_name", "line_no"]), outputs, intake.take)
     return intake.file_counts()
 
 

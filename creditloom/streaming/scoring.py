@@ -19,6 +19,7 @@ from creditloom.sources.csv_files import SUBMISSION_SCHEMA
 from creditloom.sources.schemas import INTERNET, LABEL, UNLABELLED
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
+from creditloom.streaming.copies import first_copies
 from creditloom.streaming.sinks import BatchTable, drain
 
 # The gap between the screen's score and the label below which an arriving loan is admitted.
@@ -49,8 +50,11 @@ def stream_agreement_filter(
     """Admit each arriving internet loan once, if the screening network closely agrees with it."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir) / "streamed_selection"
     (screen,) = read_networks(tables, "screen")
-    loans = tables.stream(INTERNET).dropDuplicates(["loan_id"])
+    loans, admitted = tables.stream(INTERNET), agrees(ADMISSION_LIMIT)
     judged = with_disagreement(loans.withColumn("judge", screen.score(input_vector(screen.inputs))))
+    # Refused loans are only counted, so they leave their raw columns behind before the shuffle.
+    row = f"IF({admitted}, struct(*), NULL) AS row"
+    verdicts = judged.selectExpr("loan_id", LABEL, "diff", row)
     selected = BatchTable(outputs / "selected", judged.schema)
     tallies = BatchTable(outputs / "tallies", TALLY_SCHEMA)
 
@@ -58,10 +62,10 @@ def stream_agreement_filter(
         batch = checkpointed(batch)
         concurrently(
             batch.sparkSession,
-            lambda: selected.append(batch.where(agrees(ADMISSION_LIMIT)), batch_id),
+            lambda: selected.append(batch.where(admitted).select("row.*"), batch_id),
             lambda: tallies.append(tally_agreement(batch, [ADMISSION_LIMIT]), batch_id),
         )
 
-    drain(judged, outputs, admit)
+    drain(first_copies(verdicts, ["loan_id"]), outputs, admit)
     outputs.report("selection", retention_report(tallies.read()))
     return pick(selected.read(), "loan_id", LABEL, "judge", "diff")

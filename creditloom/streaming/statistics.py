@@ -16,6 +16,7 @@ from creditloom.plans.evaluation import EPOCH_KEYS
 from creditloom.sources.schemas import INTERNET, IS_LABELLED, LABEL, PUBLIC, measure_columns
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
+from creditloom.streaming.copies import first_copies
 from creditloom.streaming.sinks import keep_current
 
 
@@ -28,7 +29,7 @@ def stream_category_dictionaries(
     """
     loans = pick(Tables(spark, data_dir).stream(INTERNET), "loan_id", *DICTIONARY_COLUMNS, LABEL)
     counts = keep_current(
-        count_categories(loans.dropDuplicates(["loan_id"])),
+        count_categories(first_copies(loans, ["loan_id"])),
         ["column_name", "category"],
         Outputs.at(spark, out_dir) / "streamed_dictionaries",
     )
@@ -59,7 +60,8 @@ def stream_epoch_metrics(
 ) -> DataFrame:
     """Follow accuracy, recall and log loss per run and epoch while scores are being logged."""
     tables = Tables(spark, data_dir)
-    scores = label_logged_scores(tables.stream("score_log"), tables.raw(PUBLIC))
+    logged = first_copies(tables.stream("score_log").drop("logged_at"), [*EPOCH_KEYS, "loan_id"])
+    scores = label_logged_scores(logged, tables.raw(PUBLIC))
     metrics = threshold_metrics(scores.where(f"score IS NOT NULL AND {IS_LABELLED}"), EPOCH_KEYS)
     outputs = Outputs.at(spark, out_dir) / "streamed_epoch_metrics"
     return keep_current(metrics.drop("skipped"), EPOCH_KEYS, outputs)
@@ -73,7 +75,7 @@ def stream_monthly_default_share(
     month = "coalesce(concat(issue_year, '-', lpad(string(month(issued)), 2, '0')), 'unknown')"
     loans = dated.selectExpr("loan_id", f"{month} AS issue_month", LABEL)
     months = aggregate(
-        loans.dropDuplicates(["loan_id"]),
+        first_copies(loans, ["loan_id"]),
         ["issue_month"],
         loans="count(1)",
         defaults=f"count_if({LABEL} = 1)",

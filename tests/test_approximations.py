@@ -31,7 +31,8 @@ def assert_near_quantile(values, estimate, share):
 
 
 def test_sketched_quartiles(spark, data_dir):
-    tables, rows = loan_tables(data_dir), profiles.describe_columns_approx(spark, data_dir).collect()
+    tables = loan_tables(data_dir)
+    rows = profiles.describe_columns_approx(spark, data_dir).collect()
     assert len(rows) == sum(len(numeric_columns(source)) for source in LOAN_SOURCES)
     for row in rows:
         values = tables[row.source][row.column_name].dropna()
@@ -55,7 +56,7 @@ def test_sketched_distinct_counts(spark, data_dir):
 
 
 def test_sketched_bin_edges(spark, data_dir, outputs):
-    derived = run_sql(f"FROM ({DERIVED_FEATURES}) WHERE source = '{INTERNET}'", data_dir).to_pandas()
+    derived = run_sql(DERIVED_FEATURES, data_dir).to_pandas().query(f"source == '{INTERNET}'")
     found = to_pandas(encoding.quantile_bin_edges_approx(spark, data_dir, outputs.folder.path))
     saved = Bins.load(outputs.current("internet_bins"))
     for column, bins in BIN_COUNTS.items():

@@ -109,7 +109,7 @@ def test_linear_imputer_resumes_to_the_same_model_in_any_partitioning(spark, out
 
 def check_filled_rows(result, data_dir, outputs):
     rows = to_pandas(result).sort_values("loan_id")
-    both = f"SELECT loan_id, features FROM ({PREPARED_TRAINING_ROWS}) UNION ALL ({PREPARED_NEW_ROWS})"
+    both = f"({PREPARED_TRAINING_ROWS}) UNION ALL BY NAME ({PREPARED_NEW_ROWS})"
     prepared = np.stack(run_sql(both, data_dir).to_pandas().sort_values("loan_id").features)
     filled, missing = np.stack(rows.features), np.isnan(prepared)
     np.testing.assert_allclose(filled[~missing], prepared[~missing], atol=1e-12)
@@ -131,6 +131,14 @@ def test_learnt_imputer_takes_odd_rows(spark, odd_dir, outputs):
     assert math.isfinite(check_filled_rows(result, odd_dir, outputs))
 
 
+def test_learnt_imputer_beats_the_mean_on_hidden_cells_of_unseen_loans(spark, medium_dir):
+    errors = to_pandas(imputer_training.evaluate_learnt_imputer(spark, medium_dir))
+    errors = errors.set_index("feature")
+    assert errors.cells["all"] == errors.cells.drop("all").sum()
+    assert errors.cells["use_0"] == pytest.approx(18_957 * 0.1 * 0.2, rel=0.2)
+    assert (errors.rmse < 0.9 * errors.baseline_rmse)[["all", "total_loan", "interest"]].all()
+
+
 def test_adversarial_imputer_resumes_and_is_saved_as_model_tables(spark, small_dir, outputs):
     train, out_dir = imputer_training.train_adversarial_imputer, outputs.folder.path
     train(spark, small_dir, out_dir, replace(imputer_training.ADVERSARIAL_SCHEDULE, epochs=2))

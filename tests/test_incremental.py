@@ -1,6 +1,7 @@
 """Upserts and streams give the same result in any arrival order, batch cut and restart."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -49,7 +50,7 @@ def test_stream_survives_a_stop_between_writing_and_committing(
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
     for part, data_dir in arrivals(tmp_path / "data", table, odd_dir, parts=4):
         if part == 2:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="before the commit"):
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
                 patch.setattr(sinks.BatchTable, "append", append_then_stop)
                 job(spark, data_dir, outputs.folder.path)
         job(spark, data_dir, outputs.folder.path)
@@ -84,9 +85,7 @@ def test_a_batch_joins_the_dictionaries_once(spark, odd_dir, outputs, monkeypatc
         save(*arguments)
         raise InterruptedError
 
-    def refresh(**options):
-        return encoding.refresh_category_dictionaries(spark, odd_dir, outputs.folder.path, **options)
-
+    refresh = partial(encoding.refresh_category_dictionaries, spark, odd_dir, outputs.folder.path)
     encoding.category_dictionaries(spark, odd_dir, outputs.folder.path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(CategoryDictionaries, "save", save_then_stop)

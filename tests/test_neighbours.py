@@ -73,7 +73,8 @@ def test_approximate_search_finds_nine_in_ten(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 128)
     found = to_pandas(balancing.minority_neighbours_approx(spark, medium_dir))
     fifth = fifth_distances(*defaults_of(INTERNET, medium_dir))
-    assert found.groupby("loan_id").neighbour_id.nunique().to_dict() == dict.fromkeys(fifth.index, 5)
+    neighbour_counts = found.groupby("loan_id").neighbour_id.nunique()
+    assert neighbour_counts.to_dict() == dict.fromkeys(fifth.index, 5)
     assert (found.distance <= found.loan_id.map(fifth) + 1e-12).mean() >= 0.9
 
 

@@ -80,6 +80,10 @@ def test_loan_tables_may_be_csv_exports(spark, small_dir, tmp_path):
     assert_same_rows(Tables(spark, str(tmp_path)).loans(PUBLIC), expected)
 
 
+def test_built_in_label_codes_stand_in_for_a_missing_table(spark, small_dir, tmp_path):
+    assert Tables(spark, str(tmp_path)).label_codes() == Tables(spark, small_dir).label_codes()
+
+
 def test_submission_files_have_the_two_column_header(spark, small_dir, outputs):
     score_submission(spark, small_dir, outputs.folder.path)
     files = list(Path(outputs.current("submission").path).glob("*.csv"))
