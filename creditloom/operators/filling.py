@@ -67,13 +67,13 @@ def to_whole_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_imputer_matrices(
-    frame: DataFrame, columns: Sequence[str], key: str, seed: int
+    frame: DataFrame, columns: Sequence[str], keys: Sequence[str], seed: int
 ) -> DataFrame:
-    """Add the lists `mask`, `zero_filled`, `noise_filled` and `hint`, with draws fixed by `key`."""
+    """Add the lists `mask`, `zero_filled`, `noise_filled` and `hint`; `keys` fix a row's draws."""
     lists: dict[str, list[str]] = {"mask": [], "zero_filled": [], "noise_filled": [], "hint": []}
     for slot, cell in enumerate(map(quoted, columns)):
         # A cell needs either noise or a hint, so one draw serves both.
-        draw = keyed_uniform(seed, quoted(key), str(slot))
+        draw = keyed_uniform(seed, *keys, str(slot))
         lists["mask"].append(f"int({cell} IS NOT NULL)")
         lists["zero_filled"].append(f"coalesce({cell}, 0D)")
         lists["noise_filled"].append(f"coalesce({cell}, {draw} * {literal(NOISE_CEILING)})")

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import quoted
-from creditloom.session import checkpointed, shuffle_partitions
+from creditloom.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 2_000
 
-_ID_BYTES = 32
+# What a numeric id takes in a broadcast hash table.
+ID_BYTES = 32
+
+
+def fits_broadcast(table_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return table_bytes <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
@@ -20,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
     `table_bytes` is the table's measured size. A small table is broadcast and the rows stay where
     they are. A large one is joined by a shuffle in which the most frequent keys are salted.
     """
-    if table_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, "left")
 
     salts = shuffle_partitions(rows.sparkSession)
@@ -33,9 +39,3 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
     salted_rows = rows.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("is_hot")
     copies = table.join(hot, key, "left").withColumn("salt", F.expr(every_salt)).drop("is_hot")
     return salted_rows.join(copies, [key, "salt"], "left").drop("salt")
-
-
-def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a `flag` that tells whether a row's numeric `key` occurs in `listing`."""
-    listed = checkpointed(listing.select(key, F.lit(True).alias(flag)).distinct())
-    return lookup(rows, listed, key, listed.count() * _ID_BYTES).fillna({flag: False})

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import keyed_hash, keyed_uniform
 from creditloom.functions.sqltext import literal
-from creditloom.operators.frames import aggregate, pick, with_expressions
-from creditloom.operators.lookup import flag_listed
-from creditloom.session import shuffle_partitions
+from creditloom.operators.frames import aggregate, with_expressions
+from creditloom.operators.lookup import ID_BYTES, fits_broadcast
+from creditloom.session import checkpointed, shuffle_partitions
+
+# What identifies a row of a loan table after `number_copies`.
+ROW_KEYS = ("loan_id", "copy_no")
 
 TICKET_BITS = 63
 BITS_PER_PASS = 12
@@ -52,33 +56,33 @@ def exact_draw(rows: DataFrame, keys: Sequence[str], size: Callable[[int], int],
     return f"({ticket} < {last.ticket} OR {tied})"
 
 
-def repeat_rows(rows: DataFrame, times: str, counter: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, most: int, counter: str) -> DataFrame:
     """Repeat each row as often as the column `times` says, and number the repeats from 0.
 
-    The repeats of a row that has very many are dealt out over the cluster in chunks.
+    `most` is the column's maximum. If that is large, the repeats are dealt out in chunks.
     """
-    few = rows.where(f"{times} BETWEEN 1 AND {REPEATS_PER_TASK}").selectExpr("*", "0L AS chunk")
-    chunks = f"explode(sequence(0L, {times} - 1, {REPEATS_PER_TASK})) AS chunk"
-    many = rows.where(f"{times} > {REPEATS_PER_TASK}").selectExpr("*", chunks)
+    starts = f"explode(sequence(0L, {times} - 1, {REPEATS_PER_TASK})) AS chunk"
+    chunked = rows.where(f"{times} > 0").selectExpr("*", starts)
+    if most > REPEATS_PER_TASK:
+        chunked = chunked.repartition(shuffle_partitions(rows.sparkSession))
     numbers = f"explode(sequence(chunk, least(chunk + {REPEATS_PER_TASK}, {times}) - 1))"
-    chunked = few.union(many.repartition(shuffle_partitions(rows.sparkSession)))
     return with_expressions(chunked, {counter: numbers}).drop("chunk", times)
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
+def number_copies(rows: DataFrame, key: str = "loan_id") -> DataFrame:
     """Add `copy_no`, which tells exact copies apart so that each can be drawn on its own.
 
-    Copies are counted before the shuffle, where a window would send them all to one task.
+    Copies are counted before the shuffle, where a window would send them all to one task. While
+    the list of repeated keys is small enough to broadcast, the other rows are not shuffled at all.
     """
-    return repeat_rows(aggregate(rows, rows.columns, copies="count(1)"), "copies", "copy_no")
-
+    repeated = checkpointed(aggregate(rows, [key], copies="count(1)").where("copies > 1"))
+    keys, most = repeated.selectExpr("count(1)", "coalesce(max(copies), 1)").first()
 
-def drawn_copies(rows: DataFrame, tickets: DataFrame, key: str, drawn: str) -> DataFrame:
-    """The whole rows behind the `drawn` tickets, which are `number_copies` of the rows' keys.
+    def numbered(copies: DataFrame) -> DataFrame:
+        counted = checkpointed(aggregate(copies, rows.columns, copies="count(1)"))
+        return repeat_rows(counted, "copies", most, "copy_no")
 
-    Whether a key's first copy is drawn shows in the row itself, and few keys have further copies.
-    So the rows that are not drawn are dropped where they are read, without being shuffled.
-    """
-    flagged = flag_listed(rows, tickets.where(f"copy_no > 0 AND {drawn}"), key, "later_copy_drawn")
-    candidates = with_expressions(flagged, {"copy_no": "0L"}).where(f"{drawn} OR later_copy_drawn")
-    return number_copies(pick(candidates, *rows.columns)).where(drawn).drop("copy_no")
+    if not fits_broadcast(keys * ID_BYTES):
+        return numbered(rows)
+    copies, singles = (rows.join(F.broadcast(repeated), key, how) for how in ("semi", "anti"))
+    return numbered(copies).unionByName(with_expressions(singles, {"copy_no": "0L"}))

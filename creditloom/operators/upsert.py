@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditloom.operators.frames import aggregate, pick, with_expressions
-from creditloom.operators.lookup import flag_listed
+from creditloom.operators.lookup import ID_BYTES, lookup
+from creditloom.session import checkpointed
 
 # Where a stored row came from, by falling precedence. All are null for a row never delivered.
 VERSION_TYPES = {"sent_at": "timestamp", "file_name": "string", "line_no": "bigint"}
@@ -24,7 +25,8 @@ def upsert_loans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     deliveries change nothing. `outcome` tells whether a delivered loan was in the first version
     ('updated') or not ('inserted').
     """
-    flagged = flag_listed(stored, delivered, "loan_id", "touched")
+    touched = checkpointed(delivered.selectExpr("loan_id", "true AS touched").distinct())
+    flagged = lookup(stored, touched, "loan_id", touched.count() * ID_BYTES)
     challengers = with_expressions(delivered, {"outcome": "'inserted'"})
     contested = flagged.where("touched").drop("touched").unionByName(challengers)
     winners = aggregate(
@@ -37,4 +39,5 @@ def upsert_loans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         winners.select("newest.*", "was_stored"),
         {"outcome": "IF(was_stored, 'updated', 'inserted')"},
     )
-    return pick(flagged.where("NOT touched"), *stored.columns).union(pick(changed, *stored.columns))
+    untouched = flagged.where("touched IS NULL").drop("touched")
+    return pick(changed, *stored.columns).unionByName(untouched)

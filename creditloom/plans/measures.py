@@ -15,6 +15,7 @@ from creditloom.operators.filling import (
 )
 from creditloom.operators.frames import pick
 from creditloom.operators.regression_fill import fill_by_chained_regression, fill_by_lines
+from creditloom.operators.sampling import ROW_KEYS, number_copies
 from creditloom.operators.scaling import MinMaxScale, StandardScale
 from creditloom.plans.splitting import SEED
 from creditloom.session import concurrently
@@ -95,8 +96,10 @@ def fill_and_round_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputer_training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mask, zero fill, noise fill and hint that an imputing network trains on."""
-    loans = Tables(spark, data_dir).loans(INTERNET)
-    matrices = with_imputer_matrices(loans, sorted(INTERNET_MEASURES), "loan_id", SEED)
+    loans = pick(Tables(spark, data_dir).loans(INTERNET), "loan_id", *INTERNET_MEASURES)
+    # Each copy draws for itself, or one much repeated loan would distort the hint rate.
+    rows = number_copies(loans)
+    matrices = with_imputer_matrices(rows, sorted(INTERNET_MEASURES), ROW_KEYS, SEED)
     return pick(matrices, "loan_id", "mask", "zero_filled", "noise_filled", "hint")
 
 

@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.frames import stack
-from creditloom.operators.sampling import chance_draw, drawn_copies, exact_draw, number_copies
-from creditloom.session import checkpointed, concurrently
+from creditloom.operators.sampling import ROW_KEYS, chance_draw, exact_draw, number_copies
+from creditloom.session import concurrently
 from creditloom.sources.schemas import INTERNET, LABEL, PUBLIC, TRAINING_SOURCES
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
@@ -18,6 +18,7 @@ SEED = 3301
 SIMPLE_SPLIT_SEED = 354
 
 HOLDOUT_SHARE = Fraction(1, 10)
+SAMPLE_SHARE = Fraction(1, 10)
 
 
 def draw_holdout(loans: DataFrame) -> str:
@@ -31,26 +32,24 @@ def split_raw_sources(spark: SparkSession, data_dir: str, out_dir: str | None =
     Publishes the three raw subsets and returns every row's `subset`.
     """
     tables = Tables(spark, data_dir)
-    public, internet = tables.raw(PUBLIC), tables.raw(INTERNET)
-    tickets = checkpointed(number_copies(internet.select("loan_id")))
+    public, internet = tables.raw(PUBLIC), number_copies(tables.raw(INTERNET))
     held_out, sampled = concurrently(
         spark,
         lambda: draw_holdout(public),
-        lambda: exact_draw(tickets, tickets.columns, lambda n: round(n * HOLDOUT_SHARE), SEED),
+        lambda: exact_draw(internet, ROW_KEYS, lambda rows: round(rows * SAMPLE_SHARE), SEED),
     )
     Outputs.at(spark, out_dir).write_tables(
         {
             "raw/train": public.where(f"NOT {held_out}"),
             "raw/holdout": public.where(held_out),
-            "raw/sample": drawn_copies(internet, tickets, "loan_id", sampled),
-        }
-    )
-    return stack(
-        {
-            PUBLIC: public.selectExpr("loan_id", f"IF({held_out}, 'holdout', 'train') AS subset"),
-            INTERNET: tickets.selectExpr("loan_id", f"IF({sampled}, 'sample', 'unused') AS subset"),
+            "raw/sample": internet.where(sampled).drop("copy_no"),
         }
     )
+    subsets = {
+        PUBLIC: public.selectExpr("loan_id", f"IF({held_out}, 'holdout', 'train') AS subset"),
+        INTERNET: internet.selectExpr("loan_id", f"IF({sampled}, 'sample', 'unused') AS subset"),
+    }
+    return stack(subsets)
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from creditloom.plans.feature_tables_sql import PREPARED_NEW_ROWS, PREPARED_TRAI
 from creditloom.plans.measures import INTERNET_MEASURES
 from creditloom.sources.schemas import INTERNET
 from creditloom.sources.tables import Tables
+from tests.odd_tables import write_rows
 from tests.support import run_sql, to_pandas
 
 
@@ -80,6 +81,13 @@ def test_imputer_matrices(spark, request, data):
         assert abs(hints - 0.8 * cells) <= 1 + 2.5 * math.sqrt(cells)
 
 
+def test_hint_rate_holds_when_most_rows_are_copies_of_one_loan(spark, tmp_path):
+    loans = [{"loan_id": min(number, 500), "f0": 1.0} for number in range(3_000)]
+    write_rows(tmp_path / f"{INTERNET}.parquet", INTERNET, loans)
+    hints = np.stack(to_pandas(measures.imputer_training_inputs(spark, str(tmp_path))).hint)
+    assert abs(hints.sum() - 0.8 * 3_000) <= 1 + 2.5 * math.sqrt(3_000)
+
+
 def test_linear_imputer_gives_the_conditional_mean():
     rng = np.random.default_rng(2)
     covariance = np.cov(rng.random((5, 9)))

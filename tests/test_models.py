@@ -107,6 +107,15 @@ def test_averaged_copies_learn_what_no_line_can(crossed, outputs):
     assert epochs.auc.iloc[-1] > 0.99
 
 
+def test_training_ignores_the_order_and_partitioning_of_its_rows(crossed, outputs):
+    schedule = replace(SCHEDULE, epochs=1)
+    first, second = (
+        TrainedClassifier.train(CLASSIFIER, rows, ["a", "b"], schedule, outputs / name).history[0]
+        for name, rows in (("sorted", crossed), ("scattered", crossed.repartition(5)))
+    )
+    assert (first.arrays == second.arrays).all()
+
+
 def test_stopped_training_ends_where_unbroken_training_does(crossed, outputs):
     def train(name, epochs, model=CLASSIFIER):
         schedule = replace(SCHEDULE, epochs=epochs)

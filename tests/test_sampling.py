@@ -33,11 +33,14 @@ def test_a_draw_favours_no_range_of_ids(spark):
     assert np.histogram(drawn, bins=5)[0] == pytest.approx(1_000, rel=0.12)
 
 
-def test_every_copy_gets_its_own_number(spark, as_if_large):
-    numbered = number_copies(spark.range(30).selectExpr("IF(id < 25, NULL, id % 3) AS key"))
-    copies = {None: 25, 0: 1, 1: 2, 2: 2}
-    expected = [(key, number) for key, count in copies.items() for number in range(count)]
-    assert Counter(map(tuple, numbered.collect())) == Counter(expected)
+@pytest.mark.parametrize("large", [False, True])
+def test_every_copy_gets_its_own_number(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = spark.range(30).selectExpr("IF(id < 25, 9, id % 3) AS loan_id", "string(NULL) AS note")
+    copies = {9: 25, 0: 1, 1: 2, 2: 2}
+    expected = [(key, None, number) for key, count in copies.items() for number in range(count)]
+    assert Counter(map(tuple, number_copies(rows).collect())) == Counter(expected)
 
 
 def test_raw_subsets_are_exact_complete_and_published(spark, odd_dir, outputs):
