@@ -1,162 +1,157 @@
-"""A partitioning of vectors into compact blocks of bounded size, for neighbour search.
+"""A distributed k-d tree that cuts vectors into compact cells of bounded size.
 
-It plays the part that range bounds play in a sort: a k-d tree, grown by tasks from samples, whose
-leaves are the cells. Only the cuts and the cells' bounding boxes leave the executors.
+No process holds the tree. A cell is named by its path, and rows move down one level at a time by
+meeting a bounded description of their current cell: a sample of its points, or its children's
+boxes. With 256 children a level, a million points need one level and a trillion need four.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from creditloom.operators.frames import aggregate
-from creditloom.operators.matrices import map_matrix, to_matrix
+from creditloom.operators.frames import aggregate, with_expressions
+from creditloom.operators.lookup import lookup
+from creditloom.operators.matrices import to_lists, to_matrix
 from creditloom.operators.sampling import chance_draw
+from creditloom.session import checkpointed
 
 CELL_ROWS = 4_096
-SAMPLE_PER_CELL = 64
 CELLS_PER_LEVEL = 256
+SAMPLE_PER_CELL = 64
+LANE_ROWS = 16_384
 
-# Cells times dimensions. It keeps the boxes, which every task needs, to about 100 MB.
-MAX_BOX_SIDES = 2_000_000
-
-_LEAF = -1
-_NODE_SCHEMA = "cell bigint, axes array<bigint>, cuts array<double>, lefts array<bigint>"
-
-
-@dataclass(frozen=True)
-class Tree:
-    """Node i sends a vector to node `lefts[i]`, or the one after if it exceeds the node's cut."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-    lefts: np.ndarray
-
-    @classmethod
-    def grow(cls, sample: np.ndarray, leaf_rows: int) -> Tree:
-        """Cut at the mean of the most varied axis until no leaf has over `leaf_rows` rows."""
-        parts, nodes = [sample], []
-        for part in parts:
-            node = (_LEAF, 0.0, 0)
-            if len(part) > leaf_rows:
-                axis = int(part.var(axis=0).argmax())
-                cut = part[:, axis].mean()
-                right = part[:, axis] > cut
-                if 0 < right.sum() < len(part):
-                    node = (axis, cut, len(parts))
-                    parts += [part[~right], part[right]]
-            nodes.append(node)
-        return cls(*map(np.array, zip(*nodes)))
-
-    def grafted(self, subtrees: dict[int, Tree]) -> Tree:
-        """This tree with some of its leaves replaced by subtrees."""
-        nodes = list(zip(self.axes, self.cuts, self.lefts))
-        for leaf, subtree in sorted(subtrees.items()):
-            nodes[leaf], *below = zip(subtree.axes, subtree.cuts, subtree.lefts + len(nodes) - 1)
-            nodes += below
-        return Tree(*map(np.array, zip(*nodes)))
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf of each vector."""
-        nodes = np.zeros(len(vectors), np.int64)
-        while (moving := np.flatnonzero(self.axes[nodes] != _LEAF)).size:
-            at = nodes[moving]
-            nodes[moving] = self.lefts[at] + (vectors[moving, self.axes[at]] > self.cuts[at])
-        return nodes
+_STEP_DIGITS = 6
+_LANE_ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The tree, the exact bounding box of each node, and the blocks that hold each cell.
-
-    A cell normally is one block. One that came out too large is dealt into several by hash.
-    """
-
-    tree: Tree
-    lows: np.ndarray
-    highs: np.ndarray
-    first_blocks: np.ndarray
-
-    @classmethod
-    def fit(cls, points: DataFrame, rows: int, width: int) -> Cells:
-        """Partition `rows` stored points, each with an `id` and a `vector` of `width` numbers."""
-        tree = _grow_tree(points, rows, max(CELL_ROWS, math.ceil(rows * width / MAX_BOX_SIDES)))
-        lows, highs = (np.full((len(tree.axes), width), bound) for bound in (np.inf, -np.inf))
-        if rows <= CELL_ROWS:
-            return cls(tree, -lows, -highs, np.array([0, 1]))
-
-        located = points.withColumn("cell", map_matrix(tree.cell_of, "vector", "bigint"))
-        sides = located.selectExpr("cell", "posexplode(vector) AS (axis, x)")
-        boxes = aggregate(sides, ["cell", "axis"], low="min(x)", high="max(x)", size="count(1)")
-        cell, axis, low, high, size = (column.to_numpy() for column in boxes.toArrow().columns)
-        lows[cell, axis], highs[cell, axis] = low, high
-        for node in np.flatnonzero(tree.axes != _LEAF)[::-1]:
-            children = slice(tree.lefts[node], tree.lefts[node] + 2)
-            lows[node], highs[node] = lows[children].min(axis=0), highs[children].max(axis=0)
-
-        blocks = np.zeros(len(tree.axes) + 1, np.int64)
-        blocks[cell + 1] = np.ceil(size / (2 * CELL_ROWS))
-        return cls(tree, lows, highs, blocks.cumsum())
+    """The levels of a tree over `rows` points, few of which may share a vector."""
+
+    rows: int
 
     @property
-    def block_count(self) -> int:
-        """The number of blocks in all cells."""
-        return int(self.first_blocks[-1])
-
-    def with_block(self, points: DataFrame) -> DataFrame:
-        """Add each point's `block`."""
-        tree, first_blocks = self.tree, self.first_blocks
-
-        def block_range(vectors: np.ndarray) -> np.ndarray:
-            return first_blocks[tree.cell_of(vectors)[:, None] + [0, 1]]
-
-        ranged = points.withColumn("blocks", map_matrix(block_range, "vector", "array<bigint>"))
-        block = F.expr("blocks[0] + pmod(xxhash64(id), blocks[1] - blocks[0])")
-        return ranged.withColumn("block", block).drop("blocks")
-
-    def blocks_in_reach(
-        self, vectors: np.ndarray, reach: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All (row, block) for which the block's box is within the row's reach, sorted by row."""
-        limit = np.square(reach) * (1 + 1e-9)
-        pending, rows, blocks = [(0, np.arange(len(vectors)))], [], []
-        while pending:
-            node, near = pending.pop()
-            gaps = vectors[near]
-            gaps -= gaps.clip(self.lows[node], self.highs[node])
-            near = near[np.einsum("ij,ij->i", gaps, gaps) <= limit[near]]
-            if near.size and self.tree.axes[node] != _LEAF:
-                pending += [(self.tree.lefts[node], near), (self.tree.lefts[node] + 1, near)]
-            for block in range(self.first_blocks[node], self.first_blocks[node + 1]):
-                rows.append(near)
-                blocks.append(np.full(len(near), block))
-        order = np.concatenate(rows).argsort(kind="stable")
-        return np.concatenate(rows)[order], np.concatenate(blocks)[order]
-
-
-def _grow_tree(points: DataFrame, rows: int, cell_rows: int) -> Tree:
-    """Refine the tree from ever denser samples, so that no task sees more than a bounded one."""
-    leaf_rows = min(SAMPLE_PER_CELL, cell_rows)
-
-    def grow_subtree(sample: pa.Table) -> pa.Table:
-        subtree = Tree.grow(to_matrix(sample.sort_by("id")["vector"]), leaf_rows)
-        nodes = {name: [values] for name, values in vars(subtree).items()}
-        return pa.table({"cell": sample["cell"][:1], **nodes})
-
-    cell_sizes = []
-    while cell_rows < rows:
-        cell_sizes.append(cell_rows)
-        cell_rows *= CELLS_PER_LEVEL
-    tree = Tree.grow(np.empty(0), leaf_rows)
-    for size in reversed(cell_sizes):
-        sample = points.where(chance_draw(["id"], leaf_rows / size, seed=0)).select(
-            "id", "vector", map_matrix(tree.cell_of, "vector", "bigint").alias("cell")
-        )
-        grown = sample.groupBy("cell").applyInArrow(grow_subtree, _NODE_SCHEMA).collect()
-        tree = tree.grafted({cell: Tree(*map(np.array, nodes)) for cell, *nodes in grown})
-    return tree
+    def depth(self) -> int:
+        """The levels below the root; 0 if all points fit one cell."""
+        depth = 0
+        while CELL_ROWS * CELLS_PER_LEVEL**depth < self.rows:
+            depth += 1
+        return depth
+
+    def _cell_rows(self, level: int) -> int:
+        return CELL_ROWS * CELLS_PER_LEVEL ** (self.depth - level)
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Add the bottom `cell` of stored points, each with an `id` and a `vector`."""
+        located = with_expressions(points, {"cell": "''"})
+        for level in range(self.depth):
+            located = checkpointed(located) if level else located
+            rate = SAMPLE_PER_CELL / self._cell_rows(level + 1)
+            sample = located.where(chance_draw(["id"], rate, seed=level))
+            located = self.meet(located, sample, level, _move_down, located.schema.toDDL())
+        return located
+
+    def in_reach(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
+        """Repeat each visitor for every bottom `cell` within its `reach` of its `vector`.
+
+        `boxes` gives each bottom `cell` the arrays `low` and `high` that bound its points.
+        """
+        sides = boxes.selectExpr("cell", "posexplode(arrays_zip(low, high)) AS (axis, side)")
+        visits = with_expressions(visitors, {"cell": "''"})
+        schema = f"{visits.schema.toDDL()}, children array<string>"
+        for level in range(self.depth):
+            parent, child = (f"left(cell, {_STEP_DIGITS * (level + step)})" for step in (0, 1))
+            children = aggregate(
+                with_expressions(sides, {"cell": parent, "child": child}),
+                ["cell", "child", "axis"],
+                low="min(side.low)",
+                high="max(side.high)",
+            )
+            listed = checkpointed(self.meet(visits, children, level, _list_children, schema))
+            visits = with_expressions(listed, {"cell": "explode(children)"}).drop("children")
+        return visits
+
+    def meet(
+        self,
+        rows: DataFrame,
+        hosts: DataFrame,
+        level: int,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call `function` on bounded groups of the `rows` of a cell, with all `hosts` of that cell.
+
+        A busy cell's rows are split into lanes, each of which gets its own copy of the hosts.
+        """
+        if level == 0:
+            # The root is the only cell, and its hosts are as few as those of any other.
+            root = hosts.toArrow()
+
+            def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from function(pa.table(batch), root).to_batches()
+
+            return rows.mapInArrow(on_batches, schema)
+
+        def on_lane(lane: pa.Table, copies: pa.Table) -> pa.Table:
+            return function(lane.drop_columns("lane"), copies) if len(lane) else pa.table({})
+
+        lanes = aggregate(rows, ["cell"], lane=f"ceil(count(1) / {LANE_ROWS})")
+        lanes_bytes = (self.rows // self._cell_rows(level) + 1) * _LANE_ENTRY_BYTES
+
+        def by_lane(side: DataFrame, lane: str) -> GroupedData:
+            laned = with_expressions(lookup(side, lanes, "cell", lanes_bytes), {"lane": lane})
+            # Both sides may stem from one table; naming the columns anew keeps them apart.
+            return laned.toDF(*laned.columns).groupBy("cell", "lane")
+
+        one_lane, every_lane = "pmod(xxhash64(id, cell), lane)", "explode(sequence(0L, lane - 1))"
+        meetings = by_lane(rows, one_lane).cogroup(by_lane(hosts, every_lane))
+        return meetings.applyInArrow(on_lane, schema)
+
+
+def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
+    """Cut a cell's sample at the mean of its most varied axis, again and again; points follow."""
+    vectors, parent = to_matrix(points["vector"]), points["cell"][0].as_py()
+    sampled = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else vectors[:0]
+    child_of, names = np.zeros(len(vectors), np.int64), []
+    pending = [(sampled, np.arange(len(vectors)))]
+    while pending:
+        part, rows = pending.pop()
+        if len(part) > SAMPLE_PER_CELL:
+            axis = part.var(axis=0).argmax()
+            cut = part[:, axis].mean()
+            above, rows_above = part[:, axis] > cut, vectors[rows, axis] > cut
+            if 0 < above.sum() < len(part):
+                pending += [(part[above], rows[rows_above]), (part[~above], rows[~rows_above])]
+                continue
+        child_of[rows] = len(names)
+        names.append(f"{parent}{len(names):0{_STEP_DIGITS}d}")
+    cells = pa.array(names).take(child_of)
+    return points.set_column(points.column_names.index("cell"), "cell", cells)
+
+
+def _list_children(visitors: pa.Table, sides: pa.Table) -> pa.Table:
+    """Add the children in reach. Those with near names lie near, so whole runs are ruled out."""
+    sides = sides.sort_by([("child", "ascending"), ("axis", "ascending")])
+    vectors = to_matrix(visitors["vector"])
+    limit = np.square(visitors["reach"].to_numpy()) * (1 + 1e-9)
+    lows, highs = (sides[name].to_numpy().reshape(-1, vectors.shape[1]) for name in ("low", "high"))
+    reached = np.zeros((len(vectors), len(lows)), bool)
+    pending = [(0, len(lows), np.arange(len(vectors)))]
+    while pending:
+        start, stop, near = pending.pop()
+        gaps = vectors[near]
+        gaps -= gaps.clip(lows[start:stop].min(axis=0), highs[start:stop].max(axis=0))
+        near = near[np.einsum("ij,ij->i", gaps, gaps) <= limit[near]]
+        if stop - start == 1:
+            reached[near, start] = True
+        elif near.size:
+            middle = (start + stop) // 2
+            pending += [(start, middle, near), (middle, stop, near)]
+    names = sides["child"].unique().take(reached.nonzero()[1])
+    return visitors.append_column("children", to_lists(names, reached.sum(axis=1)))

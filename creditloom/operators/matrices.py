@@ -24,13 +24,20 @@ _PartitionTask = Callable[[Iterator[pa.Array]], np.ndarray]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix."""
+    """A non-empty column of equally long lists, or of their `to_packed` form, as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    if pa.types.is_nested(vectors.type):
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False))).reshape(len(vectors), -1)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark copies far faster than it converts arrays."""
+    return pa.array([row.tobytes() for row in matrix])
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut a flat array into a column of lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)

@@ -1,38 +1,38 @@
 """The k nearest neighbours of every point, by Euclidean distance, without joining all pairs.
 
-Points are first searched within their own compact block. The k-th distance found there bounds
-where a better neighbour can be, so a point then visits only the blocks within that distance.
-A task holds one block and a bounded lane of visitors, and emits at most k rows per visit.
+Points are first searched within their own compact cell. The k-th distance found there bounds
+where a better neighbour can be, so a point then visits only the cells within that distance.
+A task holds one cell and a bounded lane of visitors, and emits at most k rows per visit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.sqltext import literal
 from creditloom.operators.cells import Cells
 from creditloom.operators.frames import aggregate
 from creditloom.operators.lookup import lookup
-from creditloom.operators.matrices import to_lists, to_matrix
+from creditloom.operators.matrices import to_lists, to_matrix, to_packed
 from creditloom.session import checkpointed
 
 NEIGHBOURS = 5
 
-# The part of its current k-th distance within which a point visits other blocks. Beyond half of
-# it, a block overlaps only a thin cap of the ball in which better neighbours lie.
+# The part of its current k-th distance within which a point visits other cells. Beyond half of
+# it, a cell overlaps only a thin cap of the ball in which better neighbours lie.
 EXACT_REACH = 1.0
 APPROXIMATE_REACH = 0.5
 
-LANE_ROWS = 16_384
 _SCREENED_ROWS = 256
 
 _PAIR_SCHEMA = "id bigint, neighbour_id bigint, distance double"
-_HOME_SCHEMA = (
-    "id bigint, block bigint, packed binary, radius double, visits array<bigint>, "
-    "neighbour_id array<bigint>, distance array<double>"
-)
+_HOME_SCHEMA = """id bigint, cell string, vector binary, radius double,
+    neighbour_id array<bigint>, distance array<double>, low array<double>, high array<double>"""
 
 
 def nearest_neighbours(
@@ -51,11 +51,9 @@ def nearest_neighbours(
     # limit before the shuffle as well, so a huge group of copies never meets in one task.
     copy_rank = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
     sites = checkpointed(points.withColumn("copy_rank", copy_rank).where(f"copy_rank <= {k + 1}"))
-    count, width, crowds = sites.selectExpr(
-        "count(1)", "coalesce(max(size(vector)), 0)", f"count_if(copy_rank > {k})"
-    ).first()
+    count, crowds = sites.selectExpr("count(1)", f"count_if(copy_rank > {k})").first()
 
-    pairs = _search(sites.select("id", "vector"), Cells.fit(sites, count, width), k, reach)
+    pairs = _search(sites.select("id", "vector"), Cells(count), k, reach)
     if crowds:
         pairs = pairs.union(_pair_surplus_copies(points, sites, crowds, k))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
@@ -64,28 +62,24 @@ def nearest_neighbours(
 
 
 def _search(sites: DataFrame, cells: Cells, k: int, reach: float) -> DataFrame:
-    """Candidate pairs: the k best of each point's own block and of each block it visits."""
-    by_block = cells.with_block(sites).groupBy("block")
-    home = by_block.applyInArrow(lambda block: _search_home(block, cells, k, reach), _HOME_SCHEMA)
-    if cells.block_count > 1:
-        home = checkpointed(home)
+    """Candidate pairs: the k best of each point's own cell and of each cell it visits."""
+    by_cell = cells.locate(sites).groupBy("cell")
+    home = checkpointed(by_cell.applyInArrow(lambda cell: _search_home(cell, k), _HOME_SCHEMA))
     pairs = home.selectExpr("id", "inline(arrays_zip(neighbour_id, distance))")
-    if cells.block_count == 1:
+    if not cells.depth:
         return pairs
 
-    visits = home.selectExpr("explode(visits) AS block", "id", "packed", "radius")
-    lanes = aggregate(visits, ["block"], lanes=f"ceil(count(1) / {LANE_ROWS})")
-    lane_bytes = cells.block_count * 32
-    visitors = lookup(visits, lanes, "block", lane_bytes).selectExpr(
-        "block", "pmod(xxhash64(id, block), lanes) AS lane", "id", "packed", "radius"
+    visitors = home.selectExpr(
+        "id", "vector", "radius", f"radius * {literal(reach)} AS reach", "cell AS own_cell"
     )
-    copies = lookup(home, lanes, "block", lane_bytes).selectExpr(
-        "block", "explode(sequence(0L, lanes - 1))", "id", "packed"
+    visits = cells.in_reach(visitors, boxes=home).where("cell != own_cell")
+    found = cells.meet(
+        visits.select("cell", "id", "vector", "radius"),
+        home.select("cell", "id", "vector"),
+        cells.depth,
+        lambda lane, hosts: _search_away(lane, hosts, k),
+        _PAIR_SCHEMA,
     )
-    # Both sides come from one table, so naming the columns anew tells Spark which is which.
-    hosts = copies.toDF("block", "lane", "id", "packed")
-    meetings = visitors.groupBy("block", "lane").cogroup(hosts.groupBy("block", "lane"))
-    found = meetings.applyInArrow(lambda lane, block: _search_away(lane, block, k), _PAIR_SCHEMA)
     return pairs.union(found)
 
 
@@ -99,53 +93,59 @@ def _pair_surplus_copies(points: DataFrame, sites: DataFrame, crowds: int, k: in
     )
 
 
-def _search_home(block: pa.Table, cells: Cells, k: int, reach: float) -> pa.Table:
-    ids, vectors = block["id"].to_numpy(), to_matrix(block["vector"])
-    radius = np.full(len(ids), np.inf)
-    rows, neighbours, distances = _closest(ids, vectors, radius, ids, vectors, k)
-    found = np.bincount(rows, minlength=len(ids))
+def _search_home(cell: pa.Table, k: int) -> pa.Table:
+    """Each point's best neighbours in its cell and their `radius`; the first row has the box."""
+    vectors, radius = to_matrix(cell["vector"]), np.full(len(cell), np.inf)
+    rows, neighbours, distances = _closest(cell, radius, cell, k)
+    found = np.bincount(rows, minlength=len(cell))
     radius[found == k] = distances[found.cumsum()[found == k] - 1]
-
-    visitors, visits = cells.blocks_in_reach(vectors, radius * reach)
-    away = visits != block["block"][0].as_py()
+    box_lengths = (np.arange(len(cell)) == 0) * vectors.shape[1]
     return pa.table(
         {
-            "id": ids,
-            "block": block["block"],
-            # Spark copies bytes far faster than it converts arrays, and each visit is a copy.
-            "packed": [vector.tobytes() for vector in vectors],
+            "id": cell["id"],
+            "cell": cell["cell"],
+            "vector": to_packed(vectors),
             "radius": radius,
-            "visits": to_lists(visits[away], np.bincount(visitors[away], minlength=len(ids))),
             "neighbour_id": to_lists(neighbours, found),
             "distance": to_lists(distances, found),
+            "low": to_lists(vectors.min(axis=0), box_lengths),
+            "high": to_lists(vectors.max(axis=0), box_lengths),
         }
     )
 
 
-def _search_away(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    ids, vectors = _unpack(visitors)
-    radius = visitors["radius"].to_numpy()
-    rows, neighbours, distances = _closest(ids, vectors, radius, *_unpack(block), k)
-    return pa.table({"id": ids[rows], "neighbour_id": neighbours, "distance": distances})
-
-
-def _unpack(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = np.frombuffer(b"".join(points["packed"].to_numpy()))
-    return points["id"].to_numpy(), vectors.reshape(len(points), -1)
+def _search_away(visitors: pa.Table, cell: pa.Table, k: int) -> pa.Table:
+    rows, neighbours, distances = _closest(visitors, visitors["radius"].to_numpy(), cell, k)
+    ids = visitors["id"].take(rows)
+    return pa.table({"id": ids, "neighbour_id": neighbours, "distance": distances})
 
 
 def _closest(
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    radius: np.ndarray,
-    host_ids: np.ndarray,
-    hosts: np.ndarray,
-    k: int,
+    points: pa.Table, radius: np.ndarray, cell: pa.Table, k: int
 ) -> tuple[np.ndarray, ...]:
-    """(row, host id, distance) of the k closest hosts within each vector's radius, by row.
+    """(row, neighbour id, distance) of the k closest in a cell within each point's radius, by row.
+
+    What passes the screen is measured exactly, so equal vectors are at 0 and ties are true ties.
+    """
+    ids, host_ids = points["id"].to_numpy(), cell["id"].to_numpy()
+    vectors, hosts = to_matrix(points["vector"]), to_matrix(cell["vector"])
+    found = []
+    for rows, columns in _screen(vectors, radius, hosts, keep=k + 1):
+        others = ids[rows] != host_ids[columns]
+        rows, columns = rows[others], columns[others]
+        distances = np.sqrt(np.square(vectors[rows] - hosts[columns]).sum(axis=1))
+        order = np.lexsort((host_ids[columns], distances, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append((rows[best], host_ids[columns[best]], distances[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
 
-    A single-precision matrix product screens the hosts, with a margin that covers its rounding.
-    Those that pass are measured exactly, so that equal vectors are at 0 and ties are true ties.
+def _screen(
+    vectors: np.ndarray, radius: np.ndarray, hosts: np.ndarray, keep: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, (row, host) pairs that include each row's `keep` closest within its radius.
+
+    Distances come from a single-precision matrix product, with a margin that covers its error.
     """
     centre = hosts.mean(axis=0)
     left, right = vectors - centre, hosts - centre
@@ -158,19 +158,12 @@ def _closest(
     left = np.column_stack([left, np.ones(len(left))]).astype(np.float32)
     right = np.vstack([-2 * right.T, right_norms]).astype(np.float32)
 
-    found = []
     for start in range(0, len(vectors), _SCREENED_ROWS):
         chunk = slice(start, start + _SCREENED_ROWS)
         rough = left[chunk] @ right
         passed = rough <= limits[chunk, None]
-        if np.count_nonzero(passed) > 4 * (k + 1) * len(rough):
-            kth = np.partition(rough, k, axis=1)[:, k] + margin[chunk].astype(np.float32)
-            passed &= rough <= kth[:, None]
+        if np.count_nonzero(passed) > 4 * keep * len(rough):
+            last_kept = np.partition(rough, keep - 1, axis=1)[:, keep - 1]
+            passed &= rough <= (last_kept + margin[chunk].astype(np.float32))[:, None]
         rows, columns = np.divmod(np.flatnonzero(passed), len(hosts))
-        others = ids[start + rows] != host_ids[columns]
-        rows, columns = start + rows[others], columns[others]
-        distances = np.sqrt(np.square(vectors[rows] - hosts[columns]).sum(axis=1))
-        order = np.lexsort((host_ids[columns], distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best], host_ids[columns[best]], distances[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+        yield start + rows, columns

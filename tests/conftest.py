@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.operators import cells, lookup, matrices, neighbours, ranking, sampling
+from creditloom.operators import cells, lookup, matrices, ranking, sampling
 from creditloom.session import build_session
 from creditloom.sources.storage import Outputs
 from tests.odd_tables import degenerate_rows, odd_rows, write_data_folder
@@ -68,7 +68,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 16)
     monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 8)
-    monkeypatch.setattr(neighbours, "LANE_ROWS", 50)
+    monkeypatch.setattr(cells, "LANE_ROWS", 50)
 
 
 @pytest.fixture

@@ -4,15 +4,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from creditloom.functions.sqltext import array_of
 from creditloom.operators import cells
 from creditloom.operators.cells import Cells
+from creditloom.operators.frames import aggregate
 from creditloom.operators.neighbours import nearest_neighbours
 from creditloom.operators.oversampling import oversample
 from creditloom.plans import balancing
 from creditloom.plans.feature_tables_sql import FILLED_TRAINING_ROWS
 from creditloom.plans.scoring_sql import SCREEN_VECTORS
 from creditloom.sources.schemas import INTERNET, PUBLIC
-from tests.support import assert_same_rows, brute_force_neighbours, run_sql, to_pandas
+from tests.support import assert_same_rows, brute_force_neighbours, run_sql, to_pandas, values_of
 
 RNG = np.random.default_rng(3)
 CLOUDS = {
@@ -41,23 +43,24 @@ def fifth_distances(ids, vectors):
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-@pytest.mark.parametrize("many_blocks", [False, True])
-def test_exact_search_equals_brute_force(spark, request, cloud, many_blocks):
-    if many_blocks:
+@pytest.mark.parametrize("many_cells", [False, True])
+def test_exact_search_equals_brute_force(spark, request, cloud, many_cells):
+    if many_cells:
         request.getfixturevalue("as_if_large")
     ids, points = as_points(spark, CLOUDS[cloud])
     assert_same_rows(nearest_neighbours(points), brute_force_neighbours(ids, CLOUDS[cloud]))
 
 
-def test_blocks_are_bounded_and_few_are_in_reach(spark, monkeypatch):
+def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 100)
     monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 16)
-    vectors = RNG.random((20_000, 3))
-    _, points = as_points(spark, vectors)
-    partitioning = Cells.fit(points, len(vectors), 3)
-    assert to_pandas(partitioning.with_block(points)).block.value_counts().max() <= 200
-    visitors, _ = partitioning.blocks_in_reach(vectors, np.full(len(vectors), 0.05))
-    assert len(visitors) / len(vectors) < partitioning.block_count / 30
+    tree = Cells(20_000)
+    located = tree.locate(as_points(spark, RNG.random((tree.rows, 3)))[1]).checkpoint()
+    low, high = (array_of(f"{end}(vector[{i}])" for i in range(3)) for end in ("min", "max"))
+    boxes = aggregate(located, ["cell"], low=low, high=high, points="count(1)")
+    assert tree.depth == 2 and max(values_of(boxes, "points")) <= 200
+    visits = tree.in_reach(located.selectExpr("id", "vector", "0.05D AS reach"), boxes)
+    assert visits.count() / tree.rows < boxes.count() / 30
 
 
 def test_defaulted_loans_get_their_exact_neighbours(spark, odd_dir):
