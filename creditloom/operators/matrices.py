@@ -6,7 +6,7 @@ Data reaches Python only in Arrow batches. In a matrix, NaN marks a missing cell
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
@@ -98,14 +98,16 @@ class RowBlocks:
         finally:
             blocks.unpersist()
 
-    def sum_partitions(self, task: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+    def sum_partitions(
+        self, task: Callable[[Iterator[np.ndarray]], np.ndarray], sum_type: type = np.float64
+    ) -> np.ndarray:
         """The flat sum of what `task` makes of the blocks of each non-empty partition."""
         width, dtype = self.width, self.dtype
 
         def on_partition(batches: Iterator[pa.Array]) -> np.ndarray:
             return task(block.reshape(-1, width) for block in _read_blocks(batches, dtype))
 
-        return _tree_sum(self.blocks, self.partitions, on_partition)
+        return _tree_sum(self.blocks, self.partitions, on_partition, sum_type)
 
     def sum_blocks(self, statistic: Statistic) -> np.ndarray:
         """The flat sum of a statistic over all blocks."""
@@ -116,26 +118,30 @@ def _as_block(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([values.tobytes()])], ["block"])
 
 
-def _read_blocks(batches: Iterator[pa.Array], dtype: type) -> Iterator[np.ndarray]:
+def _read_blocks(batches: Iterable[pa.Array], dtype: type) -> Iterator[np.ndarray]:
     return (np.frombuffer(block.as_buffer(), dtype) for blocks in batches for block in blocks)
 
 
-def _tree_sum(frame: DataFrame, partitions: int, task: _PartitionTask) -> np.ndarray:
+def _tree_sum(
+    frame: DataFrame, partitions: int, task: _PartitionTask, dtype: type = np.float64
+) -> np.ndarray:
     """Add up one result per partition, level by level. Without rows, the sum is the scalar 0."""
-    partials = _reduce_partitions(frame, task)
+
+    def add_up(partials: Iterable[pa.Array]) -> np.ndarray:
+        return sum(_read_blocks(partials, dtype), np.zeros((), dtype))
+
+    sums = _reduce_partitions(frame, task, dtype)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        partials = _reduce_partitions(
-            partials.repartition(partitions), lambda sums: sum(_read_blocks(sums, np.float64))
-        )
-    return sum((np.frombuffer(row.block) for row in partials.collect()), np.zeros(()))
+        sums = _reduce_partitions(sums.repartition(partitions), add_up, dtype)
+    return add_up(sums.toArrow()["block"].chunks)
 
 
-def _reduce_partitions(frame: DataFrame, task: _PartitionTask) -> DataFrame:
+def _reduce_partitions(frame: DataFrame, task: _PartitionTask, dtype: type) -> DataFrame:
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(0) for batch in batches)
         first = next(columns, None)
         if first is not None:
-            yield _as_block(np.asarray(task(chain([first], columns)), np.float64))
+            yield _as_block(np.asarray(task(chain([first], columns)), dtype))
 
     return frame.mapInArrow(on_batches, "block binary")
