@@ -1,8 +1,9 @@
 """A self-attention classifier for tabular rows (after Huang et al. 2020; Gorishniy et al. 2021).
 
 Each category is a token, and the continuous inputs are projected into one more token, from which
-the score is read. Every layer function returns its output and the function that takes a slope in
-that output back to slopes in its input and its parameters.
+the score is read. Arrays are indexed by channel, token and row; with the rows last, the many small
+sums over channels and tokens vectorise. Every layer function returns its output and the function
+that takes a slope in that output back to slopes in its input and its parameters.
 """
 
 from __future__ import annotations
@@ -36,45 +37,37 @@ class AttentionClassifier:
         width, inner = self.width, self.heads * max(self.width // self.heads, 1)
         attention = [(width, 3 * inner), (inner, width)]
         feed_forward = [(width, 2 * width), (2 * width, width)]
-        ends = [(sum(self.category_sizes), width), (self.continuous + 1, width), (width, 1)]
+        ends = [(sum(self.category_sizes) + self.continuous + 1, width), (width, 1)]
         return ends + (attention + feed_forward) * self.depth
 
     def initial(self, rng: np.random.Generator) -> np.ndarray:
         """Random parameters, with layers that start out close to the identity."""
         weights = [rng.normal(0, 1 / math.sqrt(rows), (rows, n)) for rows, n in self._shapes]
-        for closing in weights[2::2]:
+        for closing in weights[1::2]:
             closing /= 2 * self.depth
         return np.concatenate(weights, axis=None)
 
     def predict(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The default probability of each row."""
         chunks = np.array_split(inputs.astype(parameters.dtype), len(inputs) // _SCORED_ROWS + 1)
-        return np.concatenate([self._forward(parameters, chunk)[0][:, 0] for chunk in chunks])
+        return np.concatenate([self._forward(parameters, chunk)[0] for chunk in chunks])
 
     def gradient(
         self, parameters: np.ndarray, batch: np.ndarray, rng: np.random.Generator | None
     ) -> tuple[float, np.ndarray]:
         """The log loss and its penalised gradient on rows of inputs followed by the label."""
         scores, backward = self._forward(parameters, batch[:, :-1])
-        loss, slope = log_loss_and_slope(scores, batch[:, -1:])
+        loss, slope = log_loss_and_slope(scores, batch[:, -1])
         return loss, np.concatenate(backward(slope), axis=None) + 2 * self.l2 * parameters
 
     def _forward(self, parameters: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, _Backward]:
-        embeddings, projection, readout, *weights = split_parameters(parameters, self._shapes)
-        categories = len(self.category_sizes)
-        offsets = np.cumsum([0, *self.category_sizes[:-1]])
-        slots = inputs[:, :categories].astype(np.int64) + offsets
-        one_hot = np.eye(len(embeddings), dtype=inputs.dtype)[slots]
-        numbers = np.hstack([inputs[:, categories:], np.ones_like(inputs[:, :1])])
-        embedded, embed_backward = _linear(one_hot, embeddings)
-        projected, project_backward = _linear(numbers, projection)
-
-        tokens, tape = np.concatenate([projected[:, None], embedded], axis=1), []
-        layers = [self._attend, _feed_forward] * self.depth
+        embeddings, readout, *weights = split_parameters(parameters, self._shapes)
+        tokens, embed_backward = _linear(self._spread_over_tokens(inputs), embeddings)
+        layers, tape = [self._attend, _feed_forward] * self.depth, []
         for layer, opening, closing in zip(layers, weights[::2], weights[1::2]):
             normal, normal_backward = _normalize(tokens)
             change, layer_backward = layer(normal, opening, closing)
-            tokens = tokens + change
+            tokens += change
             tape.append((normal_backward, layer_backward))
         logits, read_backward = _linear(tokens[:, 0], readout)
 
@@ -85,45 +78,56 @@ class AttentionClassifier:
                 through, *layer_gradients = layer_backward(flow)
                 flow += normal_backward(through)[0]
                 gradients = layer_gradients + gradients
-            ends = embed_backward(flow[:, 1:])[1], project_backward(flow[:, 0])[1]
-            return *ends, readout_gradient, *gradients
+            return embed_backward(flow)[1], readout_gradient, *gradients
 
-        return sigmoid(logits), backward
+        return sigmoid(logits[0]), backward
+
+    def _spread_over_tokens(self, inputs: np.ndarray) -> np.ndarray:
+        """Token 0 has the continuous inputs and a constant; each other has a one-hot category."""
+        count, codes = len(self.category_sizes), sum(self.category_sizes)
+        spread = np.zeros((codes + self.continuous + 1, count + 1, len(inputs)), inputs.dtype)
+        channels = inputs[:, :count].astype(np.int64) + np.cumsum([0, *self.category_sizes[:-1]])
+        spread[channels, np.arange(1, count + 1), np.arange(len(inputs))[:, None]] = 1
+        spread[codes:-1, 0], spread[-1, 0] = inputs[:, count:].T, 1
+        return spread
 
     def _attend(
         self, tokens: np.ndarray, opening: np.ndarray, closing: np.ndarray
     ) -> tuple[np.ndarray, _Backward]:
-        rows, count, _ = tokens.shape
+        """In head h, with channels c, token i attends to token j of the same row r."""
         opened, open_backward = _linear(tokens, opening)
-        by_head = opened.reshape(rows, count, 3, self.heads, -1).transpose(2, 0, 3, 1, 4)
-        queries, keys, values = np.ascontiguousarray(by_head)
-        scale = 1 / math.sqrt(queries.shape[-1])
-        weights = np.exp((scale * queries @ keys.mT).clip(-30, 30))
-        weights /= np.einsum("...j->...", weights)[..., None]
-        mixed = (weights @ values).swapaxes(1, 2).reshape(rows, count, -1)
-        result, close_backward = _linear(mixed, closing)
+        queries, keys, values = opened.reshape(3, self.heads, -1, *tokens.shape[1:])
+        scale = 1 / math.sqrt(queries.shape[1])
+        affinity = np.einsum("hcir,hcjr->hijr", queries, keys)
+        weights = np.exp(scale * (affinity - affinity.max(axis=2, keepdims=True)))
+        weights /= weights.sum(axis=2, keepdims=True)
+        mixed = np.einsum("hijr,hcjr->hcir", weights, values)
+        result, close_backward = _linear(mixed.reshape(-1, *tokens.shape[1:]), closing)
 
         def backward(slope: np.ndarray) -> tuple[np.ndarray, ...]:
-            slope, closing_gradient = close_backward(slope)
-            slope = slope.reshape(rows, count, self.heads, -1).swapaxes(1, 2)
-            affinity = slope @ values.mT
-            affinity -= np.einsum("...j,...j->...", affinity, weights)[..., None]
-            affinity *= scale * weights
-            parts = np.stack([affinity @ keys, affinity.mT @ queries, weights.mT @ slope])
-            merged = parts.transpose(1, 3, 0, 2, 4).reshape(opened.shape)
-            return *open_backward(merged), closing_gradient
+            in_mixed, closing_gradient = close_backward(slope)
+            in_mixed = in_mixed.reshape(mixed.shape)
+            in_affinity = np.einsum("hcir,hcjr->hijr", in_mixed, values)
+            in_affinity -= np.einsum("hijr,hijr->hir", in_affinity, weights)[:, :, None]
+            in_affinity *= scale * weights
+            in_opened = [
+                np.einsum("hijr,hcjr->hcir", in_affinity, keys),
+                np.einsum("hijr,hcir->hcjr", in_affinity, queries),
+                np.einsum("hijr,hcir->hcjr", weights, in_mixed),
+            ]
+            return *open_backward(np.stack(in_opened)), closing_gradient
 
         return result, backward
 
 
 def _linear(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, _Backward]:
-    flat = inputs.reshape(-1, inputs.shape[-1])
+    flat = inputs.reshape(len(inputs), -1)
 
     def backward(slope: np.ndarray) -> tuple[np.ndarray, ...]:
-        slope = slope.reshape(len(flat), -1)
-        return (slope @ weights.T).reshape(inputs.shape), flat.T @ slope
+        slope = slope.reshape(-1, flat.shape[1])
+        return (weights @ slope).reshape(inputs.shape), flat @ slope.T
 
-    return (flat @ weights).reshape(*inputs.shape[:-1], -1), backward
+    return (weights.T @ flat).reshape(-1, *inputs.shape[1:]), backward
 
 
 def _feed_forward(
@@ -143,7 +147,7 @@ def _normalize(tokens: np.ndarray) -> tuple[np.ndarray, _Backward]:
     """Scale each token to a root mean square of 1."""
 
     def mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.einsum("...j,...j->...", left, right)[..., None] / left.shape[-1]
+        return np.einsum("ctr,ctr->tr", left, right) / len(left)
 
     scale = 1 / np.sqrt(mean_product(tokens, tokens) + 1e-5)
     normal = tokens * scale

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from creditloom.functions.dates import credit_month_index, parse_date, within_issue_period
 from creditloom.functions.numeric import positive_flag
 from creditloom.functions.text import code_point, dictionary_code, joined_digits, plus_flag
-from creditloom.operators.cleaning import STANDARD_RULES, Rule, clean
+from creditloom.operators.cleaning import OPTIONAL_RULES, STANDARD_RULES, clean
 from creditloom.operators.frames import with_expressions
 from creditloom.sources.schemas import DATE_SEPARATORS, LABEL, LOAN_TYPES
 from creditloom.sources.tables import LabelCodes
@@ -89,18 +87,16 @@ def extend(cleaned: DataFrame) -> DataFrame:
 
 
 def derive(
-    loans: DataFrame,
-    source: str,
-    label_codes: LabelCodes | None = None,
-    rules: Mapping[str, Rule] = STANDARD_RULES,
-    keep_missing: bool = False,
+    loans: DataFrame, source: str, label_codes: LabelCodes | None = None, strict: bool = False
 ) -> DataFrame:
-    """Convert, clean and extend raw loans of one source.
+    """Convert, clean and extend raw loans of one source. Other columns pass through.
 
-    Without `label_codes` the labels stay text. With `keep_missing`, missing values stay null
-    instead of becoming their column's cap. Columns other than the raw ones pass through.
+    Without `label_codes` the labels stay text. With `strict`, the optional cleaning rules apply
+    too, and missing values stay null instead of becoming their column's cap.
     """
     if label_codes is not None:
         loans = code_labels(loans, label_codes)
-    converted = read_numbers(parse_issue_date(loans, source), keep_missing)
-    return extend(clean(converted, rules, keep_missing)).drop(*_CONSUMED, "issued", "epoch_day")
+    converted = read_numbers(parse_issue_date(loans, source), keep_missing=strict)
+    rules = STANDARD_RULES | OPTIONAL_RULES if strict else STANDARD_RULES
+    extended = extend(clean(converted, rules, keep_missing=strict))
+    return extended.drop(*_CONSUMED, "issued", "epoch_day")

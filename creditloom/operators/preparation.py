@@ -41,23 +41,30 @@ class Feature:
 
 @dataclass(frozen=True)
 class Preparation:
-    """Everything learnt from the training loans that it takes to prepare any other loan."""
+    """Everything learnt from the training loans that it takes to prepare any other loan.
+
+    A `strict` preparation derives as `derive` does with that flag, and scales high outliers to 1.
+    It suits newly trained models, whereas the handed-in networks expect the standard one.
+    """
 
     label_codes: LabelCodes
     vocabulary: Vocabulary
     dictionaries: CategoryDictionaries
     layout: dict[str, Feature]
+    strict: bool = False
 
     @classmethod
-    def fit(cls, public: DataFrame, internet: DataFrame, label_codes: LabelCodes) -> Preparation:
+    def fit(
+        cls, public: DataFrame, internet: DataFrame, label_codes: LabelCodes, strict: bool = False
+    ) -> Preparation:
         """Fit the dictionaries on the public loans, and the vocabulary and bounds on both sources.
 
         The fits read different columns and run side by side. The bounds of the encoded
         features follow from their counts, so no loan has to be encoded to find them.
         """
         derived = {
-            PUBLIC: derive(public, PUBLIC, label_codes),
-            INTERNET: derive(internet, INTERNET, label_codes),
+            PUBLIC: derive(public, PUBLIC, label_codes, strict),
+            INTERNET: derive(internet, INTERNET, label_codes, strict),
         }
         both = stack(derived)
         (dictionaries, top_scores), vocabulary, plain_bounds, census = concurrently(
@@ -81,7 +88,7 @@ class Preparation:
                 bounds = {column: plain_bounds[column]}
             for name in bounds:
                 layout[name] = Feature(bounds[name], PUBLIC in sources, INTERNET in sources)
-        return cls(label_codes, vocabulary, dictionaries, dict(sorted(layout.items())))
+        return cls(label_codes, vocabulary, dictionaries, dict(sorted(layout.items())), strict)
 
     @property
     def features(self) -> list[str]:
@@ -98,7 +105,7 @@ class Preparation:
 
     def apply(self, loans: DataFrame, source: str, keep: Sequence[str] = ("loan_id",)) -> DataFrame:
         """Prepare raw loans: the `keep` columns, the source's own features, and any label last."""
-        derived = derive(loans, source, self.label_codes)
+        derived = derive(loans, source, self.label_codes, self.strict)
         encoded: dict[str, str] = {}
         for column in ONE_HOT_COLUMNS:
             encoded |= self.vocabulary.indicators(column)
@@ -109,7 +116,7 @@ class Preparation:
             bounds = self.layout[name].bounds
             if name in encoded:
                 return bounds.scale_inside(encoded[name])
-            return bounds.scale(quoted(name))
+            return bounds.scale(quoted(name), cap_outliers=self.strict)
 
         return self.dictionaries.attach(derived, "group_no", "score").selectExpr(
             *map(quoted, keep),
@@ -135,7 +142,7 @@ class Preparation:
         )
 
     def save(self, folder: Folder) -> None:
-        """Write the label codes, vocabulary, dictionaries and feature layout."""
+        """Write the label codes, vocabulary, dictionaries, feature layout and options."""
         labels = [
             (text, column, code)
             for column, codes in self.label_codes.items()
@@ -147,6 +154,7 @@ class Preparation:
         ]
         folder.write_rows("label_codes", labels, ddl(TABLE_TYPES["label_codes"]))
         folder.write_rows("layout", layout, LAYOUT_SCHEMA)
+        folder.write_rows("options", [(self.strict,)], "strict boolean")
         self.vocabulary.save(folder)
         self.dictionaries.save(folder)
 
@@ -160,7 +168,8 @@ class Preparation:
             for row in folder.read_rows("layout")
         }
         label_codes = label_codes_from(folder.read_rows("label_codes"))
-        return cls(label_codes, Vocabulary.load(folder), CategoryDictionaries.load(folder), layout)
+        vocabulary, dictionaries = Vocabulary.load(folder), CategoryDictionaries.load(folder)
+        return cls(label_codes, vocabulary, dictionaries, layout, **folder.read_rows("options")[0])
 
 
 def _fit_dictionaries(public: DataFrame) -> tuple[CategoryDictionaries, dict[str, float]]:

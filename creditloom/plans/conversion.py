@@ -64,16 +64,15 @@ def clean_dormant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert, clean and extend all loans into numeric rows, in one scan without a shuffle."""
-    return _derive_all(Tables(spark, data_dir))
+    return _derive_all(Tables(spark, data_dir), strict=False)
 
 
 def derive_features_keeping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive features with the optional rules too, leaving gaps for an imputer, not at the cap."""
-    rules = STANDARD_RULES | OPTIONAL_RULES
-    return _derive_all(Tables(spark, data_dir), rules=rules, keep_missing=True)
+    return _derive_all(Tables(spark, data_dir), strict=True)
 
 
-def _derive_all(tables: Tables, **options) -> DataFrame:
+def _derive_all(tables: Tables, strict: bool) -> DataFrame:
     codes = tables.label_codes()
-    derived = tables.stacked(each=lambda loans, source: derive(loans, source, codes, **options))
+    derived = tables.stacked(each=lambda loans, source: derive(loans, source, codes, strict))
     return pick(derived, "source", "loan_id", *DERIVED_TYPES, LABEL)

@@ -11,9 +11,10 @@ from creditloom.operators.categories import CategoryDictionaries, closing_ranks
 from creditloom.operators.cleaning import clean
 from creditloom.operators.frames import align, pack_features, unpack_features, with_expressions
 from creditloom.operators.one_hot import Vocabulary, collapse_blocks
+from creditloom.operators.preparation import Preparation
 from creditloom.operators.scaling import Bounds, StandardScale
 from creditloom.plans.feature_tables import fit_preparation, prepare_new_loans
-from creditloom.sources.schemas import UNLABELLED
+from creditloom.sources.schemas import TRAINING_SOURCES, UNLABELLED
 from creditloom.sources.tables import Tables
 from tests.odd_tables import odd_rows, write_rows
 from tests.support import assert_same_rows, values_of
@@ -117,3 +118,13 @@ def test_new_loans_are_prepared_from_the_saved_state_alone(spark, odd_dir, outpu
     write_rows(tmp_path / f"{UNLABELLED}.parquet", UNLABELLED, odd_rows()[UNLABELLED][:9])
     alone = prepare_new_loans(spark, str(tmp_path), outputs.folder.path)
     assert_same_rows(alone, prepare_new_loans(spark, odd_dir).where("loan_id < 2009"))
+
+
+def test_strict_preparation_keeps_gaps_and_stays_in_the_unit_range(spark, small_dir, outputs):
+    tables = Tables(spark, small_dir)
+    training = map(tables.loans, TRAINING_SOURCES)
+    strict = outputs.save("strict", Preparation.fit(*training, tables.label_codes(), strict=True))
+    odd = {"interest": "double(NULL)", "total_loan": "1e15", "earlies_credit_mon": "'Jan-9999'"}
+    prepared = strict.apply(with_expressions(tables.loans(UNLABELLED), odd), UNLABELLED)
+    assert set(map(tuple, prepared.select(*odd).collect())) == {(None, 1, 1)}
+    assert "use_-1" not in strict.features

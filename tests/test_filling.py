@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from creditloom.models.adversarial_imputer import SCHEDULE
 from creditloom.models.gaussian_imputer import RIDGE, GaussianImputer
 from creditloom.models.networks import read_networks
 from creditloom.operators.regression_fill import fill_by_chained_regression
@@ -149,7 +150,7 @@ def test_learnt_imputer_beats_the_mean_on_hidden_cells_of_unseen_loans(spark, me
 
 def test_adversarial_imputer_resumes_and_is_saved_as_model_tables(spark, small_dir, outputs):
     train, out_dir = imputer_training.train_adversarial_imputer, outputs.folder.path
-    train(spark, small_dir, out_dir, replace(imputer_training.ADVERSARIAL_SCHEDULE, epochs=2))
+    train(spark, small_dir, out_dir, replace(SCHEDULE, epochs=2))
     assert check_filled_rows(train(spark, small_dir, out_dir), small_dir, outputs) < 1
     checkpoints = outputs.history("adversarial_imputer/checkpoints")
     steps = [version.read_rows("checkpoint")[0]["steps"] for version in checkpoints]
