@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 NULL_DOUBLE = "cast(NULL AS double)"
@@ -33,3 +33,9 @@ def array_of(elements: Iterable[str], element_type: str = "double") -> str:
     """An array of expressions; `element_type` gives an empty array its type."""
     listed = ", ".join(elements)
     return f"array({listed})" if listed else f"cast(array() AS array<{element_type}>)"
+
+
+def by_value(subject: str, results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression that `results` holds for the subject's text, or `otherwise`."""
+    cases = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in results.items())
+    return f"(CASE {subject} {cases} ELSE {otherwise} END)" if cases else otherwise

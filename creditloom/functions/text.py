@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from creditloom.functions.sqltext import literal
+from creditloom.functions.sqltext import by_value, literal
 
 UNKNOWN_CODE = -1
 MISSING_SIGNATURE = "dfas"
@@ -32,8 +32,8 @@ def plus_flag(text: str, keep_missing: bool = False) -> str:
 
 def dictionary_code(text: str, codes: Mapping[str, int]) -> str:
     """The text's code in a small fixed dictionary, or -1 for null and unknown text."""
-    cases = " ".join(f"WHEN {literal(label)} THEN {literal(code)}" for label, code in codes.items())
-    return f"CASE {text} {cases} ELSE {UNKNOWN_CODE} END" if cases else literal(UNKNOWN_CODE)
+    results = {label: literal(code) for label, code in codes.items()}
+    return by_value(text, results, otherwise=literal(UNKNOWN_CODE))
 
 
 def signature(text: str) -> str:

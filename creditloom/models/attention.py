@@ -9,7 +9,7 @@ that takes a slope in that output back to slopes in its input and its parameters
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ _Backward = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 class AttentionClassifier:
     """Rows hold an index below each of the `category_sizes`, then the continuous inputs."""
 
-    category_sizes: tuple[int, ...]
+    category_sizes: Sequence[int]
     continuous: int
     width: int = 50
     depth: int = 6

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import lcm
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sqltext import array_of, literal, quoted
-from creditloom.operators.frames import aggregate_columns, with_expressions
-from creditloom.operators.profiling import SKETCH_ACCURACY
+from creditloom.functions.sqltext import array_of, by_value, literal, quoted
+from creditloom.operators.frames import with_expressions
 from creditloom.operators.ranking import exact_quantiles, value_counts
+from creditloom.operators.sketches import sketch_columns, sketched_quantile
 from creditloom.sources.storage import Folder
 
 # The derived columns that are binned, with their numbers of bins.
@@ -22,7 +21,8 @@ EDGES_SCHEMA = "column_name string, edge_no int, edge double"
 
 def exact_edges(frame: DataFrame, bins: Mapping[str, int] = BIN_COUNTS) -> DataFrame:
     """Per `column_name` and `k` from 0 to its number of bins, the exact quantile as `edge`."""
-    quantiles = exact_quantiles(value_counts(frame, list(bins)), ["column_name"], _bins_of(bins))
+    parts = by_value("column_name", {column: literal(count) for column, count in bins.items()})
+    quantiles = exact_quantiles(value_counts(frame, list(bins)), ["column_name"], parts)
     return quantiles.withColumnRenamed("quantile", "edge")
 
 
@@ -31,22 +31,15 @@ def approximate_edges(frame: DataFrame, bins: Mapping[str, int] = BIN_COUNTS) ->
 
     The outer edges are exact, and the inner ones are values of the column near the right rank.
     """
-    steps = lcm(*bins.values())
-    grid = array_of(literal(step / steps) for step in range(steps + 1))
-    sketched = aggregate_columns(
-        frame,
-        list(bins),
-        n="count(value)",
-        low="min(value)",
-        high="max(value)",
-        grid=f"percentile_approx(value, {grid}, {SKETCH_ACCURACY})",
-    )
-    parts = _bins_of(bins)
-    edge = f"CASE k WHEN 0 THEN low WHEN {parts} THEN high ELSE grid[k * {steps} DIV {parts}] END"
+    edges = {
+        column: array_of(sketched_quantile(k / count) for k in range(count + 1))
+        for column, count in bins.items()
+    }
     return (
-        sketched.where("n > 0")
-        .selectExpr("*", f"explode(sequence(0, {parts})) AS k")
-        .selectExpr("column_name", "k", "n", f"{edge} AS edge")
+        sketch_columns(frame, list(bins))
+        .where("n > 0")
+        .selectExpr("*", f"posexplode({by_value('column_name', edges)}) AS (k, edge)")
+        .select("column_name", "k", "n", "edge")
     )
 
 
@@ -96,8 +89,3 @@ class Bins:
     def load(cls, folder: Folder) -> Bins:
         """Read what `save` wrote."""
         return cls._from_rows(folder.read_rows("edges"))
-
-
-def _bins_of(bins: Mapping[str, int]) -> str:
-    cases = " ".join(f"WHEN {literal(column)} THEN {count}" for column, count in bins.items())
-    return f"(CASE column_name {cases} END)"

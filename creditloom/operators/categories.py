@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import array_of, literal, quoted
+from creditloom.functions.sqltext import array_of, by_value, literal, quoted
 from creditloom.functions.text import UNKNOWN_CODE
 from creditloom.operators.frames import (
     aggregate,
@@ -135,14 +135,14 @@ class CategoryDictionaries:
         histogram = collect_bounded(by_size, _MAX_CATEGORY_SIZES, "different category sizes")
         total = sum(row.loans * row.categories for row in histogram) // len(columns)
 
-        summaries, cases = {}, []
+        summaries, codes = {}, {}
         for column in columns:
             sizes, null_loans = _category_sizes(histogram, column)
             closed = closing_ranks(sizes, math.ceil(total / groups))
             frequent = sum(number for loans, number in sizes if loans * frequent_one_in > total)
             categories = sum(number for _, number in sizes)
             summaries[column] = ColumnSummary(column, categories, null_loans, len(closed) + 1)
-            cases.append(f"WHEN {literal(column)} THEN {_codes_by_rank(closed, frequent)}")
+            codes[column] = _codes_by_rank(closed, frequent)
 
         ranked = with_rank(
             with_share_and_score(counts, total),
@@ -151,7 +151,7 @@ class CategoryDictionaries:
             name="share_rank",
             rows=sum(summary.categories for summary in summaries.values()),
         )
-        coded = with_expressions(ranked, {"codes": f"CASE column_name {' '.join(cases)} END"})
+        coded = with_expressions(ranked, {"codes": by_value("column_name", codes)})
         return cls(align(coded.selectExpr("*", "codes.*"), ENTRY_TYPES), summaries)
 
     def merged_with(self, loans: DataFrame, **options: int) -> CategoryDictionaries:

@@ -115,7 +115,7 @@ class Cells:
 
 
 def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
-    """Cut a cell's sample at the mean of its most varied axis, again and again; points follow."""
+    """Cut a cell's sample in two until every part is small, and let the points follow."""
     vectors, parent = to_matrix(points["vector"]), points["cell"][0].as_py()
     sampled = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else vectors[:0]
     child_of, names = np.zeros(len(vectors), np.int64), []
@@ -123,8 +123,7 @@ def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
     while pending:
         part, rows = pending.pop()
         if len(part) > SAMPLE_PER_CELL:
-            axis = part.var(axis=0).argmax()
-            cut = part[:, axis].mean()
+            axis, cut = _choose_cut(part)
             above, rows_above = part[:, axis] > cut, vectors[rows, axis] > cut
             if 0 < above.sum() < len(part):
                 pending += [(part[above], rows[rows_above]), (part[~above], rows[~rows_above])]
@@ -135,6 +134,19 @@ def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
     return points.set_column(points.column_names.index("cell"), "cell", cells)
 
 
+def _choose_cut(part: np.ndarray) -> tuple[int, float]:
+    """The most varied axis and its mean, both taken with the extremes pulled in.
+
+    That leaves several points on either side. A point alone in its cell would find no neighbour
+    there to limit its search.
+    """
+    fewest = max(SAMPLE_PER_CELL // 8, 1)
+    ordered = np.sort(part.T, axis=1)
+    trimmed = ordered.clip(ordered[:, [fewest - 1]], ordered[:, [-fewest]])
+    axis = trimmed.var(axis=1).argmax()
+    return axis, trimmed[axis].mean()
+
+
 def _list_children(visitors: pa.Table, sides: pa.Table) -> pa.Table:
     """Add the children in reach. Those with near names lie near, so whole runs are ruled out."""
     sides = sides.sort_by([("child", "ascending"), ("axis", "ascending")])

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from creditloom.functions.numeric import keyed_uniform
-from creditloom.functions.sqltext import array_of, literal, quoted
+from creditloom.functions.sqltext import array_of, by_value, literal, quoted
 from creditloom.operators.frames import (
     aggregate,
     aggregate_columns,
@@ -92,8 +92,11 @@ def compare_fill_methods(fitted: DataFrame, truth: DataFrame, columns: Sequence[
         lambda: column_means(fitted, columns),
         lambda: column_medians(fitted, columns),
     )
-    methods = f"map('zero', 0D, 'minus_one', -1D, 'mean', {_by_column(means)}, "
-    methods += f"'median', {_by_column(medians)})"
+    mean, median = (
+        by_value("column_name", {name: literal(values[name]) for name in columns})
+        for values in (means, medians)
+    )
+    methods = f"map('zero', 0D, 'minus_one', -1D, 'mean', {mean}, 'median', {median})"
     known = aggregate_columns(
         with_blank_row(pick(truth, *columns)),
         columns,
@@ -148,8 +151,3 @@ def imputation_error(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         rmse="sqrt(try_divide(sum(squares), sum(n)))",
         baseline_rmse="sqrt(try_divide(sum(baseline_squares), sum(n)))",
     )
-
-
-def _by_column(values: Mapping[str, float | None]) -> str:
-    cases = (f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items())
-    return f"CASE column_name {' '.join(cases)} END"

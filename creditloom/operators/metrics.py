@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import log_loss, predicted_label
 from creditloom.functions.sqltext import array_of, literal
 from creditloom.operators.frames import aggregate, nans_as_nulls, pick
-from creditloom.operators.profiling import SKETCH_ACCURACY
 from creditloom.operators.ranking import running_totals
 from creditloom.sources.schemas import LABEL
 
+# The approximate AUC takes this many quantiles per class, each off by at most one row in
+# SKETCH_ACCURACY.
 AUC_QUANTILES = 500
+SKETCH_ACCURACY = 4_000
 
 # Aggregates over rows that carry a `score` with its numbers of `positives` and `negatives`.
 _LOANS = "sum(positives + negatives)"

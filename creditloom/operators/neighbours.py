@@ -24,9 +24,11 @@ from creditloom.session import checkpointed
 NEIGHBOURS = 5
 
 # The part of its current k-th distance within which a point visits other cells. Beyond half of
-# it, a cell overlaps only a thin cap of the ball in which better neighbours lie.
+# it, a cell overlaps only a thin cap of the ball in which better neighbours lie. At a tenth, a
+# point crosses only borders right beside it, which keeps visits few even in many dimensions.
 EXACT_REACH = 1.0
 APPROXIMATE_REACH = 0.5
+LOCAL_REACH = 0.1
 
 _SCREENED_ROWS = 256
 

@@ -21,7 +21,7 @@ from creditloom.sources.tables import LabelCodes, label_codes_from
 
 PLAIN_COLUMNS = [name for name in DERIVED_TYPES if name not in ONE_HOT_COLUMNS + DICTIONARY_COLUMNS]
 
-# This many derived columns still compile into one fused method; more would fall out of it.
+# Narrow scans of a columnar table read no more in all, run side by side and compile faster.
 COLUMNS_PER_SCAN = 12
 
 LAYOUT_SCHEMA = (

@@ -18,14 +18,12 @@ from creditloom.operators.frames import (
     with_expressions,
 )
 from creditloom.operators.ranking import exact_quantiles, value_counts, with_rank
+from creditloom.operators.sketches import sketch_columns, sketched_quantile
 from creditloom.session import checkpointed
 
 # A column with fewer distinct values is taken for a category.
 LOW_CARDINALITY = 20
 
-# Quantile sketches miss the wanted rank by at most one in this many rows.
-SKETCH_ACCURACY = 4_000
-
 # Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -58,14 +56,8 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_approximately(table: DataFrame) -> DataFrame:
     """Count, extremes and sketched quartiles of all columns of a numeric table, in one scan."""
-    sketched = _per_column(
-        table,
-        n="count(value)",
-        min_val="min(value)",
-        quartiles=f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY})",
-        max_val="max(value)",
-    )
-    quartiles = [f"quartiles[{k - 1}] AS q{25 * k}" for k in (1, 2, 3)]
+    quartiles = [f"{sketched_quantile(k / 4)} AS q{25 * k}" for k in (1, 2, 3)]
+    sketched = sketch_columns(table, table.columns)
     return sketched.selectExpr("column_name", "n", "min_val", *quartiles, "max_val")
 
 
@@ -96,8 +88,10 @@ def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
             name: f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
             for name in table.columns
         }
-        hashed = with_expressions(table, hashes)
-        sketches[source] = _per_column(hashed, "bigint", n="count(value)", sketch=sketch)
+        hashed = with_blank_row(with_expressions(table, hashes))
+        sketches[source] = aggregate_columns(
+            hashed, table.columns, value_type="bigint", n="count(value)", sketch=sketch
+        )
     twice = with_expressions(stack(sketches), {"source": "explode(array(source, 'all'))"})
     estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
     return aggregate(twice, ["source", "column_name"], n="sum(n)", distinct_estimate=estimate)
@@ -152,7 +146,3 @@ def category_coverage(
         covered_share="try_divide(sum(IF(seen, loans, 0)), sum(loans))",
         top_unseen=f"min_by(value, struct(-loans, value)) FILTER (WHERE {unseen})",
     )
-
-
-def _per_column(table: DataFrame, value_type: str = "double", **results: str) -> DataFrame:
-    return aggregate_columns(with_blank_row(table), table.columns, (), value_type, **results)

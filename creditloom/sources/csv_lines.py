@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditloom.functions.dates import parse_date
-from creditloom.functions.sqltext import array_of, literal, quoted
+from creditloom.functions.sqltext import array_of, by_value, literal, quoted
 from creditloom.operators.frames import align, pick, with_expressions
 from creditloom.operators.lookup import lookup
 from creditloom.session import checkpointed
@@ -43,17 +43,16 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
     The position is negative or null if the header or the file's source lacks the column.
     """
-    wanted = " ".join(
-        f"WHEN {literal(source)} THEN "
-        + array_of(literal(name) if name in TABLE_TYPES[source] else "NULL" for name in LOAN_TYPES)
+    declared = {
+        source: array_of(literal(c) if c in TABLE_TYPES[source] else "NULL" for c in LOAN_TYPES)
         for source in LOAN_SOURCES
-    )
+    }
+    position = "name -> int(array_position(names, name)) - 1"
     headers = lines.where("line_no = 1").select("file_name", "source", "line_text").distinct()
     return with_expressions(headers, {"names": split_fields("line_text")}).selectExpr(
         "file_name",
         f"coalesce(array_size(names), {_UNREADABLE_HEADER}) AS field_count",
-        f"transform(CASE source {wanted} END, name -> int(array_position(names, name)) - 1)"
-        " AS positions",
+        f"transform({by_value('source', declared)}, {position}) AS positions",
     )
 
 
@@ -73,11 +72,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     split = with_expressions(lines, {"fields": split_fields("line_text")})
     fields = {f"{name}_text": f"get(fields, positions[{i}])" for i, name in enumerate(LOAN_TYPES)}
     values = {name: _typed(f"{name}_text", kind) for name, kind in LOAN_TYPES.items()}
-    dates = " ".join(
-        f"WHEN {literal(source)} THEN {parse_date('issue_date_text', separator)}"
-        for source, separator in DATE_SEPARATORS.items()
-    )
-    values["issued"] = f"CASE source {dates} END"
+    dates = {name: parse_date("issue_date_text", sign) for name, sign in DATE_SEPARATORS.items()}
+    values["issued"] = by_value("source", dates)
     typed = with_expressions(with_expressions(split, fields), values)
 
     malformed = [_is_malformed(name, kind) for name, kind in LOAN_TYPES.items() if kind != "string"]

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row of every key in the stream's whole history.
 
     Unlike its batch form, a stream's `dropDuplicates` shuffles every row, so a flood of copies
-    would all reach one task. Each Arrow batch is therefore thinned out where it is read.
+    would all reach one task. The rows are therefore thinned out where they are read.
     """
+    return thin_copies(stream, keys).dropDuplicates(keys)
+
+
+def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key within each Arrow batch. Only the keys travel to Python."""
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return rows.where(is_first(F.struct(*keys)))
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+def _is_first_in_batch(keys: pa.Array) -> pa.Array:
+    table = pa.Table.from_struct_array(keys)
+    numbered = table.append_column("place", [np.arange(len(keys))])
+    firsts = numbered.group_by(table.column_names, use_threads=False).aggregate([("place", "min")])
+    return pa.array(np.bincount(firsts["place_min"].to_numpy(), minlength=len(keys)) > 0)

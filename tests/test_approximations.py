@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from creditloom.operators import sketches
 from creditloom.operators.binning import BIN_COUNTS, Bins
 from creditloom.operators.metrics import approximate_auc, evaluate
 from creditloom.plans import encoding, evaluation, profiles
@@ -30,6 +31,15 @@ def assert_near_quantile(values, estimate, share):
     assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_sketches_of_many_partitions_merge_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 4)
+    sketched = sketches.sketch_columns(spark.range(0, 1_000_000, 1, 16), ["id"])
+    quantiles = [sketches.sketched_quantile(share) for share in (0.0, 0.3, 1.0)]
+    n, least, inner, greatest = sketched.selectExpr("n", *quantiles).first()
+    assert (n, least, greatest) == (1_000_000, 0, 999_999)
+    assert inner == pytest.approx(300_000, abs=1_000)
+
+
 def test_sketched_quartiles(spark, data_dir):
     tables = loan_tables(data_dir)
     rows = profiles.describe_columns_approx(spark, data_dir).collect()

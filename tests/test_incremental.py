@@ -9,9 +9,10 @@ from creditloom.operators.categories import CategoryDictionaries
 from creditloom.plans import encoding, encoding_sql, ingestion, ingestion_sql
 from creditloom.sources.schemas import INTERNET, PUBLIC, UNLABELLED
 from creditloom.streaming import results_sql, scoring, sinks, statistics
+from creditloom.streaming.copies import thin_copies
 from creditloom.streaming.ingestion import Intake, stream_ingest_loan_files
 from tests.odd_tables import odd_rows, write_data_folder, write_rows
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, values_of
 
 LINES = "loan_csv_lines"
 STREAMS = {
@@ -57,6 +58,13 @@ def test_stream_survives_a_stop_between_writing_and_committing(
     assert_same_rows(job(spark, data_dir, outputs.folder.path), run_sql(statement, odd_dir))
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("IF(id % 2 = 0, -1, id) AS loan_id")
+    thinned = thin_copies(rows, ["loan_id"])
+    assert "Exchange" not in physical_plan(thinned)
+    assert sorted(values_of(thinned, "loan_id")) == [-1] * 4 + list(range(1, 4_000, 2))
+
+
 def test_streamed_lines_end_in_the_same_tables_as_batched_ones(spark, odd_dir, outputs, tmp_path):
     for _, data_dir in arrivals(tmp_path / "data", LINES, odd_dir, parts=2):
         stream_ingest_loan_files(spark, data_dir, outputs.folder.path)

@@ -63,6 +63,12 @@ def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     assert visits.count() / tree.rows < boxes.count() / 30
 
 
+def test_outliers_get_no_cell_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 64)
+    located = Cells(5_000).locate(as_points(spark, RNG.standard_cauchy((5_000, 2)) ** 3)[1])
+    assert to_pandas(located).cell.value_counts().between(8, 64).all()
+
+
 def test_defaulted_loans_get_their_exact_neighbours(spark, odd_dir):
     found = balancing.minority_neighbours(spark, odd_dir).withColumnRenamed("loan_id", "id")
     assert_same_rows(found, brute_force_neighbours(*defaults_of(PUBLIC, odd_dir)))
