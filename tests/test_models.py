@@ -87,6 +87,7 @@ def test_a_saved_network_reads_back_unchanged(spark, small_dir, outputs):
 
 def test_shares_fit_a_task_at_any_size():
     assert SCHEDULE.shares(rows=300, width=100, cores=4_000) == 1
+    assert SCHEDULE.shares(rows=9 * MAX_SHARE_CELLS, width=1, cores=8) == 16
     assert 10**12 * 100 / SCHEDULE.shares(10**12, 100, 4_000) <= MAX_SHARE_CELLS
 
 
