@@ -49,20 +49,19 @@ SCORED_GROUPS = f"""
 
 GROUPS = f"SELECT * EXCLUDE (score) FROM ({SCORED_GROUPS})"
 
-# These two expect the rows as `loan` and SCORED_GROUPS as `scored_groups`.
-GROUP_SCORE_LIST = """list_transform(
+_GROUP_SCORE_LIST = """list_transform(
     generate_series(1, (SELECT coalesce(max(group_count), 1) FROM scored_groups
                         WHERE column_name = '{0}')),
     lambda g: IF(g = of_{0}.group_no, of_{0}.score, 0))"""
-GROUP_JOINS = each(
+_GROUP_JOINS = each(
     "LEFT JOIN scored_groups of_{0} ON of_{0}.column_name = '{0}' AND of_{0}.category = loan.{0}",
     CATEGORIES,
     " ",
 )
 
 GROUP_SCORES = f"""WITH scored_groups AS MATERIALIZED ({SCORED_GROUPS})
-    SELECT source, loan_id, {each(GROUP_SCORE_LIST + " AS {0}", CATEGORIES)}
-    FROM {ALL_LOANS} loan {GROUP_JOINS}"""
+    SELECT source, loan_id, {each(_GROUP_SCORE_LIST + " AS {0}", CATEGORIES)}
+    FROM {ALL_LOANS} loan {_GROUP_JOINS}"""
 
 _RANK_CODE = """coalesce((SELECT any_value(code) FROM codes
     WHERE column_name = '{0}' AND category = {0}), -1)::INT AS {0}"""

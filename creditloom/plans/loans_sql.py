@@ -10,14 +10,6 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.replace("{0}", name) for name in names)
 
 
-def for_sources(template: str, sources: Iterable[str] = LOAN_SOURCES) -> str:
-    """The union of a query over each source, with `{0}` for its name and `{loans}` for its rows."""
-    return " UNION ALL BY NAME ".join(
-        "(" + template.replace("{0}", source).replace("{loans}", SOURCE_ROWS[source]) + ")"
-        for source in sources
-    )
-
-
 def cells(rows: str, columns: Iterable[str], kind: str = "DOUBLE") -> str:
     """Rows once per column, with that column's `column_name` and its value `v`."""
     pairs = each(f"""{{column_name: '{{0}}', v: "{{0}}"::{kind}}}""", columns)
@@ -34,5 +26,5 @@ SOURCE_ROWS = {
 PUBLIC_LOANS = SOURCE_ROWS[PUBLIC]
 INTERNET_LOANS = SOURCE_ROWS[INTERNET]
 UNLABELLED_LOANS = SOURCE_ROWS[UNLABELLED]
-ALL_LOANS = f"({for_sources('FROM {loans}')})"
+ALL_LOANS = f"({' UNION ALL BY NAME '.join(SOURCE_ROWS.values())})"
 TRAINING_LOANS = f"(FROM {ALL_LOANS} WHERE source != 'test_public')"

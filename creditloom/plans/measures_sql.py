@@ -13,7 +13,8 @@ from creditloom.sources.schemas import INTERNET, PUBLIC, measure_columns, numeri
 _MEASURES = measure_columns(PUBLIC)
 _SCALED = [*_MEASURES, "policy_code"]
 
-_LOW, _HIGH = (f + "({0}) FILTER (source != 'test_public') OVER ()" for f in ("min", "max"))
+_TRAINED = "({0}::DOUBLE) FILTER (source != 'test_public') OVER ()"
+_LOW, _HIGH = f"min{_TRAINED}", f"max{_TRAINED}"
 _MINMAX = f"""CASE WHEN {_HIGH} = {_LOW} THEN 0 WHEN {{0}} < {_LOW} THEN 0
     ELSE IF({{0}} > {_HIGH}, {_LOW}, {{0}} - {_LOW}) / ({_HIGH} - {_LOW}) END AS {{0}}"""
 MINMAX_SCALED = f"SELECT source, loan_id, {each(_MINMAX, _SCALED)} FROM {ALL_LOANS}"
