@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark fuses a stage over a wide table into one huge method, which the JVM compiles to machine
-# code only slowly, and above 8000 bytes never. Beyond this size, Spark is told not to fuse.
-WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2000"}
+# The JVM never compiles a method of over 8000 bytes to machine code. Fused projections over a
+# wide table exceed that, so Spark is told to split them instead.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
