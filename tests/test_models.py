@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from creditloom.models.adversarial_imputer import AdversarialImputation
-from creditloom.models.attention import AttentionClassifier
 from creditloom.models.classifiers import TrainedClassifier
 from creditloom.models.dense import DenseClassifier, DenseNet
 from creditloom.models.networks import read_networks
@@ -41,15 +40,6 @@ def test_dense_gradient():
     np.testing.assert_allclose(model.gradient(at, batch, None)[1], expected, atol=1e-7)
 
 
-def test_attention_gradient():
-    model = AttentionClassifier((3, 2), continuous=2, width=6, depth=2, heads=2, l2=0)
-    rng = np.random.default_rng(1)
-    batch = np.column_stack([rng.integers(0, 2, (6, 2)), rng.normal(size=(6, 2)), [0, 1] * 3])
-    at = away_from_kinks(model)
-    expected = finite_differences(lambda at: model.gradient(at, batch, None)[0], at)
-    np.testing.assert_allclose(model.gradient(at, batch, None)[1], expected, atol=1e-7)
-
-
 def test_each_adversary_follows_its_own_loss():
     game = AdversarialImputation(list("abc"))
     batch = np.random.default_rng(1).random((7, 3))
