@@ -22,6 +22,8 @@ from creditloom.sources.schemas import TABLE_TYPES, ddl
 from creditloom.sources.storage import Folder
 from creditloom.sources.tables import Tables
 
+MODEL_TABLES = ("model_inputs", "model_weights")
+
 # Weights go to every task, so networks with more inputs or units than this are refused.
 MAX_UNITS = 4_000
 
@@ -88,13 +90,13 @@ class Network:
             for number, layer in enumerate(self.net.layers(self.parameters), start=1)
             for unit, values in enumerate(layer.T.tolist())
         ]
-        for table, rows in (("model_inputs", inputs), ("model_weights", units)):
+        for table, rows in zip(MODEL_TABLES, (inputs, units)):
             folder.write_rows(table, rows, ddl(TABLE_TYPES[table]))
 
     @classmethod
     def load(cls, folder: Folder) -> Network:
         """Read what `save` wrote."""
-        return cls.from_rows(folder.read_rows("model_inputs"), folder.read_rows("model_weights"))
+        return cls.from_rows(*map(folder.read_rows, MODEL_TABLES))
 
     @classmethod
     def from_rows(cls, inputs: Sequence, units: Sequence) -> Network:

@@ -17,7 +17,7 @@ from creditloom.operators.frames import pick, stack
 from creditloom.operators.one_hot import ONE_HOT_COLUMNS, VOCABULARY_SCHEMA, Vocabulary
 from creditloom.session import checkpointed
 from creditloom.sources.schemas import INTERNET, LOAN_SOURCES, PUBLIC, TRAINING_SOURCES
-from creditloom.sources.storage import Outputs
+from creditloom.sources.storage import FileStamp, Folder, Outputs
 from creditloom.sources.tables import Tables
 
 ONE_HOT_BINS = ("issue_year_bin", "house_exist_bin", "earlies_credit_mon_bin")
@@ -73,25 +73,34 @@ def category_rank_codes(
 
 
 def refresh_category_dictionaries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_name: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fold the internet loans into the saved dictionaries and show what that changed.
+    """Fold the internet loans into the saved dictionaries, and compare with the public ones.
 
-    A batch is known by `batch_name`, by default its table's path. The name is published together
-    with the merged dictionaries, so a rerun finds it and does not count the batch again.
+    The merged files are published together with the dictionaries, so a rerun reads only new ones.
+    If a merged file has changed or left its table, the counting starts again from the public loans.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir)
-    batch_name = batch_name or (tables.folder / INTERNET).path
+    tables = Tables(spark, data_dir)
+    outputs = _fitted_on_public(tables, Outputs.at(spark, out_dir))
     if not outputs.has("dictionaries"):
-        _publish_dictionaries(tables, outputs)
-    if batch_name not in _merged_batches(outputs):
-        saved = CategoryDictionaries.load(outputs.current("dictionaries"))
+        outputs.save("dictionaries", CategoryDictionaries.fit(tables.raw(PUBLIC)))
+    versions = outputs.history("dictionaries")
+    fitted = next(version for version in reversed(versions) if not _merged_files(version))
+
+    start, merged, own = versions[-1], _merged_files(versions[-1]), tables.location(INTERNET)
+    wanted = {*tables.files(INTERNET), *(old for old in merged if not old.path.startswith(own))}
+    if wanted != merged:
+        if not merged <= wanted:
+            start, merged = fitted, set()
+        dictionaries = CategoryDictionaries.load(start)
+        if new := sorted(wanted - merged):
+            dictionaries = dictionaries.merged_with(tables.raw(INTERNET, new))
         with outputs.publish("dictionaries") as version:
-            saved.merged_with(tables.raw(INTERNET)).save(version)
-            version.write_rows("merged_batch", [(batch_name,)], "name string")
+            dictionaries.save(version)
+            version.write_rows("merged_files", wanted, "path string, size bigint, modified bigint")
 
-    versions, place = outputs.history("dictionaries"), _merged_batches(outputs)[batch_name]
-    before, after = (CategoryDictionaries.load(versions[i]).entries for i in (place - 1, place))
+    before = CategoryDictionaries.load(fitted).entries
+    after = CategoryDictionaries.load(outputs.current("dictionaries")).entries
     old = before.selectExpr("column_name", "category", "loans AS old_loans", "score AS old_score")
     outcome = """CASE WHEN old_loans IS NULL THEN 'inserted'
                       WHEN loans > old_loans THEN 'updated' ELSE 'kept' END"""
@@ -144,22 +153,22 @@ def _fit_vocabulary(coded: dict[str, DataFrame]) -> Vocabulary:
     return Vocabulary.fit(stack({source: coded[source] for source in TRAINING_SOURCES}))
 
 
+def _fitted_on_public(tables: Tables, outputs: Outputs) -> Outputs:
+    return outputs.based_on(tables.files(PUBLIC)) if tables.has(PUBLIC) else outputs
+
+
 def _publish_dictionaries(tables: Tables, outputs: Outputs) -> CategoryDictionaries:
-    return outputs.save("dictionaries", CategoryDictionaries.fit(tables.raw(PUBLIC)))
+    fitted = CategoryDictionaries.fit(tables.raw(PUBLIC))
+    return _fitted_on_public(tables, outputs).save("dictionaries", fitted)
 
 
 def _dictionary_columns(tables: Tables) -> DataFrame:
     return tables.stacked(each=lambda loans, _: pick(loans, "loan_id", *DICTIONARY_COLUMNS))
 
 
-def _merged_batches(outputs: Outputs) -> dict[str, int]:
-    """The batches merged since the last fresh fit, each with its version's place in the history."""
-    batches = {}
-    for place, version in reversed(list(enumerate(outputs.history("dictionaries")))):
-        if not version.has("merged_batch.parquet"):
-            break
-        batches[version.read_rows("merged_batch")[0]["name"]] = place
-    return batches
+def _merged_files(version: Folder) -> set[FileStamp]:
+    rows = version.read_rows("merged_files") if version.has("merged_files.parquet") else []
+    return {FileStamp(**row) for row in rows}
 
 
 def _fit_bins(tables: Tables) -> Bins:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models.networks import Network, read_networks
+from creditloom.models.networks import MODEL_TABLES, Network, read_networks
 from creditloom.models.scoring import FeatureModel
 from creditloom.operators.categories import DICTIONARY_COLUMNS
 from creditloom.operators.frames import (
@@ -34,9 +34,25 @@ def fit_preparation(tables: Tables) -> Preparation:
     return Preparation.fit(tables.loans(PUBLIC), tables.loans(INTERNET), tables.label_codes())
 
 
+def trained_on(tables: Tables, outputs: Outputs, *settings: object) -> Outputs:
+    """The outputs that were made from the training tables as they are now, with these settings.
+
+    A folder that brings only new loans has nothing to compare, and gets whatever was saved last.
+    """
+    if not any(map(tables.has, TRAINING_SOURCES)):
+        return outputs
+    return outputs.based_on(tables.files(*TRAINING_SOURCES, "label_codes"), *settings)
+
+
+def derived_from(tables: Tables, outputs: Outputs, *names: str) -> Outputs:
+    """The outputs that the published preparation made from these tables as they are now."""
+    return outputs.after("preparation").based_on(tables.files(*names))
+
+
 def saved_preparation(tables: Tables, outputs: Outputs) -> Preparation:
-    """Load the published preparation, first fitting and publishing it if there is none."""
-    return outputs.state_once("preparation", Preparation, lambda: fit_preparation(tables))
+    """Load the published preparation, first fitting it if it is absent or out of date."""
+    current = trained_on(tables, outputs)
+    return current.state_once("preparation", Preparation, lambda: fit_preparation(tables))
 
 
 def saved_models(tables: Tables, outputs: Outputs, name: str) -> tuple[FeatureModel, Network]:
@@ -54,6 +70,15 @@ def prepared_loans(tables: Tables, preparation: Preparation, source: str) -> Dat
     return preparation.apply(tables.spread_loans(source), source)
 
 
+def saved_prepared_loans(
+    tables: Tables, outputs: Outputs, preparation: Preparation, source: str
+) -> DataFrame:
+    """A loan table as the published `preparation` makes it, written only if it is not yet there."""
+    return derived_from(tables, outputs, source).table_once(
+        f"prepared/{source}", lambda: prepared_loans(tables, preparation, source)
+    )
+
+
 def filled_loans(
     tables: Tables, model: FeatureModel, source: str, features: Sequence[str]
 ) -> DataFrame:
@@ -70,11 +95,10 @@ def prepare_training_tables(
     Each table has its source's own features. The result aligns both to the joint list.
     """
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir)
-    preparation = outputs.save("preparation", fit_preparation(tables))
+    preparation = trained_on(tables, outputs).save("preparation", fit_preparation(tables))
 
     def publish(source: str) -> DataFrame:
-        prepared = prepared_loans(tables, preparation, source)
-        return preparation.vectorize(outputs.write_table(f"prepared/{source}", prepared))
+        return preparation.vectorize(saved_prepared_loans(tables, outputs, preparation, source))
 
     return stack(for_each(spark, TRAINING_SOURCES, publish))
 
@@ -90,8 +114,7 @@ def prepare_new_loans(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Give the unlabelled loans the features of training, from the saved preparation alone."""
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir)
     preparation = saved_preparation(tables, outputs)
-    prepared = prepared_loans(tables, preparation, UNLABELLED)
-    return preparation.vectorize(outputs.write_table(f"prepared/{UNLABELLED}", prepared))
+    return preparation.vectorize(saved_prepared_loans(tables, outputs, preparation, UNLABELLED))
 
 
 def impute_training_tables(
@@ -102,11 +125,10 @@ def impute_training_tables(
     model, scorer = saved_models(tables, outputs, "scorer")
 
     def publish(source: str) -> DataFrame:
-        prepared = outputs.table_once(
-            f"prepared/{source}", lambda: prepared_loans(tables, model.preparation, source)
-        )
+        prepared = saved_prepared_loans(tables, outputs, model.preparation, source)
         filled = unpack_features(model.fill(prepared, scorer.features), scorer.features)
-        return pack_features(outputs.write_table(f"filled/{source}", filled), scorer.features)
+        current = derived_from(tables, outputs, source, *MODEL_TABLES)
+        return pack_features(current.write_table(f"filled/{source}", filled), scorer.features)
 
     return stack(for_each(spark, TRAINING_SOURCES, publish))
 

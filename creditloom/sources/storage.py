@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any, Protocol, Self, TypeVar
+from dataclasses import dataclass, replace
+from itertools import takewhile
+from typing import Any, NamedTuple, Protocol, Self, TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +25,14 @@ LOGGED_REPORT_ROWS = 100
 log = logging.getLogger(__name__)
 
 
+class FileStamp(NamedTuple):
+    """What tells a file from other files and from its own earlier contents."""
+
+    path: str
+    size: int
+    modified: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder reached through the session's Hadoop settings: local, HDFS or an object store."""
@@ -47,6 +57,26 @@ class Folder:
         files, path = self._locate(name)
         return files.getContentSummary(path).getLength()
 
+    def qualified(self, name: str) -> str:
+        """The full path of a name, which is the same however this folder's path was spelt."""
+        files, path = self._locate(name)
+        return files.makeQualified(path).toString()
+
+    def stamps(self, name: str) -> list[FileStamp]:
+        """A file, or the files below a folder that Spark's readers see, by qualified path."""
+        files, path = self._locate(name)
+        found, pending = [], [files.getFileStatus(path)]
+        while pending:
+            status = pending.pop()
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.extend(files.listStatus(path))
+            else:
+                found.append(FileStamp(str(path), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def matches(self, pattern: str) -> list[list[str]]:
         """The paths that match a glob pattern, sorted, each as its names below this folder."""
         files, path = self._locate(pattern)
@@ -113,9 +143,13 @@ class Outputs:
     Each write of an output goes to a new folder `<name>/v000001`, `<name>/v000002` and so on, and
     the newest folder with a `_SUCCESS` marker is the output. So a rerun replaces an output at one
     stroke, a stopped run leaves the last good one in place, and nothing is ever deleted.
+
+    Outputs `based_on` some inputs mark their versions with a digest of those, and do not see the
+    versions made from other inputs. A restartable stage is thus reused only while it is still true.
     """
 
     folder: Folder
+    basis: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> Outputs:
@@ -125,7 +159,16 @@ class Outputs:
         return cls(Folder(spark, str(out_dir)))
 
     def __truediv__(self, name: str) -> Outputs:
-        return Outputs(self.folder / name)
+        return replace(self, folder=self.folder / name)
+
+    def based_on(self, *inputs: object) -> Outputs:
+        """These outputs as made from further inputs: file stamps, settings or other plain values."""
+        digest = hashlib.sha256(repr((self.basis, inputs)).encode()).hexdigest()
+        return replace(self, basis=f"_FROM_{digest[:32]}")
+
+    def after(self, name: str) -> Outputs:
+        """These outputs as made from the current version of the output `name`."""
+        return self.based_on(name, self.current(name).path.rpartition("/")[2])
 
     @contextmanager
     def publish(self, name: str) -> Iterator[Folder]:
@@ -134,17 +177,23 @@ class Outputs:
         number = max((int(version[1:]) for (version,) in started), default=0) + 1
         version = self.folder / name / f"v{number:06d}"
         yield version
+        if self.basis:
+            version.write_bytes(self.basis, b"")
         if not version.has(FINISHED_MARKER):
             version.write_bytes(FINISHED_MARKER, b"")
         log.info("Published %s", version.path)
 
     def history(self, name: str) -> list[Folder]:
-        """All finished versions of an output, oldest first."""
-        finished = (self.folder / name).matches(f"v[0-9]*/{FINISHED_MARKER}")
-        return [self.folder / name / version for version, _ in finished]
+        """An output's finished versions since it was last made from other inputs, oldest first."""
+        versions = self.folder / name
+        finished = [version for version, _ in versions.matches(f"v[0-9]*/{FINISHED_MARKER}")]
+        if self.basis and finished:
+            fitting = {version for version, _ in versions.matches(f"v[0-9]*/{self.basis}")}
+            finished = list(takewhile(fitting.__contains__, reversed(finished)))[::-1]
+        return [versions / version for version in finished]
 
     def has(self, name: str) -> bool:
-        """Whether the output was ever finished."""
+        """Whether the output has a finished version."""
         return bool(self.history(name))
 
     def current(self, name: str) -> Folder:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.sqltext import quoted
+from creditloom.functions.sqltext import literal, quoted
 from creditloom.operators.frames import collect_bounded, nans_as_nulls, stack
 from creditloom.session import WIDE_TABLE_SETTINGS, apply_defaults
 from creditloom.sources.schemas import KNOWN_LABELS, LOAN_SOURCES, TABLE_TYPES, ddl
-from creditloom.sources.storage import Folder
+from creditloom.sources.storage import FileStamp, Folder
 
 LabelCodes = dict[str, dict[str, int]]
 
@@ -32,14 +33,33 @@ class Tables:
     def _find(self, name: str) -> str | None:
         return next(filter(self.folder.has, (f"{name}.parquet", f"{name}.csv")), None)
 
-    def raw(self, name: str) -> DataFrame:
-        """A table as stored, in its declared schema."""
-        types, file_name = TABLE_TYPES[name], self._find(name)
-        if file_name is None:
+    def _stored_name(self, name: str) -> str:
+        if (file_name := self._find(name)) is None:
             raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {self.folder.path}")
+        return file_name
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return self._find(name) is not None
+
+    def location(self, name: str) -> str:
+        """The qualified path of a table's file or folder."""
+        return self.folder.qualified(self._stored_name(name))
+
+    def files(self, *names: str) -> list[FileStamp]:
+        """The files of those of the tables that are there. Any change to a table changes these."""
+        present = filter(None, map(self._find, names))
+        return [stamp for file_name in present for stamp in self.folder.stamps(file_name)]
+
+    def raw(self, name: str, files: Iterable[FileStamp] | None = None) -> DataFrame:
+        """A table as stored, or some `files` in its format, in its declared schema."""
+        types, file_name = TABLE_TYPES[name], self._stored_name(name)
+        paths = [(self.folder / file_name).path]
+        if files is not None:
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", stamp.path) for stamp in files]
         if file_name.endswith(".parquet"):
-            return self.folder.read_frame(name, ddl(types))
-        texts = self.spark.read.csv((self.folder / file_name).path, header=True, escape='"')
+            return self.spark.read.schema(ddl(types)).parquet(*paths)
+        texts = self.spark.read.csv(paths, header=True, escape='"')
         return texts.selectExpr(*(_from_csv_text(*column) for column in types.items()))
 
     def loans(self, source: str) -> DataFrame:
@@ -76,7 +96,7 @@ class Tables:
 
     def label_codes(self) -> LabelCodes:
         """The fixed dictionary of text labels by column: the folder's own, or the built-in one."""
-        if self._find("label_codes") is None:
+        if not self.has("label_codes"):
             return {
                 column: {text: code for code, text in enumerate(labels)}
                 for column, labels in KNOWN_LABELS.items()
@@ -93,7 +113,10 @@ def label_codes_from(rows: Iterable) -> LabelCodes:
 
 
 def _from_csv_text(column: str, kind: str) -> str:
-    # Exports often write the whole numbers of a column with gaps as '3.0'.
+    """A CSV field in its declared type. A table must be sound, so a malformed number is an error."""
     text = quoted(column)
-    value = f"cast(nullif({text}, 'NaN') AS decimal(20))" if kind in ("int", "bigint") else text
-    return f"cast({value} AS {kind}) AS {text}"
+    # Exports often write the whole numbers of a column with gaps as '3.0'.
+    value = f"regexp_replace({text}, '[.]0*$', '')" if kind in ("int", "bigint") else text
+    advice = literal(f" is no {kind} for {column}; load_csv_folder would quarantine its line")
+    refusal = f"IF({text} != 'NaN', raise_error({text} || {advice}), NULL)"
+    return f"coalesce(try_cast({value} AS {kind}), {refusal}) AS {text}"

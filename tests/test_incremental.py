@@ -101,5 +101,17 @@ def test_a_batch_joins_the_dictionaries_once(spark, odd_dir, outputs, monkeypatc
     expected = run_sql(encoding_sql.REFRESHED_DICTIONARIES, odd_dir)
     assert_same_rows(refresh(), expected)
     assert_same_rows(refresh(), expected)
-    assert refresh(batch_name="next month").where("outcome = 'inserted'").isEmpty()
-    assert len(outputs.history("dictionaries")) == 3
+    assert_same_rows(refresh.func(spark, f"file://{odd_dir}/", outputs.folder.path), expected)
+    assert len(outputs.history("dictionaries")) == 2
+
+
+def test_dictionaries_follow_new_and_replaced_files(spark, odd_dir, outputs, tmp_path):
+    def check(data_dir):
+        refreshed = encoding.refresh_category_dictionaries(spark, data_dir, outputs.folder.path)
+        assert_same_rows(refreshed, run_sql(encoding_sql.REFRESHED_DICTIONARIES, data_dir))
+
+    for _, data_dir in arrivals(tmp_path / "data", INTERNET, odd_dir, parts=2):
+        check(data_dir)
+    first_file = tmp_path / "data" / f"{INTERNET}.parquet" / "0.parquet"
+    write_rows(first_file, INTERNET, odd_rows(seed=6)[INTERNET][:9])
+    check(data_dir)

@@ -37,6 +37,14 @@ def test_a_finished_stage_is_not_built_again(spark, outputs):
     assert outputs.table_once("stage", pytest.fail).count() == 3
 
 
+def test_a_stage_is_built_again_when_its_inputs_change(spark, outputs):
+    def rows(inputs, count):
+        return outputs.based_on(inputs).table_once("stage", lambda: spark.range(count)).count()
+
+    assert [rows("old", 1), rows("old", 2), rows("new", 3), rows("old", 4)] == [1, 1, 3, 4]
+    assert outputs.read_table("stage").count() == 4
+
+
 def test_a_missing_output_or_table_is_named(spark, outputs, tmp_path):
     with pytest.raises(FileNotFoundError, match="preparation"):
         outputs.current("preparation")
@@ -80,6 +88,13 @@ def test_loan_tables_may_be_csv_exports(spark, small_dir, tmp_path):
     assert_same_rows(Tables(spark, str(tmp_path)).loans(PUBLIC), expected)
 
 
+@pytest.mark.parametrize("value", ["3.7", "three"])
+def test_a_csv_table_with_a_malformed_whole_number_is_refused(spark, tmp_path, value):
+    (tmp_path / "label_codes.csv").write_text(f"label_text,column_name,code\na,b,{value}\n")
+    with pytest.raises(Exception, match=f"{value} is no int for code"):
+        Tables(spark, str(tmp_path)).label_codes()
+
+
 def test_built_in_label_codes_stand_in_for_a_missing_table(spark, small_dir, tmp_path):
     assert Tables(spark, str(tmp_path)).label_codes() == Tables(spark, small_dir).label_codes()
 
