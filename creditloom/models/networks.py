@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import clamp
@@ -79,6 +79,10 @@ class Network:
         """As a classifier: the default probability for an array of inputs."""
         return map_matrix(lambda inputs: self.outputs(inputs)[:, 0], vector, "double")
 
+    def with_score(self, filled: DataFrame) -> DataFrame:
+        """Add the default probability as `score` to rows with a complete column per feature."""
+        return filled.withColumn("score", self.score(array_of(map(quoted, self.features))))
+
     def save(self, folder: Folder) -> None:
         """Write the two model tables, in the layout in which networks are handed in."""
         inputs = [

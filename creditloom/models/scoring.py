@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from creditloom.models.networks import Network
+from creditloom.operators.frames import unpack_features
 from creditloom.operators.matrices import map_matrix
 from creditloom.operators.preparation import Preparation
 
@@ -35,6 +36,13 @@ class FeatureModel:
         filled = map_matrix(lambda rows: imputer.fill(rows)[:, slots], "features", "array<double>")
         return self._vectorize(prepared).withColumn("features", filled)
 
+    def complete(
+        self, loans: DataFrame, source: str, features: Sequence[str], keep: Sequence[str]
+    ) -> DataFrame:
+        """Raw loans as their `keep` columns, a column without gaps per feature, and any label."""
+        prepared = self.preparation.apply(loans, source, keep)
+        return unpack_features(self.fill(prepared, features), features)
+
     def score(self, prepared: DataFrame, network: Network, into: str = "score") -> DataFrame:
         """Add the network's default probability; `features` is what went into the imputer.
 

@@ -66,7 +66,7 @@ def sum_matrix(frame: DataFrame, vector: str, statistic: Statistic) -> np.ndarra
         return sum(statistic(to_matrix(vectors)) for vectors in batches)
 
     vectors = frame.selectExpr(f"{vector} AS vector")
-    return _tree_sum(vectors, vectors.rdd.getNumPartitions(), on_partition)
+    return tree_sum(vectors, vectors.rdd.getNumPartitions(), on_partition)
 
 
 @dataclass(frozen=True)
@@ -98,20 +98,15 @@ class RowBlocks:
         finally:
             blocks.unpersist()
 
-    def sum_partitions(
-        self, task: Callable[[Iterator[np.ndarray]], np.ndarray], sum_type: type = np.float64
-    ) -> np.ndarray:
-        """The flat sum of what `task` makes of the blocks of each non-empty partition."""
+    def sum_blocks(self, statistic: Statistic) -> np.ndarray:
+        """The flat sum of a statistic over all blocks."""
         width, dtype = self.width, self.dtype
 
         def on_partition(batches: Iterator[pa.Array]) -> np.ndarray:
-            return task(block.reshape(-1, width) for block in _read_blocks(batches, dtype))
-
-        return _tree_sum(self.blocks, self.partitions, on_partition, sum_type)
+            blocks = _read_blocks(batches, dtype)
+            return sum(statistic(block.reshape(-1, width)) for block in blocks)
 
-    def sum_blocks(self, statistic: Statistic) -> np.ndarray:
-        """The flat sum of a statistic over all blocks."""
-        return self.sum_partitions(lambda blocks: sum(map(statistic, blocks)))
+        return tree_sum(self.blocks, self.partitions, on_partition)
 
 
 def _as_block(values: np.ndarray) -> pa.RecordBatch:
@@ -122,26 +117,24 @@ def _read_blocks(batches: Iterable[pa.Array], dtype: type) -> Iterator[np.ndarra
     return (np.frombuffer(block.as_buffer(), dtype) for blocks in batches for block in blocks)
 
 
-def _tree_sum(
-    frame: DataFrame, partitions: int, task: _PartitionTask, dtype: type = np.float64
-) -> np.ndarray:
+def tree_sum(frame: DataFrame, partitions: int, task: _PartitionTask) -> np.ndarray:
     """Add up one result per partition, level by level. Without rows, the sum is the scalar 0."""
 
     def add_up(partials: Iterable[pa.Array]) -> np.ndarray:
-        return sum(_read_blocks(partials, dtype), np.zeros((), dtype))
+        return sum(_read_blocks(partials, np.float64), np.zeros(()))
 
-    sums = _reduce_partitions(frame, task, dtype)
+    sums = _reduce_partitions(frame, task)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        sums = _reduce_partitions(sums.repartition(partitions), add_up, dtype)
+        sums = _reduce_partitions(sums.repartition(partitions), add_up)
     return add_up(sums.toArrow()["block"].chunks)
 
 
-def _reduce_partitions(frame: DataFrame, task: _PartitionTask, dtype: type) -> DataFrame:
+def _reduce_partitions(frame: DataFrame, task: _PartitionTask) -> DataFrame:
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(0) for batch in batches)
         first = next(columns, None)
         if first is not None:
-            yield _as_block(np.asarray(task(chain([first], columns)), dtype))
+            yield _as_block(np.asarray(task(chain([first], columns)), np.float64))
 
     return frame.mapInArrow(on_batches, "block binary")

@@ -9,11 +9,11 @@ from creditloom.models.adversarial_imputer import AdversarialImputation
 from creditloom.models.classifiers import TrainedClassifier
 from creditloom.models.dense import DenseClassifier, DenseNet
 from creditloom.models.networks import read_networks
-from creditloom.models.training import MAX_SHARE_CELLS, Schedule
+from creditloom.models.training import Schedule
 from creditloom.sources.tables import Tables
-from tests.support import pairwise_auc, to_pandas
+from tests.support import assert_same_rows, pairwise_auc, to_pandas
 
-SCHEDULE = Schedule(epochs=6, learning_rate=0.01, batch_rows=16, min_share_rows=500)
+SCHEDULE = Schedule(epochs=6, learning_rate=0.01, batch_rows=16, local_steps=32, copies=4)
 CLASSIFIER = DenseClassifier(DenseNet((2, 16, 8, 1)))
 
 
@@ -75,10 +75,14 @@ def test_a_saved_network_reads_back_unchanged(spark, small_dir, outputs):
         read_networks(Tables(spark, small_dir), "nameless")
 
 
-def test_shares_fit_a_task_at_any_size():
-    assert SCHEDULE.shares(rows=300, width=100, cores=4_000) == 1
-    assert SCHEDULE.shares(rows=9 * MAX_SHARE_CELLS, width=1, cores=8) == 16
-    assert 10**12 * 100 / SCHEDULE.shares(10**12, 100, 4_000) <= MAX_SHARE_CELLS
+@pytest.mark.parametrize("rows", [300, 10**6, 10**12])
+def test_more_rows_give_more_rounds_but_no_larger_shares_or_batches(rows):
+    share_rows = rows // SCHEDULE.shares(rows)
+    assert share_rows <= 32 * 16
+    assert SCHEDULE.rounds(rows) == -(-rows // (32 * 16 * 4))
+    batches = SCHEDULE.batches(share_rows, np.random.default_rng(0))
+    assert {len(batch) for batch in batches[:-1]} == {16}
+    assert sorted(np.concatenate(batches)) == list(range(share_rows))
 
 
 @pytest.fixture
@@ -107,6 +111,19 @@ def test_training_ignores_the_order_and_partitioning_of_its_rows(crossed, output
     assert (first.arrays == second.arrays).all()
 
 
+def test_training_ignores_the_number_of_cores(spark, crossed, outputs, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        for setting in ("shuffle.partitions", "leafNodeDefaultParallelism"):
+            session.conf.set(f"spark.sql.{setting}", cores)
+        rows, schedule = session.createDataFrame(crossed.toArrow()), replace(SCHEDULE, epochs=2)
+        own = outputs / str(cores)
+        return TrainedClassifier.train(CLASSIFIER, rows, ["a", "b"], schedule, own).score(crossed)
+
+    assert_same_rows(scores(1), scores(7))
+
+
 def test_stopped_training_ends_where_unbroken_training_does(crossed, outputs):
     def train(name, epochs, model=CLASSIFIER):
         schedule = replace(SCHEDULE, epochs=epochs)
