@@ -16,6 +16,9 @@ from creditloom.sources.storage import Folder
 # The derived columns that are binned, with their numbers of bins.
 BIN_COUNTS = {"class": 5, "issue_year": 8, "house_exist": 4, "earlies_credit_mon": 7}
 
+# The grade's bins stay one number, as their order is informative.
+ONE_HOT_BINS = ("issue_year_bin", "house_exist_bin", "earlies_credit_mon_bin")
+
 EDGES_SCHEMA = "column_name string, edge_no int, edge double"
 
 

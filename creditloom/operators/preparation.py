@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 
 from creditloom.functions.sqltext import NULL_DOUBLE, array_of, quoted
+from creditloom.operators.binning import BIN_COUNTS, ONE_HOT_BINS, Bins
 from creditloom.operators.categories import DICTIONARY_COLUMNS, CategoryDictionaries
 from creditloom.operators.derivation import DERIVED_TYPES, derive
 from creditloom.operators.frames import aggregate, stack
@@ -45,6 +46,7 @@ class Preparation:
 
     A `strict` preparation derives as `derive` does with that flag, and scales high outliers to 1.
     It suits newly trained models, whereas the handed-in networks expect the standard one.
+    With `bins`, the binned columns give way to their bins, one-hot encoded but for the grade's.
     """
 
     label_codes: LabelCodes
@@ -52,10 +54,16 @@ class Preparation:
     dictionaries: CategoryDictionaries
     layout: dict[str, Feature]
     strict: bool = False
+    bins: Bins | None = None
 
     @classmethod
     def fit(
-        cls, public: DataFrame, internet: DataFrame, label_codes: LabelCodes, strict: bool = False
+        cls,
+        public: DataFrame,
+        internet: DataFrame,
+        label_codes: LabelCodes,
+        strict: bool = False,
+        bins: Bins | None = None,
     ) -> Preparation:
         """Fit the dictionaries on the public loans, and the vocabulary and bounds on both sources.
 
@@ -63,24 +71,27 @@ class Preparation:
         features follow from their counts, so no loan has to be encoded to find them.
         """
         derived = {
-            PUBLIC: derive(public, PUBLIC, label_codes, strict),
-            INTERNET: derive(internet, INTERNET, label_codes, strict),
+            PUBLIC: _numeric(public, PUBLIC, label_codes, strict, bins),
+            INTERNET: _numeric(internet, INTERNET, label_codes, strict, bins),
         }
         both = stack(derived)
+        names = [f"{name}_bin" if bins and name in BIN_COUNTS else name for name in DERIVED_TYPES]
+        one_hot = ONE_HOT_COLUMNS + ONE_HOT_BINS if bins else ONE_HOT_COLUMNS
+        plain = [name for name in names if name not in one_hot + DICTIONARY_COLUMNS]
         (dictionaries, top_scores), vocabulary, plain_bounds, census = concurrently(
             public.sparkSession,
             lambda: _fit_dictionaries(public),
-            lambda: Vocabulary.fit(both),
-            lambda: _fit_plain_bounds(both),
+            lambda: Vocabulary.fit(both, one_hot),
+            lambda: _fit_plain_bounds(both, plain),
             lambda: _take_census(both),
         )
 
         columns = {source: set(frame.columns) for source, frame in derived.items()}
         layout = {}
-        for column in DERIVED_TYPES:
+        for column in names:
             sources = [source for source in derived if column in columns[source]]
             rows = sum(census[source] for source in sources)
-            if column in ONE_HOT_COLUMNS:
+            if column in one_hot:
                 bounds = _indicator_bounds(vocabulary, column, rows)
             elif column in DICTIONARY_COLUMNS:
                 bounds = _group_bounds(dictionaries, column, top_scores, census[column])
@@ -88,7 +99,8 @@ class Preparation:
                 bounds = {column: plain_bounds[column]}
             for name in bounds:
                 layout[name] = Feature(bounds[name], PUBLIC in sources, INTERNET in sources)
-        return cls(label_codes, vocabulary, dictionaries, dict(sorted(layout.items())), strict)
+        layout = dict(sorted(layout.items()))
+        return cls(label_codes, vocabulary, dictionaries, layout, strict, bins)
 
     @property
     def features(self) -> list[str]:
@@ -105,9 +117,9 @@ class Preparation:
 
     def apply(self, loans: DataFrame, source: str, keep: Sequence[str] = ("loan_id",)) -> DataFrame:
         """Prepare raw loans: the `keep` columns, the source's own features, and any label last."""
-        derived = derive(loans, source, self.label_codes, self.strict)
+        derived = _numeric(loans, source, self.label_codes, self.strict, self.bins)
         encoded: dict[str, str] = {}
-        for column in ONE_HOT_COLUMNS:
+        for column in self.vocabulary.counts:
             encoded |= self.vocabulary.indicators(column)
         for column in DICTIONARY_COLUMNS:
             encoded |= self.dictionaries.group_features(column)
@@ -142,7 +154,7 @@ class Preparation:
         )
 
     def save(self, folder: Folder) -> None:
-        """Write the label codes, vocabulary, dictionaries, feature layout and options."""
+        """Write the label codes, vocabulary, dictionaries, feature layout, options and bins."""
         labels = [
             (text, column, code)
             for column, codes in self.label_codes.items()
@@ -157,6 +169,8 @@ class Preparation:
         folder.write_rows("options", [(self.strict,)], "strict boolean")
         self.vocabulary.save(folder)
         self.dictionaries.save(folder)
+        if self.bins:
+            self.bins.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> Preparation:
@@ -169,7 +183,16 @@ class Preparation:
         }
         label_codes = label_codes_from(folder.read_rows("label_codes"))
         vocabulary, dictionaries = Vocabulary.load(folder), CategoryDictionaries.load(folder)
-        return cls(label_codes, vocabulary, dictionaries, layout, **folder.read_rows("options")[0])
+        strict = folder.read_rows("options")[0]["strict"]
+        bins = Bins.load(folder) if folder.has("edges.parquet") else None
+        return cls(label_codes, vocabulary, dictionaries, layout, strict, bins)
+
+
+def _numeric(
+    loans: DataFrame, source: str, label_codes: LabelCodes, strict: bool, bins: Bins | None
+) -> DataFrame:
+    derived = derive(loans, source, label_codes, strict)
+    return bins.assign(derived, include_lowest=source == PUBLIC) if bins else derived
 
 
 def _fit_dictionaries(public: DataFrame) -> tuple[CategoryDictionaries, dict[str, float]]:
@@ -181,8 +204,8 @@ def _fit_dictionaries(public: DataFrame) -> tuple[CategoryDictionaries, dict[str
     return CategoryDictionaries(entries, fitted.columns), top_scores
 
 
-def _fit_plain_bounds(both: DataFrame) -> dict[str, Bounds]:
-    groups = list(batched(PLAIN_COLUMNS, COLUMNS_PER_SCAN))
+def _fit_plain_bounds(both: DataFrame, plain: Sequence[str]) -> dict[str, Bounds]:
+    groups = list(batched(plain, COLUMNS_PER_SCAN))
     scales = for_each(both.sparkSession, groups, lambda columns: MinMaxScale.fit(both, columns))
     return {name: bounds for scale in scales.values() for name, bounds in scale.bounds.items()}
 

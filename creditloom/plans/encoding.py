@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.operators.binning import (
     BIN_COUNTS,
     EDGES_SCHEMA,
+    ONE_HOT_BINS,
     Bins,
     approximate_edges,
     exact_edges,
@@ -20,8 +21,6 @@ from creditloom.sources.schemas import INTERNET, LOAN_SOURCES, PUBLIC, TRAINING_
 from creditloom.sources.storage import FileStamp, Folder, Outputs
 from creditloom.sources.tables import Tables
 
-ONE_HOT_BINS = ("issue_year_bin", "house_exist_bin", "earlies_credit_mon_bin")
-
 _COUNTED = ("column_name", "category", "loans", "defaults", "share", "score")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.networks import MODEL_TABLES, Network, read_networks
 from creditloom.models.scoring import FeatureModel
+from creditloom.operators.binning import Bins, exact_edges
 from creditloom.operators.categories import DICTIONARY_COLUMNS
+from creditloom.operators.derivation import derive
 from creditloom.operators.frames import (
     pack_features,
     pick,
@@ -117,6 +119,22 @@ def prepare_new_loans(spark: SparkSession, data_dir: str, out_dir: str | None =
     return preparation.vectorize(saved_prepared_loans(tables, outputs, preparation, UNLABELLED))
 
 
+def prepare_binned_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the preparation with equal-frequency bins, and publish all three loan tables."""
+    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir) / "binned"
+    public, internet = tables.loans(PUBLIC), tables.loans(INTERNET)
+    bins = Bins.from_edges(exact_edges(derive(public, PUBLIC)))
+    fitted = Preparation.fit(public, internet, tables.label_codes(), bins=bins)
+    preparation = outputs.save("preparation", fitted)
+
+    def publish(source: str) -> DataFrame:
+        return preparation.vectorize(saved_prepared_loans(tables, outputs, preparation, source))
+
+    return stack(for_each(spark, [*TRAINING_SOURCES, UNLABELLED], publish))
+
+
 def impute_training_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
