@@ -8,7 +8,13 @@ from creditloom.plans.conversion_sql import (
     LABELS,
     SIGNATURE,
 )
-from creditloom.plans.encoding_sql import CATEGORIES, ONE_HOT, SCORED_GROUPS, VOCABULARY
+from creditloom.plans.encoding_sql import (
+    ASSIGNED_BINS,
+    CATEGORIES,
+    ONE_HOT,
+    SCORED_GROUPS,
+    VOCABULARY,
+)
 from creditloom.plans.loans_sql import TRAINING_LOANS, cells, each
 from creditloom.plans.measures_sql import MEDIAN_FILL
 from creditloom.sources.schemas import LOAN_TYPES
@@ -35,9 +41,10 @@ def through_network(name: str, rows: str) -> str:
     return rows
 
 
-# Every feature of every loan is a row of `scaled`; `row_no` tells repeated loans apart.
-_PREPARED = f"""
-    WITH loan AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({DERIVED_FEATURES})),
+def _prepared(loans: str, plain: list[str], one_hot: list[str], vocabulary: str) -> str:
+    """Every feature of every loan is a row of `scaled`; `row_no` tells repeated loans apart."""
+    return f"""
+    WITH loan AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({loans})),
     scored_groups AS MATERIALIZED ({SCORED_GROUPS}),
     group_counts AS (
         SELECT column_name, coalesce(max(group_count), 1) AS n
@@ -47,15 +54,15 @@ _PREPARED = f"""
         SELECT *, concat_ws('_', column_name, code) AS feature,
             column_name NOT IN {_INTERNET_ONLY} AS in_public,
             column_name NOT IN {_PUBLIC_ONLY} AS in_internet
-        FROM (SELECT column_name, code FROM ({VOCABULARY})
+        FROM (SELECT column_name, code FROM ({vocabulary})
               UNION ALL SELECT column_name, unnest(generate_series(1, n)) FROM group_counts
-              UNION ALL SELECT unnest({_PLAIN}), NULL)),
+              UNION ALL SELECT unnest({plain}), NULL)),
     unscaled AS MATERIALIZED (
         SELECT row_no, source, loan_id, is_default, feature,
             CASE WHEN NOT IF(source = 'train_internet', in_internet, in_public) THEN NULL
                  WHEN f.column_name IN {tuple(CATEGORIES)} THEN IF(group_no = code, score, 0)
                  WHEN code IS NOT NULL THEN (v IS NOT DISTINCT FROM code)::INT ELSE v END AS x
-        FROM {cells("loan", _PLAIN + ONE_HOT + CATEGORIES)} cell
+        FROM {cells("loan", plain + one_hot + CATEGORIES)} cell
         LEFT JOIN scored_groups g ON g.column_name = cell.column_name AND g.category = cell.v
         JOIN features f ON f.column_name = cell.column_name),
     layout AS MATERIALIZED (
@@ -73,6 +80,21 @@ _PREPARED = f"""
         GROUP BY row_no, source, loan_id, is_default)"""
 
 
+_PREPARED = _prepared(DERIVED_FEATURES, _PLAIN, ONE_HOT, VOCABULARY)
+
+_BINS = ["issue_year_bin", "house_exist_bin", "earlies_credit_mon_bin"]
+_BINNED = _prepared(
+    f"""FROM ({DERIVED_FEATURES})
+        JOIN (SELECT DISTINCT * FROM ({ASSIGNED_BINS})) USING (source, loan_id)""",
+    [f"{name}_bin" if name == "class" else name for name in _PLAIN if f"{name}_bin" not in _BINS],
+    ONE_HOT + _BINS,
+    f"""SELECT column_name, code FROM ({VOCABULARY})
+        UNION SELECT column_name, v::INT FROM {cells("loan", _BINS)}
+        WHERE source != 'test_public' AND v IS NOT NULL""",
+)
+BINNED_ROWS = f"{_BINNED} FROM prepared"
+
+
 def imputed(hidden: tuple[str, ...] = ()) -> str:
     """A WITH clause up to `imputed`: rows with the lists `known`, `given` and `filled`."""
     slots = """(SELECT list(layout.slot + 1 ORDER BY input.slot) FROM model_inputs input

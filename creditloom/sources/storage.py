@@ -162,7 +162,7 @@ class Outputs:
         return replace(self, folder=self.folder / name)
 
     def based_on(self, *inputs: object) -> Outputs:
-        """These outputs as made from further inputs: file stamps, settings or other plain values."""
+        """These outputs as made from further inputs: plain values, such as file stamps."""
         digest = hashlib.sha256(repr((self.basis, inputs)).encode()).hexdigest()
         return replace(self, basis=f"_FROM_{digest[:32]}")
 

@@ -113,7 +113,7 @@ def label_codes_from(rows: Iterable) -> LabelCodes:
 
 
 def _from_csv_text(column: str, kind: str) -> str:
-    """A CSV field in its declared type. A table must be sound, so a malformed number is an error."""
+    """A CSV field in its declared type. In a table, a malformed number is an error."""
     text = quoted(column)
     # Exports often write the whole numbers of a column with gaps as '3.0'.
     value = f"regexp_replace({text}, '[.]0*$', '')" if kind in ("int", "bigint") else text
