@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import pick, stack, with_expressions
+from creditloom.operators.frames import pick, stack
 from creditloom.operators.upsert import VERSION_TYPES, as_stored, upsert_loans
-from creditloom.session import checkpointed
+from creditloom.session import checkpointed, concurrently
+from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.csv_files import read_csv_table, write_csv_table
-from creditloom.sources.csv_lines import accepted_loans, rejected_lines, validate_lines
-from creditloom.sources.schemas import LOAN_SOURCES, LOAN_TYPES, PUBLIC, TABLE_TYPES
+from creditloom.sources.csv_lines import (
+    LINE_KEYS,
+    REJECTED_SCHEMA,
+    accepted_loans,
+    all_lines,
+    rejected_lines,
+    validate_lines,
+)
+from creditloom.sources.schemas import LOAN_SOURCES, LOAN_TYPES, PUBLIC, TABLE_TYPES, ddl
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
 
@@ -23,10 +31,8 @@ def ingest_loan_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = {f"accepted/{source}": accepted_loans(checked, source) for source in LOAN_SOURCES}
     tables["quarantine"] = rejected_lines(checked)
     written = Outputs.at(spark, out_dir).write_tables(tables)
-    accepted = stack({source: written[f"accepted/{source}"] for source in LOAN_SOURCES})
-    accepted = with_expressions(accepted, {"status": "'ok'"})
-    lines = accepted.unionByName(written["quarantine"], allowMissingColumns=True)
-    return pick(lines, "file_name", "line_no", "source", "status", *LOAN_TYPES)
+    accepted = {source: written[f"accepted/{source}"] for source in LOAN_SOURCES}
+    return all_lines(accepted, written["quarantine"]).drop("rejected_text")
 
 
 def merge_loan_deliveries(
@@ -34,17 +40,44 @@ def merge_loan_deliveries(
 ) -> DataFrame:
     """Upsert the good delivered public loans into a stored copy of the public table.
 
-    Returns the stored loans, each with its `outcome` and the file that its row came from.
+    Rejected lines are added to the quarantine. In both tables, a delivery rewrites only the buckets
+    that it touches. Returns the stored loans, each with its `outcome` and the file of its row.
     """
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir) / "merged"
     lines = tables.raw("loan_csv_lines").where(f"source = '{PUBLIC}'")
     checked = checkpointed(validate_lines(lines))
     delivered = pick(checked.where("status = 'ok'"), *TABLE_TYPES[PUBLIC], *VERSION_TYPES)
-    stored = outputs.read_table(PUBLIC) if outputs.has(PUBLIC) else as_stored(tables.loans(PUBLIC))
-    written = outputs.write_tables(
-        {PUBLIC: upsert_loans(stored, delivered), "quarantine": rejected_lines(checked)}
-    )
-    return pick(written[PUBLIC], *TABLE_TYPES[PUBLIC], "outcome", "file_name")
+    rejected = rejected_lines(checked)
+    loans, quarantine = stored_loans(outputs), stored_quarantine(outputs)
+
+    def size_of(table: str) -> int:
+        return sum(stamp.size for stamp in tables.files(table))
+
+    def merge_loans() -> None:
+        if outputs.has(loans.name):
+            loans.merge(delivered, lambda stored: upsert_loans(stored, delivered))
+        else:
+            loans.create(upsert_loans(as_stored(tables.loans(PUBLIC)), delivered), size_of(PUBLIC))
+
+    def merge_rejects() -> None:
+        if outputs.has(quarantine.name):
+            quarantine.merge(rejected, lambda old: old.union(rejected).dropDuplicates(LINE_KEYS))
+        else:
+            quarantine.create(rejected, size_of("loan_csv_lines"))
+
+    concurrently(spark, merge_loans, merge_rejects)
+    return pick(loans.read(), *TABLE_TYPES[PUBLIC], "outcome", "file_name")
+
+
+def stored_loans(outputs: Outputs) -> BucketedTable:
+    """The public loans that deliveries are merged into."""
+    schema = ddl({**TABLE_TYPES[PUBLIC], **VERSION_TYPES, "outcome": "string"})
+    return BucketedTable(outputs, PUBLIC, ["loan_id"], schema)
+
+
+def stored_quarantine(outputs: Outputs) -> BucketedTable:
+    """The rejected lines of all merged deliveries."""
+    return BucketedTable(outputs, "quarantine", LINE_KEYS, REJECTED_SCHEMA)
 
 
 def cache_stacked_loans(

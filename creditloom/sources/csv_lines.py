@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.dates import parse_date
 from creditloom.functions.sqltext import array_of, by_value, literal, quoted
-from creditloom.operators.frames import align, pick, with_expressions
+from creditloom.operators.frames import align, pick, stack, with_expressions
 from creditloom.operators.lookup import lookup
 from creditloom.session import checkpointed
-from creditloom.sources.schemas import DATE_SEPARATORS, LOAN_SOURCES, LOAN_TYPES, TABLE_TYPES
+from creditloom.sources.schemas import DATE_SEPARATORS, LOAN_SOURCES, LOAN_TYPES, TABLE_TYPES, ddl
 
 LINE_COLUMNS = tuple(TABLE_TYPES["loan_csv_lines"])
-HEADER_SCHEMA = "file_name string, field_count int, positions array<int>"
+LINE_KEYS = ["file_name", "line_no"]
+REJECTED_SCHEMA = ddl({**TABLE_TYPES["loan_csv_lines"], "status": "string"})
+HEADER_SCHEMA = "file string, field_count int, positions array<int>"
 
+# Two sources may use the same file name.
+_FILE = "concat(source, '/', file_name) AS file"
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -50,7 +54,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     position = "name -> int(array_position(names, name)) - 1"
     headers = lines.where("line_no = 1").select("file_name", "source", "line_text").distinct()
     return with_expressions(headers, {"names": split_fields("line_text")}).selectExpr(
-        "file_name",
+        _FILE,
         f"coalesce(array_size(names), {_UNREADABLE_HEADER}) AS field_count",
         f"transform({by_value('source', declared)}, {position}) AS positions",
     )
@@ -58,8 +62,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 def attach_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line the columns of its file's header; they are null if there is none."""
-    size = headers.selectExpr(f"sum(octet_length(file_name) + {_HEADER_BYTES})").first()[0]
-    return lookup(lines, headers, "file_name", size or 0)
+    size = headers.selectExpr(f"sum(octet_length(file) + {_HEADER_BYTES})").first()[0]
+    return lookup(lines.selectExpr("*", _FILE), headers, "file", size or 0).drop("file")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first problem found: 'shape' (no header, an open quote or a wrong number of
     fields), 'type' (no loan id or a malformed number) or 'date'; otherwise it is 'ok'. Only 'ok'
-    lines have values. `issue_date` stays text, and `issued` is the date that it names.
+    lines have values, and only the others keep their text. `issue_date` stays text, and `issued` is
+    the date that it names.
     """
     split = with_expressions(lines, {"fields": split_fields("line_text")})
     fields = {f"{name}_text": f"get(fields, positions[{i}])" for i, name in enumerate(LOAN_TYPES)}
@@ -83,7 +88,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
              WHEN issue_date IS NOT NULL AND issued IS NULL THEN 'date'
              ELSE 'ok' END"""
     return with_expressions(typed, {"status": status}).selectExpr(
-        *LINE_COLUMNS,
+        *(name for name in LINE_COLUMNS if name != "line_text"),
+        "IF(status = 'ok', NULL, line_text) AS line_text",
         "status",
         *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted, values)),
     )
@@ -112,6 +118,14 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return pick(checked.where("status != 'ok'"), *LINE_COLUMNS, "status")
 
 
+def all_lines(accepted: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
+    """The accepted rows of each source and the rejected lines as one table, with their status."""
+    good = with_expressions(stack(accepted), {"status": "'ok'"})
+    bad = rejected.withColumnRenamed("line_text", "rejected_text")
+    lines = good.unionByName(bad, allowMissingColumns=True)
+    return pick(lines, *LINE_KEYS, "source", "status", "rejected_text", *LOAN_TYPES)
+
+
 def _typed(text: str, kind: str) -> str:
     if kind == "string":
         return f"IF({text} = '', NULL, {text})"

@@ -43,6 +43,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")((self / name).path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -168,7 +173,7 @@ class Outputs:
 
     def after(self, name: str) -> Outputs:
         """These outputs as made from the current version of the output `name`."""
-        return self.based_on(name, self.current(name).path.rpartition("/")[2])
+        return self.based_on(name, self.current(name).name)
 
     @contextmanager
     def publish(self, name: str) -> Iterator[Folder]:

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from creditloom.functions.sqltext import literal, quoted
 from creditloom.operators.frames import collect_bounded, nans_as_nulls, stack
@@ -88,11 +89,20 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream of its files, in batches that suit the cluster's size."""
-        batch_bytes = self.spark.sparkContext.defaultParallelism * STREAM_BATCH_BYTES_PER_CORE
-        reader = self.spark.readStream.schema(ddl(TABLE_TYPES[name]))
         # A plain path would have to be a folder; a pattern may also match a single file.
         pattern = (self.folder / f"{name}.{{parquet}}").path
-        return nans_as_nulls(reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern))
+        return nans_as_nulls(self._stream_reader().schema(ddl(TABLE_TYPES[name])).parquet(pattern))
+
+    def stream_source_files(self) -> DataFrame:
+        """The lines of the files in each source's subfolder, as `value` and their `file`."""
+        pattern = (self.folder / f"{{{','.join(LOAN_SOURCES)}}}" / "*").path
+        lines = self._stream_reader().text(pattern, lineSep="\n")
+        return lines.selectExpr("value", "_metadata AS file")
+
+    def _stream_reader(self) -> DataStreamReader:
+        batch_bytes = self.spark.sparkContext.defaultParallelism * STREAM_BATCH_BYTES_PER_CORE
+        # By default, Spark would skip a late file that is a week older than the newest one.
+        return self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
     def label_codes(self) -> LabelCodes:
         """The fixed dictionary of text labels by column: the folder's own, or the built-in one."""

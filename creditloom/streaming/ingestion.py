@@ -1,18 +1,22 @@
-"""The streaming job that validates CSV lines, in whatever order they and their headers arrive."""
+"""Streaming jobs that validate CSV deliveries: single lines in any order, or whole files."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import aggregate
+from creditloom.operators.frames import aggregate, pick
 from creditloom.session import checkpointed, concurrently
 from creditloom.sources.csv_lines import (
     HEADER_SCHEMA,
     LINE_COLUMNS,
+    LINE_KEYS,
+    REJECTED_SCHEMA,
     accepted_loans,
     accepted_types,
+    all_lines,
     attach_headers,
     check_lines,
     read_headers,
@@ -21,58 +25,71 @@ from creditloom.sources.csv_lines import (
 from creditloom.sources.schemas import LOAN_SOURCES, TABLE_TYPES, ddl
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
+from creditloom.sources.text_files import numbered_lines
 from creditloom.streaming.copies import first_copies
-from creditloom.streaming.sinks import BatchTable, drain
+from creditloom.streaming.sinks import BatchTable, CompactedTable, drain
 
 _LINE_SCHEMA = ddl(TABLE_TYPES["loan_csv_lines"])
 _COUNTS_SCHEMA = "file_name string, source string, status string, lines bigint"
 
 
-class Intake:
-    """The tables of the line stream.
-
-    A line whose header has not come yet cannot be read. It is carried from batch to batch as
-    waiting, and counts as a 'shape' error for as long as it waits.
-    """
+class Destinations:
+    """Where checked lines end: a typed table per source, and the quarantine."""
 
     def __init__(self, outputs: Outputs):
         self.accepted = {
             source: BatchTable(outputs / "accepted" / source, ddl(accepted_types(source)))
             for source in LOAN_SOURCES
         }
-        self._rejected = BatchTable(outputs / "quarantine", f"{_LINE_SCHEMA}, status string")
-        self._waiting = BatchTable(outputs / "waiting", f"{_LINE_SCHEMA}, status string")
-        self._headers = BatchTable(outputs / "headers", HEADER_SCHEMA)
+        self.rejected = BatchTable(outputs / "quarantine", REJECTED_SCHEMA)
+
+    def appends(self, checked: DataFrame, batch_id: int) -> list[Callable[[], object]]:
+        """The independent writes that put a batch's checked lines in their tables."""
+        good = [(table, accepted_loans(checked, name)) for name, table in self.accepted.items()]
+        writes = [*good, (self.rejected, rejected_lines(checked))]
+        return [partial(table.append, rows, batch_id) for table, rows in writes]
+
+
+class Intake(Destinations):
+    """The tables of the line stream.
+
+    A line whose header has not come yet cannot be read. It is set aside until the batch that brings
+    the header, and counts as a 'shape' error for as long as it waits.
+    """
+
+    def __init__(self, outputs: Outputs):
+        super().__init__(outputs)
+        self._waiting = CompactedTable(BatchTable(outputs / "waiting", _LINE_SCHEMA))
+        self._headers = CompactedTable(BatchTable(outputs / "headers", HEADER_SCHEMA))
         self._counts = BatchTable(outputs / "counts", _COUNTS_SCHEMA)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Process a batch of lines that were never seen before. Repeating it changes nothing."""
         batch = checkpointed(batch)
-        self._headers.append(read_headers(batch), batch_id)
-        carried = self._waiting.read(lambda other: other == batch_id - 1).drop("status")
-        unread = batch.where("line_no > 1").unionByName(carried)
-        lines = attach_headers(unread, self._headers.read())
+        self._headers.add(read_headers(batch), batch_id)
+        headers, new_files = self._headers.up_to(batch_id), batch.where("line_no = 1")
+        released = self._waiting.up_to(batch_id - 1).join(new_files, "file_name", "semi")
+        lines = attach_headers(batch.where("line_no > 1").unionByName(released), headers)
         checked = checkpointed(check_lines(lines.where("field_count IS NOT NULL")))
-        waiting = lines.where("field_count IS NULL").selectExpr(*LINE_COLUMNS, "'shape' AS status")
-        new_files = batch.where("line_no = 1").selectExpr("*", "'header' AS status")
-
-        writes = [
-            (self._rejected, rejected_lines(checked)),
-            (self._waiting, waiting),
-            (self._counts, _count_lines(checked).union(_count_lines(new_files))),
-            *((table, accepted_loans(checked, name)) for name, table in self.accepted.items()),
-        ]
-        appends = (partial(table.append, rows, batch_id) for table, rows in writes)
-        concurrently(batch.sparkSession, *appends)
+        announced = _count_lines(new_files.selectExpr("*", "'header' AS status"))
+        concurrently(
+            batch.sparkSession,
+            *self.appends(checked, batch_id),
+            lambda: self._counts.append(_count_lines(checked).union(announced), batch_id),
+            lambda: self._waiting.add(
+                _headless(lines), batch_id, lambda rows: _headless(attach_headers(rows, headers))
+            ),
+        )
 
     def waiting(self) -> DataFrame:
         """The lines that still have no header."""
-        last = max(self._waiting.batches(), default=0)
-        return self._waiting.read(lambda batch_id: batch_id == last)
+        last = self._waiting.last_batch()
+        lines = attach_headers(self._waiting.up_to(last), self._headers.up_to(last))
+        return _headless(lines).selectExpr("*", "'shape' AS status")
 
     def quarantine(self) -> DataFrame:
         """All rejected and waiting lines, with their text and status."""
-        return self._rejected.read().union(self.waiting())
+        return self.rejected.read().union(self.waiting())
 
     def file_counts(self) -> DataFrame:
         """Per file, its data lines so far by status."""
@@ -94,9 +111,40 @@ def stream_ingest_loan_files(
     """Append arriving CSV lines to typed tables or the quarantine, and count them per file."""
     outputs = Outputs.at(spark, out_dir) / "streamed_ingestion"
     intake, lines = Intake(outputs), Tables(spark, data_dir).stream("loan_csv_lines")
-    drain(first_copies(lines, ["file_name", "line_no"]), outputs, intake.take)
+    drain(first_copies(lines, LINE_KEYS), outputs, intake.take)
     return intake.file_counts()
 
 
+def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the CSV files of a growing folder into typed tables and a quarantine, each file once.
+
+    The files lie in a subfolder named after their source, and must be complete when they appear. A
+    rerun in the same `out_dir` loads only new ones. Returns every data line so far, with its status
+    and either its typed values or its `rejected_text`.
+    """
+    outputs = Outputs.at(spark, out_dir) / "loaded_files"
+    tables = Destinations(outputs)
+
+    def take(files: DataFrame, batch_id: int) -> None:
+        lines = numbered_lines(files).selectExpr(
+            "split_part(path, '/', -1) AS file_name",
+            "line_no",
+            "split_part(path, '/', -2) AS source",
+            "modified AS sent_at",
+            "line_text",
+        )
+        headers = checkpointed(read_headers(lines))
+        checked = checkpointed(check_lines(attach_headers(lines.where("line_no > 1"), headers)))
+        concurrently(files.sparkSession, *tables.appends(checked, batch_id))
+
+    drain(Tables(spark, data_dir).stream_source_files(), outputs, take)
+    accepted = {source: table.read() for source, table in tables.accepted.items()}
+    return all_lines(accepted, tables.rejected.read())
+
+
+def _headless(lines: DataFrame) -> DataFrame:
+    return pick(lines.where("field_count IS NULL"), *LINE_COLUMNS)
+
+
 def _count_lines(lines: DataFrame) -> DataFrame:
     return aggregate(lines, ["file_name", "source", "status"], lines="count(1)")

@@ -48,47 +48,72 @@ class BatchTable:
         """Publish the rows of a batch and return them as read back."""
         return self.outputs.write_table(f"batch-{batch_id:09d}", rows)
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each finished batch, by ascending id."""
-        finished = self.outputs.folder.matches(f"batch-*/v*/{FINISHED_MARKER}")
+    def batches(self, ids: Sequence[int] | None = None) -> dict[int, str]:
+        """The folder of each finished batch by ascending id. With `ids`, no others are listed."""
+        patterns = ["*"] if ids is None else [f"{batch_id:09d}" for batch_id in ids]
+        folder = self.outputs.folder
         return {
-            int(batch.removeprefix("batch-")): (self.outputs.folder / batch / version).path
-            for batch, version, _ in finished
+            int(batch.removeprefix("batch-")): (folder / batch / version).path
+            for pattern in patterns
+            for batch, version, _ in folder.matches(f"batch-{pattern}/v*/{FINISHED_MARKER}")
         }
 
-    def read(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
-        """The rows of all finished batches, or of those whose id is `wanted`."""
-        spark = self.outputs.folder.spark
-        paths = [path for batch_id, path in self.batches().items() if wanted(batch_id)]
+    def read(self, ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those with the given ids."""
+        spark, paths = self.outputs.folder.spark, self.batches(ids).values()
         if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*paths)
 
 
-class UpsertTable:
-    """A keyed table to which a batch writes only its changed rows; the newest row of a key counts.
+@dataclass(frozen=True)
+class CompactedTable:
+    """A growing table that later batches read.
 
-    Every `SNAPSHOT_EVERY` batches the whole table is written, which bounds the work of reading it.
+    A batch writes only its own rows, but every `SNAPSHOT_EVERY`-th takes over the earlier ones. So
+    a reader opens at most that many folders, however old the stream is.
     """
 
+    parts: BatchTable
+
+    def add(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Store a batch's rows. `compact` says which of all rows a snapshot still needs."""
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            rows = compact(rows.unionByName(self.up_to(batch_id - 1))).hint("rebalance")
+        self.parts.append(rows, batch_id)
+
+    def up_to(self, batch_id: int) -> DataFrame:
+        """The table as it was after a batch."""
+        return self.parts.read(range(max(batch_id - batch_id % SNAPSHOT_EVERY, 0), batch_id + 1))
+
+    def last_batch(self) -> int:
+        """The id of the newest finished batch, or 0."""
+        return max(self.parts.batches(), default=0)
+
+
+class UpsertTable:
+    """A keyed table to which a batch writes only its changed rows; a key's newest row counts."""
+
     def __init__(self, outputs: Outputs, schema: StructType, keys: Sequence[str]):
-        self._changes = BatchTable(outputs, StructType(list(schema)).add("batch_id", "long"))
+        versioned = StructType(list(schema)).add("batch_id", "long")
+        self._changes = CompactedTable(BatchTable(outputs, versioned))
         self._columns, self._keys = schema.names, keys
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new rows of the keys that a batch changed."""
         rows = changed.selectExpr("*", f"{batch_id}L AS batch_id")
-        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
-            earlier = self._changes.read(lambda other: 0 < batch_id - other <= SNAPSHOT_EVERY)
-            rows = self._newest(rows.union(earlier))
-        self._changes.append(rows, batch_id)
+        self._changes.add(rows, batch_id, self._newest)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        last = max(self._changes.batches(), default=0)
-        snapshot = last - last % SNAPSHOT_EVERY
-        rows = self._changes.read(lambda batch_id: batch_id >= snapshot)
-        return (rows if last == snapshot else self._newest(rows)).select(*self._columns)
+        last = self._changes.last_batch()
+        rows = self._changes.up_to(last)
+        return (self._newest(rows) if last % SNAPSHOT_EVERY else rows).select(*self._columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, self._keys, newest="max_by(struct(*), batch_id)").select("newest.*")

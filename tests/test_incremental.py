@@ -7,11 +7,11 @@ import pytest
 
 from creditloom.operators.categories import CategoryDictionaries
 from creditloom.plans import encoding, encoding_sql, ingestion, ingestion_sql
-from creditloom.sources.schemas import INTERNET, PUBLIC, UNLABELLED
+from creditloom.sources.schemas import INTERNET, PUBLIC, TABLE_TYPES, UNLABELLED, ddl
 from creditloom.streaming import results_sql, scoring, sinks, statistics
 from creditloom.streaming.copies import thin_copies
 from creditloom.streaming.ingestion import Intake, stream_ingest_loan_files
-from tests.odd_tables import odd_rows, write_data_folder, write_rows
+from tests.odd_tables import delivery, odd_rows, write_data_folder, write_rows
 from tests.support import assert_same_rows, physical_plan, run_sql, values_of
 
 LINES = "loan_csv_lines"
@@ -84,6 +84,39 @@ def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, odd_dir, o
         data_dir = write_data_folder(tmp_path / str(number), tables, odd_dir)
         merged = ingestion.merge_loan_deliveries(spark, data_dir, outputs.folder.path)
     assert_same_rows(merged, run_sql(ingestion_sql.MERGED_LOANS, odd_dir))
+    quarantine = ingestion.stored_quarantine(outputs / "merged").read()
+    rejects = f"FROM ({ingestion_sql.VALIDATED_LINES}) WHERE source = '{PUBLIC}' AND status != 'ok'"
+    expected = run_sql(f"SELECT file_name, line_no, status {rejects}", odd_dir)
+    assert_same_rows(quarantine.select(*expected.column_names), expected)
+
+
+def test_a_one_row_delivery_rewrites_one_bucket(spark, odd_dir, outputs, tmp_path):
+    before = ingestion.merge_loan_deliveries(spark, odd_dir, outputs.folder.path)
+    lines = delivery("one.csv", PUBLIC, ["loan_id,use", "17,999"], hours=99)
+    write_rows(tmp_path / f"{LINES}.parquet", LINES, lines)
+    after = ingestion.merge_loan_deliveries(spark, str(tmp_path), outputs.folder.path)
+    old_files, new_files = set(before.inputFiles()), set(after.inputFiles())
+    assert (len(old_files), len(new_files), len(new_files - old_files)) == (8, 8, 1)
+    assert values_of(after.exceptAll(before), "(loan_id, use, outcome)") == [(17, 999, "updated")]
+    assert len(outputs.history("merged/quarantine")) == 1
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, outputs):
+    table = sinks.CompactedTable(sinks.BatchTable(outputs, "id bigint"))
+    for batch_id in range(40):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        assert len(table.up_to(batch_id).inputFiles()) <= sinks.SNAPSHOT_EVERY
+    assert sorted(values_of(table.up_to(table.last_batch()), "id")) == list(range(40))
+
+
+def test_a_waiting_line_is_not_written_again_by_each_batch(spark, outputs):
+    intake, schema = Intake(outputs), ddl(TABLE_TYPES[LINES])
+    header, line = delivery("slow.csv", PUBLIC, ["loan_id", "1"])
+    for batch_id, lines in enumerate([[line], delivery("other.csv", PUBLIC, ["use"]), [header]]):
+        intake.take(spark.createDataFrame(lines, schema), batch_id)
+        assert intake.waiting().count() == (batch_id < 2)
+    assert sinks.BatchTable(outputs / "waiting", schema).read().count() == 1
+    assert values_of(intake.accepted[PUBLIC].read(), "loan_id") == [1]
 
 
 def test_a_batch_joins_the_dictionaries_once(spark, odd_dir, outputs, monkeypatch):
