@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import importlib
 import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +31,20 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    """A job's keyword arguments from texts such as `limit=0.5` or `schedule.epochs=30`."""
+    parameters, settings = inspect.signature(job).parameters, {}
+    for assignment in assignments:
+        target, _, text = assignment.partition("=")
+        name, _, field = target.partition(".")
+        if name not in parameters:
+            raise ValueError(f"{job.__name__} has no setting {name}")
+        value = text if isinstance(parameters[name].default, str) else ast.literal_eval(text)
+        current = settings.get(name, parameters[name].default)
+        settings[name] = replace(current, **{field: value}) if field else value
+    return settings
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     jobs = find_jobs()
@@ -39,6 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("out_dir", help="folder for tables, fitted state, reports and the result")
     run.add_argument("--master", help="Spark master, unless spark-submit names one")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job"
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -47,7 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    spark, job = build_session(options.master), jobs[options.job]
-    saving = {"out_dir": options.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.data_dir, **saving)
+    job = jobs[options.job]
+    settings = job_settings(job, options.set)
+    if "out_dir" in inspect.signature(job).parameters:
+        settings["out_dir"] = options.out_dir
+    spark = build_session(options.master)
+    result = job(spark, options.data_dir, **settings)
     Outputs.at(spark, options.out_dir).write_table(f"results/{options.job}", result)

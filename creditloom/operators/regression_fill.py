@@ -20,7 +20,8 @@ def fill_by_lines(frame: DataFrame, predictors: Mapping[str, str]) -> DataFrame:
     """Fill each target column from its one predictor, and count a row's fills in `filled`.
 
     A prediction stays within the target's observed range. Where the predictor is missing too, or
-    no line can be fitted, the target's mean is used. All lines are fitted in one scan.
+    no line can be fitted, the target's mean is used. A target without any value stays null, which
+    is not counted. All lines are fitted in one scan.
     """
     pairs = {target: (quoted(target), quoted(source)) for target, source in predictors.items()}
     statistics = {
@@ -32,7 +33,8 @@ def fill_by_lines(frame: DataFrame, predictors: Mapping[str, str]) -> DataFrame:
     }
     fits = aggregate(frame, [], **statistics).first()
 
-    filled = {"filled": " + ".join(f"int({y} IS NULL)" for y, _ in pairs.values())}
+    fillable = [y for target, (y, _) in pairs.items() if fits[target].mean is not None]
+    filled = {"filled": " + ".join(["0", *(f"int({y} IS NULL)" for y in fillable)])}
     for target, (y, x) in pairs.items():
         fit = fits[target]
         line = f"({literal(fit.intercept)} + {literal(fit.slope)} * {x})"

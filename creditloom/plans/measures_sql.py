@@ -57,7 +57,9 @@ _LINES = ", ".join(
     ]
 )
 LINE_FILLED = f"""SELECT loan_id, {_LINES},
-        (3 - list_count([monthly_payment, scoring_high, recircle_b]))::INT AS filled
+        (list_count([max(monthly_payment) OVER (), max(scoring_high) OVER (),
+                     max(recircle_b) OVER ()])
+         - list_count([monthly_payment, scoring_high, recircle_b]))::INT AS filled
     FROM {INTERNET_LOANS}"""
 
 FILL_ERRORS = f"""

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from creditloom.cli import find_jobs, main
+from creditloom.cli import find_jobs, job_settings, main
 from creditloom.plans.scoring import score_submission
 from creditloom.session import apply_defaults, shared_folder
 from creditloom.sources.csv_files import read_csv_table, write_csv_table
@@ -105,6 +105,16 @@ def test_submission_files_have_the_two_column_header(spark, small_dir, outputs):
     assert {file.read_text().splitlines()[0] for file in files} == {"id,isDefault"}
 
 
+def test_command_line_settings_become_job_arguments():
+    job = find_jobs()["train_on_selected_loans"]
+    texts = ["limit=0.5", "model=neural", "schedule.epochs=3", "schedule.copies=900"]
+    limit, model, schedule = job_settings(job, texts).values()
+    assert (limit, model) == (0.5, "neural")
+    assert (schedule.epochs, schedule.copies, schedule.batch_rows) == (3, 900, 32)
+    with pytest.raises(ValueError, match="no setting depth"):
+        job_settings(job, ["depth=3"])
+
+
 def test_command_line_lists_and_runs_jobs(spark, small_dir, outputs, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_jobs())
