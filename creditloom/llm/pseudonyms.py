@@ -52,7 +52,7 @@ def _numbers(text: str, pattern: str = "[0-9]") -> str:
 
 
 def _refilled(text: str, symbols: str, numbers: str, symbol: str = "string(number)") -> str:
-    """`text` with its n-th character `old` of the class `symbols` rewritten by the n-th `number`."""
+    """`text` with its n-th character `old` among `symbols` rewritten by the n-th `number`."""
     number = f"{numbers}[regexp_count(left({text}, place), '{symbols}')]"
     rewritten = f"IF(old RLIKE '{symbols}', {_let('number', number, symbol)}, old)"
     return f"array_join(transform(split({text}, ''), (old, place) -> {rewritten}), '')"
@@ -76,13 +76,14 @@ def _email() -> Format:
     body = f"left(value, length(value) - length({ending}))"
     symbols = f"regexp_extract_all({body}, '[0-9A-Za-z]', 0)"
     zero = "CASE WHEN old < 'A' THEN 48 WHEN old < 'a' THEN 65 ELSE 97 END"
+    changed = _refilled(body, "[0-9A-Za-z]", "permuted", f"chr(number + {zero})")
     return Format(
         "email",
         rf"(?<!{name}){name}{{1,64}}+@(?:{label}[.]){{1,8}}\p{{L}}{{2,24}}+",
         valid=f"size({symbols}) > 0",
         digits=f"transform({symbols}, old -> ascii(old) - {zero})",
         radices=f"transform({symbols}, old -> IF(old < 'A', 10, 26))",
-        written=f"{_refilled(body, '[0-9A-Za-z]', 'permuted', f'chr(number + {zero})')} || {ending}",
+        written=f"{changed} || {ending}",
     )
 
 

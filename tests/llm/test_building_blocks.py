@@ -31,7 +31,8 @@ def test_words_have_equal_hashes_and_codes_exactly_if_they_are_equal(texts):
     expected = [word for text in texts for word in words_of(text)]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     for labels in (words.hashes().tolist(), words.codes().tolist()):
-        assert len(set(zip(expected, labels, strict=True))) == len(set(expected)) == len(set(labels))
+        pairs = set(zip(expected, labels, strict=True))
+        assert len(pairs) == len(set(expected)) == len(set(labels))
 
 
 def test_stable_order_also_sorts_keys_too_wide_to_pack():
@@ -58,7 +59,8 @@ def test_doubling_sort_gives_the_suffix_array_and_its_common_prefixes(text):
     order, common = doubling_sort(np.frombuffer(text, np.uint8))
     suffixes = [text[at:] for at in order]
     assert suffixes == sorted(text[at:] for at in range(len(text)))
-    assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert common.tolist() == [0, *shared]
 
 
 @examples

@@ -43,7 +43,8 @@ def crowded_corpus():
     base, passage, chain = prose(rng, 120), prose(rng, 80), [prose(rng, 150)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 3))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, base, base.upper(), base.replace(" ", "\n"), "X", "É", "é"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, base, base.upper(), base.replace(" ", "\n")]
+    texts += ["X", "É", "é"]
     texts += [edited(rng, base, rng.randint(1, 9)) for _ in range(120)]
     texts += [f"{passage} {prose(rng, rng.randint(5, 40))}" for _ in range(80)]
     texts += [prose(rng, 50) for _ in range(30)]

@@ -1,4 +1,4 @@
-"""Pseudonyms keep formats and links, and permute. All personal data here is made up for the test."""
+"""Pseudonyms keep formats and links. All personal data here is made up for the test."""
 
 import re
 from datetime import date, datetime, timedelta
@@ -48,7 +48,8 @@ def pseudonyms(spark):
     for number, (value, kind) in enumerate(VALUES.items()):
         chosen[value] = pseudonym = found[number].findings[0].pseudonym
         assert found[number].findings == [(kind, pseudonym)] * 2
-        assert (found[number].text, found[number].value) == (f"é {pseudonym}. ({pseudonym})", "extra")
+        assert found[number].text == f"é {pseudonym}. ({pseudonym})"
+        assert found[number].value == "extra"
     return chosen
 
 

@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_
 def covered_words(words, length):
     windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
     counts = Counter(windows)
-    return {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(length)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    return {at + step for at in starts for step in range(length)}
 
 
 def brute_force(text):
@@ -50,7 +51,7 @@ def test_measures_equal_their_definitions(spark):
 def test_the_longest_repeat_and_the_covered_fraction_reject_on_their_own(spark):
     rng = random.Random(8)
     block, long_words = prose(rng, 201), " ".join(letter * 60 for letter in "abcdefgh")
-    texts = [f"{block} {prose(rng, 200_000)} {block}", f"{long_words} {prose(rng, 100)} {long_words}"]
+    texts = [f"{part} {prose(rng, n)} {part}" for part, n in ((block, 200_000), (long_words, 100))]
     docs = documents(spark, texts)
     found = by_id(judge_quality(docs))
     assert [(row.base_failed, row.kept) for row in found.values()] == [(False, False)] * 2

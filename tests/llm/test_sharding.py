@@ -53,7 +53,8 @@ def test_every_row_gets_one_place_whatever_the_partitioning(spark, monkeypatch):
 def test_odd_rows_are_written_whole_even_to_more_shards_than_rows(spark, tmp_path):
     rows = [*ODD_TEXTS, "long " * 400_000, *[{"doc_id": None, "text": "same"}] * 3]
     docs = with_clashing_columns(documents(spark, rows))
-    write_shards(shuffle_into_shards(docs.selectExpr("*", "'x' AS slot"), 40), str(tmp_path / "out"))
+    sharded = shuffle_into_shards(docs.selectExpr("*", "'x' AS slot"), 40)
+    write_shards(sharded, str(tmp_path / "out"))
     written = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(written.select("shard", "slot").collect()) == places_of(len(rows), 40)
     assert Counter(written.drop("shard", "slot").collect()) == Counter(docs.collect())

@@ -34,7 +34,8 @@ def best_split(text, model, piece_ids):
             if (number := piece_ids.get(text[start:stop])) is not None
         ]
         in_bytes = model.byte_ids[list(text[stop - 1].encode())].tolist()
-        options.append((best[-1][0] + model.scores.min() - FALLBACK_PENALTY, best[-1][1] + in_bytes))
+        score, ids = best[-1]
+        options.append((score + model.scores.min() - FALLBACK_PENALTY, ids + in_bytes))
         best.append(max(options, key=lambda option: option[0]))
     return best[-1][1]
 
@@ -53,7 +54,8 @@ def test_whole_texts_come_back_unchanged(spark, model, piece_ids):
     tokens = encode_documents(with_clashing_columns(documents(spark, texts)), model)
     found = by_id(tokens.withColumn("text", decoded(F.col("token_ids"), model)))
     assert [found[number].text for number in range(len(texts))] == texts
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids or []) for row in found.values())
+    for row in found.values():
+        assert row.round_trip and row.n_tokens == len(row.token_ids or [])
     assert [found[n].token_ids for n in (0, 1, 3)] == [None, [], [piece_ids[" x"]]]
 
 
