@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,11 @@ LOGGED_REPORT_ROWS = 100
 log = logging.getLogger(__name__)
 
 
+def as_literal_path(path: str) -> str:
+    """A file's path, escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class FileStamp(NamedTuple):
     """What tells a file from other files and from its own earlier contents."""
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from creditloom.functions.sqltext import literal, quoted
 from creditloom.operators.frames import collect_bounded, nans_as_nulls, stack
 from creditloom.session import WIDE_TABLE_SETTINGS, apply_defaults
 from creditloom.sources.schemas import KNOWN_LABELS, LOAN_SOURCES, TABLE_TYPES, ddl
-from creditloom.sources.storage import FileStamp, Folder
+from creditloom.sources.storage import FileStamp, Folder, as_literal_path
 
 LabelCodes = dict[str, dict[str, int]]
 
@@ -57,7 +56,7 @@ class Tables:
         types, file_name = TABLE_TYPES[name], self._stored_name(name)
         paths = [(self.folder / file_name).path]
         if files is not None:
-            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", stamp.path) for stamp in files]
+            paths = [as_literal_path(stamp.path) for stamp in files]
         if file_name.endswith(".parquet"):
             return self.spark.read.schema(ddl(types)).parquet(*paths)
         texts = self.spark.read.csv(paths, header=True, escape='"')
@@ -94,10 +93,10 @@ class Tables:
         return nans_as_nulls(self._stream_reader().schema(ddl(TABLE_TYPES[name])).parquet(pattern))
 
     def stream_source_files(self) -> DataFrame:
-        """The lines of the files in each source's subfolder, as `value` and their `file`."""
+        """The `path` of each file that appears in a subfolder named after a loan source."""
         pattern = (self.folder / f"{{{','.join(LOAN_SOURCES)}}}" / "*").path
-        lines = self._stream_reader().text(pattern, lineSep="\n")
-        return lines.selectExpr("value", "_metadata AS file")
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._stream_reader().load(pattern, "binaryFile", schema).select("path")
 
     def _stream_reader(self) -> DataStreamReader:
         batch_bytes = self.spark.sparkContext.defaultParallelism * STREAM_BATCH_BYTES_PER_CORE

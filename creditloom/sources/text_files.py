@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import aggregate
 from creditloom.operators.lookup import lookup
 from creditloom.session import checkpointed
+from creditloom.sources.storage import as_literal_path
 
 _SPLIT_BYTES = 64
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Each line's `path`, its file's `modified` time, its `line_no` from 1 and its `line_text`.
 
-    `text` has the `value` of Spark's text reader, and its metadata as `file`, in the order read.
     Lines are counted where they are read, and the splits of a file exchange only their counts. A
     carriage return at the end of a line and a byte-order mark at the start of a file are taken off.
     """
+    text = spark.read.text(list(map(as_literal_path, paths)), lineSep="\n")
     lines = checkpointed(
         text.selectExpr(
-            "struct(file.file_path AS path, file.file_block_start AS start) AS split",
-            "file.file_modification_time AS modified",
+            "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
+            "_metadata.file_modification_time AS modified",
             "monotonically_increasing_id() AS serial",
             "value",
         )
@@ -36,6 +39,6 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         "modified",
         "serial + shift AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS unended",
-        r"substr(unended, 1 + int(line_no = 1 AND startswith(value, '﻿'))) AS line_text",
+        r"substr(unended, 1 + int(line_no = 1 AND startswith(value, '\ufeff'))) AS line_text",
     )
     return numbered.drop("unended")

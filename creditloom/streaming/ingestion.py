@@ -126,7 +126,10 @@ def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = Destinations(outputs)
 
     def take(files: DataFrame, batch_id: int) -> None:
-        lines = numbered_lines(files).selectExpr(
+        paths = {path for (path,) in files.collect()}
+        if not paths:
+            return
+        lines = numbered_lines(spark, paths).selectExpr(
             "split_part(path, '/', -1) AS file_name",
             "line_no",
             "split_part(path, '/', -2) AS source",
@@ -135,7 +138,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = No
         )
         headers = checkpointed(read_headers(lines))
         checked = checkpointed(check_lines(attach_headers(lines.where("line_no > 1"), headers)))
-        concurrently(files.sparkSession, *tables.appends(checked, batch_id))
+        concurrently(spark, *tables.appends(checked, batch_id))
 
     drain(Tables(spark, data_dir).stream_source_files(), outputs, take)
     accepted = {source: table.read() for source, table in tables.accepted.items()}

@@ -36,7 +36,7 @@ def write_file(path, lines, ending="\n", start=""):
 def test_lines_get_their_status_whatever_the_ending_and_the_name(spark, tmp_path):
     lines = ["loan_id,use,interest,issue_date", *LINES]
     write_file(tmp_path / PUBLIC / "a.csv", lines)
-    write_file(tmp_path / PUBLIC / "b +%20[1].csv", lines, ending="\r\n", start="﻿")
+    write_file(tmp_path / PUBLIC / "b +%20[1].csv", lines, ending="\r\n", start="\ufeff")
     write_file(tmp_path / INTERNET / "a.csv", ["use,loan_id", "5,6", "5,6"])
     loaded = load_csv_folder(spark, str(tmp_path)).orderBy("source", "file_name", "line_no")
     rows = loaded.collect()

@@ -53,9 +53,10 @@ def test_fill_errors_are_clamped_and_scaled(run):
     tables = {PUBLIC: rows(f0=[1, 4, 10]), UNLABELLED: rows(f0=[2, 6, None], f1=[1, 2, 3])}
     errors = {row[:2]: row[2:] for row in run(measures.fill_method_errors, tables)}
     for method, mean_square in {"zero": 8, "minus_one": 8, "mean": 5, "median": 4}.items():
-        expected = (2, approx(math.sqrt(mean_square) / 4.000001, rel=1e-12))
-        assert (errors[method, "f0"], errors[method, "all"]) == (expected, expected)
-        assert errors[method, "f1"] == (0, None)
+        assert errors[method, "f0"] == (2, approx(math.sqrt(mean_square) / 4.000001, rel=1e-12))
+    # f1 has no mean to fill with, whereas 0 becomes 1 and is off by 0, a half and a whole range.
+    assert (errors["mean", "f1"], errors["mean", "all"]) == ((0, None), errors["mean", "f0"])
+    assert errors["zero", "all"] == (5, approx(math.sqrt((0 + 1 + 0 + 0.25 + 1) / 5)))
 
 
 def test_cleaning_audit_puts_each_cell_in_one_class(run):
@@ -131,6 +132,7 @@ def test_attention_inputs_are_codes_and_standard_scores(run):
         region=[30, 20],
         app_type=[1, 0],
         total_loan=[1000, 9000],
+        is_default=[1, 1],
     )
     first, second = sorted(run(feature_tables.attention_model_inputs, {PUBLIC: loans}))
     codes = ("use", "industry", "issue_dayofweek", "region", "app_type")
