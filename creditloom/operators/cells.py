@@ -24,6 +24,7 @@ CELL_ROWS = 4_096
 CELLS_PER_LEVEL = 256
 SAMPLE_PER_CELL = 64
 LANE_ROWS = 16_384
+PARTY_CELLS = 8
 
 _STEP_DIGITS = 6
 _LANE_ENTRY_BYTES = 128
@@ -135,31 +136,49 @@ def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
 
 
 def _choose_cut(part: np.ndarray) -> tuple[int, float]:
-    """The most varied axis and its mean, both taken with the extremes pulled in.
+    """The axis whose cut at its mean moves the halves furthest apart, over all axes together.
 
-    That leaves several points on either side. A point alone in its cell would find no neighbour
-    there to limit its search.
+    Cutting one indicator of a one-hot block thus gets credit for the others that it parts too. The
+    extremes are pulled in first, which leaves several points on either side. A point alone in its
+    cell would find no neighbour there to limit its search.
     """
     fewest = max(SAMPLE_PER_CELL // 8, 1)
-    ordered = np.sort(part.T, axis=1)
-    trimmed = ordered.clip(ordered[:, [fewest - 1]], ordered[:, [-fewest]])
-    axis = trimmed.var(axis=1).argmax()
-    return axis, trimmed[axis].mean()
+    ordered = np.sort(part, axis=0)
+    trimmed = part.clip(ordered[fewest - 1], ordered[-fewest])
+    means = trimmed.mean(axis=0)
+    above = (trimmed > means).astype(np.float64)
+    separation = np.square(above.T @ (trimmed - means)).sum(axis=1)
+    balance = above.var(axis=0)
+    axis = np.divide(separation, balance, out=np.zeros_like(balance), where=balance > 0).argmax()
+    return axis, means[axis]
+
+
+def within_reach(
+    vectors: np.ndarray, reach: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Whether each vector is at most its `reach` away from the box between `low` and `high`."""
+    gaps = vectors - vectors.clip(low, high)
+    return np.einsum("ij,ij->i", gaps, gaps) <= np.square(reach) * (1 + 1e-9)
+
+
+def party_of(cell: str) -> str:
+    """SQL for what a cell shares with up to `PARTY_CELLS` neighbouring ones."""
+    parent = f"left({cell}, length({cell}) - {_STEP_DIGITS})"
+    return f"concat({parent}, '/', int(right({cell}, {_STEP_DIGITS})) DIV {PARTY_CELLS})"
 
 
 def _list_children(visitors: pa.Table, sides: pa.Table) -> pa.Table:
     """Add the children in reach. Those with near names lie near, so whole runs are ruled out."""
     sides = sides.sort_by([("child", "ascending"), ("axis", "ascending")])
     vectors = to_matrix(visitors["vector"])
-    limit = np.square(visitors["reach"].to_numpy()) * (1 + 1e-9)
+    reach = visitors["reach"].to_numpy()
     lows, highs = (sides[name].to_numpy().reshape(-1, vectors.shape[1]) for name in ("low", "high"))
     reached = np.zeros((len(vectors), len(lows)), bool)
     pending = [(0, len(lows), np.arange(len(vectors)))]
     while pending:
         start, stop, near = pending.pop()
-        gaps = vectors[near]
-        gaps -= gaps.clip(lows[start:stop].min(axis=0), highs[start:stop].max(axis=0))
-        near = near[np.einsum("ij,ij->i", gaps, gaps) <= limit[near]]
+        box = lows[start:stop].min(axis=0), highs[start:stop].max(axis=0)
+        near = near[within_reach(vectors[near], reach[near], *box)]
         if stop - start == 1:
             reached[near, start] = True
         elif near.size:

@@ -2,12 +2,14 @@
 
 Points are first searched within their own compact cell. The k-th distance found there bounds
 where a better neighbour can be, so a point then visits only the cells within that distance.
-A task holds one cell and a bounded lane of visitors, and emits at most k rows per visit.
+Cells travel as packed blocks, not as a row per visit: a few neighbouring ones form a party, and
+two parties meet in one task if any of their points visit each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.sqltext import literal
-from creditloom.operators.cells import Cells
+from creditloom.operators.cells import Cells, party_of, within_reach
 from creditloom.operators.frames import aggregate
 from creditloom.operators.lookup import lookup
 from creditloom.operators.matrices import to_lists, to_matrix, to_packed
@@ -32,7 +34,8 @@ _SCREENED_ROWS = 256
 
 _PAIR_SCHEMA = "id bigint, neighbour_id bigint, distance double"
 _HOME_SCHEMA = """id bigint, cell string, vector binary, radius double,
-    neighbour_id array<bigint>, distance array<double>, low array<double>, high array<double>"""
+    neighbour_id array<bigint>, distance array<double>, low array<double>, high array<double>,
+    block binary"""
 
 
 def nearest_neighbours(
@@ -73,14 +76,20 @@ def _search(sites: DataFrame, cells: Cells, k: int, reach: float) -> DataFrame:
         "id", "vector", "radius", f"radius * {literal(reach)} AS reach", "cell AS own_cell"
     )
     visits = cells.in_reach(visitors, boxes=home).where("cell != own_cell")
-    found = cells.meet(
-        visits.select("cell", "id", "vector", "radius"),
-        home.select("cell", "id", "vector"),
-        cells.depth,
-        lambda lane, hosts: _search_away(lane, hosts, k),
-        _PAIR_SCHEMA,
+    attendance = (
+        visits.selectExpr("array(cell, own_cell) AS ends")
+        .distinct()
+        .selectExpr(
+            f"array_sort(transform(ends, name -> {party_of('name')})) AS meeting",
+            "explode(ends) AS cell",
+        )
+        .distinct()
     )
-    return pairs.union(found)
+    blocks = home.where("block IS NOT NULL").selectExpr(
+        "cell", f"{party_of('cell')} AS party", "size(low) AS width", "block"
+    )
+    meetings = blocks.join(attendance, "cell").groupBy("meeting")
+    return pairs.union(meetings.applyInArrow(lambda met: _search_away(met, k, reach), _PAIR_SCHEMA))
 
 
 def _pair_surplus_copies(points: DataFrame, sites: DataFrame, crowds: int, k: int) -> DataFrame:
@@ -93,53 +102,99 @@ def _pair_surplus_copies(points: DataFrame, sites: DataFrame, crowds: int, k: in
     )
 
 
+@dataclass(frozen=True)
+class _Points:
+    """Points, each with the `radius` beyond which it has no use for a neighbour."""
+
+    ids: np.ndarray
+    radius: np.ndarray
+    vectors: np.ndarray
+
+    def take(self, rows: np.ndarray) -> _Points:
+        return _Points(self.ids[rows], self.radius[rows], self.vectors[rows])
+
+    def pack(self) -> bytes:
+        """Axis after axis, so that the long runs of equal indicators compress in a shuffle."""
+        return np.vstack([self.ids.view(np.float64), self.radius, self.vectors.T]).tobytes()
+
+    @classmethod
+    def unpack(cls, block: bytes, width: int) -> _Points:
+        columns = np.frombuffer(block).reshape(2 + width, -1)
+        return cls(columns[0].view(np.int64), columns[1].copy(), columns[2:].T.copy())
+
+
 def _search_home(cell: pa.Table, k: int) -> pa.Table:
-    """Each point's best neighbours in its cell and their `radius`; the first row has the box."""
-    vectors, radius = to_matrix(cell["vector"]), np.full(len(cell), np.inf)
-    rows, neighbours, distances = _closest(cell, radius, cell, k)
-    found = np.bincount(rows, minlength=len(cell))
-    radius[found == k] = distances[found.cumsum()[found == k] - 1]
+    """Each point's best neighbours in its cell, and its `radius`. Row one has the box and block."""
+    vectors = to_matrix(cell["vector"])
+    points = _Points(cell["id"].to_numpy(), np.full(len(cell), np.inf), vectors)
+    rows, neighbours, distances = _closest(points, points, k)
+    found = _tighten(points.radius, rows, distances, k)
     box_lengths = (np.arange(len(cell)) == 0) * vectors.shape[1]
     return pa.table(
         {
             "id": cell["id"],
             "cell": cell["cell"],
             "vector": to_packed(vectors),
-            "radius": radius,
+            "radius": points.radius,
             "neighbour_id": to_lists(neighbours, found),
             "distance": to_lists(distances, found),
             "low": to_lists(vectors.min(axis=0), box_lengths),
             "high": to_lists(vectors.max(axis=0), box_lengths),
+            "block": [points.pack(), *[None] * (len(cell) - 1)],
         }
     )
 
 
-def _search_away(visitors: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    rows, neighbours, distances = _closest(visitors, visitors["radius"].to_numpy(), cell, k)
-    ids = visitors["id"].take(rows)
-    return pa.table({"id": ids, "neighbour_id": neighbours, "distance": distances})
-
-
-def _closest(
-    points: pa.Table, radius: np.ndarray, cell: pa.Table, k: int
-) -> tuple[np.ndarray, ...]:
-    """(row, neighbour id, distance) of the k closest in a cell within each point's radius, by row.
+def _search_away(meeting: pa.Table, k: int, reach: float) -> pa.Table:
+    """At most k candidates per point from the other party's cells, or within a single party."""
+    parties, widths, blocks = (meeting[name].to_pylist() for name in ("party", "width", "block"))
+    cells = list(map(_Points.unpack, blocks, widths))
+    boxes = [(cell.vectors.min(axis=0), cell.vectors.max(axis=0)) for cell in cells]
+    results = []
+    for points, party in zip(cells, parties):
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        furthest = reach * points.radius
+        for hosts, host_party, box in zip(cells, parties, boxes):
+            if hosts is points or (host_party == party and len(set(parties)) > 1):
+                continue
+            limits = np.minimum(furthest, points.radius)
+            if (visitors := np.flatnonzero(within_reach(points.vectors, limits, *box))).size:
+                rows, *found = _closest(points.take(visitors), hosts, k)
+                best = _best(*map(np.concatenate, zip(best, (visitors[rows], *found))), k)
+                _tighten(points.radius, best[0], best[2], k)
+        results.append((points.ids[best[0]], *best[1:]))
+    return pa.table(list(map(np.concatenate, zip(*results))), ["id", "neighbour_id", "distance"])
+
+
+def _closest(points: _Points, hosts: _Points, k: int) -> tuple[np.ndarray, ...]:
+    """(row, neighbour id, distance) of the k closest hosts within each point's radius, by row.
 
     What passes the screen is measured exactly, so equal vectors are at 0 and ties are true ties.
     """
-    ids, host_ids = points["id"].to_numpy(), cell["id"].to_numpy()
-    vectors, hosts = to_matrix(points["vector"]), to_matrix(cell["vector"])
     found = []
-    for rows, columns in _screen(vectors, radius, hosts, keep=k + 1):
-        others = ids[rows] != host_ids[columns]
+    for rows, columns in _screen(points.vectors, points.radius, hosts.vectors, keep=k + 1):
+        others = points.ids[rows] != hosts.ids[columns]
         rows, columns = rows[others], columns[others]
-        distances = np.sqrt(np.square(vectors[rows] - hosts[columns]).sum(axis=1))
-        order = np.lexsort((host_ids[columns], distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[best], host_ids[columns[best]], distances[best]))
+        distances = np.sqrt(np.square(points.vectors[rows] - hosts.vectors[columns]).sum(axis=1))
+        found.append(_best(rows, hosts.ids[columns], distances, k))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _best(rows: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> tuple:
+    """The k closest candidates of each row, ordered by row and distance."""
+    order = np.lexsort((ids, distances, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[best], ids[best], distances[best]
+
+
+def _tighten(radius: np.ndarray, rows: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    """Lower the radius of the rows that have k `_best` candidates, and count each row's."""
+    found = np.bincount(rows, minlength=len(radius))
+    full = found == k
+    radius[full] = np.minimum(radius[full], distances[found.cumsum()[full] - 1])
+    return found
+
+
 def _screen(
     vectors: np.ndarray, radius: np.ndarray, hosts: np.ndarray, keep: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -75,6 +75,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 8)
     monkeypatch.setattr(cells, "LANE_ROWS", 50)
+    monkeypatch.setattr(cells, "PARTY_CELLS", 3)
 
 
 @pytest.fixture

@@ -63,6 +63,30 @@ def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     assert visits.count() / tree.rows < boxes.count() / 30
 
 
+def test_most_pairs_of_filled_loans_are_never_compared(spark, medium_dir, monkeypatch):
+    # 60,000 loans with 95 features, recombined from the measures and blocks of defaulted ones.
+    defaults = f"SELECT features FROM ({FILLED_TRAINING_ROWS}) WHERE is_default = 1 ORDER BY 1"
+    filled = np.array(run_sql(defaults, medium_dir)["features"].to_pylist())
+    blocks, rng = np.hsplit(filled, [30, 36, 50, 53, 67, 74, 82, 89]), np.random.default_rng(1)
+    vectors = np.hstack([block[rng.integers(len(filled), size=60_000)] for block in blocks])
+    ids, points = as_points(spark, vectors)
+    in_reach, compared = Cells.in_reach, []
+
+    def counting_pairs(tree, visitors, boxes):
+        visits, sizes = in_reach(tree, visitors, boxes), aggregate(boxes, ["cell"], n="count(1)")
+        compared.append((*values_of(visits.join(sizes, "cell"), "sum(n)"), sizes.count()))
+        return visits
+
+    monkeypatch.setattr(cells, "CELL_ROWS", 256)
+    monkeypatch.setattr(Cells, "in_reach", counting_pairs)
+    fifth = to_pandas(nearest_neighbours(points).where("neighbour_rank = 5")).set_index("id")
+    ((pairs, cell_count),) = compared
+    assert cell_count >= 100 and pairs < len(vectors) ** 2 / 2
+    for row in range(0, len(vectors), 2_000):
+        distances = np.linalg.norm(vectors - vectors[row], axis=1)
+        assert fifth.distance[ids[row]] == pytest.approx(np.sort(distances)[5], rel=1e-12)
+
+
 def test_outliers_get_no_cell_of_their_own(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 64)
     located = Cells(5_000).locate(as_points(spark, RNG.standard_cauchy((5_000, 2)) ** 3)[1])
