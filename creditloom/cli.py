@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,13 @@ from creditloom import plans, streaming
 from creditloom.session import build_session
 from creditloom.sources.storage import Outputs
 
+LOAN_JOBS = (plans, streaming)
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All batch and streaming jobs by name: the functions of a session and a data folder."""
+
+def find_jobs(packages: Sequence[ModuleType] = LOAN_JOBS) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some packages by name: their functions of a session and a data folder."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
@@ -45,9 +48,11 @@ def job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     return settings
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = find_jobs()
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = LOAN_JOBS
+) -> None:
+    """Run the command line for the jobs of some packages."""
+    jobs = find_jobs(packages)
     parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
