@@ -133,12 +133,12 @@ class TemplateIndex:
         """Align around each hit that no occurrence found so far explains."""
         wording = self.wordings[template]
         band = min(BAND, len(wording) // 3)
-        failed = None
+        needed, failed = max(self.min_coverage * len(wording) - 1e-9, 1), None
         for position, diagonal in hits:
             if position < begin or diagonal == failed:
                 continue
-            score, matched = align(wording, hashes[begin:end], diagonal - begin, band)
-            if len(matched) / len(wording) >= self.min_coverage and len(matched):
+            score, matched = align(wording, hashes[begin:end], diagonal - begin, band, needed)
+            if len(matched) >= needed:
                 yield Alignment(template, score, len(matched) / len(wording), matched + begin)
                 begin += matched[-1] + 1
             else:
@@ -169,16 +169,19 @@ def winnow(grams: np.ndarray) -> np.ndarray:
 
 
 def align(
-    template: np.ndarray, text: np.ndarray, diagonal: int, band: int
+    template: np.ndarray, text: np.ndarray, diagonal: int, band: int, needed: float = 0
 ) -> tuple[int, np.ndarray]:
     """The best local alignment within `band` of a diagonal: its score and the text's matched words.
 
     Cell `(i, k)` pairs word `i` of the template with word `i + diagonal + k - band` of the text.
+    A band that holds fewer than `needed` of the template's words is not worth the search.
     """
     lanes = np.arange(2 * band + 1)
     positions = np.arange(len(template))[:, None] + lanes + (diagonal - band)
     equal = text.take(positions, mode="clip") == template[:, None]
     equal &= (positions >= 0) & (positions < len(text))
+    if equal.any(axis=1).sum() < needed:
+        return 0, lanes[:0]
     gains, slope = np.where(equal, MATCH, MISMATCH), GAP * lanes
     scores = np.zeros((len(template) + 1, len(lanes) + 1), np.int64)
     for row, gain in enumerate(gains):
