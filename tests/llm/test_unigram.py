@@ -1,15 +1,24 @@
 """Piece encoding against a plain search over all splits, and exact round trips."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creditloom.llm.texts import Texts
-from creditloom.llm.unigram import FALLBACK_PENALTY, decoded, encode_documents, load_pieces
+from creditloom.llm.unigram import (
+    DEFAULT_MODEL_FILE,
+    FALLBACK_PENALTY,
+    decoded,
+    encode_documents,
+    load_pieces,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -47,6 +56,16 @@ def test_the_path_is_the_best_of_all_splits(model, piece_ids, texts):
     assert found == [best_split(text, model, piece_ids) for text in texts]
 
 
+def test_the_path_is_the_one_that_the_sentencepiece_library_ranks_first(model):
+    # A later field of a model file overrides an earlier one. These bytes set the type to unigram.
+    stored = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_FILE).read_bytes()
+    library = sentencepiece.SentencePieceProcessor(model_proto=stored + b"\x12\x02\x18\x01")
+    rng = random.Random(2)
+    texts = [prose(rng, 5, "etaoinshré.") for _ in range(500)]
+    found = model.encode(Texts.of(pa.array([f" {text}" for text in texts])))
+    assert found.to_pylist() == [library.nbest_encode_as_ids(text, 2)[0] for text in texts]
+
+
 def test_whole_texts_come_back_unchanged(spark, model, piece_ids):
     rng = random.Random(1)
     unbroken = prose(rng, 30_000).replace(" ", "")
