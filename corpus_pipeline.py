@@ -6,6 +6,8 @@ of one stage, and every intermediate corpus can be inspected.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.llm.jobs import SOURCE_WEIGHTS, pseudonym_key, read_table
@@ -15,7 +17,7 @@ from creditloom.llm.mixing import cycling_weights, mix_sources
 from creditloom.llm.pseudonyms import pseudonymise
 from creditloom.llm.unigram import encode_documents, load_pieces
 from creditloom.operators.frames import pick
-from creditloom.sources.storage import Outputs
+from creditloom.sources.storage import Folder, Outputs
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,11 +68,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, publishing each result in `out_dir`.
 
-    Columns other than `DOCUMENT_COLUMNS` are left out, and an empty table gives no rows.
+    A rerun on the same documents, key and `out_dir` goes on after the last finished stage. Columns
+    other than `DOCUMENT_COLUMNS` are left out, and an empty table gives no rows.
     """
-    outputs, docs = Outputs.at(spark, out_dir), read_table(spark, sf_dir)
+    files = Folder(spark, str(sf_dir)).stamps("documents.parquet")
+    outputs = Outputs.at(spark, out_dir).based_on(files, pseudonym_key(spark))
+    docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = outputs.write_table(name, stage(spark, docs, sf_dir))
+        docs = outputs.table_once(name, partial(stage, spark, docs, sf_dir))
+        outputs = outputs.after(name)
     return docs
 
 
