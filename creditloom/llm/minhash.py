@@ -19,7 +19,7 @@ from creditloom.llm.components import connected_components, unite
 from creditloom.llm.groups import spread, stored, summarise
 from creditloom.llm.texts import Texts, map_texts
 from creditloom.llm.tiles import map_tiles, sides, tiled
-from creditloom.operators.frames import aggregate
+from creditloom.operators.frames import aggregate, pick
 
 UNIVERSE_BITS = 20
 SHINGLES_PER_STEP = 1024
@@ -102,8 +102,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns; a repeated row stays once."""
     copies = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    firsts = docs.join(copies, "doc_id", "left_anti").select(*(docs[name] for name in docs.columns))
-    return firsts.dropDuplicates(["doc_id", "text"])
+    firsts = docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return pick(firsts, *docs.columns)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,12 @@ import pytest
 
 from creditloom.llm import minhash
 from creditloom.llm.arrays import mix
-from creditloom.llm.minhash import CirculantHasher, Similarity, near_duplicates
+from creditloom.llm.minhash import (
+    CirculantHasher,
+    Similarity,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -76,6 +81,13 @@ def test_null_ids_repeated_rows_and_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+    rows = [{"doc_id": n, "text": t} for n, t in ((3, "a b"), (3, "a b"), (5, "A B"), (6, None))]
+    docs = with_clashing_columns(documents(spark, rows))
+    expected = docs.where("doc_id != 5").distinct().collect()
+    assert sorted(drop_near_duplicates(docs).collect()) == sorted(expected)
+
+
 def test_signatures_are_minima_under_circular_shifts_and_estimate_the_similarity():
     hasher = CirculantHasher.draw(2000, seed=0)
     left, right = (mix(np.arange(start, start + 3000, dtype=np.uint64)) for start in (0, 1000))

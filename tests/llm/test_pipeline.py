@@ -43,6 +43,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs,
     spelt = tokens.select(decoded(F.col("token_ids"), load_pieces())).collect()
     assert sorted(text for (text,) in spelt) == sorted(mixed.text)
 
+    rerun = corpus_pipeline.run(spark, str(tmp_path), outputs.folder.path)
+    assert sorted(rerun.inputFiles()) == sorted(tokens.inputFiles())
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_rows_of_nulls(spark, name, stage):
