@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import keyed_uniform
+from creditloom.functions.sqltext import by_value, literal
 from creditloom.llm.arrays import eight_bytes, records
-from creditloom.llm.groups import stored
 from creditloom.llm.texts import Texts, map_texts
 from creditloom.operators.frames import collect_bounded
 
@@ -111,15 +112,12 @@ def fit_languages(
     per task. `penalty` weighs margin violations against the size of the weights.
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    sample = usable.select("lang", "text", F.row_number().over(drawn).alias("draw"))
-    features = map_texts(_padded(F.col("text")), _packed_features, "binary").alias("features")
-    sample = stored(sample.where(f"draw <= {samples_per_class}").select("lang", "draw", features))
+    counts = dict(collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    sample = _draw_sample(usable, counts, samples_per_class)
 
     family_of = {code: (family, "") for family, codes in families.items() for code in codes}
     members: dict[tuple, list[str]] = {}
-    labels = collect_bounded(sample.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    for (label,) in sorted(labels):
+    for label in sorted(counts):
         members.setdefault(family_of.get(label, ("", label)), []).append(label)
     languages = list(members.values())
     contests = [languages, *([[label] for label in family] for family in languages)]
@@ -181,6 +179,17 @@ def _padded(text: Column) -> Column:
     return F.concat(F.lit(" "), F.make_valid_utf8(text), F.lit(" " * (LONGEST_GRAM - 1)))
 
 
+def _draw_sample(usable: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
+    """The `features` of each language's `size` rows with the lowest tickets, numbered by `draw`."""
+    # Only about twice as many rows as needed reach the shuffle, however common a language is.
+    rates = {label: literal((2 * size + 50) / count) for label, count in counts.items()}
+    ticketed = usable.selectExpr("lang", "text", f"{keyed_uniform(0, 'doc_id', 'text')} AS ticket")
+    likely = ticketed.where(f"ticket < {by_value('lang', rates)}")
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
+    features = map_texts(_padded(F.col("text")), _packed_features, "binary").alias("features")
+    return likely.withColumn("draw", draw).where(f"draw <= {size}").select("lang", "draw", features)
+
+
 def _packed_features(texts: Texts) -> pa.Array:
     return pa.array([row.tobytes() for row in gram_features(texts).astype(np.float16)])
 
