@@ -45,9 +45,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     matrix = CommunicationMatrix.between(sent, shards, seed)
 
     rows = docs.drop("shard", "slot").select(partition, F.struct("*").alias("row"))
-    locally = Window.partitionBy("partition").orderBy(
-        F.xxhash64(F.lit(seed), F.lit("send"), "row.doc_id"), "row.doc_id", "row.text"
-    )
+    ticket = F.xxhash64(F.lit(seed), F.lit("send"), "row.doc_id", "row.text")
+    locally = Window.partitionBy("partition").orderBy(ticket, "row.doc_id")
     rows = rows.withColumn("rank", F.row_number().over(locally) - 1)
     address = F.arrow_udf(matrix.address, "shard int, first bigint")
     rows = rows.withColumn("slice", address("partition", "rank"))
