@@ -28,6 +28,9 @@ SHINGLES_PER_STEP = 1024
 BLOCK_SHINGLES = 500_000
 DOCUMENT_SHINGLES = 250
 
+# Around a single probe, small blocks cost hardly more than large ones, and spread better.
+FOLLOWER_SHINGLES = 4_000
+
 # Signatures that agree less than the threshold by this many standard errors rule a pair out.
 SCREEN_DEVIATIONS = 6
 
@@ -168,15 +171,16 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     sharing = stored(spread(bands, buckets.where("members > 1").drop("members"), ["bucket"]))
     texts = stored(texts.join(sharing, "id", "left_semi").dropDuplicates(["id"])).drop("lane")
 
-    def tiles_of(members: DataFrame) -> DataFrame:
+    def tiles_of(members: DataFrame, overhead: int) -> DataFrame:
         members = stored(members.join(sets.select("id", "n_shingles", "signature"), "id"))
-        return tiled(members, f"n_shingles + {DOCUMENT_SHINGLES}", BLOCK_SHINGLES)
+        return tiled(members, f"n_shingles + {overhead}", BLOCK_SHINGLES)
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return map_tiles(tiles.join(texts, "id"), partial(_confirm, similarity), LINKS)
 
-    components = connected_components(links_in(tiles_of(_around_leaders(sharing))))
-    tiles = tiles_of(_unsettled(sharing, components))
+    stars = tiles_of(_around_leaders(sharing), FOLLOWER_SHINGLES)
+    components = connected_components(links_in(stars))
+    tiles = tiles_of(_unsettled(sharing, components), DOCUMENT_SHINGLES)
     likely = map_tiles(tiles, partial(_screen, similarity), tiles.schema)
     further = stored(links_in(likely)).drop("lane")
     return connected_components(further.union(components)) if further.count() else components
