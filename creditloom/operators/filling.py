@@ -55,8 +55,9 @@ def code_like_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
     Sketches first rule out the plainly continuous columns, whose values then need no shuffle.
     That loses nothing, as a handful of values cannot fill enough registers to look like many.
     """
-    estimates = column_statistics(frame, columns, values="approx_count_distinct(value)")
-    suspects = [name for name in columns if estimates[name]["values"] < 10 * LOW_CARDINALITY]
+    sketched = aggregate_columns(frame, columns, estimate="approx_count_distinct(value)")
+    estimates = dict(sketched.collect())
+    suspects = [name for name in columns if estimates.get(name, 0) < 10 * LOW_CARDINALITY]
     counts = dict(count_distinct(pick(frame, *suspects)).collect()) if suspects else {}
     return [name for name in suspects if counts[name] < LOW_CARDINALITY]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -108,6 +109,8 @@ def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
 
 
 def column_statistics(frame: DataFrame, columns: Sequence[str], **results: str) -> dict[str, Row]:
-    """Collect null-skipping aggregates of `value` for each column, by column name."""
-    rows = aggregate_columns(with_blank_row(pick(frame, *columns)), columns, **results).collect()
-    return {row.column_name: row for row in rows}
+    """Collect the same aggregates of `value` for each column, by name, from one wide aggregate."""
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in results.items())
+    parts = re.split(r"\bvalue\b", f"struct({fields})")
+    wide = {name: f"try_cast({quoted(name)} AS double)".join(parts) for name in columns}
+    return aggregate(frame, [], **wide).first().asDict()

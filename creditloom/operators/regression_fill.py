@@ -58,7 +58,7 @@ def fill_by_chained_regression(
     columns = [name for name in columns if found[name].mean is not None]
     if not columns:
         return frame
-    means, lows, highs = np.array([found[name][1:] for name in columns]).T
+    means, lows, highs = np.array([found[name] for name in columns]).T
     # The clip makes a constant column's mean exact, so that it drops out of the fits.
     chain = _Chain(means.clip(lows, highs), lows, highs)
 
