@@ -69,7 +69,11 @@ class Intake(Destinations):
         self._headers.add(read_headers(batch), batch_id)
         headers, new_files = self._headers.up_to(batch_id), batch.where("line_no = 1")
         released = self._waiting.up_to(batch_id - 1).join(new_files, "file_name", "semi")
-        lines = attach_headers(batch.where("line_no > 1").unionByName(released), headers)
+        unread = batch.where("line_no > 1")
+        # This looks at file names only, so waiting texts are read just when a header frees some.
+        if not released.isEmpty():
+            unread = unread.unionByName(released)
+        lines = attach_headers(unread, headers)
         checked = checkpointed(check_lines(lines.where("field_count IS NOT NULL")))
         announced = _count_lines(new_files.selectExpr("*", "'header' AS status"))
         concurrently(
