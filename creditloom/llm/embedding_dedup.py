@@ -26,8 +26,8 @@ from creditloom.llm.texts import Texts
 from creditloom.llm.tiles import map_tiles, sides, tiled
 from creditloom.operators.frames import aggregate
 
-CELL_ROWS = 1024
-BLOCK_ROWS = 4096
+CELL_ROWS = 2048
+BLOCK_ROWS = 8192
 BLOCK_COMPONENTS = 2 << 20
 ROWS_PER_STEP = 256
 
