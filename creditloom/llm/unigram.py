@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import changes, lists, offsets_of, ranges, stable_order
+from creditloom.llm.arrays import changes, lists, offsets_of, ranges, records, stable_order
 from creditloom.llm.double_array import DoubleArrayTrie
 from creditloom.llm.texts import Texts, map_texts
 
@@ -145,8 +145,8 @@ def load_pieces(model_file: str | None = None) -> PieceModel:
 
 def encoded(text: Column, model: PieceModel) -> Column:
     """The piece ids of a text behind a whitespace marker; of equal paths, the longer last piece."""
-    marked = F.when(text != "", F.concat(F.lit(" "), text))
-    return F.when(text.isNotNull(), map_texts(marked, model.encode, "array<int>", CHUNK_BYTES))
+    ids = map_texts(_marked(text), model.encode, "array<int>", CHUNK_BYTES)
+    return F.when(text.isNotNull(), ids)
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:
@@ -165,10 +165,22 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text has null ids and an empty text none; both count 0 tokens. Each row is encoded whole
     and on its own. Other columns are ignored, and an empty table gives no rows.
     """
-    tokens = docs.select("doc_id", "text", encoded(F.col("text"), model).alias("token_ids"))
-    return tokens.select(
+    kernel, schema = partial(_encode_and_check, model), "ids array<int>, round_trip boolean"
+    result = map_texts(_marked(F.col("text")), kernel, schema, CHUNK_BYTES).alias("result")
+    present = docs.select("doc_id", F.col("text").isNotNull().alias("present"), result)
+    return present.selectExpr(
         "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        "token_ids",
-        decoded(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("round_trip"),
+        "bigint(size(result.ids)) AS n_tokens",
+        "IF(present, result.ids, NULL) AS token_ids",
+        "result.round_trip",
     )
+
+
+def _marked(text: Column) -> Column:
+    return F.when(text != "", F.concat(F.lit(" "), text))
+
+
+def _encode_and_check(model: PieceModel, texts: Texts) -> pa.Array:
+    """Both directions in one call, which spares each task a second Python worker."""
+    ids = model.encode(texts)
+    return records(ids=ids, round_trip=pc.equal(model.decode(ids), texts.to_arrow()))

@@ -17,6 +17,7 @@ from creditloom.llm.unigram import (
     FALLBACK_PENALTY,
     decoded,
     encode_documents,
+    encoded,
     load_pieces,
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -78,6 +79,12 @@ def test_whole_texts_come_back_unchanged(spark, model, piece_ids):
     assert [found[n].token_ids for n in (0, 1, 3)] == [None, [], [piece_ids[" x"]]]
 
 
+def test_the_column_functions_undo_each_other(spark, model):
+    again = decoded(encoded(F.col("text"), model), model)
+    pairs = documents(spark, ODD_TEXTS).select("text", again).collect()
+    assert dict(pairs) == dict(zip(ODD_TEXTS, ODD_TEXTS))
+
+
 def test_decoding_ids_that_no_text_gives(spark, model, piece_ids):
     the, stray = piece_ids[" the"], int(model.byte_ids[0xC3])
     lists = [[1, the, the, 2], [the, None], [the, -1], [the, 10**6], [the, stray]]
