@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.embedding_dedup import similar_vectors
 from creditloom.llm.language_id import fit_languages, identify_languages
-from creditloom.llm.license_scan import scan_licenses
+from creditloom.llm.license_scan import read_templates, scan_licenses
+from creditloom.llm.license_texts import TEMPLATES
 from creditloom.llm.minhash import Similarity, near_duplicates
 from creditloom.llm.mixing import cycling_weights, plan_mix
 from creditloom.llm.pseudonyms import pseudonymise
@@ -57,9 +58,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the notices of common licences in every document, with their coverage and spans."""
-    return scan_licenses(read_table(spark, data_dir))
+def license_scan(spark: SparkSession, data_dir: str, texts_dir: str | None = None) -> DataFrame:
+    """Find the notices of common licences in every document, with their coverage and spans.
+
+    `texts_dir` may name a folder of whole licence texts, `<licence>.txt`, to look for as well.
+    """
+    whole_texts = read_templates(Folder(spark, texts_dir)) if texts_dir else []
+    return scan_licenses(read_table(spark, data_dir), [*TEMPLATES, *whole_texts])
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Licence notices: winnowed fingerprints pick candidates, and a banded alignment rates them."""
+"""Licence notices: winnowed fingerprints pick candidates, and a banded alignment rates them.
+
+The fingerprints that a text shares with a template are chained in reading order, and the band
+follows the chain. So a licence is still found whole where a paragraph was put in or taken out.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import changes, mix, ranges
-from creditloom.llm.license_texts import TEMPLATES
+from creditloom.llm.license_texts import TEMPLATES, Template
 from creditloom.llm.texts import Texts, Tokens, map_texts
+from creditloom.sources.storage import Folder
 
 # Any run of GRAM_WORDS + WINNOW_WINDOW - 1 words from a template holds one of its fingerprints.
 GRAM_WORDS = 3
@@ -23,8 +28,13 @@ WINNOW_WINDOW = 4
 BAND = 16
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# A hit continues one of this many before it, and a chain pays some hits for leaving its band.
+CHAIN_LOOKBACK = 512
+JUMP_COST = 2
+
 # Every task gets the index, so larger sets of templates are refused.
 MAX_TEMPLATE_WORDS = 2_000_000
+MAX_TEMPLATE_BYTES = 32 << 20
 FILTER_BITS = 20
 
 MATCHES = """array<struct<license: string, coverage: double, start: bigint, stop: bigint,
@@ -35,19 +45,19 @@ _MATCHES = pa.list_(pa.struct([*_MATCH, ("spans", pa.list_(pa.struct(_SPAN)))]))
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.8
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
     """Per row: `doc_id`, its distinct `licenses`, their best `coverage`, and all `matches`.
 
-    `templates` are pairs of a licence's name and a wording. Case, punctuation and line breaks are
-    ignored. A match has the share of its template's words that were found as `coverage`, and the
-    `spans` of those words, in code points from 0 with `stop` exclusive. Of overlapping matches the
+    Case, punctuation and line breaks are ignored. A match has the share of its template's words
+    that were found as `coverage`, and the `spans` of those words, in code points from 0 with `stop`
+    exclusive. It bridges insertions of up to half the template's length. Of overlapping matches the
     one with the best alignment stays, on a tie that of the better covered, then earlier, template.
 
     A null or empty text has no matches and coverage 0. Texts of any length are scanned whole, and
     each row on its own. Other columns are ignored, and an empty table gives no rows.
     """
-    index = TemplateIndex.build(templates, min_coverage)
+    index = TemplateIndex.build([Template(*template) for template in templates], min_coverage)
     scanned = docs.select("doc_id", map_texts(F.col("text"), index.scan, MATCHES).alias("matches"))
     return scanned.selectExpr(
         "doc_id",
@@ -57,6 +67,14 @@ def scan_licenses(
     )
 
 
+def read_templates(folder: Folder) -> list[Template]:
+    """The whole licence texts in a folder's UTF-8 files, which are named `<licence>.txt`."""
+    names = [name for (name,) in folder.matches("*.txt")]
+    if not names or sum(map(folder.size_of, names)) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"Expected .txt files of at most {MAX_TEMPLATE_BYTES:,} bytes in all")
+    return [Template(name.removesuffix(".txt"), folder.read_bytes(name).decode()) for name in names]
+
+
 @dataclass(frozen=True)
 class Alignment:
     """The `words` of a text, by position, that were matched to a template."""
@@ -73,6 +91,7 @@ class TemplateIndex:
 
     names: list[str]
     wordings: list[np.ndarray]
+    key_phrases: list[list[slice]]
     fingerprints: np.ndarray
     templates: np.ndarray
     places: np.ndarray
@@ -80,8 +99,8 @@ class TemplateIndex:
     min_coverage: float
 
     @classmethod
-    def build(cls, templates: Sequence[tuple[str, str]], min_coverage: float) -> TemplateIndex:
-        words = _words(Texts.of(pa.array([wording for _, wording in templates], pa.string())))
+    def build(cls, templates: Sequence[Template], min_coverage: float) -> TemplateIndex:
+        words = _words(Texts.of(pa.array([own.wording for own in templates], pa.string())))
         if not templates or words.counts.min() < GRAM_WORDS:
             raise ValueError(f"Expected templates of at least {GRAM_WORDS} words each")
         if words.offsets[-1] > MAX_TEMPLATE_WORDS:
@@ -95,8 +114,12 @@ class TemplateIndex:
         fingerprints, numbers, places = map(np.array, zip(*postings))
         present = np.zeros(1 << FILTER_BITS, bool)
         present[fingerprints >> 64 - FILTER_BITS] = True
-        names = [name for name, _ in templates]
-        return cls(names, wordings, fingerprints, numbers, places, present, min_coverage)
+        names = [template.license for template in templates]
+        phrases = [
+            [_locate(phrase, wording) for phrase in template.key_phrases]
+            for template, wording in zip(templates, wordings)
+        ]
+        return cls(names, wordings, phrases, fingerprints, numbers, places, present, min_coverage)
 
     def scan(self, texts: Texts) -> pa.Array:
         """The matches in each text, in the order of their start."""
@@ -105,7 +128,9 @@ class TemplateIndex:
         found: dict[int, list[Alignment]] = {}
         for text, template, hits in self._candidates(words, hashes):
             bounds = words.offsets[text], words.offsets[text + 1]
-            found.setdefault(text, []).extend(self._occurrences(hashes, *bounds, template, hits))
+            for chain in chains(hits, len(self.wordings[template])):
+                if alignment := self._align_along(chain, template, hashes, *bounds):
+                    found.setdefault(text, []).append(alignment)
         matches = [[] for _ in range(len(texts))]
         for text, alignments in found.items():
             begin = texts.offsets[text]
@@ -114,8 +139,8 @@ class TemplateIndex:
                 matches[text].append(self._report(alignment, words, begin, trailing))
         return pa.array(matches, _MATCHES)
 
-    def _candidates(self, words: Tokens, hashes: np.ndarray) -> Iterator[tuple[int, int, list]]:
-        """Each text and template that share fingerprints, with their positions and diagonals."""
+    def _candidates(self, words: Tokens, hashes: np.ndarray) -> Iterator[tuple]:
+        """Each text and template that share fingerprints, with their word positions in both."""
         grams = _grams(hashes)
         at = np.flatnonzero(self.present[grams >> 64 - FILTER_BITS])
         first, last = (np.searchsorted(self.fingerprints, grams[at], s) for s in ("left", "right"))
@@ -124,25 +149,38 @@ class TemplateIndex:
         at, postings = at[order], postings[order]
         texts, templates = np.searchsorted(words.offsets, at, "right") - 1, self.templates[postings]
         opening = np.flatnonzero(changes(templates, texts))
-        hits = np.split(np.column_stack([at, at - self.places[postings]]), opening[1:])
-        return zip(texts[opening], templates[opening], map(np.ndarray.tolist, hits))
+        hits = np.split(np.column_stack([at, self.places[postings]]), opening[1:])
+        return zip(texts[opening], templates[opening], hits)
 
-    def _occurrences(
-        self, hashes: np.ndarray, begin: int, end: int, template: int, hits: list
-    ) -> Iterator[Alignment]:
-        """Align around each hit that no occurrence found so far explains."""
+    def _align_along(
+        self, chain: np.ndarray, template: int, hashes: np.ndarray, begin: int, end: int
+    ) -> Alignment | None:
+        """The match along a chain, if it is one. A hit outside the current band opens the next."""
         wording = self.wordings[template]
-        band = min(BAND, len(wording) // 3)
-        needed, failed = max(self.min_coverage * len(wording) - 1e-9, 1), None
-        for position, diagonal in hits:
-            if position < begin or diagonal == failed:
-                continue
-            score, matched = align(wording, hashes[begin:end], diagonal - begin, band, needed)
-            if len(matched) >= needed:
-                yield Alignment(template, score, len(matched) / len(wording), matched + begin)
-                begin += matched[-1] + 1
-            else:
-                failed = diagonal
+        band, needed = _band(len(wording)), max(self.min_coverage * len(wording) - 1e-9, 1)
+        legs = []
+        for position, place in chain.tolist():
+            if not legs or abs(position - place - (legs[-1][0] - legs[-1][1])) > band:
+                legs.append((position, place))
+
+        partners, total, row = np.full(len(wording), -1), 0, 0
+        for (position, place), (stop, last_row) in zip(legs, [*legs[1:], (end, len(wording))]):
+            score, rows, matched = align(
+                wording[row:last_row],
+                hashes[begin:stop],
+                (position - begin) - (place - row),
+                band,
+                needed if len(legs) == 1 else 1,
+            )
+            if score:
+                partners[row + rows] = begin + matched
+                total, row, begin = total + score, row + rows[-1] + 1, begin + matched[-1] + 1
+
+        matched = partners[partners >= 0]
+        phrases = (partners[phrase] for phrase in self.key_phrases[template])
+        if len(matched) < needed or any(own[0] < 0 or (np.diff(own) != 1).any() for own in phrases):
+            return None
+        return Alignment(template, total, len(matched) / len(wording), matched)
 
     def _report(self, found: Alignment, words: Tokens, begin: int, trailing: np.ndarray) -> dict:
         opens = changes(found.words - np.arange(len(found.words)))
@@ -168,10 +206,39 @@ def winnow(grams: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(window - 1, len(grams)) - from_end)
 
 
+def chains(hits: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Runs of hits that advance in both the text and a template of `length` words, the best first.
+
+    A hit is a word position in each, and `hits` are sorted by the text's. Those that lie amid a
+    better chain are echoes of a phrase that the template repeats, and are passed over.
+    """
+    positions, places = hits.T
+    diagonals, band = positions - places, _band(length)
+    scores, parents = np.ones(len(hits)), np.full(len(hits), -1)
+    for hit in range(1, len(hits)):
+        before = slice(max(hit - CHAIN_LOOKBACK, 0), hit)
+        drift = np.abs(diagonals[before] - diagonals[hit])
+        continued = scores[before] + 1 - np.where(drift > band, JUMP_COST, drift / (2 * band))
+        continued *= (positions[before] < positions[hit]) & (places[before] < places[hit])
+        continued *= drift <= length // 2
+        if continued[best := continued.argmax()] > 1:
+            scores[hit], parents[hit] = continued[best], before.start + best
+
+    taken = np.zeros(len(hits), bool)
+    for hit in np.argsort(-scores, kind="stable"):
+        chain = []
+        while hit >= 0 and not taken[hit]:
+            chain.append(hit)
+            hit = parents[hit]
+        if chain:
+            taken[chain[-1] : chain[0] + 1] = True
+            yield hits[chain[::-1]]
+
+
 def align(
     template: np.ndarray, text: np.ndarray, diagonal: int, band: int, needed: float = 0
-) -> tuple[int, np.ndarray]:
-    """The best local alignment within `band` of a diagonal: its score and the text's matched words.
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """The best local alignment within `band` of a diagonal: its score and each side's matches.
 
     Cell `(i, k)` pairs word `i` of the template with word `i + diagonal + k - band` of the text.
     A band that holds fewer than `needed` of the template's words is not worth the search.
@@ -181,7 +248,7 @@ def align(
     equal = text.take(positions, mode="clip") == template[:, None]
     equal &= (positions >= 0) & (positions < len(text))
     if equal.any(axis=1).sum() < needed:
-        return 0, lanes[:0]
+        return 0, lanes[:0], lanes[:0]
     gains, slope = np.where(equal, MATCH, MISMATCH), GAP * lanes
     scores = np.zeros((len(template) + 1, len(lanes) + 1), np.int64)
     for row, gain in enumerate(gains):
@@ -194,12 +261,25 @@ def align(
         if scores[row, lane] == scores[row - 1, lane] + gains[row - 1, lane]:
             row -= 1
             if equal[row, lane]:
-                matched.append(positions[row, lane])
+                matched.append((row, positions[row, lane]))
         elif scores[row, lane] == scores[row - 1, lane + 1] + GAP:
             row, lane = row - 1, lane + 1
         else:
             lane -= 1
-    return total, np.array(matched[::-1], np.int64)
+    return total, *np.array(matched[::-1], np.int64).reshape(-1, 2).T
+
+
+def _band(length: int) -> int:
+    return min(BAND, length // 3)
+
+
+def _locate(phrase: str, wording: np.ndarray) -> slice:
+    """The words at which a template first holds one of its key phrases."""
+    words = _words(Texts.of(pa.array([phrase]))).hashes()
+    for start in range(len(wording)):
+        if len(words) and np.array_equal(wording[start : start + len(words)], words):
+            return slice(start, start + len(words))
+    raise ValueError(f"Expected the key phrase {phrase!r} in its template")
 
 
 def _words(texts: Texts) -> Tokens:

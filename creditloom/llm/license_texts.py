@@ -1,5 +1,19 @@
 """The wording by which common licences are recognised: their standard notices and grants."""
 
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """One `wording` of a licence. A match must hold its `key_phrases` word for word.
+
+    They are the names and versions that part it from notices which read the same otherwise.
+    """
+
+    license: str
+    wording: str
+    key_phrases: tuple[str, ...] = ()
+
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
     modification, are permitted provided that the following conditions are met: Redistributions of
     source code must retain the above copyright notice, this list of conditions and the following
@@ -34,9 +48,9 @@ _CREATIVE_COMMONS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 
-# Pairs of an SPDX identifier and one wording of that licence.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+# Licences go by their SPDX identifiers.
+_NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache", "2.0")),
     (
         "Apache-2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -45,22 +59,27 @@ TEMPLATES = (
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
+        ("Apache", "2.0"),
     ),
     ("BSD-2-Clause", _BSD_CONDITIONS),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
-    *((f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
     *(
-        (f"CC-{terms}-4.0", f"Creative Commons {name} 4.0 International License")
-        for terms, name in _CREATIVE_COMMONS.items()
+        (f"BSD-{count}-Clause", f"Licensed under the BSD {count}-Clause License", (f"BSD {count}",))
+        for count in (2, 3)
     ),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     *(
-        (identifier, f"Licensed under the {name}, version {version}")
-        for identifier, (name, version) in _GNU_LICENSES.items()
+        (f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", (f"CC {terms} 4.0",))
+        for terms in _CREATIVE_COMMONS
     ),
     *(
-        (identifier, _GNU_HEADER.format(name=name, version=version))
+        (f"CC-{terms}-4.0", f"Creative Commons {name} 4.0 International License", (f"{name} 4.0",))
+        for terms, name in _CREATIVE_COMMONS.items()
+    ),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
+    *(
+        (identifier, wording.format(name=name, version=version), (name, version))
         for identifier, (name, version) in _GNU_LICENSES.items()
+        for wording in ("Licensed under the {name}, version {version}", _GNU_HEADER)
     ),
     (
         "ISC",
@@ -69,8 +88,8 @@ TEMPLATES = (
         notice appear in all copies.""",
     ),
     ("LicenseRef-Proprietary", "All rights reserved"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License", ("MIT",)),
+    ("MIT", "Released under the MIT License", ("MIT",)),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -86,6 +105,7 @@ TEMPLATES = (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
+        ("Mozilla Public License", "2.0"),
     ),
     (
         "Unlicense",
@@ -95,3 +115,11 @@ TEMPLATES = (
         means.""",
     ),
 )
+
+TEMPLATES = (
+    *(Template(*notice) for notice in _NOTICES),
+    *(
+        Template(identifier, f"SPDX-License-Identifier: {identifier}", (identifier,))
+        for identifier in sorted({identifier for identifier, *_ in _NOTICES})
+    ),
+)
