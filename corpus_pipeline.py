@@ -16,7 +16,7 @@ from creditloom.llm.minhash import Similarity, drop_near_duplicates
 from creditloom.llm.mixing import cycling_weights, mix_sources
 from creditloom.llm.pseudonyms import pseudonymise
 from creditloom.llm.unigram import encode_documents, load_pieces
-from creditloom.operators.frames import pick
+from creditloom.operators.frames import pick, with_expressions
 from creditloom.sources.storage import Folder, Outputs
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -39,8 +39,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data. All rows stay, and texts keep their length."""
-    return _documents(pseudonymise(docs, pseudonym_key(spark)))
+    """Put pseudonyms in the place of personal data. All rows stay, and `n_chars` stays true."""
+    replaced = pseudonymise(docs, pseudonym_key(spark))
+    length = "IF(size(findings) > 0, length(text), n_chars)"
+    return _documents(with_expressions(replaced, {"n_chars": length}))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
