@@ -9,8 +9,10 @@ and different values different ones, without a lookup table or a shuffle.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,39 @@ ROUNDS = 10
 # The 73,049 days from 1900 to 2099 are 17 times 4,297.
 FIRST_DAY, LAST_DAY, DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
 
-_START, _END = "(?<![0-9A-Za-z])(?<![0-9][.])", "(?![0-9A-Za-z]|[.][0-9])"
+# The first layout that makes a real day of a date counts, so 03/04/2020 lies in March.
+DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"),
+    *("yyyy/M/d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy"),
+    *("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"),
+)
+MONTHS = """January February March April May June
+    July August September October November December""".split()
+
+# The countries of the IBAN registry, by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_START = "(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<![0-9][.])"
+_END = "(?![0-9A-Za-z]|[.][0-9])"
 
 
 @dataclass(frozen=True)
@@ -31,7 +65,8 @@ class Format:
     """How one layout of personal data is found, read and written, as SQL over the matched `value`.
 
     `radices` may use the list of `digits`, and `written` the `permuted` list as well. Layouts of
-    one `kind` share a permutation, so a value stays linked however it is written.
+    one `kind` share a permutation, so a value stays linked however it is written. `opening` says
+    where a value may start; neighbouring formats with the same one test it once.
     """
 
     kind: str
@@ -40,6 +75,7 @@ class Format:
     digits: str
     radices: str
     written: str
+    opening: str = _START
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -79,20 +115,25 @@ def _email() -> Format:
     changed = _refilled(body, "[0-9A-Za-z]", "permuted", f"chr(number + {zero})")
     return Format(
         "email",
-        rf"(?<!{name}){name}{{1,64}}+@(?:{label}[.]){{1,8}}\p{{L}}{{2,24}}+",
+        rf"{name}{{1,64}}+@(?:{label}[.]){{1,8}}\p{{L}}{{2,24}}+",
         valid=f"size({symbols}) > 0",
         digits=f"transform({symbols}, old -> ascii(old) - {zero})",
         radices=f"transform({symbols}, old -> IF(old < 'A', 10, 26))",
         written=f"{changed} || {ending}",
+        opening=f"(?<!{name})",
     )
 
 
 def _iban() -> Format:
     """The account's digits change, and the two check digits are worked out anew."""
     check = f"98 - {_modulo_97("account || left(value, 2) || '00'")}"
+    by_length = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
     return Format(
         "iban",
-        f"{_START}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}} ?[0-9A-Z]{{0,3}}[0-9]{_END}",
+        f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_length)}){_END}",
         valid=f"{_modulo_97('substr(value, 5) || left(value, 4)')} = 1",
         digits=_numbers("substr(value, 5)"),
         radices="array_repeat(10, size(digits))",
@@ -111,7 +152,7 @@ def _card() -> Format:
     complete = f"{payload} || array(pmod(-{_luhn_sum(f'{payload} || array(0)')}, 10))"
     return Format(
         "card",
-        f"{_START}(?:[0-9]{{13,19}}|{grouped}){_END}",
+        f"(?:[0-9]{{13,19}}|{grouped}){_END}",
         valid=f"{_luhn_sum(_numbers('value'))} % 10 = 0",
         digits=_numbers("substr(value, 2, length(value) - 2)"),
         radices="array_repeat(10, size(digits))",
@@ -119,12 +160,30 @@ def _card() -> Format:
     )
 
 
+def _card_among_five_groups(start: int) -> Format:
+    """A grouped card number with a year or another four digits beside it, which stay."""
+    card, length = _card(), len("0000 0000 0000 0000")
+
+    def of_card(sql: str) -> str:
+        return _let("value", f"substr(value, {start + 1}, {length})", sql)
+
+    written = of_card(card.written)
+    return Format(
+        card.kind,
+        f"[0-9]{{4}}(?:[ -][0-9]{{4}}){{4}}(?![/-][0-9]| [0-9]{{4}}){_END}",
+        valid=of_card(card.valid),
+        digits=of_card(card.digits),
+        radices=card.radices,
+        written=f"left(value, {start}) || {written} || substr(value, {start + length + 1})",
+    )
+
+
 def _social_security_number() -> Format:
     """Areas run from 001 to 899 without 666, and neither group nor serial number is zero."""
     area = "int(left(value, 3))"
     return Format(
         "ssn",
-        f"{_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}",
+        f"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}",
         valid="value NOT RLIKE '^(000|666|9)|-00-|0000$'",
         digits=f"""array({area} - IF({area} > 666, 2, 1),
             int(substr(value, 5, 2)) - 1, int(right(value, 4)) - 1)""",
@@ -141,7 +200,7 @@ def _phone() -> Format:
     zone = "IF(value LIKE '+%', 2, 0)"
     return Format(
         "phone",
-        f"{_START}(?:{american}|{international}){_END}",
+        f"(?:{american}|{international}){_END}",
         valid="true",
         digits=_numbers(f"substr(value, {zone} + 1)"),
         radices="array_repeat(10, size(digits))",
@@ -155,7 +214,7 @@ def _ip_address() -> Format:
     parts = "split(value, '[.]')"
     return Format(
         "ip",
-        f"{_START}[0-9]{{1,3}}(?:[.][0-9]{{1,3}}){{3}}{_END}",
+        f"[0-9]{{1,3}}(?:[.][0-9]{{1,3}}){{3}}{_END}",
         valid=f"forall({parts}, part -> int(part) < 256 AND part = string(int(part)))",
         digits=f"transform({parts}, part -> int(part) - array(0, 10, 100)[length(part) - 1])",
         radices=f"transform({parts}, part -> array(10, 90, 156)[length(part) - 1])",
@@ -165,12 +224,20 @@ def _ip_address() -> Format:
 
 
 def _date(layout: str) -> Format:
-    """A real day from 1900 to 2099 becomes another one."""
+    """A real day from 1900 to 2099 becomes another one; a time of day behind it stays."""
+    fields = {
+        "yyyy": "[0-9]{4}",
+        "MMMM": f"(?:{'|'.join(MONTHS)})",
+        "MMM": f"(?:{'|'.join(month[:3] for month in MONTHS)})",
+        **dict.fromkeys(("MM", "dd"), "[0-9]{2}"),
+        **dict.fromkeys(("M", "d"), "[0-9]{1,2}"),
+    }
+    pattern = "".join(fields.get(part, f"[{part}]") for part in re.findall(r"\w+|.", layout))
     read = f"try_to_date(value, '{layout}')"
     day, radix = f"datediff({read}, {FIRST_DAY})", DAY_RADICES[1]
     return Format(
         "date",
-        _START + "".join("[0-9]" if sign.isalpha() else f"[{sign}]" for sign in layout) + _END,
+        f"{pattern}(?:{_END}|(?=T[0-9]{{2}}))",
         valid=f"{read} BETWEEN {FIRST_DAY} AND {LAST_DAY}",
         digits=f"array(int({day} DIV {radix}), {day} % {radix})",
         radices=f"array{DAY_RADICES}",
@@ -181,10 +248,11 @@ def _date(layout: str) -> Format:
 FORMATS = (
     _email(),
     _iban(),
+    *map(_card_among_five_groups, (0, 5)),
     _card(),
     _social_security_number(),
     _ip_address(),
-    *map(_date, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    *map(_date, DATE_LAYOUTS),
     _phone(),
 )
 
@@ -206,13 +274,13 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     """The rows with pseudonyms in their `text`, and each `kind` and `pseudonym` in `findings`.
 
     Values that fail their format's checks, such as a card number with a wrong check digit, stay as
-    they are. A text keeps its length. Whoever has `key` can undo the pseudonyms, and its hash shows
-    in query plans, so keep those as private as the key.
+    they are. Only dates with a month's name or without leading zeros may change in length. Whoever
+    has `key` can undo the pseudonyms, and its hash shows in query plans, so keep those private too.
 
     A null text stays null and, like an empty one, has no findings. Each row is handled whole and on
     its own. Other columns stay, but `findings` is replaced. An empty table gives no rows.
     """
-    pattern = literal("|".join(f"(?:{layout.pattern})" for layout in formats))
+    pattern = literal(_search_pattern(formats))
     replacement = _replacement(formats, hashlib.sha256(key.encode()).hexdigest())
     # Looking for a digit or an at sign is far cheaper than trying every pattern at every place.
     values = f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())"
@@ -228,15 +296,34 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     )
 
 
+def _search_pattern(formats: Sequence[Format]) -> str:
+    return "|".join(
+        f"{opening}(?:{'|'.join(dict.fromkeys(layout.pattern for layout in alike))})"
+        for opening, alike in groupby(formats, lambda layout: layout.opening)
+    )
+
+
 def _replacement(formats: Sequence[Format], secret: str) -> str:
     """SQL for the kind and pseudonym of a matched `value`; an invalid one has no kind and stays."""
-    cases = []
-    for layout in formats:
-        permuted = feistel("digits", "radices", literal(f"{secret}:{layout.kind}"))
-        written = _let("permuted", permuted, layout.written)
-        written = _let("digits", layout.digits, _let("radices", layout.radices, written))
-        cases.append(
-            f"""WHEN IF(value RLIKE {literal(f'^(?:{layout.pattern})$')}, {layout.valid}, false)
-            THEN named_struct('kind', '{layout.kind}', 'pseudonym', {written})"""
-        )
-    return f"CASE {' '.join(cases)} ELSE named_struct('kind', NULL, 'pseudonym', value) END"
+
+    def by_format(choices: Iterable[str]) -> str:
+        cases = (f"WHEN {number} THEN {sql}" for number, sql in enumerate(choices))
+        return f"CASE format_no {' '.join(cases)} END"
+
+    tests = (
+        f"WHEN IF(value RLIKE {literal(f'^(?:{own.pattern})$')}, {own.valid}, false) THEN {number}"
+        for number, own in enumerate(formats)
+    )
+    steps = {
+        "kind": by_format(literal(layout.kind) for layout in formats),
+        "digits": by_format(layout.digits for layout in formats),
+        "radices": by_format(layout.radices for layout in formats),
+        "permuted": feistel("digits", "radices", f"'{secret}:' || kind"),
+    }
+    result = f"named_struct('kind', kind, 'pseudonym', {by_format(own.written for own in formats)})"
+    for name, value in reversed(steps.items()):
+        result = _let(name, value, result)
+    unchanged = "named_struct('kind', NULL, 'pseudonym', value)"
+    return _let(
+        "format_no", f"CASE {' '.join(tests)} END", f"IF(format_no IS NULL, {unchanged}, {result})"
+    )

@@ -21,7 +21,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs,
     added = {
         1001: longest["text"],
         1002: edited(random.Random(1), longest["text"], 5),
-        1003: f"{everything} {CARD}",
+        1003: f"{everything} {CARD} since 1 May 1990",
         None: "The thing is that it was on the other end.",
     }
     rows += [longest, *({"doc_id": number, "text": text} for number, text in added.items())]
@@ -39,6 +39,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs,
     assert set(distinct.doc_id) & {-1, 1001, 1002, 1003} == {-1, 1003}
     assert sorted(masked.doc_id) == sorted(distinct.doc_id)
     assert distinct.text.str.contains(CARD).any() and not masked.text.str.contains(CARD).any()
+    changed = masked[~masked.text.isin(distinct.text)]
+    assert 1003 in set(changed.doc_id) and (changed.n_chars == changed.text.str.len()).all()
     assert set(mixed.text) < set(masked.text) and mixed.doc_id.value_counts().max() in (2, 3)
     spelt = tokens.select(decoded(F.col("token_ids"), load_pieces())).collect()
     assert sorted(text for (text,) in spelt) == sorted(mixed.text)

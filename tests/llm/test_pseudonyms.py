@@ -14,6 +14,9 @@ VALUES = {
     "Jo.Doe+7@mail.example.org": "email",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "MT84MALT011000012345MTLCAST001S": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "4111 1111 1111 1111": "card",
     "4111111111111111": "card",
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
@@ -23,6 +26,7 @@ VALUES = {
     "2024/02/29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "29/02/2024": "date",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -36,6 +40,7 @@ LOOKALIKES = [
     "666-45-6789 123-00-6789 123-45-0000",
     "256.0.2.55 1.2.3.4.5 01.2.3.4",
     "2023-02-29 31.04.2020 1899-12-31",
+    "February 30, 2024, 31 Apr 2020, 13/13/2020, May 2020, 2020 2021 2022 2023 2025",
     "version 2.0, +5 points, me@home, @all",
 ]
 
@@ -81,6 +86,24 @@ def test_a_value_stays_linked_across_layouts(pseudonyms):
     assert len(days) == 1
 
 
+def test_a_day_stays_linked_in_words_and_without_leading_zeros(spark, pseudonyms):
+    def spellings(day):
+        named = f"{day:%B} {day.day}, {day:%Y}; {day.day} {day:%B %Y}; {day.day} {day:%b %Y}"
+        numbered = f"{day.month}/{day.day}/{day.year}; {day.day}.{day.month}.{day.year}"
+        return f"{named}; {day:%b} {day.day}, {day:%Y}; {numbered}; {day:%d/%m/%Y}; {day}T10:30:00Z"
+
+    row = pseudonymise(documents(spark, [spellings(date(2024, 2, 29))]), "key").first()
+    assert row.text == spellings(date.fromisoformat(pseudonyms["2024-02-29"]))
+
+
+def test_a_number_beside_a_value_does_not_hide_it(spark, pseudonyms):
+    values = ("4111 1111 1111 1111", "BE68 5390 0754 7034", "2024-02-29")
+    layouts = ["in 2025 {0}.", "{0} 2025", "{0} {0}", "{0} {2}", "{1} 2025", "{1} {0}"]
+    found = by_id(pseudonymise(documents(spark, [own.format(*values) for own in layouts]), "key"))
+    for number, layout in enumerate(layouts):
+        assert found[number].text == layout.format(*map(pseudonyms.get, values))
+
+
 def test_the_key_decides(spark, pseudonyms):
     docs = documents(spark, ["jo.doe+7@MAIL.example.org"])
     same, other = (pseudonymise(docs, key).first().text.lower() for key in ("key", "it's ${other}"))
