@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import changes, offsets_of, records
+from creditloom.llm.groups import stored
 
 # Partitions and the slices of the shards aim at this many rows. There is a count for each of them
 # in every task, so beyond MAX_PARTS they grow instead.
 PART_ROWS = 2048
 MAX_PARTS = 1 << 16
 
+# Only a much repeated id makes a partition this many times as large as the average.
+CROWDING = 2
+
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """The rows with a `shard` from 0, and a `slot` that counts from 0 without gaps in each shard.
@@ -31,22 +35,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     partitions are formed by a hash of `doc_id`, so a rerun or a retried task gives the same result
     however the input is laid out. A large shard is filled as several slices, by as many tasks.
 
-    Every row gets a place of its own, whatever its text, also with a null or repeated id. Other
-    columns stay, but `shard` and `slot` are replaced. An empty table gives no rows.
+    Every row gets a place of its own, whatever its text, also with a null or repeated id. Where
+    such an id crowds a partition, its rows are stored and dealt out by their position, so a rerun
+    then agrees only on the same input splits. Other columns stay, but `shard` and `slot` are
+    replaced. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("Expected at least one shard")
-    total = docs.count()
-    partitions = min(max(math.ceil(total / PART_ROWS), 1), MAX_PARTS)
-    partition = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(partitions)).alias("partition")
-    counted = docs.groupBy(partition).count().toArrow()
-    sent = np.zeros(partitions, np.int64)
-    sent[counted["partition"].to_numpy()] = counted["count"].to_numpy()
+    rows, sent = _source_partitions(docs.drop("shard", "slot"), seed)
     matrix = CommunicationMatrix.between(sent, shards, seed)
 
-    rows = docs.drop("shard", "slot").select(partition, F.struct("*").alias("row"))
-    ticket = F.xxhash64(F.lit(seed), F.lit("send"), "row.doc_id", "row.text")
-    locally = Window.partitionBy("partition").orderBy(ticket, "row.doc_id")
+    locally = Window.partitionBy("partition").orderBy("ticket", "row.doc_id")
     rows = rows.withColumn("rank", F.row_number().over(locally) - 1)
     address = F.arrow_udf(matrix.address, "shard int, first bigint")
     rows = rows.withColumn("slice", address("partition", "rank"))
@@ -62,6 +61,30 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _source_partitions(docs: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each `row` with its `partition` and the `ticket` that orders it; the partitions' sizes."""
+    partitions = min(max(math.ceil(docs.count() / PART_ROWS), 1), MAX_PARTS)
+
+    def deal(rows: DataFrame, key: str) -> DataFrame:
+        partition = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(partitions))
+        ticket = F.xxhash64(F.lit(seed), F.lit("send"), key, "row.text")
+        return rows.select(partition.alias("partition"), ticket.alias("ticket"), "row")
+
+    def sizes_of(rows: DataFrame) -> np.ndarray:
+        counted, sizes = rows.groupBy("partition").count().toArrow(), np.zeros(partitions, np.int64)
+        sizes[counted["partition"].to_numpy()] = counted["count"].to_numpy()
+        return sizes
+
+    rows = deal(docs.select(F.struct("*").alias("row")), "row.doc_id")
+    sizes = sizes_of(rows)
+    if crowded := np.flatnonzero(sizes > CROWDING * sizes.mean()).tolist():
+        in_crowd = F.col("partition").isin(crowded)
+        crowd = stored(rows.where(in_crowd).withColumn("number", F.monotonically_increasing_id()))
+        rows = rows.where(~in_crowd).union(deal(crowd, "number"))
+        sizes = sizes_of(rows)
+    return rows, sizes
+
+
 @dataclass(frozen=True)
 class CommunicationMatrix:
     """How many rows each partition sends to each slice, given only by its margins and a seed.

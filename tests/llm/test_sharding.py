@@ -50,6 +50,22 @@ def test_every_row_gets_one_place_whatever_the_partitioning(spark, monkeypatch):
     assert neighbours_together == pytest.approx(1 / 7, abs=0.025)
 
 
+def test_an_id_on_a_third_of_the_rows_crowds_no_partition(spark, monkeypatch):
+    between, sizes = CommunicationMatrix.between, []
+
+    def noting_sizes(sent, shards, seed):
+        sizes.extend(sent)
+        return between(sent, shards, seed)
+
+    monkeypatch.setattr(sharding, "PART_ROWS", 100)
+    monkeypatch.setattr(CommunicationMatrix, "between", noting_sizes)
+    rows = [{"doc_id": (n, None, 7)[n % 3], "text": "same", "n_chars": n} for n in range(3000)]
+    sharded = shuffle_into_shards(documents(spark, rows), 7).collect()
+    assert len(sizes) == 30 and max(sizes) < 150
+    assert sorted((row.shard, row.slot) for row in sharded) == places_of(3000, 7)
+    assert sorted(row.n_chars for row in sharded) == list(range(3000))
+
+
 def test_odd_rows_are_written_whole_even_to_more_shards_than_rows(spark, tmp_path):
     rows = [*ODD_TEXTS, "long " * 400_000, *[{"doc_id": None, "text": "same"}] * 3]
     docs = with_clashing_columns(documents(spark, rows))
