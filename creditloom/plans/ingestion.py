@@ -11,10 +11,13 @@ from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.csv_files import read_csv_table, write_csv_table
 from creditloom.sources.csv_lines import (
     LINE_KEYS,
+    QUARANTINE,
     REJECTED_SCHEMA,
-    accepted_loans,
-    all_lines,
+    REJECTED_TYPES,
+    ROUTED_TYPES,
+    accepted_types,
     rejected_lines,
+    routed_lines,
     validate_lines,
 )
 from creditloom.sources.schemas import LOAN_SOURCES, LOAN_TYPES, PUBLIC, TABLE_TYPES, ddl
@@ -25,14 +28,20 @@ from creditloom.sources.tables import Tables
 def ingest_loan_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate delivered CSV lines into a typed table per source and a quarantine.
 
+    One pass writes all four as the partitions of the output `ingested`, so they change together.
     Returns every data line once, with its status and, if it is good, its typed values.
     """
-    checked = checkpointed(validate_lines(Tables(spark, data_dir).raw("loan_csv_lines")))
-    tables = {f"accepted/{source}": accepted_loans(checked, source) for source in LOAN_SOURCES}
-    tables["quarantine"] = rejected_lines(checked)
-    written = Outputs.at(spark, out_dir).write_tables(tables)
-    accepted = {source: written[f"accepted/{source}"] for source in LOAN_SOURCES}
-    return all_lines(accepted, written["quarantine"]).drop("rejected_text")
+    routed = routed_lines(validate_lines(Tables(spark, data_dir).raw("loan_csv_lines")))
+    outputs = Outputs.at(spark, out_dir)
+    with outputs.publish("ingested") as version:
+        routed.write.parquet(version.path, partitionBy="destination")
+    return pick(_ingested_lines(outputs), *LINE_KEYS, "source", "status", *LOAN_TYPES)
+
+
+def ingested_table(outputs: Outputs, destination: str) -> DataFrame:
+    """The accepted loans of a source, or the 'quarantine', from that table's own files."""
+    columns = REJECTED_TYPES if destination == QUARANTINE else accepted_types(destination)
+    return pick(_ingested_lines(outputs).where(f"destination = '{destination}'"), *columns)
 
 
 def merge_loan_deliveries(
@@ -77,7 +86,7 @@ def stored_loans(outputs: Outputs) -> BucketedTable:
 
 def stored_quarantine(outputs: Outputs) -> BucketedTable:
     """The rejected lines of all merged deliveries."""
-    return BucketedTable(outputs, "quarantine", LINE_KEYS, REJECTED_SCHEMA)
+    return BucketedTable(outputs, QUARANTINE, LINE_KEYS, REJECTED_SCHEMA)
 
 
 def cache_stacked_loans(
@@ -88,3 +97,8 @@ def cache_stacked_loans(
     stacked = stack({source: tables.spread_loans(source) for source in LOAN_SOURCES})
     write_csv_table(outputs, "stacked_loans", pick(stacked, "source", *LOAN_TYPES))
     return read_csv_table(outputs, "stacked_loans")
+
+
+def _ingested_lines(outputs: Outputs) -> DataFrame:
+    reader = outputs.folder.spark.read.schema(ddl(ROUTED_TYPES))
+    return reader.parquet(outputs.current("ingested").path)

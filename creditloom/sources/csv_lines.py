@@ -18,7 +18,10 @@ from creditloom.sources.schemas import DATE_SEPARATORS, LOAN_SOURCES, LOAN_TYPES
 
 LINE_COLUMNS = tuple(TABLE_TYPES["loan_csv_lines"])
 LINE_KEYS = ["file_name", "line_no"]
-REJECTED_SCHEMA = ddl({**TABLE_TYPES["loan_csv_lines"], "status": "string"})
+REJECTED_TYPES = {**TABLE_TYPES["loan_csv_lines"], "status": "string"}
+REJECTED_SCHEMA = ddl(REJECTED_TYPES)
+ROUTED_TYPES = {**REJECTED_TYPES, **LOAN_TYPES, "issue_date": "date", "destination": "string"}
+QUARANTINE = "quarantine"
 HEADER_SCHEMA = "file string, field_count int, positions array<int>"
 
 # Two sources may use the same file name.
@@ -115,7 +118,14 @@ def accepted_loans(checked: DataFrame, source: str) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines as delivered, with their status."""
-    return pick(checked.where("status != 'ok'"), *LINE_COLUMNS, "status")
+    return pick(checked.where("status != 'ok'"), *REJECTED_TYPES)
+
+
+def routed_lines(checked: DataFrame) -> DataFrame:
+    """Good and bad lines in one layout, with their source or the quarantine as `destination`."""
+    destination = f"IF(status = 'ok', source, '{QUARANTINE}')"
+    routed = with_expressions(checked, {"issue_date": "issued", "destination": destination})
+    return align(routed, ROUTED_TYPES)
 
 
 def all_lines(accepted: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:

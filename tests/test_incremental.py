@@ -70,9 +70,9 @@ def test_streamed_lines_end_in_the_same_tables_as_batched_ones(spark, odd_dir, o
         stream_ingest_loan_files(spark, data_dir, outputs.folder.path)
     ingestion.ingest_loan_files(spark, odd_dir, outputs.folder.path)
     intake = Intake(outputs / "streamed_ingestion")
-    assert_same_rows(intake.quarantine(), outputs.read_table("quarantine"))
+    assert_same_rows(intake.quarantine(), ingestion.ingested_table(outputs, "quarantine"))
     for source, table in intake.accepted.items():
-        assert_same_rows(table.read(), outputs.read_table(f"accepted/{source}"))
+        assert_same_rows(table.read(), ingestion.ingested_table(outputs, source))
 
 
 def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, odd_dir, outputs, tmp_path):
