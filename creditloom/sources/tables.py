@@ -76,7 +76,8 @@ class Tables:
         size = self.folder.size_of(self._find(source))
         if not SPREAD_PARTITION_BYTES < size < cores * SPREAD_BELOW_BYTES_PER_CORE:
             return loans
-        return loans.repartition(min(cores, math.ceil(size / SPREAD_PARTITION_BYTES)))
+        # By key, since Spark would sort the rows before dealing them out in turn.
+        return loans.repartition(min(cores, math.ceil(size / SPREAD_PARTITION_BYTES)), "loan_id")
 
     def stacked(
         self,
