@@ -58,7 +58,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
 
 
-def license_scan(spark: SparkSession, data_dir: str, texts_dir: str | None = None) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: str, texts_dir: str = "") -> DataFrame:
     """Find the notices of common licences in every document, with their coverage and spans.
 
     `texts_dir` may name a folder of whole licence texts, `<licence>.txt`, to look for as well.
