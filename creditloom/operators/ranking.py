@@ -35,7 +35,13 @@ def running_totals(
         rows = frame.count()
     if rows <= PLAIN_WINDOW_ROWS:
         return _window_totals(frame, by, order, weight)
+    return ranged_totals(frame, by, order, weight)
 
+
+def ranged_totals(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str
+) -> DataFrame:
+    """`running_totals` of a stored frame by way of sorted ranges, whatever its size."""
     # Range bounds come from a sample. The checkpoint fixes them for both of its readers.
     ranged = frame.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id())
     ranged = checkpointed(ranged.withColumn("piece", F.struct("range_no", *by)))
