@@ -8,12 +8,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.conversations import repair_conversations, repaired_turns
 from creditloom.llm.embedding_dedup import similar_vectors
+from creditloom.llm.importance import HashedNgrams, Importance, resample
 from creditloom.llm.language_id import fit_languages, identify_languages
 from creditloom.llm.license_scan import read_templates, scan_licenses
 from creditloom.llm.license_texts import TEMPLATES
 from creditloom.llm.minhash import Similarity, near_duplicates
 from creditloom.llm.mixing import cycling_weights, plan_mix
+from creditloom.llm.pivot_index import PivotIndex, on_grid
 from creditloom.llm.pseudonyms import pseudonymise
 from creditloom.llm.quality import judge_quality
 from creditloom.llm.sharding import shuffle_into_shards
@@ -125,3 +128,21 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of word pairs are 80% alike, and keep the first of each."""
     return near_duplicates(read_table(spark, data_dir), Similarity(shingle_words=2, percent=80))
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every conversation alternate between user and assistant, with the cheapest edits."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find among all embeddings the five highest integer inner products of every fiftieth one."""
+    vectors = on_grid(read_table(spark, data_dir, "embeddings"), steps=256)
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how well its words fit the benchmark's, and draw a tenth of them."""
+    docs, target = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    importance = Importance.fit(docs, target, HashedNgrams(longest=1, buckets=10_000))
+    return resample(docs, importance, percent=10, min_words=20, seed=2024)

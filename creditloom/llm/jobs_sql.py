@@ -1,5 +1,6 @@
 """DuckDB SQL for the corpus jobs whose results are exact: plain, and meant for small tables."""
 
+from creditloom.llm.prefix_crc import POLYNOMIAL
 from creditloom.llm.texts import WORD_PATTERN
 
 # Given `nodes(id)` and `links(a, b)` in both directions.
@@ -59,3 +60,56 @@ TEXTS_WITHOUT_EARLIER_STRINGS = """
         sha256(unhex(coalesce(string_agg(hex(part[1:1]), '' ORDER BY place) FILTER (NOT gone), '')))
             AS kept_sha256
     FROM texts LEFT JOIN runs USING (doc_id) GROUP BY doc_id"""
+
+HIGHEST_INNER_PRODUCTS = """
+    WITH grid AS MATERIALIZED (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
+        FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    scored AS (
+        SELECT q.vec_id AS query_id, c.vec_id, coalesce(list_sum(list_transform(
+            list_zip(q.v, c.v), lambda pair: pair[1] * pair[2])), 0)::BIGINT AS score
+        FROM grid q JOIN grid c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT
+        AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 5"""
+
+# DuckDB has no CRC-32, so the register takes the `bytes` bit by bit, the lowest first.
+_CRC32 = f"""xor(4294967295, list_reduce(
+    list_transform(range(8 * octet_length(bytes)),
+        lambda i: get_bit(bytes::BIT, xor(i, 7)::INT)::BIGINT),
+    lambda register, next: xor(register >> 1, (xor(register, next) & 1) * {POLYNOMIAL}),
+    4294967295))"""
+
+DRAWN_BY_IMPORTANCE = rf"""
+    WITH words AS MATERIALIZED (
+        SELECT doc_id, is_target, encode(unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'))) AS bytes
+        FROM (SELECT doc_id, false AS is_target, text FROM documents
+            UNION ALL SELECT NULL, true, text FROM benchmark)),
+    hashed AS MATERIALIZED (
+        SELECT bytes, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT bytes FROM words)),
+    counts AS (
+        SELECT bucket, count(*) FILTER (is_target) AS t, count(*) FILTER (NOT is_target) AS s
+        FROM words JOIN hashed USING (bytes) GROUP BY bucket),
+    gains AS (
+        SELECT bucket, floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000)
+            / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))))::BIGINT AS gain
+        FROM counts),
+    weighed AS (
+        SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+            ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h
+        FROM documents LEFT JOIN (words JOIN hashed USING (bytes) JOIN gains USING (bucket))
+            USING (doc_id)
+        GROUP BY doc_id),
+    scored AS (
+        SELECT * EXCLUDE (h), n_features >= 20 AS eligible,
+            weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+        FROM weighed),
+    ranked AS (
+        SELECT *, row_number() OVER (ORDER BY eligible DESC, score DESC, doc_id) AS place,
+            count(*) FILTER (eligible) OVER () // 10 AS drawn
+        FROM scored)
+    SELECT doc_id, n_features, weight, score, IF(place <= drawn, place, NULL) AS rank,
+        n_features AS n_words
+    FROM ranked"""
