@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import takewhile
+from pathlib import Path
 from typing import Any, NamedTuple, Protocol, Self, TypeVar
 
 import pyarrow as pa
@@ -19,9 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.session import for_each, shared_folder
+from creditloom.sources.commit_log import CommitLog
 
 FINISHED_MARKER = "_SUCCESS"
 LOGGED_REPORT_ROWS = 100
+STAMP_SCHEMA = "path string, size bigint, modified bigint"
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +59,14 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @cached_property
+    def _hadoop(self) -> tuple[Any, Any]:
+        to_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return to_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration()), to_path
+
     def _locate(self, name: str) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")((self / name).path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        files, to_path = self._hadoop
+        return files, to_path((self / name).path)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -73,20 +83,23 @@ class Folder:
         files, path = self._locate(name)
         return files.makeQualified(path).toString()
 
-    def stamps(self, name: str) -> list[FileStamp]:
-        """A file, or the files below a folder that Spark's readers see, by qualified path."""
-        files, path = self._locate(name)
-        found, pending = [], [files.getFileStatus(path)]
-        while pending:
-            status = pending.pop()
-            path = status.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                pending.extend(files.listStatus(path))
-            else:
-                found.append(FileStamp(str(path), status.getLen(), status.getModificationTime()))
-        return sorted(found)
+    def stamps(self, *names: str) -> list[FileStamp]:
+        """The files of these names, or below such folders, that Spark's readers find rows in."""
+        return self._listed([as_literal_path((self / name).path) for name in names])
+
+    def matching_stamps(self, pattern: str) -> list[FileStamp]:
+        """The `stamps` of the names that match a glob pattern."""
+        files, path = self._locate(pattern)
+        return self._listed([(self / pattern).path] if files.globStatus(path) else [])
+
+    def _listed(self, patterns: list[str]) -> list[FileStamp]:
+        if not patterns:
+            return []
+        listing = self.spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+        found = listing.where("length > 0").selectExpr(
+            "path", "length", "unix_millis(modificationTime)"
+        )
+        return sorted(FileStamp(*row) for row in found.collect())
 
     def matches(self, pattern: str) -> list[list[str]]:
         """The paths that match a glob pattern, sorted, each as its names below this folder."""
@@ -104,6 +117,26 @@ class Folder:
         finally:
             stream.close()
 
+    def create_once(self, name: str, content: bytes) -> bool:
+        """Create a small file at one stroke, unless it exists. Of several callers, one succeeds.
+
+        A finished draft is given the name. Other than on a local disk, that takes a file system
+        whose rename is atomic and refuses an existing target, as that of HDFS does.
+        """
+        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
+        files, target = self._locate(name)
+        if files.getUri().getScheme() == "file":
+            local = Path(files.makeQualified(target).toUri().getPath())
+            return _link_draft(local.with_name(Path(draft_name).name), local, content)
+        self.write_bytes(draft_name, content)
+        _, draft = self._locate(draft_name)
+        if files.rename(draft, target):
+            return True
+        files.delete(draft, False)
+        if not files.exists(target):
+            raise OSError(f"Could not create {target}")
+        return False
+
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         files, path = self._locate(name)
@@ -130,9 +163,23 @@ class Folder:
         """Save a table of any size as Parquet."""
         frame.write.parquet((self / f"{name}.parquet").path)
 
-    def read_frame(self, name: str, schema: str) -> DataFrame:
-        """What `write_frame` or `write_rows` saved, as a DataFrame."""
-        return self.spark.read.schema(schema).parquet((self / f"{name}.parquet").path)
+    def read_frame(self, name: str, schema: str | None = None) -> DataFrame:
+        """What `write_frame` or `write_rows` saved. Giving its `schema` spares a Spark job."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(as_literal_path((self / f"{name}.parquet").path))
+
+
+def _link_draft(draft: Path, target: Path, content: bytes) -> bool:
+    """A local rename would replace its target, whereas a link fails if the name is taken."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(content)
+    try:
+        os.link(draft, target)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
 
 
 class Saveable(Protocol):
@@ -151,11 +198,12 @@ State = TypeVar("State", bound=Saveable)
 class Outputs:
     """The named outputs of a job.
 
-    Each write of an output goes to a new folder `<name>/v000001`, `<name>/v000002` and so on, and
-    the newest folder with a `_SUCCESS` marker is the output. So a rerun replaces an output at one
-    stroke, a stopped run leaves the last good one in place, and nothing is ever deleted.
+    Each write of an output claims a new folder `<name>/v000001`, `<name>/v000002` and so on, and
+    the one that its `CommitLog` names last is the output. So a rerun replaces an output at one
+    stroke, a stopped run leaves the last good one in place, runs side by side never write to the
+    same folder, and no version is ever deleted.
 
-    Outputs `based_on` some inputs mark their versions with a digest of those, and do not see the
+    Outputs `based_on` some inputs note a digest of those with their versions, and do not see the
     versions made from other inputs. A restartable stage is thus reused only while it is still true.
     """
 
@@ -175,7 +223,7 @@ class Outputs:
     def based_on(self, *inputs: object) -> Outputs:
         """These outputs as made from further inputs: plain values, such as file stamps."""
         digest = hashlib.sha256(repr((self.basis, inputs)).encode()).hexdigest()
-        return replace(self, basis=f"_FROM_{digest[:32]}")
+        return replace(self, basis=digest[:32])
 
     def after(self, name: str) -> Outputs:
         """These outputs as made from the current version of the output `name`."""
@@ -184,35 +232,32 @@ class Outputs:
     @contextmanager
     def publish(self, name: str) -> Iterator[Folder]:
         """A new folder that becomes the output `name` if the block ends without an error."""
-        started = (self.folder / name).matches("v[0-9]*")
-        number = max((int(version[1:]) for (version,) in started), default=0) + 1
-        version = self.folder / name / f"v{number:06d}"
+        commits = CommitLog(self.folder / name)
+        version = commits.claim()
         yield version
-        if self.basis:
-            version.write_bytes(self.basis, b"")
         if not version.has(FINISHED_MARKER):
-            version.write_bytes(FINISHED_MARKER, b"")
+            version.create_once(FINISHED_MARKER, b"")
+        commits.commit(version, lambda _: self.basis)
         log.info("Published %s", version.path)
 
     def history(self, name: str) -> list[Folder]:
         """An output's finished versions since it was last made from other inputs, oldest first."""
-        versions = self.folder / name
-        finished = [version for version, _ in versions.matches(f"v[0-9]*/{FINISHED_MARKER}")]
-        if self.basis and finished:
-            fitting = {version for version, _ in versions.matches(f"v[0-9]*/{self.basis}")}
-            finished = list(takewhile(fitting.__contains__, reversed(finished)))[::-1]
-        return [versions / version for version in finished]
+        return list(self._newest_first(name))[::-1]
 
     def has(self, name: str) -> bool:
         """Whether the output has a finished version."""
-        return bool(self.history(name))
+        return any(self._newest_first(name))
 
     def current(self, name: str) -> Folder:
         """The folder that holds the output now."""
-        versions = self.history(name)
-        if not versions:
-            raise FileNotFoundError(f"No finished output in {(self.folder / name).path}")
-        return versions[-1]
+        for version in self._newest_first(name):
+            return version
+        raise FileNotFoundError(f"No finished output in {(self.folder / name).path}")
+
+    def _newest_first(self, name: str) -> Iterator[Folder]:
+        commits = CommitLog(self.folder / name).newest_first()
+        fitting = takewhile(lambda commit: self.basis in (None, commit.note), commits)
+        return (commit.version for commit in fitting)
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as read back, which also cuts its lineage."""

@@ -48,8 +48,7 @@ class Tables:
 
     def files(self, *names: str) -> list[FileStamp]:
         """The files of those of the tables that are there. Any change to a table changes these."""
-        present = filter(None, map(self._find, names))
-        return [stamp for file_name in present for stamp in self.folder.stamps(file_name)]
+        return self.folder.stamps(*filter(None, map(self._find, names)))
 
     def raw(self, name: str, files: Iterable[FileStamp] | None = None) -> DataFrame:
         """A table as stored, or some `files` in its format, in its declared schema."""
