@@ -64,6 +64,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a result, and count the rows that all its shuffles wrote."""
+    execution = frame.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    pending, rows = [execution.executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return rows
+
+
 def pairwise_auc(labels, scores) -> float:
     """The ROC AUC by its definition, over all pairs of a default and a repaid loan."""
     labels, scores = np.asarray(labels), np.asarray(scores)
