@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from creditloom.operators.frames import aggregate, pick, with_expressions
-from creditloom.operators.lookup import ID_BYTES, lookup
-from creditloom.session import checkpointed
+from creditloom.operators.frames import aggregate, with_expressions
 
 # Where a stored row came from, by falling precedence. All are null for a row never delivered.
 VERSION_TYPES = {"sent_at": "timestamp", "file_name": "string", "line_no": "bigint"}
@@ -18,26 +16,22 @@ def as_stored(loans: DataFrame) -> DataFrame:
     return with_expressions(loans, {**origin, "outcome": "'kept'"})
 
 
-def upsert_loans(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored table in which each loan has its newest row, stored or delivered.
+def as_delivered(loans: DataFrame) -> DataFrame:
+    """Delivered rows with their origin, each as if its loan had never been stored."""
+    return with_expressions(loans, {"outcome": "'inserted'"})
 
-    Stored rows remember their origin and compete with the delivered ones, so late and repeated
-    deliveries change nothing. `outcome` tells whether a delivered loan was in the first version
-    ('updated') or not ('inserted').
+
+def newest_loans(rows: DataFrame) -> DataFrame:
+    """Each loan's newest row among stored and delivered ones.
+
+    Rows remember their origin, so late and repeated deliveries change nothing. `outcome` tells
+    whether a delivered loan was in the first version ('updated') or not ('inserted').
     """
-    touched = checkpointed(delivered.selectExpr("loan_id", "true AS touched").distinct())
-    flagged = lookup(stored, touched, "loan_id", touched.count() * ID_BYTES)
-    challengers = with_expressions(delivered, {"outcome": "'inserted'"})
-    contested = flagged.where("touched").drop("touched").unionByName(challengers)
     winners = aggregate(
-        contested,
+        rows,
         ["loan_id"],
         newest=f"max_by(struct(*), struct({', '.join(VERSION_TYPES)}))",
         was_stored="bool_or(outcome != 'inserted')",
     )
-    changed = with_expressions(
-        winners.select("newest.*", "was_stored"),
-        {"outcome": "IF(was_stored, 'updated', 'inserted')"},
-    )
-    untouched = flagged.where("touched IS NULL").drop("touched")
-    return pick(changed, *stored.columns).unionByName(untouched)
+    outcome = {"outcome": "IF(outcome = 'inserted' AND was_stored, 'updated', outcome)"}
+    return with_expressions(winners.select("newest.*", "was_stored"), outcome).drop("was_stored")

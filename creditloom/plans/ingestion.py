@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import pick, stack
-from creditloom.operators.upsert import VERSION_TYPES, as_stored, upsert_loans
+from creditloom.operators.frames import aggregate, pick, stack
+from creditloom.operators.membership import KeyList
+from creditloom.operators.upsert import VERSION_TYPES, as_delivered, as_stored, newest_loans
 from creditloom.session import checkpointed, concurrently
 from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.csv_files import read_csv_table, write_csv_table
@@ -21,9 +22,13 @@ from creditloom.sources.csv_lines import (
     validate_lines,
 )
 from creditloom.sources.schemas import LOAN_SOURCES, LOAN_TYPES, PUBLIC, TABLE_TYPES, ddl
-from creditloom.sources.storage import Outputs
+from creditloom.sources.storage import STAMP_SCHEMA, FileStamp, Outputs
 from creditloom.sources.tables import Tables
 
+LINES = "loan_csv_lines"
+
+_MERGED_FILES = "merged_files"
+
 
 def ingest_loan_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate delivered CSV lines into a typed table per source and a quarantine.
@@ -31,7 +36,7 @@ def ingest_loan_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     One pass writes all four as the partitions of the output `ingested`, so they change together.
     Returns every data line once, with its status and, if it is good, its typed values.
     """
-    routed = routed_lines(validate_lines(Tables(spark, data_dir).raw("loan_csv_lines")))
+    routed = routed_lines(validate_lines(Tables(spark, data_dir).raw(LINES)))
     outputs = Outputs.at(spark, out_dir)
     with outputs.publish("ingested") as version:
         routed.write.parquet(version.path, partitionBy="destination")
@@ -49,44 +54,46 @@ def merge_loan_deliveries(
 ) -> DataFrame:
     """Upsert the good delivered public loans into a stored copy of the public table.
 
-    Rejected lines are added to the quarantine. In both tables, a delivery rewrites only the buckets
-    that it touches. Returns the stored loans, each with its `outcome` and the file of its row.
+    Rejected lines are added to the quarantine. A rerun validates only the deliveries with new
+    lines, and both tables take these as deltas, so a run costs about what its lines do. Returns the
+    stored loans, each with its `outcome` and the file of its row.
     """
     tables, outputs = Tables(spark, data_dir), Outputs.at(spark, out_dir) / "merged"
-    lines = tables.raw("loan_csv_lines").where(f"source = '{PUBLIC}'")
-    checked = checkpointed(validate_lines(lines))
-    delivered = pick(checked.where("status = 'ok'"), *TABLE_TYPES[PUBLIC], *VERSION_TYPES)
-    rejected = rejected_lines(checked)
-    loans, quarantine = stored_loans(outputs), stored_quarantine(outputs)
-
-    def size_of(table: str) -> int:
-        return sum(stamp.size for stamp in tables.files(table))
-
-    def merge_loans() -> None:
-        if outputs.has(loans.name):
-            loans.merge(delivered, lambda stored: upsert_loans(stored, delivered))
-        else:
-            loans.create(upsert_loans(as_stored(tables.loans(PUBLIC)), delivered), size_of(PUBLIC))
-
-    def merge_rejects() -> None:
-        if outputs.has(quarantine.name):
-            quarantine.merge(rejected, lambda old: old.union(rejected).dropDuplicates(LINE_KEYS))
-        else:
-            quarantine.create(rejected, size_of("loan_csv_lines"))
-
-    concurrently(spark, merge_loans, merge_rejects)
+    loans, files = stored_loans(outputs), tables.files(LINES)
+
+    def start_table() -> None:
+        if loans.snapshot().manifest is None:
+            loans.create(as_stored(tables.loans(PUBLIC)))
+
+    _, checked = concurrently(spark, start_table, lambda: _unmerged_lines(tables, outputs, files))
+    if checked is not None:
+        delivered = pick(checked.where("status = 'ok'"), *TABLE_TYPES[PUBLIC], *VERSION_TYPES)
+        concurrently(
+            spark,
+            lambda: loans.merge(as_delivered(delivered)),
+            lambda: stored_quarantine(outputs).merge(rejected_lines(checked)),
+        )
+        # A run that stops before this point is made up for by the next, as repeats do no harm.
+        with outputs.publish(_MERGED_FILES) as version:
+            version.write_rows("files", files, STAMP_SCHEMA)
     return pick(loans.read(), *TABLE_TYPES[PUBLIC], "outcome", "file_name")
 
 
 def stored_loans(outputs: Outputs) -> BucketedTable:
     """The public loans that deliveries are merged into."""
     schema = ddl({**TABLE_TYPES[PUBLIC], **VERSION_TYPES, "outcome": "string"})
-    return BucketedTable(outputs, PUBLIC, ["loan_id"], schema)
+    return BucketedTable(outputs.folder / PUBLIC, ["loan_id"], schema, newest_loans)
 
 
 def stored_quarantine(outputs: Outputs) -> BucketedTable:
     """The rejected lines of all merged deliveries."""
-    return BucketedTable(outputs, QUARANTINE, LINE_KEYS, REJECTED_SCHEMA)
+
+    def once_each(lines: DataFrame) -> DataFrame:
+        # A line that came before its header is judged again with it, and that verdict counts.
+        judged = aggregate(lines, LINE_KEYS, line="max_by(struct(*), status != 'shape')")
+        return judged.select("line.*")
+
+    return BucketedTable(outputs.folder / QUARANTINE, LINE_KEYS, REJECTED_SCHEMA, once_each)
 
 
 def cache_stacked_loans(
@@ -99,6 +106,23 @@ def cache_stacked_loans(
     return read_csv_table(outputs, "stacked_loans")
 
 
+def _unmerged_lines(tables: Tables, outputs: Outputs, files: list[FileStamp]) -> DataFrame | None:
+    """The validated public lines of the table's new files, if there are any such files."""
+    known = outputs.current(_MERGED_FILES).read_rows("files") if outputs.has(_MERGED_FILES) else []
+    old_files = {FileStamp(**row) for row in known}.intersection(files)
+    if len(old_files) == len(files):
+        return None
+    lines = tables.raw(LINES, set(files) - old_files).where(f"source = '{PUBLIC}'")
+    if old_files:
+        # A delivery's header may have come earlier than its lines, or later. Finding that out reads
+        # only the column of names from the old files.
+        names = KeyList.of(checkpointed(lines.select("file_name").distinct()))
+        continued, _ = names.split(tables.raw(LINES, old_files).where(f"source = '{PUBLIC}'"))
+        if not continued.isEmpty():
+            lines = lines.union(continued)
+    return checkpointed(validate_lines(lines))
+
+
 def _ingested_lines(outputs: Outputs) -> DataFrame:
     reader = outputs.folder.spark.read.schema(ddl(ROUTED_TYPES))
     return reader.parquet(outputs.current("ingested").path)

@@ -1,64 +1,244 @@
-"""A keyed table in hash buckets, of which a change rewrites only those that it touches."""
+"""A keyed table that takes changes at the cost of the changes, however scattered their keys are.
+
+Settled rows lie in hash buckets. A change is written beside them as a delta, and readers merge the
+two: a Bloom filter of the deltas' keys lets all other rows pass without a shuffle.
+
+Two kinds of upkeep bound what a reader has to merge. Deltas of about the same size are combined, so
+their number grows only with the logarithm of their rows. Once they hold a set share of the table,
+the buckets with the most pending rows take these in. Either way, a row is rewritten only a bounded
+number of times for each row delivered. Buckets split as the table grows (linear hashing, Litwin
+1980), which moves no row of any other bucket.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import groupby
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.sources.storage import Outputs
+from creditloom.functions.sqltext import quoted
+from creditloom.operators.lookup import ID_BYTES
+from creditloom.operators.membership import BloomFilter, KeyList
+from creditloom.sources.commit_log import Commit, CommitLog
+from creditloom.sources.storage import Folder
+
+BUCKET_ROWS = 2_000_000
+
+# This many deltas whose sizes are within this factor are combined into one.
+DELTAS_PER_TIER = 4
+
+# Buckets take in pending rows once there is more than this share of the settled ones.
+PENDING_SHARE = 0.25
+
+log = logging.getLogger(__name__)
 
-BUCKET_BYTES = 128 << 20
-MIN_BUCKETS = 8
+
+class Bucket(NamedTuple):
+    """The version that holds a bucket, if it has any rows, and their number."""
+
+    holder: str | None = None
+    rows: int = 0
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The table as of one commit: the version with the `manifest` of its buckets, the rows
+    `settled` in them, and the rows of each version that holds a delta.
+    """
+
+    manifest: str | None = None
+    settled: int = 0
+    deltas: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def at(cls, commit: Commit | None) -> Snapshot:
+        return cls(**commit.note) if commit else cls()
+
+    @property
+    def pending(self) -> int:
+        return sum(self.deltas.values())
+
+
+class _Overtaken(Exception):
+    """Another writer has already replaced what this one meant to replace."""
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """The output `name`, whose rows lie in the bucket of their `keys`.
+    """The table in `folder`, with one row for each value of its `keys`.
 
-    A version holds the buckets that it rewrote, and a manifest that names for every bucket the
-    version with its rows. Older versions therefore have to stay while a manifest names them.
+    `resolve` turns rows into one row per key. Neither their order, nor repeats, nor resolving some
+    of them beforehand may change its result. Any number of jobs can then merge at the same time.
+    No file is ever changed, so the versions that `live_versions` names have to stay.
     """
 
-    outputs: Outputs
-    name: str
+    folder: Folder
     keys: Sequence[str]
     schema: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    @property
+    def commits(self) -> CommitLog:
+        """The log of the table's snapshots."""
+        return CommitLog(self.folder)
+
+    def snapshot(self, commit_no: int | None = None) -> Snapshot:
+        """The current snapshot, or that of an earlier commit."""
+        commits = self.commits
+        return Snapshot.at(commits.latest() if commit_no is None else commits.read(commit_no))
+
+    def buckets(self, snapshot: Snapshot) -> list[Bucket]:
+        """The buckets of a snapshot, by number."""
+        if snapshot.manifest is None:
+            return [Bucket()]
+        return [Bucket(**row) for row in (self.folder / snapshot.manifest).read_rows("manifest")]
+
+    def live_versions(self) -> set[str]:
+        """The versions that the current rows lie in. Only earlier commits need the others."""
+        now = self.snapshot()
+        holders = {bucket.holder for bucket in self.buckets(now)}
+        return {now.manifest, *now.deltas, *holders} - {None}
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, or those of some buckets."""
-        manifest, folder = self._manifest(), self.outputs.folder / self.name
-        wanted = range(len(manifest)) if buckets is None else buckets
-        paths = [(folder / manifest[n] / f"rows/bucket={n}").path for n in wanted if manifest[n]]
+    def read(self, commit_no: int | None = None) -> DataFrame:
+        """The current rows, or those as of an earlier commit. Later changes do not show in them."""
+        snapshot = self.snapshot(commit_no)
+        buckets = self.buckets(snapshot)
+        settled = self._settled(buckets, range(len(buckets)))
+        return self._merged(settled, self._pending(snapshot.deltas), snapshot.pending)
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from rows with unique keys. It does nothing if there are buckets."""
+        if self.snapshot().manifest is None:
+            buckets = [Bucket()] * max(math.ceil(rows.count() / BUCKET_ROWS), 1)
+            version = self.commits.claim()
+            self._commit(version, Snapshot(), settled=self._write_buckets(version, rows, buckets))
+
+    def merge(self, changes: DataFrame, upkeep: bool = True) -> None:
+        """Add rows as a delta. Without `upkeep`, leave it to a later call of `keep_up`."""
+        version = self.commits.claim()
+        if rows := self._write_delta(version, changes):
+            self._commit(version, Snapshot(), delta_rows=rows)
+        if upkeep:
+            self.keep_up()
+
+    def keep_up(self) -> None:
+        """Do the compactions that are due."""
+        while (now := self.snapshot()).pending > PENDING_SHARE * now.settled:
+            self.compact(share=0.5)
+        while tier := _full_tier(self.snapshot().deltas):
+            version = self.commits.claim()
+            rows = self._write_delta(version, self._pending(tier))
+            self._commit(version, Snapshot(deltas=tier), delta_rows=rows)
+
+    def compact(self, share: float = 1.0) -> None:
+        """Settle at least this share of the pending rows, and split buckets to make room."""
+        before = self.snapshot()
+        if not before.deltas:
+            return
+        buckets = self.buckets(before)
+        pending = self._placed(self._pending(before.deltas), len(buckets))
+        count = max(math.ceil((before.settled + before.pending) / BUCKET_ROWS), len(buckets))
+        due = _most_behind(buckets, dict(pending.groupBy("bucket").count().collect()), share)
+        due |= {bucket_of(new, len(buckets)) for new in range(len(buckets), count)}
+
+        listed = self.folder.spark.createDataFrame(pa.table({"bucket": sorted(due)}))
+        parts = KeyList(listed, len(due), len(due) * ID_BYTES).split(pending)
+        taken, left = (part.drop("bucket") for part in parts)
+        rows = self._merged(self._settled(buckets, due), taken, before.pending)
+        kept = [Bucket() if n in due or n >= len(buckets) else buckets[n] for n in range(count)]
+        version = self.commits.claim()
+        settled = self._write_buckets(version, rows, kept)
+        remaining = self._write_delta(version, left) if len(due) < len(buckets) else 0
+        self._commit(version, before, remaining, settled)
+
+    def _merged(self, settled: DataFrame, pending: DataFrame, most_pending: int) -> DataFrame:
+        if not most_pending:
+            return settled
+        changed_keys = BloomFilter(pending.select(*map(quoted, self.keys)), most_pending)
+        contested, untouched = changed_keys.screen(settled)
+        return untouched.unionByName(self.resolve(contested.unionByName(pending)))
+
+    def _settled(self, buckets: Sequence[Bucket], numbers: Iterable[int]) -> DataFrame:
+        filled = (number for number in numbers if buckets[number].rows)
+        return self._scan([f"{buckets[number].holder}/rows/bucket={number}" for number in filled])
+
+    def _pending(self, versions: Iterable[str]) -> DataFrame:
+        return self._scan([f"{version}/delta" for version in versions])
+
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / name).path for name in names]
         if not paths:
-            return folder.spark.createDataFrame([], self.schema).limit(0)
-        return folder.spark.read.schema(self.schema).parquet(*paths)
-
-    def create(self, rows: DataFrame, expected_bytes: int) -> None:
-        """Publish the whole table, in as many buckets as its size calls for."""
-        buckets = max(math.ceil(expected_bytes / BUCKET_BYTES), MIN_BUCKETS)
-        self._publish(rows, [None] * buckets)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets of the keys in `changes` by what `combine` makes of their rows."""
-        manifest = self._manifest()
-        found = changes.selectExpr(self._bucket(len(manifest))).distinct().collect()
-        if touched := {bucket for (bucket,) in found}:
-            untouched = [None if n in touched else holder for n, holder in enumerate(manifest)]
-            self._publish(combine(self.read(touched)), untouched)
-
-    def _bucket(self, buckets: int) -> str:
-        return f"pmod(xxhash64({', '.join(self.keys)}), {buckets}) AS bucket"
-
-    def _manifest(self) -> list[str | None]:
-        return [row["holder"] for row in self.outputs.current(self.name).read_rows("manifest")]
-
-    def _publish(self, rows: DataFrame, manifest: list[str | None]) -> None:
-        placed = rows.selectExpr("*", self._bucket(len(manifest))).hint("rebalance", "bucket")
-        with self.outputs.publish(self.name) as version:
-            placed.write.parquet((version / "rows").path, partitionBy="bucket")
-            for _, written in version.matches("rows/bucket=*"):
-                manifest[int(written.removeprefix("bucket="))] = version.name
-            version.write_rows("manifest", enumerate(manifest), "bucket int, holder string")
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Add the `bucket_of` each row's hash."""
+        span = 1 << buckets.bit_length()
+        place = f"pmod(xxhash64({', '.join(map(quoted, self.keys))}), {span})"
+        return rows.selectExpr("*", f"{place} - IF({place} < {buckets}, 0, {span // 2}) AS bucket")
+
+    def _write_delta(self, version: Folder, rows: DataFrame) -> int:
+        self.resolve(rows).write.parquet((version / "delta").path)
+        return self._pending([version.name]).count()
+
+    def _write_buckets(self, version: Folder, rows: DataFrame, others: list[Bucket]) -> int:
+        """Write rows and a manifest of their buckets among the `others`, and count all rows."""
+        path, placed = (version / "rows").path, self._placed(rows, len(others))
+        placed.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+        written = self.folder.spark.read.schema(placed.schema).parquet(path)
+        manifest = list(others)
+        for number, count in written.groupBy("bucket").count().collect():
+            manifest[number] = Bucket(version.name, count)
+        version.write_rows("manifest", manifest, "holder string, rows bigint")
+        return sum(bucket.rows for bucket in manifest)
+
+    def _commit(
+        self, version: Folder, used: Snapshot, delta_rows: int = 0, settled: int | None = None
+    ) -> None:
+        """Put a version in the place of the deltas it `used` and, with `settled`, the buckets."""
+
+        def revised(latest: Commit | None) -> dict:
+            now = Snapshot.at(latest)
+            is_stale = settled is not None and now.manifest != used.manifest
+            if is_stale or not used.deltas.keys() <= now.deltas.keys():
+                raise _Overtaken
+            deltas = {name: rows for name, rows in now.deltas.items() if name not in used.deltas}
+            deltas |= {version.name: delta_rows} if delta_rows else {}
+            base = (now.manifest, now.settled) if settled is None else (version.name, settled)
+            return asdict(Snapshot(*base, deltas))
+
+        try:
+            self.commits.commit(version, revised)
+        except _Overtaken:
+            log.info("Another job has done the work of %s, which stays unused", version.path)
+
+
+def bucket_of(hashed: int, buckets: int) -> int:
+    """The bucket that a hash's low bits name, with one bit less if there is none such yet."""
+    span = 1 << buckets.bit_length()
+    return hashed % span if hashed % span < buckets else hashed % (span // 2)
+
+
+def _most_behind(buckets: Sequence[Bucket], pending: Mapping[int, int], share: float) -> set[int]:
+    """The buckets that settle this share of the pending rows for the least rewriting."""
+    due, wanted = set(), share * sum(pending.values())
+    for number in sorted(pending, key=lambda n: (buckets[n].rows / pending[n], n)):
+        if wanted <= 0:
+            break
+        due.add(number)
+        wanted -= pending[number]
+    return due
+
+
+def _full_tier(deltas: Mapping[str, int]) -> dict[str, int]:
+    """The smallest deltas of which there are enough to combine, if any."""
+    by_size = sorted(deltas.items(), key=lambda delta: delta[1])
+    tiers = groupby(by_size, lambda delta: int(math.log(delta[1], DELTAS_PER_TIER)))
+    full = (tier for _, members in tiers if len(tier := dict(members)) >= DELTAS_PER_TIER)
+    return next(full, {})

@@ -90,15 +90,25 @@ def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, odd_dir, o
     assert_same_rows(quarantine.select(*expected.column_names), expected)
 
 
-def test_a_one_row_delivery_rewrites_one_bucket(spark, odd_dir, outputs, tmp_path):
-    before = ingestion.merge_loan_deliveries(spark, odd_dir, outputs.folder.path)
-    lines = delivery("one.csv", PUBLIC, ["loan_id,use", "17,999"], hours=99)
-    write_rows(tmp_path / f"{LINES}.parquet", LINES, lines)
-    after = ingestion.merge_loan_deliveries(spark, str(tmp_path), outputs.folder.path)
-    old_files, new_files = set(before.inputFiles()), set(after.inputFiles())
-    assert (len(old_files), len(new_files), len(new_files - old_files)) == (8, 8, 1)
+def test_a_rerun_merges_only_the_deliveries_with_new_lines(spark, odd_dir, outputs, tmp_path):
+    rows, table = odd_rows(), ingestion.stored_loans(outputs / "merged")
+    write_rows(tmp_path / f"{PUBLIC}.parquet", PUBLIC, rows[PUBLIC])
+
+    def merge(name, lines):
+        write_rows(tmp_path / f"{LINES}.parquet" / name, LINES, lines)
+        return ingestion.merge_loan_deliveries(spark, str(tmp_path), outputs.folder.path)
+
+    header, early, late = delivery("one.csv", PUBLIC, ["loan_id,use", "17,999", "18,888"], hours=99)
+    before = merge("first", [*rows[LINES], early])
+    table.compact()
+    after = merge("second", [header])
     assert values_of(after.exceptAll(before), "(loan_id, use, outcome)") == [(17, 999, "updated")]
-    assert len(outputs.history("merged/quarantine")) == 1
+    assert table.snapshot().pending == 1
+    assert values_of(merge("third", [late]).exceptAll(after), "loan_id") == [18]
+
+    latest = table.commits.latest()
+    ingestion.merge_loan_deliveries(spark, str(tmp_path), outputs.folder.path)
+    assert table.commits.latest() == latest
 
 
 def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, outputs):
