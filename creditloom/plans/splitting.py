@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import stack
+from creditloom.functions.sqltext import literal
+from creditloom.operators.frames import pick, stack
+from creditloom.operators.membership import KeyList
 from creditloom.operators.sampling import ROW_KEYS, chance_draw, exact_draw, number_copies
+from creditloom.plans.ingestion import merge_loan_deliveries
 from creditloom.session import concurrently
-from creditloom.sources.schemas import INTERNET, LABEL, PUBLIC, TRAINING_SOURCES
+from creditloom.sources.schemas import INTERNET, LABEL, PUBLIC, TABLE_TYPES, TRAINING_SOURCES
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
 
@@ -57,3 +61,31 @@ def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     is_test = chance_draw(["loan_id"], float(HOLDOUT_SHARE), SIMPLE_SPLIT_SEED)
     loans = Tables(spark, data_dir).stacked(TRAINING_SOURCES)
     return loans.selectExpr("source", "loan_id", LABEL, f"IF({is_test}, 'test', 'train') AS subset")
+
+
+def split_by_saved_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str = "dense_small"
+) -> DataFrame:
+    """Split the merged public loans by a saved id list, so that the hold-out keeps its members.
+
+    The first run saves the ids that `score_log` has for `run_name`, and later runs keep that list.
+    Publishes the 'holdout' and 'train' loans and reports the listed ids that are 'unmatched'.
+    Returns all three with their `subset`.
+    """
+    tables, shared = Tables(spark, data_dir), Outputs.at(spark, out_dir)
+    outputs = shared / f"split_by_{quote(run_name, safe='')}"
+
+    def logged_ids() -> DataFrame:
+        logged = tables.raw("score_log").where(f"run_name = {literal(run_name)}")
+        return logged.select("loan_id").distinct()
+
+    ids, merged = concurrently(
+        spark,
+        lambda: KeyList.of(outputs.table_once("ids", logged_ids)),
+        lambda: merge_loan_deliveries(spark, data_dir, shared.folder.path),
+    )
+    held_out, training = ids.split(pick(merged, *TABLE_TYPES[PUBLIC]))
+    subsets = outputs.write_tables({"holdout": held_out, "train": training})
+    subsets["unmatched"] = outputs.report("unmatched", ids.unmatched(subsets["holdout"]))
+    loan_id, *others = TABLE_TYPES[PUBLIC]
+    return pick(stack(subsets, tag="subset"), loan_id, "subset", *others)

@@ -122,6 +122,7 @@ def _odd_scores(rng: random.Random) -> list[dict]:
         for loan_id in range(170)
     ]
     scores += [logged("tied", epoch, i, 0.7) for epoch in (1, 2) for i in range(40 * epoch)]
+    scores += [logged("dense_small", epoch, i, 0.3) for epoch in (1, 2) for i in range(-9, 180, 9)]
     scores += [logged("lonely", 1, 3, 0.9), logged("unusable", 1, -5, 0.2)]
     return scores + rng.sample(scores, 40)
 
