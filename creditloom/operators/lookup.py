@@ -20,18 +20,22 @@ def fits_broadcast(table_bytes: int) -> bool:
     return table_bytes <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, table_bytes: int, unjoined: DataFrame | None = None
+) -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row per `key`; null without a match.
 
     `table_bytes` is the table's measured size. A small table is broadcast and the rows stay where
     they are. A large one is joined by a shuffle in which the most frequent keys are salted.
+    In a chain of lookups, pass the first rows as `unjoined`, so that finding those repeats no join.
     """
     if fits_broadcast(table_bytes):
         return rows.join(F.broadcast(table), key, "left")
 
     salts = shuffle_partitions(rows.sparkSession)
     # Any key outside this list holds less than one row in HOT_KEYS.
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    counts = (rows if unjoined is None else unjoined).groupBy(key).count()
+    frequent = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot = F.broadcast(frequent.select(key, F.lit(True).alias("is_hot")))
     # Salting by input partition also splits exact copies, and a retried task repeats it.
     salt = f"IF(is_hot OR {quoted(key)} IS NULL, spark_partition_id() % {salts}, 0)"

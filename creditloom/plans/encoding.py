@@ -16,9 +16,10 @@ from creditloom.operators.categories import DICTIONARY_COLUMNS, CategoryDictiona
 from creditloom.operators.derivation import code_labels, derive, parse_issue_date
 from creditloom.operators.frames import pick, stack
 from creditloom.operators.one_hot import ONE_HOT_COLUMNS, VOCABULARY_SCHEMA, Vocabulary
+from creditloom.operators.sparse_one_hot import WideVocabulary
 from creditloom.session import checkpointed
 from creditloom.sources.schemas import INTERNET, LOAN_SOURCES, PUBLIC, TRAINING_SOURCES
-from creditloom.sources.storage import FileStamp, Folder, Outputs
+from creditloom.sources.storage import STAMP_SCHEMA, FileStamp, Folder, Outputs
 from creditloom.sources.tables import Tables
 
 _COUNTED = ("column_name", "category", "loans", "defaults", "share", "score")
@@ -39,6 +40,22 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(encoded, "source", "loan_id", *ONE_HOT_COLUMNS)
 
 
+def one_hot_encode_sparse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """One-hot encode postal area, region and title as lists of positions, and decode them again.
+
+    The vocabulary of the two training sources is saved as a table, and may be of any width.
+    """
+    loans, outputs = _dictionary_columns(Tables(spark, data_dir)), Outputs.at(spark, out_dir)
+    fitted = WideVocabulary.fit(loans.where(f"source IN {TRAINING_SOURCES}"), DICTIONARY_COLUMNS)
+    vocabulary = outputs.save("wide_vocabulary", fitted)
+    encoded = outputs.write_table("sparse_one_hot", vocabulary.encode(loans))
+    return vocabulary.decode(encoded).selectExpr(
+        "source", "loan_id", f"{vocabulary.width}L AS width", "positions", *DICTIONARY_COLUMNS
+    )
+
+
 def category_dictionaries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -96,7 +113,7 @@ def refresh_category_dictionaries(
             dictionaries = dictionaries.merged_with(tables.raw(INTERNET, new))
         with outputs.publish("dictionaries") as version:
             dictionaries.save(version)
-            version.write_rows("merged_files", wanted, "path string, size bigint, modified bigint")
+            version.write_rows("merged_files", wanted, STAMP_SCHEMA)
 
     before = CategoryDictionaries.load(fitted).entries
     after = CategoryDictionaries.load(outputs.current("dictionaries")).entries

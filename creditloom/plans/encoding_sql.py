@@ -110,3 +110,14 @@ _BIN_INDICATORS = """list_transform(
     lambda bin: (bin IS NOT DISTINCT FROM {0}_bin)::INT) AS {0}_bin"""
 ONE_HOT_BINS = f"""WITH binned AS MATERIALIZED ({ASSIGNED_BINS})
     SELECT source, loan_id, class_bin, {each(_BIN_INDICATORS, _BINNED[1:])} FROM binned"""
+
+SPARSE_POSITIONS = f"""
+    WITH vocabulary AS (
+        SELECT *, row_number() OVER (ORDER BY column_name, v) - 1 AS place FROM (
+            SELECT DISTINCT column_name, v FROM {cells(TRAINING_LOANS, CATEGORIES, "BIGINT")}
+            WHERE v IS NOT NULL)),
+    {each("{0}s AS (FROM vocabulary WHERE column_name = '{0}')", CATEGORIES)}
+    SELECT source, loan_id, (SELECT count(*) FROM vocabulary) AS width,
+        list_filter([{each("{0}s.place", CATEGORIES)}], lambda p: p >= 0) AS positions,
+        {each("coalesce({0}s.v, (SELECT min(v) FROM {0}s)) AS {0}", CATEGORIES)}
+    FROM {ALL_LOANS} loan {each("LEFT JOIN {0}s ON {0}s.v = loan.{0}", CATEGORIES, " ")}"""
