@@ -23,25 +23,29 @@ REJECTED_SCHEMA = ddl(REJECTED_TYPES)
 ROUTED_TYPES = {**REJECTED_TYPES, **LOAN_TYPES, "issue_date": "date", "destination": "string"}
 QUARANTINE = "quarantine"
 HEADER_SCHEMA = "file string, field_count int, positions array<int>"
+DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # Two sources may use the same file name.
 _FILE = "concat(source, '/', file_name) AS file"
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _UNREADABLE_HEADER = -1
 _HEADER_BYTES = 64 + 4 * len(LOAN_TYPES)
 
 
+def count_quotes(line: str) -> str:
+    """The number of double quotes in a line."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"', '')))"""
+
+
 def split_fields(line: str) -> str:
     """The fields of a line without their quoting, or null if a quote is left open."""
-    quotes = f"""(octet_length({line}) - octet_length(replace({line}, '"', '')))"""
     fields = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1)"
     inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
     unquoted = f"""IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field)"""
     return (
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1) """
-        f"WHEN {quotes} % 2 = 0 THEN transform({fields}, field -> {unquoted}) END"
+        f"WHEN {count_quotes(line)} % 2 = 0 THEN transform({fields}, field -> {unquoted}) END"
     )
 
 
@@ -139,7 +143,7 @@ def all_lines(accepted: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
 def _typed(text: str, kind: str) -> str:
     if kind == "string":
         return f"IF({text} = '', NULL, {text})"
-    pattern = _DECIMAL if kind == "double" else _INTEGER
+    pattern = DECIMAL if kind == "double" else _INTEGER
     return f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS {kind}), NULL)"
 
 

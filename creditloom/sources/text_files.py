@@ -19,7 +19,8 @@ def numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Each line's `path`, its file's `modified` time, its `line_no` from 1 and its `line_text`.
 
     Lines are counted where they are read, and the splits of a file exchange only their counts. A
-    carriage return at the end of a line and a byte-order mark at the start of a file are taken off.
+    byte-order mark at the start of a file is taken off, and a carriage return at the end of a line
+    goes to the column `ending`.
     """
     text = spark.read.text(list(map(as_literal_path, paths)), lineSep="\n")
     lines = checkpointed(
@@ -38,7 +39,8 @@ def numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         "url_decode(replace(split.path, '+', '%2B')) AS path",
         "modified",
         "serial + shift AS line_no",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS unended",
+        r"IF(endswith(value, '\r'), '\r', '') AS ending",
+        "IF(ending = '', value, left(value, length(value) - 1)) AS unended",
         r"substr(unended, 1 + int(line_no = 1 AND startswith(value, '\ufeff'))) AS line_text",
     )
     return numbered.drop("unended")
