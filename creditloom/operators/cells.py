@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,13 @@ _LANE_ENTRY_BYTES = 128
 
 @dataclass(frozen=True)
 class Cells:
-    """The levels of a tree over `rows` points, few of which may share a vector."""
+    """The levels of a tree over `rows` points, few of which may share a vector.
+
+    A tree with a `seed` draws its cuts at random, and one without takes the best.
+    """
 
     rows: int
+    seed: int | None = None
 
     @property
     def depth(self) -> int:
@@ -50,11 +55,12 @@ class Cells:
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the bottom `cell` of stored points, each with an `id` and a `vector`."""
         located = with_expressions(points, {"cell": "''"})
+        move_down = partial(_move_down, self.seed)
         for level in range(self.depth):
             located = checkpointed(located) if level else located
             rate = SAMPLE_PER_CELL / self._cell_rows(level + 1)
             sample = located.where(chance_draw(["id"], rate, seed=level))
-            located = self.meet(located, sample, level, _move_down, located.schema.toDDL())
+            located = self.meet(located, sample, level, move_down, located.schema.toDDL())
         return located
 
     def in_reach(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -115,16 +121,17 @@ class Cells:
         return meetings.applyInArrow(on_lane, schema)
 
 
-def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
+def _move_down(seed: int | None, points: pa.Table, sample: pa.Table) -> pa.Table:
     """Cut a cell's sample in two until every part is small, and let the points follow."""
     vectors, parent = to_matrix(points["vector"]), points["cell"][0].as_py()
     sampled = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else vectors[:0]
+    rng = None if seed is None else np.random.default_rng([seed, *parent.encode()])
     child_of, names = np.zeros(len(vectors), np.int64), []
     pending = [(sampled, np.arange(len(vectors)))]
     while pending:
         part, rows = pending.pop()
         if len(part) > SAMPLE_PER_CELL:
-            axis, cut = _choose_cut(part)
+            axis, cut = _choose_cut(part, rng)
             above, rows_above = part[:, axis] > cut, vectors[rows, axis] > cut
             if 0 < above.sum() < len(part):
                 pending += [(part[above], rows[rows_above]), (part[~above], rows[~rows_above])]
@@ -135,30 +142,40 @@ def _move_down(points: pa.Table, sample: pa.Table) -> pa.Table:
     return points.set_column(points.column_names.index("cell"), "cell", cells)
 
 
-def _choose_cut(part: np.ndarray) -> tuple[int, float]:
-    """The axis whose cut at its mean moves the halves furthest apart, over all axes together.
+def _choose_cut(part: np.ndarray, rng: np.random.Generator | None) -> tuple[int, float]:
+    """An axis and its mean. With `rng` the axis is drawn, the widely spread ones more often.
 
-    Cutting one indicator of a one-hot block thus gets credit for the others that it parts too. The
-    extremes are pulled in first, which leaves several points on either side. A point alone in its
-    cell would find no neighbour there to limit its search.
+    The extremes are pulled in first, which leaves several points on either side. A point alone in
+    its cell would find no neighbour there to limit its search.
     """
     fewest = max(SAMPLE_PER_CELL // 8, 1)
     ordered = np.sort(part, axis=0)
     trimmed = part.clip(ordered[fewest - 1], ordered[-fewest])
-    means = trimmed.mean(axis=0)
-    above = (trimmed > means).astype(np.float64)
-    separation = np.square(above.T @ (trimmed - means)).sum(axis=1)
-    balance = above.var(axis=0)
-    axis = np.divide(separation, balance, out=np.zeros_like(balance), where=balance > 0).argmax()
+    means, spreads = trimmed.mean(axis=0), trimmed.var(axis=0)
+    if rng is None or not spreads.any():
+        axis = _most_separating_axis(trimmed - means)
+    else:
+        odds = np.square(spreads / spreads.max())
+        axis = rng.choice(len(odds), p=odds / odds.sum())
     return axis, means[axis]
 
 
-def within_reach(
+def _most_separating_axis(centred: np.ndarray) -> int:
+    """The axis whose cut moves the halves furthest apart, over all axes together.
+
+    Cutting one indicator of a one-hot block thus gets credit for the others that it parts too.
+    """
+    above = (centred > 0).astype(np.float64)
+    separation, balance = np.square(above.T @ centred).sum(axis=1), above.var(axis=0)
+    return np.divide(separation, balance, out=np.zeros_like(balance), where=balance > 0).argmax()
+
+
+def room_beside(
     vectors: np.ndarray, reach: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
-    """Whether each vector is at most its `reach` away from the box between `low` and `high`."""
+    """What is left of each vector's squared `reach` at a box; negative if that is out of reach."""
     gaps = vectors - vectors.clip(low, high)
-    return np.einsum("ij,ij->i", gaps, gaps) <= np.square(reach) * (1 + 1e-9)
+    return np.square(reach) * (1 + 1e-9) - np.einsum("ij,ij->i", gaps, gaps)
 
 
 def party_of(cell: str) -> str:
@@ -178,7 +195,7 @@ def _list_children(visitors: pa.Table, sides: pa.Table) -> pa.Table:
     while pending:
         start, stop, near = pending.pop()
         box = lows[start:stop].min(axis=0), highs[start:stop].max(axis=0)
-        near = near[within_reach(vectors[near], reach[near], *box)]
+        near = near[room_beside(vectors[near], reach[near], *box) >= 0]
         if stop - start == 1:
             reached[near, start] = True
         elif near.size:

@@ -1,51 +1,30 @@
-"""The k nearest neighbours of every point, by Euclidean distance, without joining all pairs.
-
-Points are first searched within their own compact cell. The k-th distance found there bounds
-where a better neighbour can be, so a point then visits only the cells within that distance.
-Cells travel as packed blocks, not as a row per visit: a few neighbouring ones form a party, and
-two parties meet in one task if any of their points visit each other.
-"""
+"""The k nearest neighbours of every point, by Euclidean distance, without joining all pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.sqltext import literal
-from creditloom.operators.cells import Cells, party_of, within_reach
+from creditloom.operators.exact_search import exact_candidates
+from creditloom.operators.forest_search import forest_candidates, ranked
 from creditloom.operators.frames import aggregate
 from creditloom.operators.lookup import lookup
-from creditloom.operators.matrices import to_lists, to_matrix, to_packed
 from creditloom.session import checkpointed
 
 NEIGHBOURS = 5
 
-# The part of its current k-th distance within which a point visits other cells. Beyond half of
-# it, a cell overlaps only a thin cap of the ball in which better neighbours lie.
-EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.5
-
-_SCREENED_ROWS = 256
+# The share of the found neighbours that have to be among the true ones.
+EXACT = 1.0
+APPROXIMATE = 0.93
 
-_PAIR_SCHEMA = "id bigint, neighbour_id bigint, distance double"
-_HOME_SCHEMA = """id bigint, cell string, vector binary, radius double,
-    neighbour_id array<bigint>, distance array<double>, low array<double>, high array<double>,
-    block binary"""
 
-
-def nearest_neighbours(
-    points: DataFrame, k: int = NEIGHBOURS, reach: float = EXACT_REACH
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int = NEIGHBOURS, recall: float = EXACT) -> DataFrame:
     """For points with a unique `id` and a `vector` without nulls, the k nearest other points.
 
     Returns `id`, `neighbour_rank` from 1, `neighbour_id` and the true `distance`, with ties going
-    to the lower id. With a `reach` below 1 the search is approximate: it still finds k neighbours,
-    none further than the true k-th distance divided by `reach`.
+    to the lower id. The exact search costs more per point as the points grow in number. With a
+    `recall` below 1, a forest of random trees still finds k neighbours each, at a nearly constant
+    cost per point, and that share of them is no further than the true k-th.
     """
     points = points.selectExpr(
         "id", "vector", "struct(xxhash64(vector), xxhash64(1, vector)) AS fingerprint"
@@ -56,40 +35,13 @@ def nearest_neighbours(
     sites = checkpointed(points.withColumn("copy_rank", copy_rank).where(f"copy_rank <= {k + 1}"))
     count, crowds = sites.selectExpr("count(1)", f"count_if(copy_rank > {k})").first()
 
-    pairs = _search(sites.select("id", "vector"), Cells(count), k, reach)
+    if recall < EXACT:
+        pairs = forest_candidates(sites.select("id", "vector"), count, k, recall)
+    else:
+        pairs = exact_candidates(sites.select("id", "vector"), count, k)
     if crowds:
         pairs = pairs.union(_pair_surplus_copies(points, sites, crowds, k))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = pairs.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
-    return ranked.where(f"neighbour_rank <= {k}")
-
-
-def _search(sites: DataFrame, cells: Cells, k: int, reach: float) -> DataFrame:
-    """Candidate pairs: the k best of each point's own cell and of each cell it visits."""
-    by_cell = cells.locate(sites).groupBy("cell")
-    home = checkpointed(by_cell.applyInArrow(lambda cell: _search_home(cell, k), _HOME_SCHEMA))
-    pairs = home.selectExpr("id", "inline(arrays_zip(neighbour_id, distance))")
-    if not cells.depth:
-        return pairs
-
-    visitors = home.selectExpr(
-        "id", "vector", "radius", f"radius * {literal(reach)} AS reach", "cell AS own_cell"
-    )
-    visits = cells.in_reach(visitors, boxes=home).where("cell != own_cell")
-    attendance = (
-        visits.selectExpr("array(cell, own_cell) AS ends")
-        .distinct()
-        .selectExpr(
-            f"array_sort(transform(ends, name -> {party_of('name')})) AS meeting",
-            "explode(ends) AS cell",
-        )
-        .distinct()
-    )
-    blocks = home.where("block IS NOT NULL").selectExpr(
-        "cell", f"{party_of('cell')} AS party", "size(low) AS width", "block"
-    )
-    meetings = blocks.join(attendance, "cell").groupBy("meeting")
-    return pairs.union(meetings.applyInArrow(lambda met: _search_away(met, k, reach), _PAIR_SCHEMA))
+    return ranked(pairs, k)
 
 
 def _pair_surplus_copies(points: DataFrame, sites: DataFrame, crowds: int, k: int) -> DataFrame:
@@ -100,125 +52,3 @@ def _pair_surplus_copies(points: DataFrame, sites: DataFrame, crowds: int, k: in
     return matched.where(f"id > get(twins, {k})").selectExpr(
         "id", f"explode(slice(twins, 1, {k})) AS neighbour_id", "0D AS distance"
     )
-
-
-@dataclass(frozen=True)
-class _Points:
-    """Points, each with the `radius` beyond which it has no use for a neighbour."""
-
-    ids: np.ndarray
-    radius: np.ndarray
-    vectors: np.ndarray
-
-    def take(self, rows: np.ndarray) -> _Points:
-        return _Points(self.ids[rows], self.radius[rows], self.vectors[rows])
-
-    def pack(self) -> bytes:
-        """Axis after axis, so that the long runs of equal indicators compress in a shuffle."""
-        return np.vstack([self.ids.view(np.float64), self.radius, self.vectors.T]).tobytes()
-
-    @classmethod
-    def unpack(cls, block: bytes, width: int) -> _Points:
-        columns = np.frombuffer(block).reshape(2 + width, -1)
-        return cls(columns[0].view(np.int64), columns[1].copy(), columns[2:].T.copy())
-
-
-def _search_home(cell: pa.Table, k: int) -> pa.Table:
-    """Each point's best neighbours in its cell, and its `radius`. Row one has the box and block."""
-    vectors = to_matrix(cell["vector"])
-    points = _Points(cell["id"].to_numpy(), np.full(len(cell), np.inf), vectors)
-    rows, neighbours, distances = _closest(points, points, k)
-    found = _tighten(points.radius, rows, distances, k)
-    box_lengths = (np.arange(len(cell)) == 0) * vectors.shape[1]
-    return pa.table(
-        {
-            "id": cell["id"],
-            "cell": cell["cell"],
-            "vector": to_packed(vectors),
-            "radius": points.radius,
-            "neighbour_id": to_lists(neighbours, found),
-            "distance": to_lists(distances, found),
-            "low": to_lists(vectors.min(axis=0), box_lengths),
-            "high": to_lists(vectors.max(axis=0), box_lengths),
-            "block": [points.pack(), *[None] * (len(cell) - 1)],
-        }
-    )
-
-
-def _search_away(meeting: pa.Table, k: int, reach: float) -> pa.Table:
-    """At most k candidates per point from the other party's cells, or within a single party."""
-    parties, widths, blocks = (meeting[name].to_pylist() for name in ("party", "width", "block"))
-    cells = list(map(_Points.unpack, blocks, widths))
-    boxes = [(cell.vectors.min(axis=0), cell.vectors.max(axis=0)) for cell in cells]
-    results = []
-    for points, party in zip(cells, parties):
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        furthest = reach * points.radius
-        for hosts, host_party, box in zip(cells, parties, boxes):
-            if hosts is points or (host_party == party and len(set(parties)) > 1):
-                continue
-            limits = np.minimum(furthest, points.radius)
-            if (visitors := np.flatnonzero(within_reach(points.vectors, limits, *box))).size:
-                rows, *found = _closest(points.take(visitors), hosts, k)
-                best = _best(*map(np.concatenate, zip(best, (visitors[rows], *found))), k)
-                _tighten(points.radius, best[0], best[2], k)
-        results.append((points.ids[best[0]], *best[1:]))
-    return pa.table(list(map(np.concatenate, zip(*results))), ["id", "neighbour_id", "distance"])
-
-
-def _closest(points: _Points, hosts: _Points, k: int) -> tuple[np.ndarray, ...]:
-    """(row, neighbour id, distance) of the k closest hosts within each point's radius, by row.
-
-    What passes the screen is measured exactly, so equal vectors are at 0 and ties are true ties.
-    """
-    found = []
-    for rows, columns in _screen(points.vectors, points.radius, hosts.vectors, keep=k + 1):
-        others = points.ids[rows] != hosts.ids[columns]
-        rows, columns = rows[others], columns[others]
-        distances = np.sqrt(np.square(points.vectors[rows] - hosts.vectors[columns]).sum(axis=1))
-        found.append(_best(rows, hosts.ids[columns], distances, k))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _best(rows: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> tuple:
-    """The k closest candidates of each row, ordered by row and distance."""
-    order = np.lexsort((ids, distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
-    return rows[best], ids[best], distances[best]
-
-
-def _tighten(radius: np.ndarray, rows: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-    """Lower the radius of the rows that have k `_best` candidates, and count each row's."""
-    found = np.bincount(rows, minlength=len(radius))
-    full = found == k
-    radius[full] = np.minimum(radius[full], distances[found.cumsum()[full] - 1])
-    return found
-
-
-def _screen(
-    vectors: np.ndarray, radius: np.ndarray, hosts: np.ndarray, keep: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In chunks, (row, host) pairs that include each row's `keep` closest within its radius.
-
-    Distances come from a single-precision matrix product, with a margin that covers its error.
-    """
-    centre = hosts.mean(axis=0)
-    left, right = vectors - centre, hosts - centre
-    unit = max(np.abs(left).max(), np.abs(right).max()) or 1.0
-    left, right = left / unit, right / unit
-    left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
-    margin = (hosts.shape[1] + 8) * 2.0**-22 * (left_norms + 2 * right_norms.max()) + 1e-30
-    limits = (np.square(radius / unit) - left_norms + margin).clip(max=1e30).astype(np.float32)
-    # The product of these two is the squared distance less the left vector's squared norm.
-    left = np.column_stack([left, np.ones(len(left))]).astype(np.float32)
-    right = np.vstack([-2 * right.T, right_norms]).astype(np.float32)
-
-    for start in range(0, len(vectors), _SCREENED_ROWS):
-        chunk = slice(start, start + _SCREENED_ROWS)
-        rough = left[chunk] @ right
-        passed = rough <= limits[chunk, None]
-        if np.count_nonzero(passed) > 4 * keep * len(rough):
-            last_kept = np.partition(rough, keep - 1, axis=1)[:, keep - 1]
-            passed &= rough <= (last_kept + margin[chunk].astype(np.float32))[:, None]
-        rows, columns = np.divmod(np.flatnonzero(passed), len(hosts))
-        yield start + rows, columns

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.operators import cells, lookup, matrices, ranking, sampling
+from creditloom.operators import cells, code_index, lookup, matrices, membership, ranking, sampling
 from creditloom.session import build_session
+from creditloom.sources import buckets
 from creditloom.sources.storage import Outputs
 from tests.odd_tables import degenerate_rows, odd_rows, write_data_folder
 
@@ -78,6 +79,9 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 8)
     monkeypatch.setattr(cells, "LANE_ROWS", 50)
     monkeypatch.setattr(cells, "PARTY_CELLS", 3)
+    monkeypatch.setattr(code_index, "LEAF_ROWS", 2)
+    monkeypatch.setattr(membership, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 25)
 
 
 @pytest.fixture

@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 
 from creditloom.functions.sqltext import array_of
-from creditloom.operators import cells
+from creditloom.operators import cells, forest_search, point_blocks
 from creditloom.operators.cells import Cells
 from creditloom.operators.frames import aggregate
-from creditloom.operators.neighbours import nearest_neighbours
+from creditloom.operators.neighbours import APPROXIMATE, nearest_neighbours
 from creditloom.operators.oversampling import oversample
 from creditloom.plans import balancing
 from creditloom.plans.feature_tables_sql import FILLED_TRAINING_ROWS
@@ -22,6 +22,11 @@ CLOUDS = {
     "lattice of ties": RNG.integers(0, 3, (400, 5)).astype(float),
     "a third are copies": np.vstack([np.ones((130, 3)), RNG.normal(size=(270, 3))]),
     "tight beside an outlier": np.vstack([1e6 + RNG.random((150, 3)) * 1e-6, [[-1e9, 0, 0]]]),
+    "categories with gaps": np.hstack(
+        [np.eye(n + 1, n)[RNG.integers(n + 1, size=400)] for n in (2, 5, 9)]
+        + [RNG.random((400, 2))]
+    ),
+    "categories alone": np.hstack([np.eye(n)[RNG.integers(n, size=400)] for n in (3, 4, 9)]),
     "all equal": np.zeros((40, 2)),
     "fewer than six": RNG.normal(size=(3, 2)),
 }
@@ -63,28 +68,62 @@ def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     assert visits.count() / tree.rows < boxes.count() / 30
 
 
-def test_most_pairs_of_filled_loans_are_never_compared(spark, medium_dir, monkeypatch):
-    # 60,000 loans with 95 features, recombined from the measures and blocks of defaulted ones.
+@pytest.fixture(scope="module")
+def filled_vectors(medium_dir):
+    """60,000 loans with 95 features, recombined from the measures and blocks of defaulted ones."""
     defaults = f"SELECT features FROM ({FILLED_TRAINING_ROWS}) WHERE is_default = 1 ORDER BY 1"
     filled = np.array(run_sql(defaults, medium_dir)["features"].to_pylist())
     blocks, rng = np.hsplit(filled, [30, 36, 50, 53, 67, 74, 82, 89]), np.random.default_rng(1)
-    vectors = np.hstack([block[rng.integers(len(filled), size=60_000)] for block in blocks])
+    return np.hstack([block[rng.integers(len(filled), size=60_000)] for block in blocks])
+
+
+def sampled_distances(spark, vectors, **settings):
+    """For 200 of the points, the five distances that the search finds and the five true ones."""
     ids, points = as_points(spark, vectors)
-    in_reach, compared = Cells.in_reach, []
-
-    def counting_pairs(tree, visitors, boxes):
-        visits, sizes = in_reach(tree, visitors, boxes), aggregate(boxes, ["cell"], n="count(1)")
-        compared.append((*values_of(visits.join(sizes, "cell"), "sum(n)"), sizes.count()))
-        return visits
-
-    monkeypatch.setattr(cells, "CELL_ROWS", 256)
-    monkeypatch.setattr(Cells, "in_reach", counting_pairs)
-    fifth = to_pandas(nearest_neighbours(points).where("neighbour_rank = 5")).set_index("id")
-    ((pairs, cell_count),) = compared
-    assert cell_count >= 100 and pairs < len(vectors) ** 2 / 2
-    for row in range(0, len(vectors), 2_000):
-        distances = np.linalg.norm(vectors - vectors[row], axis=1)
-        assert fifth.distance[ids[row]] == pytest.approx(np.sort(distances)[5], rel=1e-12)
+    found = nearest_neighbours(points, **settings).toArrow().sort_by("neighbour_rank").to_pandas()
+    assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(ids, 5)
+    rows = range(0, len(vectors), len(vectors) // 200)
+    true = [np.sort(np.linalg.norm(vectors - vectors[row], axis=1))[1:6] for row in rows]
+    return np.array([found.distance[found.id == ids[row]] for row in rows]), np.array(true)
+
+
+def test_most_pairs_of_filled_loans_are_never_compared(spark, filled_vectors, monkeypatch):
+    passing, compared = point_blocks._Screen.passing, spark.sparkContext.accumulator(0)
+
+    def counting_pairs(screen, visitors, hosts, keep):
+        compared.add(len(visitors) * len(hosts))
+        return passing(screen, visitors, hosts, keep)
+
+    monkeypatch.setattr(point_blocks._Screen, "passing", counting_pairs)
+    np.testing.assert_allclose(*sampled_distances(spark, filled_vectors), rtol=1e-12)
+    assert 0 < compared.value < len(filled_vectors) ** 2 / 5
+
+
+def test_the_forest_grows_until_it_has_the_wanted_recall(spark, filled_vectors, monkeypatch):
+    locate, trees = Cells.locate, []
+    monkeypatch.setattr(cells, "CELL_ROWS", 1_024)
+    monkeypatch.setattr(forest_search, "TREES_PER_PASS", 2)
+    monkeypatch.setattr(forest_search, "exact_candidates", pytest.fail)
+    monkeypatch.setattr(Cells, "locate", lambda tree, rows: trees.append(1) or locate(tree, rows))
+    found, true = sampled_distances(spark, filled_vectors[:30_000], recall=APPROXIMATE)
+    assert (found >= true - 1e-12).all()
+    assert (found <= true[:, -1:] + 1e-12).mean() >= 0.9 and 2 < len(trees) <= 8
+
+
+@pytest.mark.parametrize("cloud", ["a third are copies", "all equal", "fewer than six"])
+def test_the_forest_gives_every_point_of_an_odd_cloud_its_neighbours(spark, monkeypatch, cloud):
+    monkeypatch.setattr(cells, "CELL_ROWS", 128)
+    ids, points = as_points(spark, CLOUDS[cloud])
+    found = to_pandas(nearest_neighbours(points, recall=APPROXIMATE))
+    assert len(found) == len(ids) * min(len(ids) - 1, 5)
+    assert (found.distance <= found.id.map(fifth_distances(ids, CLOUDS[cloud]))).mean() >= 0.9
+
+
+def test_a_forest_that_falls_short_gives_way_to_the_exact_search(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(forest_search, "MAX_TREES", 1)
+    ids, points = as_points(spark, CLOUDS["smooth"])
+    found = nearest_neighbours(points, recall=APPROXIMATE)
+    assert_same_rows(found, brute_force_neighbours(ids, CLOUDS["smooth"]))
 
 
 def test_outliers_get_no_cell_of_their_own(spark, monkeypatch):
