@@ -66,6 +66,12 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(ranked, by, **_THRESHOLD_METRICS, auc=_AUC)
 
 
+def with_best(traced: DataFrame, step: str) -> DataFrame:
+    """Mark as `best` the earliest `step` with the highest `auc`, among one row per step."""
+    first = f"row_number() OVER (ORDER BY auc DESC, {step}) = 1"
+    return traced.selectExpr("*", f"auc IS NOT NULL AND {first} AS best")
+
+
 def approximate_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact class counts and an `auc` within 0.003 per group, without ranking the scores.
 

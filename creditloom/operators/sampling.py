@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from creditloom.functions.numeric import keyed_hash, keyed_uniform
 from creditloom.functions.sqltext import literal
 from creditloom.operators.frames import aggregate, with_expressions
 from creditloom.operators.lookup import ID_BYTES, fits_broadcast
-from creditloom.session import checkpointed, shuffle_partitions
+from creditloom.session import checkpointed, for_each, shuffle_partitions
 
 # What identifies a row of a loan table after `number_copies`.
 ROW_KEYS = ("loan_id", "copy_no")
@@ -56,6 +57,25 @@ def exact_draw(rows: DataFrame, keys: Sequence[str], size: Callable[[int], int],
     return f"({ticket} < {last.ticket} OR {tied})"
 
 
+def stratified_folds(
+    rows: DataFrame, keys: Sequence[str], strata: Sequence[str], folds: int, seed: int
+) -> str:
+    """SQL for a uniformly drawn fold from 1; null for a row in none of the `strata`.
+
+    Within each stratum, a condition, the folds' sizes differ by at most one. They lie between the
+    cut-offs of nested exact draws, so no row is sorted or shuffled.
+    """
+
+    def first_folds(cut: tuple[str, int]) -> str:
+        stratum, fold = cut
+        return exact_draw(rows.where(stratum), keys, lambda count: count * fold // folds, seed)
+
+    drawn = for_each(rows.sparkSession, list(product(strata, range(1, folds))), first_folds)
+    cases = [f"WHEN ({stratum}) AND {it} THEN {fold}" for (stratum, fold), it in drawn.items()]
+    cases += [f"WHEN {stratum} THEN {folds}" for stratum in strata]
+    return f"(CASE {' '.join(cases)} END)"
+
+
 def repeat_rows(rows: DataFrame, times: str, most: int, counter: str) -> DataFrame:
     """Repeat each row as often as the column `times` says, and number the repeats from 0.
 
