@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -22,18 +22,26 @@ from creditloom.operators.frames import with_expressions
 
 ROUNDS = 10
 
-# The 73,049 days from 1900 to 2099 are 17 times 4,297.
-FIRST_DAY, LAST_DAY, DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
+# A list that stands for no value is permuted again. So many misses in a row have a chance of 1e-48.
+MAX_WALK = 32
 
-# The first layout that makes a real day of a date counts, so 03/04/2020 lies in March.
+FIRST_YEAR, YEARS = 1900, 200
+
+# The first layout that makes a real day of a date counts, so 03/04/2020 lies in March. A tilde
+# stands for the ending of an ordinal number.
 DATE_LAYOUTS = (
-    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"),
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy"),
+    *("MM/dd/yyyy", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy"),
     *("yyyy/M/d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy"),
     *("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"),
+    *("MMMM d~, yyyy", "d~ MMMM yyyy"),
 )
 MONTHS = """January February March April May June
     July August September October November December""".split()
 
+# As many as the domain name system allows.
+DOMAIN_LABELS = 127
+
 # The countries of the IBAN registry, by the length of their numbers.
 IBAN_COUNTRIES = {
     15: "NO",
@@ -56,17 +64,21 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
-_START = "(?=[0-9A-Z+(])(?<![0-9A-Za-z])(?<![0-9][.])"
+_START = "(?<![0-9A-Za-z])(?=[0-9A-Z+(]|[a-z]{1,4}+[0-9:])(?<![0-9][.])"
 _END = "(?![0-9A-Za-z]|[.][0-9])"
 
+# Four digits that are not the year of a date.
+_GROUP = "[0-9]{4}(?![/-][0-9]{1,2}[/-][0-9])"
+
 
 @dataclass(frozen=True)
 class Format:
     """How one layout of personal data is found, read and written, as SQL over the matched `value`.
 
-    `radices` may use the list of `digits`, and `written` the `permuted` list as well. Layouts of
-    one `kind` share a permutation, so a value stays linked however it is written. `opening` says
-    where a value may start; neighbouring formats with the same one test it once.
+    `radices` may use the list of `digits`, and `written` the `permuted` list as well, which is
+    permuted again until it `exists`. Layouts of one `kind` share a permutation, so a value stays
+    linked however it is written. `opening` says where a value may start; neighbouring formats with
+    the same one test it once.
     """
 
     kind: str
@@ -75,6 +87,7 @@ class Format:
     digits: str
     radices: str
     written: str
+    exists: str = "true"
     opening: str = _START
 
 
@@ -88,10 +101,11 @@ def _numbers(text: str, pattern: str = "[0-9]") -> str:
 
 
 def _refilled(text: str, symbols: str, numbers: str, symbol: str = "string(number)") -> str:
-    """`text` with its n-th character `old` among `symbols` rewritten by the n-th `number`."""
-    number = f"{numbers}[regexp_count(left({text}, place), '{symbols}')]"
-    rewritten = f"IF(old RLIKE '{symbols}', {_let('number', number, symbol)}, old)"
-    return f"array_join(transform(split({text}, ''), (old, place) -> {rewritten}), '')"
+    """`text` with its n-th match `old` of `symbols` rewritten by the n-th `number`."""
+    olds = f"regexp_extract_all({text}, '{symbols}', 0)"
+    news = f"zip_with({olds}, {numbers}, (old, number) -> {symbol})"
+    joined = f"zip_with(split({text}, '{symbols}'), {news}, (kept, new) -> kept || nvl(new, ''))"
+    return f"array_join({joined}, '')"
 
 
 def _luhn_sum(digits: str) -> str:
@@ -107,7 +121,7 @@ def _modulo_97(text: str) -> str:
 
 def _email() -> Format:
     """Letters and digits up to the top-level domain change; case and punctuation stay."""
-    name, label = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
+    name, label = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]++"
     ending = "substring_index(value, '.', -1)"
     body = f"left(value, length(value) - length({ending}))"
     symbols = f"regexp_extract_all({body}, '[0-9A-Za-z]', 0)"
@@ -115,7 +129,7 @@ def _email() -> Format:
     changed = _refilled(body, "[0-9A-Za-z]", "permuted", f"chr(number + {zero})")
     return Format(
         "email",
-        rf"{name}{{1,64}}+@(?:{label}[.]){{1,8}}\p{{L}}{{2,24}}+",
+        rf"{name}++@(?:{label}[.]){{1,{DOMAIN_LABELS}}}\p{{L}}{{2,}}+",
         valid=f"size({symbols}) > 0",
         digits=f"transform({symbols}, old -> ascii(old) - {zero})",
         radices=f"transform({symbols}, old -> IF(old < 'A', 10, 26))",
@@ -131,9 +145,11 @@ def _iban() -> Format:
         f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
         for length, countries in IBAN_COUNTRIES.items()
     )
+    # In lower case, digits have to follow soon, or any words after "no12" would be a candidate.
+    opening = "(?=[A-Z]{2}[0-9]|[a-z]{2}[0-9]{2}(?: ?[0-9a-z]){4} ?[0-9])"
     return Format(
         "iban",
-        f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_length)}){_END}",
+        f"{opening}(?i:{'|'.join(by_length)}){_END}",
         valid=f"{_modulo_97('substr(value, 5) || left(value, 4)')} = 1",
         digits=_numbers("substr(value, 5)"),
         radices="array_repeat(10, size(digits))",
@@ -147,7 +163,7 @@ def _iban() -> Format:
 
 def _card() -> Format:
     """The network's leading digit stays, and the Luhn check digit is worked out anew."""
-    grouped = "[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+    grouped = "(?:[0-9]{4}[ -]){3}" + _GROUP + "|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
     payload = "array(int(left(value, 1))) || permuted"
     complete = f"{payload} || array(pmod(-{_luhn_sum(f'{payload} || array(0)')}, 10))"
     return Format(
@@ -160,22 +176,25 @@ def _card() -> Format:
     )
 
 
-def _card_among_five_groups(start: int) -> Format:
-    """A grouped card number with a year or another four digits beside it, which stay."""
-    card, length = _card(), len("0000 0000 0000 0000")
+def _run_of_groups() -> Format:
+    """More groups of four digits than a card has. It is no value, but `_parts` finds some in it."""
+    further = f"(?:[ -]{_GROUP}{_END}){{4,}}+"
+    return replace(_card(), pattern="[0-9]{4}" + further, valid="false", written="value")
 
-    def of_card(sql: str) -> str:
-        return _let("value", f"substr(value, {start + 1}, {length})", sql)
 
-    written = of_card(card.written)
-    return Format(
-        card.kind,
-        f"[0-9]{{4}}(?:[ -][0-9]{{4}}){{4}}(?![/-][0-9]| [0-9]{{4}}){_END}",
-        valid=of_card(card.valid),
-        digits=of_card(card.digits),
-        radices=card.radices,
-        written=f"left(value, {start}) || {written} || substr(value, {start + length + 1})",
-    )
+def _parts(found: str) -> str:
+    """A match as the list of its parts: itself, or the cards in a run of groups and the rest."""
+    window = " || ' ' || ".join(f"left(groups[place + {step}], 4)" for step in range(4))
+    opens = f"place >= nvl(try_element_at(taken, -1), 0) AND {_let('value', window, _card().valid)}"
+    cuts = f"""aggregate(sequence(0, size(groups) - 4), array(0),
+        (taken, place) -> IF({opens}, taken || array(place, place + 4), taken),
+        taken -> taken || array(size(groups)))"""
+    stretch = "array_join(slice(groups, cuts[n] + 1, cut - cuts[n]), '')"
+    # A stretch ends in the separator before the next one, which becomes a part of its own.
+    parts = f"transform(slice(cuts, 2, size(cuts)), (cut, n) -> split({stretch}, '(?=[ -]$)'))"
+    cut_up = _let("groups", f"split({found}, '(?<=[ -])')", _let("cuts", cuts, f"flatten({parts})"))
+    is_run = f"{found} RLIKE {literal('^' + _run_of_groups().pattern)}"
+    return f"IF({is_run}, {cut_up}, array({found}))"
 
 
 def _social_security_number() -> Format:
@@ -195,7 +214,7 @@ def _social_security_number() -> Format:
 
 def _phone() -> Format:
     """International and North American numbers. The first digit of a country code stays."""
-    american = "(?:[+]1[ .-]?)?(?:[(][0-9]{3}[)] ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+    american = "(?:[+]1[ .-]?)?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     international = "[+][1-9](?:[ .()-]{0,2}[0-9]){7,14}"
     zone = "IF(value LIKE '+%', 2, 0)"
     return Format(
@@ -223,35 +242,71 @@ def _ip_address() -> Format:
     )
 
 
+def _ipv6_address() -> Format:
+    """Each part of an IPv6 address keeps its number of digits, and zeros in front stay."""
+    part, significant = "[0-9A-Fa-f]{1,4}", "[1-9A-Fa-f][0-9A-Fa-f]*"
+    shortened = f"(?::{part}){{0,6}}:(?::{part}){{1,6}}"
+    olds, least = f"regexp_extract_all(value, '{significant}', 0)", "(1 << 4 * length(old) - 4)"
+    new = f"hex(number + {least})"
+    return Format(
+        "ipv6",
+        f"[0-9A-Fa-f]{{4}}(?:(?::{part}){{7}}|{shortened})(?!:[0-9A-Fa-f]){_END}",
+        valid=f"regexp_count(value, '{part}') + int(contains(value, '::')) <= 8",
+        digits=f"transform({olds}, old -> int(conv(old, 16, 10)) - {least})",
+        radices=f"transform({olds}, old -> 15 * {least})",
+        written=_refilled(
+            "value", significant, "permuted", f"IF(value RLIKE '[A-F]', {new}, lower({new}))"
+        ),
+    )
+
+
 def _date(layout: str) -> Format:
-    """A real day from 1900 to 2099 becomes another one; a time of day behind it stays."""
+    """A real day from 1900 to 2099 becomes another one; a time of day behind it stays.
+
+    Days up to the 12th of a month stay among themselves, and so do the later ones. A pseudonym is
+    therefore read in the same order of day and month as its date was.
+    """
+    endings = "(?:st|nd|rd|th)"
     fields = {
         "yyyy": "[0-9]{4}",
         "MMMM": f"(?:{'|'.join(MONTHS)})",
         "MMM": f"(?:{'|'.join(month[:3] for month in MONTHS)})",
         **dict.fromkeys(("MM", "dd"), "[0-9]{2}"),
         **dict.fromkeys(("M", "d"), "[0-9]{1,2}"),
+        "~": endings,
     }
     pattern = "".join(fields.get(part, f"[{part}]") for part in re.findall(r"\w+|.", layout))
-    read = f"try_to_date(value, '{layout}')"
-    day, radix = f"datediff({read}, {FIRST_DAY})", DAY_RADICES[1]
+    day = "permuted[2] + IF(radices[2] = 12, 1, 13)"
+    in_month = f"make_date({FIRST_YEAR} + permuted[0], 1 + permuted[1], {{}})"
+    text, written = "value", f"date_format({in_month.format(day)}, '{layout}')"
+    if "~" in layout:
+        text = f"regexp_replace(value, '(?<=[0-9]){endings}', '~')"
+        ending = f"nvl(get(array(NULL, 'st', 'nd', 'rd'), ({day}) % 30 % 20), 'th')"
+        written = f"replace({written}, '~', {ending})"
+    read = f"try_to_date({text}, '{layout}')"
     return Format(
         "date",
         f"{pattern}(?:{_END}|(?=T[0-9]{{2}}))",
-        valid=f"{read} BETWEEN {FIRST_DAY} AND {LAST_DAY}",
-        digits=f"array(int({day} DIV {radix}), {day} % {radix})",
-        radices=f"array{DAY_RADICES}",
-        written=f"date_format({FIRST_DAY} + (permuted[0] * {radix} + permuted[1]), '{layout}')",
+        valid=f"year({read}) - {FIRST_YEAR} BETWEEN 0 AND {YEARS - 1}",
+        digits=_let(
+            "it",
+            read,
+            f"array(year(it) - {FIRST_YEAR}, month(it) - 1, day(it) - IF(day(it) > 12, 13, 1))",
+        ),
+        radices=f"array({YEARS}, 12, IF(day({read}) > 12, 19, 12))",
+        written=written,
+        exists=f"{day} <= day(last_day({in_month.format(1)}))",
     )
 
 
 FORMATS = (
     _email(),
     _iban(),
-    *map(_card_among_five_groups, (0, 5)),
+    _run_of_groups(),
     _card(),
     _social_security_number(),
     _ip_address(),
+    _ipv6_address(),
     *map(_date, DATE_LAYOUTS),
     _phone(),
 )
@@ -264,10 +319,14 @@ def feistel(digits: str, radices: str, tweak: str) -> str:
     a SHA-256 hash of the other half, which the same hash would undo.
     """
     other = "array_join(cast(filter(state, (d, j) -> (j + turn) % 2 = 1) AS array<string>), ',')"
-    digest = f"sha2(concat_ws(':', {tweak}, string(turn), string(i), {other}), 256)"
-    added = f"int((digit + bigint(conv(left({digest}, 15), 16, 10))) % {radices}[i])"
-    return f"""aggregate(sequence(1, {ROUNDS}), {digits},
-        (state, turn) -> transform(state, (digit, i) -> IF((i + turn) % 2 = 0, {added}, digit)))"""
+    step = "bigint(conv(left(sha2(digest || ':' || string(i), 256), 15), 16, 10))"
+    added = f"IF((i + turn) % 2 = 0, int((digit + {step}) % {radices}[i]), digit)"
+    turned = _let(
+        "digest",
+        f"sha2(concat_ws(':', {tweak}, string(turn), {other}), 256)",
+        f"transform(state, (digit, i) -> {added})",
+    )
+    return f"aggregate(sequence(1, {ROUNDS}), {digits}, (state, turn) -> {turned})"
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -275,23 +334,27 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     Values that fail their format's checks, such as a card number with a wrong check digit, stay as
     they are. Only dates with a month's name or without leading zeros may change in length. Whoever
-    has `key` can undo the pseudonyms, and its hash shows in query plans, so keep those private too.
+    has `key` can undo the pseudonyms. It reaches the tasks as data, so query plans do not show it.
 
     A null text stays null and, like an empty one, has no findings. Each row is handled whole and on
-    its own. Other columns stay, but `findings` is replaced. An empty table gives no rows.
+    its own, however long it is, and of overlapping values the first counts. Other columns stay, but
+    `findings` is replaced. An empty table gives no rows.
     """
-    pattern = literal(_search_pattern(formats))
-    replacement = _replacement(formats, hashlib.sha256(key.encode()).hexdigest())
+    pattern, digest = literal(_search_pattern(formats)), hashlib.sha256(key.encode()).hexdigest()
+    secret = docs.sparkSession.sql("VALUES (:digest)", args={"digest": digest}).scalar()
     # Looking for a digit or an at sign is far cheaper than trying every pattern at every place.
-    values = f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())"
-    replaced = docs.withColumn("findings", F.expr(f"transform({values}, value -> {replacement})"))
+    matches = f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())"
+    parts = f"transform({_parts('found')}, value -> {_replacement(formats, secret='findings')})"
+    replaced = docs.withColumn("findings", secret).withColumn(
+        "findings", F.expr(f"transform({matches}, found -> {parts})")
+    )
     joined = f"""zip_with(split(text, {pattern}), findings,
-        (gap, found) -> gap || coalesce(found.pseudonym, ''))"""
+        (gap, parts) -> gap || nvl(array_join(parts.pseudonym, ''), ''))"""
     return with_expressions(
         replaced,
         {
             "text": f"IF(size(findings) = 0, text, array_join({joined}, ''))",
-            "findings": "filter(findings, found -> found.kind IS NOT NULL)",
+            "findings": "filter(flatten(findings), found -> found.kind IS NOT NULL)",
         },
     )
 
@@ -314,11 +377,13 @@ def _replacement(formats: Sequence[Format], secret: str) -> str:
         f"WHEN IF(value RLIKE {literal(f'^(?:{own.pattern})$')}, {own.valid}, false) THEN {number}"
         for number, own in enumerate(formats)
     )
+    again = feistel("permuted", "radices", f"{secret} || ':' || kind")
+    walk = f"IF(step > 1 AND {by_format(layout.exists for layout in formats)}, permuted, {again})"
     steps = {
         "kind": by_format(literal(layout.kind) for layout in formats),
         "digits": by_format(layout.digits for layout in formats),
         "radices": by_format(layout.radices for layout in formats),
-        "permuted": feistel("digits", "radices", f"'{secret}:' || kind"),
+        "permuted": f"aggregate(sequence(1, {MAX_WALK}), digits, (permuted, step) -> {walk})",
     }
     result = f"named_struct('kind', kind, 'pseudonym', {by_format(own.written for own in formats)})"
     for name, value in reversed(steps.items()):

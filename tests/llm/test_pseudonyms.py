@@ -1,19 +1,23 @@
 """Pseudonyms keep formats and links. All personal data here is made up for the test."""
 
 import re
+from calendar import monthrange
 from datetime import date, datetime, timedelta
-from ipaddress import IPv4Address
+from hashlib import sha256
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 
-from creditloom.llm.pseudonyms import feistel, pseudonymise
+from creditloom.llm.pseudonyms import DATE_LAYOUTS, ROUNDS, feistel, pseudonymise
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import physical_plan, values_of
 
 VALUES = {
     "Jo.Doe+7@mail.example.org": "email",
+    f"{'long.' * 4_000}name@{'a' * 70}.{'b.' * 20}{'x' * 30}": "email",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "gb82 west 1234 5698 7654 32": "iban",
     "MT84MALT011000012345MTLCAST001S": "iban",
     "BE68 5390 0754 7034": "iban",
     "4111 1111 1111 1111": "card",
@@ -23,12 +27,14 @@ VALUES = {
     "123-45-6789": "ssn",
     "192.0.2.55": "ip",
     "2024-02-29": "date",
+    "29-02-2024": "date",
     "2024/02/29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
     "29/02/2024": "date",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "202 555 0143": "phone",
     "+44 20 7946 0958": "phone",
 }
 
@@ -41,6 +47,7 @@ LOOKALIKES = [
     "256.0.2.55 1.2.3.4.5 01.2.3.4",
     "2023-02-29 31.04.2020 1899-12-31",
     "February 30, 2024, 31 Apr 2020, 13/13/2020, May 2020, 2020 2021 2022 2023 2025",
+    "x[1000::2:3:4:5:6:7:8] std::abs 12:30:45 no12 is a house in the long street",
     "version 2.0, +5 points, me@home, @all",
 ]
 
@@ -99,11 +106,80 @@ def test_a_day_stays_linked_in_words_and_without_leading_zeros(spark, pseudonyms
 def test_a_number_beside_a_value_does_not_hide_it(spark, pseudonyms):
     values = ("4111 1111 1111 1111", "BE68 5390 0754 7034", "2024-02-29")
     layouts = ["in 2025 {0}.", "{0} 2025", "{0} {0}", "{0} {2}", "{1} 2025", "{1} {0}"]
+    layouts += ["2020 2021 {0}", "ref 1234 {0} 0427", "2020-{0} 2021 {0} {0} {2}", "{0} " * 3_000]
     found = by_id(pseudonymise(documents(spark, [own.format(*values) for own in layouts]), "key"))
     for number, layout in enumerate(layouts):
         assert found[number].text == layout.format(*map(pseudonyms.get, values))
 
 
+def plain_feistel(values, radices, kind):
+    state, secret = list(values), sha256(b"key").hexdigest()
+    for turn in range(1, ROUNDS + 1):
+        other = ",".join(map(str, state[1 - turn % 2 :: 2]))
+        digest = sha256(f"{secret}:{kind}:{turn}:{other}".encode()).hexdigest()
+        for place in range(turn % 2, len(state), 2):
+            step = int(sha256(f"{digest}:{place}".encode()).hexdigest()[:15], 16)
+            state[place] = (state[place] + step) % radices[place]
+    return state
+
+
+def plain_day(day):
+    first, days = (13, 19) if day.day > 12 else (1, 12)
+    state = [day.year - 1900, day.month - 1, day.day - first]
+    while True:
+        state = plain_feistel(state, (200, 12, days), "date")
+        year, month, day = 1900 + state[0], 1 + state[1], first + state[2]
+        if day <= monthrange(year, month)[1]:
+            return date(year, month, day)
+
+
+def spelt(day, layout):
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(0 if 10 < day.day < 14 else day.day % 10, "th")
+    fields = {"yyyy": "%Y", "MMMM": "%B", "MMM": "%b", "MM": "%m", "dd": "%d", "~": ending}
+    fields |= {"M": str(day.month), "d": str(day.day)}
+    return day.strftime(re.sub(r"\w+|~", lambda field: fields[field[0]], layout))
+
+
+def test_numbers_get_the_pseudonyms_of_a_plain_feistel_network(pseudonyms):
+    def permuted(text, kind):
+        return "".join(map(str, plain_feistel(map(int, text), [10] * len(text), kind)))
+
+    assert digits(pseudonyms["202 555 0143"]) == permuted("2025550143", "phone")
+    assert pseudonyms["4111111111111111"][:-1] == "4" + permuted("1" * 14, "card")
+    assert pseudonyms["GB82WEST12345698765432"][8:] == permuted("12345698765432", "iban")
+
+
+def test_all_days_written_day_first_get_different_pseudonyms(spark):
+    days = spark.range(73_049).selectExpr("date_format(DATE'1900' + int(id), 'dd/MM/yyyy') text")
+    before, after = (set(values_of(own, "text")) for own in (days, pseudonymise(days, "k")))
+    assert before == after and len(after) == 73_049
+
+
+def test_every_layout_writes_the_day_of_the_plain_network(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049, 397)]
+    # A one-digit day or month, or May, would also fit another layout and be written in that.
+    days = [day for day in days if day.month < 10 and day.month != 5 and day.day > 12]
+    texts = ["; ".join(spelt(day, layout) for day in days) for layout in DATE_LAYOUTS]
+    found = by_id(pseudonymise(documents(spark, texts), "key"))
+    for number, layout in enumerate(DATE_LAYOUTS):
+        assert found[number].text.split("; ") == [spelt(plain_day(day), layout) for day in days]
+
+
+def test_an_ipv6_address_stays_linked_however_it_is_shortened(spark):
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    text = f"{address} {address.exploded} {str(address).upper()}"
+    after = pseudonymise(documents(spark, [text]), "key").first().text
+    assert len(after) == len(text) and len({address, *map(IPv6Address, after.split())}) == 2
+
+
+def test_no_plan_shows_the_key(spark, capsys):
+    replaced = pseudonymise(documents(spark, ["123-45-6789"]), "key")
+    replaced.collect()
+    replaced.explain("extended")
+    plans = capsys.readouterr().out + physical_plan(replaced)
+    assert "sha2" in plans and sha256(b"key").hexdigest()[:16] not in plans
+
+
 def test_the_key_decides(spark, pseudonyms):
     docs = documents(spark, ["jo.doe+7@MAIL.example.org"])
     same, other = (pseudonymise(docs, key).first().text.lower() for key in ("key", "it's ${other}"))
