@@ -9,7 +9,6 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ SPACE = 0x20
 # A character spelt in bytes scores this much less than the worst piece.
 FALLBACK_PENALTY = 10.0
 
+# Derived scores are multiples of a power of two, so their sums are exact in any order.
+SCORE_STEPS = 1024
+
 # Words recur, so each distinct word of a chunk is searched once, a lattice of words at a time.
 CHUNK_BYTES = 2 << 20
 LATTICE_BYTES = 128 << 10
@@ -112,9 +114,14 @@ class PieceModel:
 def load_pieces(model_file: str | None = None) -> PieceModel:
     """Read a SentencePiece model with byte fallback; by default the one in `TOKENIZER_DIR`.
 
-    The file's scores are taken as log scores, whatever trained them. Its normalisation rules are
-    not applied, so that decoding gives back the very text.
+    The scores are those of `log_scores`. The file's normalisation rules are not applied, so that
+    decoding gives back the very text.
     """
+    # Only this function needs the optional package.
+    import sentencepiece
+
+    if not model_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a model file, or set TOKENIZER_DIR to find {DEFAULT_MODEL_FILE}")
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = list(range(len(vocabulary)))
@@ -133,9 +140,11 @@ def load_pieces(model_file: str | None = None) -> PieceModel:
         surfaces.append(surface)
     if byte_ids.min() < 0:
         raise ValueError(f"Expected a piece for each of the 256 bytes in {model_file}")
+    scores, ordinary = np.zeros(len(ids)), list(pieces.values())
+    scores[ordinary] = log_scores(np.array(vocabulary.get_score(ordinary)))
     return PieceModel(
         DoubleArrayTrie.build(pieces),
-        np.array(vocabulary.get_score(ids)),
+        scores,
         Texts.of(pa.array(surfaces)),
         byte_ids,
         vocabulary.unk_id(),
@@ -143,6 +152,18 @@ def load_pieces(model_file: str | None = None) -> PieceModel:
     )
 
 
+def log_scores(stored: np.ndarray) -> np.ndarray:
+    """The log probabilities of pieces from the scores in their file.
+
+    A unigram model stores just these. One trained by merging stores whole numbers that only rank
+    the pieces by frequency, and Zipf's law turns those ranks into probabilities.
+    """
+    if (stored % 1).any():
+        return stored
+    odds = 1 / (1 + np.argsort(np.argsort(-stored, kind="stable")))
+    return np.round(np.log(odds / odds.sum()) * SCORE_STEPS) / SCORE_STEPS
+
+
 def encoded(text: Column, model: PieceModel) -> Column:
     """The piece ids of a text behind a whitespace marker; of equal paths, the longer last piece."""
     ids = map_texts(_marked(text), model.encode, "array<int>", CHUNK_BYTES)

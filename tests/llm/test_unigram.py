@@ -2,9 +2,12 @@
 
 import os
 import random
+import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -23,6 +26,10 @@ from creditloom.llm.unigram import (
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
+def model_path():
+    return Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_FILE
+
+
 @pytest.fixture(scope="module")
 def model():
     return load_pieces()
@@ -57,14 +64,32 @@ def test_the_path_is_the_best_of_all_splits(model, piece_ids, texts):
     assert found == [best_split(text, model, piece_ids) for text in texts]
 
 
-def test_the_path_is_the_one_that_the_sentencepiece_library_ranks_first(model):
+def test_the_path_is_the_one_that_the_sentencepiece_library_ranks_first(model, tmp_path):
+    stored, at = bytearray(model_path().read_bytes()), 0
+    merging = sentencepiece.SentencePieceProcessor(model_proto=bytes(stored))
+    for number, score in enumerate(model.scores):
+        name = merging.id_to_piece(number).encode() + b"\x15"
+        at = stored.index(name + struct.pack("<f", merging.get_score(number)), at) + len(name)
+        struct.pack_into("<f", stored, at, score)
     # A later field of a model file overrides an earlier one. These bytes set the type to unigram.
-    stored = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_FILE).read_bytes()
-    library = sentencepiece.SentencePieceProcessor(model_proto=stored + b"\x12\x02\x18\x01")
+    (tmp_path / "unigram.model").write_bytes(stored + b"\x12\x02\x18\x01")
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+    assert list(load_pieces(str(tmp_path / "unigram.model")).scores) == list(model.scores)
+
     rng = random.Random(2)
     texts = [prose(rng, 5, "etaoinshré.") for _ in range(500)]
     found = model.encode(Texts.of(pa.array([f" {text}" for text in texts])))
-    assert found.to_pylist() == [library.nbest_encode_as_ids(text, 2)[0] for text in texts]
+    assert found.to_pylist() == library.encode(texts)
+
+
+def test_ranks_become_probabilities_that_spell_about_as_briefly_as_merging(model, small_dir):
+    merging = sentencepiece.SentencePieceProcessor(model_file=str(model_path()))
+    texts = pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()
+    texts.append("The government published information")
+    found = model.encode(Texts.of(pa.array([f" {text}" for text in texts]))).to_pylist()
+    assert np.exp(model.scores[model.scores < 0]).sum() == pytest.approx(1, abs=1e-3)
+    assert found[-1] == merging.encode(texts[-1]) and len(found[-1]) == 4
+    assert sum(map(len, found)) == pytest.approx(sum(map(len, merging.encode(texts))), rel=0.03)
 
 
 def test_whole_texts_come_back_unchanged(spark, model, piece_ids):
