@@ -7,7 +7,7 @@ follows the chain. So a licence is still found whole where a paragraph was put i
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import changes, mix, ranges
-from creditloom.llm.license_texts import TEMPLATES, Template
+from creditloom.llm.license_texts import PROPRIETARY, SPDX_TAG, TEMPLATES, Template, tagged
 from creditloom.llm.texts import Texts, Tokens, map_texts
 from creditloom.sources.storage import Folder
 
@@ -28,10 +28,12 @@ WINNOW_WINDOW = 4
 BAND = 16
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# A hit continues one of this many before it, and a chain pays some hits for leaving its band.
-CHAIN_LOOKBACK = 512
+# A chain pays this many hits for leaving its band.
 JUMP_COST = 2
 
+# Within so many words of a grant, a reservation of all rights is just part of its copyright line.
+GRANT_REACH = 250
+
 # Every task gets the index, so larger sets of templates are refused.
 MAX_TEMPLATE_WORDS = 2_000_000
 MAX_TEMPLATE_BYTES = 32 << 20
@@ -53,6 +55,8 @@ def scan_licenses(
     that were found as `coverage`, and the `spans` of those words, in code points from 0 with `stop`
     exclusive. It bridges insertions of up to half the template's length. Of overlapping matches the
     one with the best alignment stays, on a tie that of the better covered, then earlier, template.
+    An SPDX tag gives a match for each licence of its expression. "All rights reserved" counts as a
+    licence only away from any grant.
 
     A null or empty text has no matches and coverage 0. Texts of any length are scanned whole, and
     each row on its own. Other columns are ignored, and an empty table gives no rows.
@@ -131,12 +135,9 @@ class TemplateIndex:
             for chain in chains(hits, len(self.wordings[template])):
                 if alignment := self._align_along(chain, template, hashes, *bounds):
                     found.setdefault(text, []).append(alignment)
-        matches = [[] for _ in range(len(texts))]
+        matches, as_written = [[] for _ in range(len(texts))], replace(words, data=texts.data)
         for text, alignments in found.items():
-            begin = texts.offsets[text]
-            trailing = np.flatnonzero(texts.data[begin : texts.offsets[text + 1]] & 0xC0 == 0x80)
-            for alignment in _without_overlaps(alignments):
-                matches[text].append(self._report(alignment, words, begin, trailing))
+            matches[text] += self._report(alignments, as_written, *texts.offsets[text : text + 2])
         return pa.array(matches, _MATCHES)
 
     def _candidates(self, words: Tokens, hashes: np.ndarray) -> Iterator[tuple]:
@@ -182,18 +183,36 @@ class TemplateIndex:
             return None
         return Alignment(template, total, len(matched) / len(wording), matched)
 
-    def _report(self, found: Alignment, words: Tokens, begin: int, trailing: np.ndarray) -> dict:
-        opens = changes(found.words - np.arange(len(found.words)))
-        edges = words.starts[found.words[opens]], words.stops[found.words[np.roll(opens, -1)]]
-        in_bytes = np.column_stack(edges) - begin
-        spans = [tuple(span) for span in (in_bytes - np.searchsorted(trailing, in_bytes)).tolist()]
-        return {
-            "license": self.names[found.template],
-            "coverage": found.coverage,
-            "start": spans[0][0],
-            "stop": spans[-1][1],
-            "spans": spans,
-        }
+    def _without_copyright_lines(self, alignments: list[Alignment]) -> list[Alignment]:
+        """Of matches in reading order, all but the reservations of rights beside a grant."""
+        grants = [own.words for own in alignments if self.names[own.template] != PROPRIETARY]
+        granting = np.concatenate([[], *grants])
+
+        def is_beside_a_grant(words: np.ndarray) -> bool:
+            near = np.searchsorted(granting, [words[0] - GRANT_REACH, words[-1] + GRANT_REACH])
+            return near[0] < near[1]
+
+        return [
+            own
+            for own in alignments
+            if self.names[own.template] != PROPRIETARY or not is_beside_a_grant(own.words)
+        ]
+
+    def _report(
+        self, alignments: list[Alignment], words: Tokens, begin: int, end: int
+    ) -> Iterator[tuple]:
+        """The matches of the text between two byte offsets, with their spans in code points."""
+        content = words.data[begin:end]
+        trailing = np.flatnonzero(content & 0xC0 == 0x80)
+        for found in self._without_copyright_lines(_without_overlaps(alignments)):
+            opens = changes(found.words - np.arange(len(found.words)))
+            edges = words.starts[found.words[opens]], words.stops[found.words[np.roll(opens, -1)]]
+            named = [(self.names[found.template], np.column_stack(edges) - begin)]
+            if self.names[found.template] == SPDX_TAG:
+                named = [(name, [span]) for name, span in tagged(content, edges[1][-1] - begin)]
+            for name, in_bytes in named:
+                spans = list(map(tuple, (in_bytes - np.searchsorted(trailing, in_bytes)).tolist()))
+                yield name, found.coverage, spans[0][0], spans[-1][1], spans
 
 
 def winnow(grams: np.ndarray) -> np.ndarray:
@@ -215,8 +234,10 @@ def chains(hits: np.ndarray, length: int) -> Iterator[np.ndarray]:
     positions, places = hits.T
     diagonals, band = positions - places, _band(length)
     scores, parents = np.ones(len(hits)), np.full(len(hits), -1)
-    for hit in range(1, len(hits)):
-        before = slice(max(hit - CHAIN_LOOKBACK, 0), hit)
+    # A hit further back would lie before the template's start, even with the greatest drift.
+    earliest = np.searchsorted(positions, diagonals - length // 2)
+    for hit in np.flatnonzero(earliest < np.arange(len(hits))):
+        before = slice(earliest[hit], hit)
         drift = np.abs(diagonals[before] - diagonals[hit])
         continued = scores[before] + 1 - np.where(drift > band, JUMP_COST, drift / (2 * band))
         continued *= (positions[before] < positions[hit]) & (places[before] < places[hit])

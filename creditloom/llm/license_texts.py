@@ -1,12 +1,18 @@
-"""The wording by which common licences are recognised: their standard notices and grants."""
+"""The wording by which common licences are recognised: their notices, titles and SPDX tags."""
 
+import re
+from collections.abc import Buffer, Iterator
 from typing import NamedTuple
 
+PROPRIETARY = "LicenseRef-Proprietary"
+SPDX_TAG = "SPDX-License-Identifier"
+
 
 class Template(NamedTuple):
     """One `wording` of a licence. A match must hold its `key_phrases` word for word.
 
-    They are the names and versions that part it from notices which read the same otherwise.
+    They are the names and versions that part it from notices which read the same otherwise, and the
+    words that part a grant from a mere mention.
     """
 
     license: str
@@ -39,6 +45,21 @@ _GNU_LICENSES = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
 
+# How the whole texts begin.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",
@@ -50,7 +71,7 @@ _CREATIVE_COMMONS = {
 
 # Licences go by their SPDX identifiers.
 _NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache", "2.0")),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("under", "Apache", "2.0")),
     (
         "Apache-2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -64,11 +85,11 @@ _NOTICES = (
     ("BSD-2-Clause", _BSD_CONDITIONS),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
     *(
-        (f"BSD-{count}-Clause", f"Licensed under the BSD {count}-Clause License", (f"BSD {count}",))
-        for count in (2, 3)
+        (f"BSD-{n}-Clause", f"Licensed under the BSD {n}-Clause License", ("under", f"BSD {n}"))
+        for n in (2, 3)
     ),
     *(
-        (f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", (f"CC {terms} 4.0",))
+        (f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", ("under", f"CC {terms} 4.0"))
         for terms in _CREATIVE_COMMONS
     ),
     *(
@@ -77,7 +98,7 @@ _NOTICES = (
     ),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
     *(
-        (identifier, wording.format(name=name, version=version), (name, version))
+        (identifier, wording.format(name=name, version=version), ("under", name, version))
         for identifier, (name, version) in _GNU_LICENSES.items()
         for wording in ("Licensed under the {name}, version {version}", _GNU_HEADER)
     ),
@@ -87,9 +108,9 @@ _NOTICES = (
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    ("LicenseRef-Proprietary", "All rights reserved"),
-    ("MIT", "Licensed under the MIT License", ("MIT",)),
-    ("MIT", "Released under the MIT License", ("MIT",)),
+    (PROPRIETARY, "All rights reserved"),
+    ("MIT", "Licensed under the MIT License", ("under", "MIT")),
+    ("MIT", "Released under the MIT License", ("under", "MIT")),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -100,6 +121,12 @@ _NOTICES = (
         copyright notice and this permission notice shall be included in all copies or substantial
         portions of the Software.""",
     ),
+    (
+        "MPL-1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License.""",
+        ("Mozilla Public License", "1.1"),
+    ),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -118,8 +145,24 @@ _NOTICES = (
 
 TEMPLATES = (
     *(Template(*notice) for notice in _NOTICES),
-    *(
-        Template(identifier, f"SPDX-License-Identifier: {identifier}", (identifier,))
-        for identifier in sorted({identifier for identifier, *_ in _NOTICES})
-    ),
+    *(Template(identifier, title, (title,)) for identifier, title in _TITLES.items()),
+    Template(SPDX_TAG, SPDX_TAG),
 )
+
+_SPELLINGS = {template.license.lower(): template.license for template in TEMPLATES}
+_IDENTIFIER = rb"[ \t(]*+([0-9A-Za-z]++(?:[.-][0-9A-Za-z]++)*+)[+]?[)]*+"
+_FIRST_TERM = re.compile(rb"(:)" + _IDENTIFIER)
+_FURTHER_TERM = re.compile(rb"[ \t]++(AND|OR|WITH)\b" + _IDENTIFIER)
+
+
+def tagged(content: Buffer, start: int) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Each licence of the expression behind an SPDX tag that ends at `start`, with its span.
+
+    Identifiers count whole, known or not. Exceptions and the choice of later versions are left out.
+    """
+    term = _FIRST_TERM.match(content, start)
+    while term:
+        if bytes(term[1]) != b"WITH":
+            name = re.sub("(?i)-(only|or-later)$", "", bytes(term[2]).decode())
+            yield _SPELLINGS.get(name.lower(), name), term.span(2)
+        term = _FURTHER_TERM.match(content, term.end())
