@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,12 +12,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import changes, columns_of, mix, offsets_of, ranges, records
+from creditloom.llm.arrays import columns_of, offsets_of, records
 from creditloom.llm.components import connected_components, unite
 from creditloom.llm.groups import spread, stored, summarise
+from creditloom.llm.shingles import Shingles, parities, shared_rare_shingles
 from creditloom.llm.texts import Texts, map_texts
 from creditloom.llm.tiles import map_tiles, sides, tiled
 from creditloom.operators.frames import aggregate, pick
+from creditloom.operators.matrices import to_packed
 
 UNIVERSE_BITS = 20
 SHINGLES_PER_STEP = 1024
@@ -31,10 +31,10 @@ DOCUMENT_SHINGLES = 250
 # Around a single probe, small blocks cost hardly more than large ones, and spread better.
 FOLLOWER_SHINGLES = 4_000
 
-# Signatures that agree less than the threshold by this many standard errors rule a pair out.
-SCREEN_DEVIATIONS = 6
+# A group with more probes is cheaper to cut up by its rare shingles. The links are the same.
+CROWD_PROBES = 2_000
 
-SIGNED = "n_shingles bigint, digest binary, signature binary"
+SIGNED = "n_shingles bigint, digest binary, signature binary, parity binary"
 LINKS = "id bigint, other bigint"
 
 
@@ -55,12 +55,6 @@ class Similarity:
     def coordinates(self) -> int:
         return self.bands * self.rows
 
-    @property
-    def least_agreement(self) -> float:
-        share = self.percent / 100
-        error = math.sqrt(self.coordinates * share * (1 - share))
-        return self.coordinates * share - SCREEN_DEVIATIONS * error
-
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), seed: int = 0
@@ -68,10 +62,11 @@ def near_duplicates(
     """Per row: `doc_id`, `n_shingles`, the smallest linked id as `component_id`, and `kept`.
 
     Documents are linked if the Jaccard similarity of their whole sets of word shingles, with A to Z
-    in lower case, reaches the threshold. Shingles are held as 64-bit hashes. Equal sets are merged
-    first. Each set is then checked against the one that leads most of its buckets, which joins a
-    group of near copies in linear time. Buckets that still hold several components are finished
-    tile by tile, so no candidate is left out and no list of all pairs is made.
+    in lower case, reaches the threshold. Hashes only propose links; each is confirmed on the words.
+    Texts of equal words are merged first. Each set is then checked against the one that leads most
+    of its buckets, which joins a group of near copies in linear time. Buckets that still hold
+    several components are finished tile by tile, crowded ones after being cut up by their rarest
+    shingles. Only exact bounds rule out a candidate, and no list of all pairs is made.
 
     A text shorter than a shingle is one shingle. A null or wordless text, or a row without an id,
     links with nothing and is kept. An id stands for one text, and repeated rows get the same
@@ -88,6 +83,7 @@ def near_duplicates(
             id="min(id)",
             n_shingles="any_value(n_shingles)",
             signature="any_value(signature)",
+            parity="any_value(parity)",
         )
     )
     components = _components(sets, texts, similarity)
@@ -136,27 +132,16 @@ class CirculantHasher:
         return minima
 
 
-def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's shingles."""
-    words = texts.lowered().words()
-    hashes = words.hashes()
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    firsts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-    shingles = np.zeros(len(firsts), np.uint64)
-    for step in range(width):
-        shingles = mix(shingles + hashes.take(firsts + step, mode="clip") * (firsts + step < ends))
-    ordered = map(np.sort, np.split(shingles, offsets_of(counts)[1:-1]))
-    return [values[changes(values)] for values in ordered]
-
-
 def _sign(hasher: CirculantHasher, similarity: Similarity, texts: Texts) -> pa.Array:
-    sets = shingle_sets(texts, similarity.shingle_words)
+    shingles = Shingles.of(texts, similarity.shingle_words)
+    hashes = shingles.hashes()
     # The low byte of a minimum is enough to tell it from another one 255 times in 256.
-    signatures = hasher.signatures(sets).astype(np.uint8)
+    signatures = hasher.signatures(np.split(hashes, shingles.offsets[1:-1])).astype(np.uint8)
     return records(
-        n_shingles=np.array([len(values) for values in sets]),
-        digest=pa.array([hashlib.sha256(values).digest()[:16] for values in sets]),
-        signature=pa.array([signature.tobytes() for signature in signatures]),
+        n_shingles=shingles.sizes,
+        digest=pa.array(shingles.digests()),
+        signature=to_packed(signatures),
+        parity=to_packed(parities(hashes, shingles.sizes)),
     )
 
 
@@ -172,7 +157,7 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     texts = stored(texts.join(sharing, "id", "left_semi").dropDuplicates(["id"])).drop("lane")
 
     def tiles_of(members: DataFrame, overhead: int) -> DataFrame:
-        members = stored(members.join(sets.select("id", "n_shingles", "signature"), "id"))
+        members = stored(members.join(sets.select("id", "n_shingles", "parity"), "id"))
         return tiled(members, f"n_shingles + {overhead}", BLOCK_SHINGLES)
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -180,7 +165,7 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     stars = tiles_of(_around_leaders(sharing), FOLLOWER_SHINGLES)
     components = connected_components(links_in(stars))
-    tiles = tiles_of(_unsettled(sharing, components), DOCUMENT_SHINGLES)
+    tiles = tiles_of(_uncrowded(sharing, components, texts, similarity), DOCUMENT_SHINGLES)
     likely = map_tiles(tiles, partial(_screen, similarity), tiles.schema)
     further = stored(links_in(likely)).drop("lane")
     return connected_components(further.union(components)) if further.count() else components
@@ -208,18 +193,34 @@ def _unsettled(sharing: DataFrame, components: DataFrame) -> DataFrame:
     return members.selectExpr("group", "id", "component", "component != group AS probe").distinct()
 
 
+def _uncrowded(
+    sharing: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The `_unsettled` groups, with the members of crowded ones regrouped by rare shingles."""
+    members = stored(_unsettled(sharing, components))
+    groups = summarise(members, ["group"], is_crowded=f"count_if(probe) > {CROWD_PROBES}")
+    if groups.where("is_crowded").isEmpty():
+        return members.drop("lane")
+    marked = spread(members, groups, ["group"])
+    crowd = texts.join(marked.where("is_crowded"), "id", "left_semi")
+    rare = shared_rare_shingles(crowd, similarity.shingle_words, similarity.percent)
+    regrouped = _unsettled(rare, components)
+    return pick(marked.where("NOT is_crowded"), *regrouped.columns).union(regrouped).distinct()
+
+
 def _candidates(similarity: Similarity, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of a tile with its columns of other components that size and signature allow."""
+    """Each row of a tile with its columns of other components that size and parity allow."""
     rows, columns, same_block = sides(tile)
     sizes, components = columns_of(tile, "n_shingles", "component")
-    signatures = Texts.of(tile["signature"]).data.reshape(len(tile), -1)
+    bits = Texts.of(tile["parity"]).data.view(np.uint64).reshape(len(tile), -1)
+    differing_share = (100 - similarity.percent) / (100 + similarity.percent) + 1e-12
     for place, row in enumerate(rows):
         others = columns[place + 1 :] if same_block else columns
         least, most = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
         apart = components[others] != components[row]
         others = others[apart & (100 * least >= similarity.percent * most)]
-        agreement = (signatures[others] == signatures[row]).sum(axis=1, dtype=np.int32)
-        if len(others := others[agreement >= similarity.least_agreement]):
+        differing = np.bitwise_count(bits[others] ^ bits[row]).sum(axis=1, dtype=np.int32)
+        if len(others := others[differing <= differing_share * (sizes[others] + sizes[row])]):
             yield row, others
 
 
@@ -233,12 +234,9 @@ def _screen(similarity: Similarity, tile: pa.Table) -> pa.Table:
 
 def _confirm(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Check candidates on their full sets, and return at most one link per member."""
-    chunks = Texts.of(tile["text"]).chunks()
-    sets = [values for chunk in chunks for values in shingle_sets(chunk, similarity.shingle_words)]
-    sizes = np.array([len(values) for values in sets])
-    coded = pa.array(np.concatenate(sets)).dictionary_encode()
-    codes = np.split(coded.indices.to_numpy(), offsets_of(sizes)[1:-1])
-    last_holder = np.full(len(coded.dictionary), -1, np.int32)
+    shingles = Shingles.of(Texts.of(tile["text"]), similarity.shingle_words)
+    sizes, codes = shingles.sizes, np.split(shingles.codes, shingles.offsets[1:-1])
+    last_holder = np.full(len(shingles.codes), -1, np.int32)
     roots = np.arange(len(tile))
     for row, others in _candidates(similarity, tile):
         others = others[(roots[others] != roots[row]) & (sizes[others] > 0)]

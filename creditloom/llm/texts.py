@@ -106,6 +106,10 @@ class Tokens:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.stops - self.starts
+
     @property
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)

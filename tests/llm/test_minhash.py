@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.llm import minhash
@@ -15,6 +17,8 @@ from creditloom.llm.minhash import (
     drop_near_duplicates,
     near_duplicates,
 )
+from creditloom.llm.shingles import shared_rare_shingles
+from creditloom.llm.texts import Texts
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -57,8 +61,9 @@ def crowded_corpus():
     return texts
 
 
-@pytest.mark.parametrize(("width", "block_shingles"), [(2, 500_000), (5, 4_000)])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, block_shingles):
+@pytest.mark.parametrize("width, block_shingles, crowd", [(2, 500_000, 0), (5, 4_000, 2_000)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, block_shingles, crowd):
+    monkeypatch.setattr(minhash, "CROWD_PROBES", crowd)
     monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block_shingles)
     texts = crowded_corpus()
     docs = with_clashing_columns(documents(spark, texts))
@@ -74,6 +79,27 @@ def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
     assert [found[n].component_id for n in range(7)] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_words_with_equal_hashes_are_still_told_apart(spark):
+    twins = ["internationalism", "hzktaihl3sf{9c66"]
+    assert len(set(Texts.of(pa.array(twins)).words().hashes())) == 1
+    texts = [*twins, " ".join(twins)]
+    assert by_id(near_duplicates(documents(spark, texts), Similarity(1))) == brute_force(texts, 1)
+
+
+def test_alike_sets_meet_in_a_rare_shingle_and_pages_of_one_template_do_not(spark):
+    rng = random.Random(4)
+    sets = [set(rng.sample("abcdefghijkl", rng.randint(1, 12))) for _ in range(150)]
+    template = prose(rng, 160)
+    pages = [f"{template} {' '.join(f'own{n}x{k}' for k in range(40))}" for n in range(300)]
+    texts = documents(spark, [*map(" ".join, sets), *pages]).selectExpr("doc_id AS id", "text")
+    buckets = defaultdict(set)
+    for doc_id, bucket in shared_rare_shingles(texts, width=1, percent=80).collect():
+        buckets[doc_id].add(bucket)
+    assert max(buckets) < len(sets)
+    for (a, left), (b, right) in combinations(enumerate(sets), 2):
+        assert buckets[a] & buckets[b] or 100 * len(left & right) < 80 * len(left | right)
+
+
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
     rows = [{"doc_id": n, "text": "one two three"} for n in (None, 7, 7, 9, 9)]
     found = near_duplicates(documents(spark, rows)).orderBy("doc_id").collect()
