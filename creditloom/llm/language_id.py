@@ -79,7 +79,8 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of the whole text's `lang_pred` and a `score` from 0 to 1.
 
-        A null text, one without a letter, and any text if nothing was learnt get `und` and 0.
+        A null text, one without a letter, and any text if nothing was learnt get `und` and 0. Of
+        classes with equal margins, the one with the first label in code-point order wins.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:

@@ -55,7 +55,8 @@ def plan_mix(
     The result depends on the rows and `seed`, not on their order or partitioning.
 
     Null is a source, and an id, like any other. A null or wordless text gets no copy. Rows with the
-    same source and id are one document of their summed size. Other columns are ignored, and an
+    same source and id are one document of their summed size. A text of any length is taken whole or
+    not at all, and a hash of the id decides between equal ones. Other columns are ignored, and an
     empty table gives no rows.
     """
     sizes = docs.select(_unit().alias("unit"), word_count(F.col("text")).alias("size"))

@@ -42,6 +42,17 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, as_if
     assert by_id(found) == brute_force(matrix.astype(np.float64))
 
 
+def test_vectors_too_wide_for_single_precision_and_for_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 5)
+    monkeypatch.setattr(embedding_dedup, "PIVOT_BYTES", 20_000)
+    rng = np.random.default_rng(7)
+    signs = np.sign(rng.normal(size=(3, 1_100)))[rng.integers(3, size=60)]
+    matrix = np.where(rng.random(signs.shape) < 0.0125, -signs, signs) + 0.001
+    assert by_id(similar_vectors(table_of(spark, enumerate(matrix.tolist()), "double"))) == (
+        brute_force(matrix)
+    )
+
+
 def test_odd_vectors_link_only_as_their_cosines_say(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2

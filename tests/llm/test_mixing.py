@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.llm import mixing
 from creditloom.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix
@@ -46,6 +47,45 @@ def test_a_deep_tree_misses_each_target_by_less_than_one_document(spark, monkeyp
         assert set(own.copies) == {math.floor(rate), math.ceil(rate)}
 
 
+def plain_targets(sizes, weights):
+    targets = {}
+    while True:
+        left = sum(sizes.values()) - sum(targets.values())
+        free = {name: weights[name] for name in sizes if name not in targets}
+        shares = {name: left * weight / sum(free.values()) for name, weight in free.items()}
+        if not (over := {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}):
+            return targets | shares
+        targets |= over
+
+
+def plain_rounding(rows, chance):
+    """The ids that are rounded up when the rows meet in turn, each with its own draws."""
+    mass, holder = {row.doc_id: row.size * chance for row in rows}, rows[0]
+    for rival in rows[1:]:
+        both = mass[holder.doc_id] + mass[rival.doc_id]
+        most, least = min(holder.size, both), max(both - rival.size, 0)
+        gains = rival.duel * (most - least) < mass[holder.doc_id] - least
+        gainer, loser = (holder, rival) if gains else (rival, holder)
+        mass |= {gainer.doc_id: min(gainer.size, both), loser.doc_id: max(both - gainer.size, 0)}
+        holder = loser if both >= gainer.size else gainer
+    return {row.doc_id for row in rows if row.last * row.size < mass[row.doc_id]}
+
+
+def test_the_plan_equals_sharing_and_rounding_one_by_one(spark):
+    rng, counts = random.Random(2), {"a": 200, "b": 60, "c": 9, "d": 90}
+    rows = [r for name, n in counts.items() for r in sized(name, *rng.choices(range(1, 60), k=n))]
+    plan = plan_mix(documents(spark, rows), IN_TURN).orderBy(F.expr("xxhash64(0, 'order', doc_id)"))
+    draws = (f"{mixing._uniform(f'0, {n}, doc_id')} {it}" for n, it in enumerate(["duel", "last"]))
+    planned = plan.selectExpr("*", *draws).collect()
+    sources = {name: [row for row in planned if row.source == name] for name in counts}
+    sizes = {name: sum(row.size for row in own) for name, own in sources.items()}
+    for name, target in plain_targets(sizes, dict(a=1, b=2, c=3, d=1)).items():
+        whole, chance = divmod(target / sizes[name], 1)
+        extra = plain_rounding(sources[name], chance)
+        assert all(row.copies == whole + (row.doc_id in extra) for row in sources[name])
+        assert sources[name][0].target == pytest.approx(target)
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = documents(spark, sized("a", *[1, 40] * 4000))
     plan = to_pandas(plan_mix(docs, named_weights({"a": 1}), share=0.3))
