@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, near-dedup, pseudonyms, mix and encoding.
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs at most part
-of one stage, and every intermediate corpus can be inspected.
+of one stage, and every intermediate corpus can be inspected. Every stage takes texts of any length
+whole, leaves out columns other than `DOCUMENT_COLUMNS`, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.llm.jobs import SOURCE_WEIGHTS, pseudonym_key, read_table
-from creditloom.llm.language_id import fit_languages, keep_identified
+from creditloom.llm.language_id import fit_languages, has_letter, keep_identified
 from creditloom.llm.minhash import Similarity, drop_near_duplicates
 from creditloom.llm.mixing import cycling_weights, mix_sources
 from creditloom.llm.pseudonyms import pseudonymise
@@ -25,21 +27,28 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or fit no language learnt from `lang`.
 
-    Without any labelled text nothing is learnt, and no row stays.
+    Without any labelled text there is nothing to judge by, so all texts with a letter stay. A score
+    right at the limit stays, and repeated rows stay or go together.
     """
-    return keep_identified(_documents(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return _documents(docs).where(has_letter(F.col("text")))
+    return keep_identified(_documents(docs), model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents whose five-word shingles are 80% alike.
 
-    Null and wordless texts stay, and a repeated row stays once.
+    Exactly 80% counts as alike. Null and wordless texts stay, and a repeated row stays once.
     """
     return drop_near_duplicates(_documents(docs), Similarity(shingle_words=5, percent=80))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data. All rows stay, and `n_chars` stays true."""
+    """Put pseudonyms in the place of personal data, and keep `n_chars` true.
+
+    All rows stay, null and empty texts unchanged, and repeated rows get the same pseudonyms.
+    """
     replaced = pseudonymise(docs, pseudonym_key(spark))
     length = "IF(size(findings) > 0, length(text), n_chars)"
     return _documents(with_expressions(replaced, {"n_chars": length}))
@@ -48,7 +57,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents, up to three copies, so that sources weigh 1, 2, 3 in turn.
 
-    Null counts as a source, and null or wordless texts go.
+    Null counts as a source, and null or wordless texts go. Repeated rows are one document, and a
+    hash of the id decides between equal ones.
     """
     return mix_sources(_documents(docs), cycling_weights(SOURCE_WEIGHTS))
 
