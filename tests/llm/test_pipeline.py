@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditloom.llm.unigram import decoded, load_pieces
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, with_clashing_columns
-from tests.support import to_pandas
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.support import to_pandas, values_of
 
 CARD = "4111 1111 1111 1111"
 
@@ -49,6 +49,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs,
     assert sorted(rerun.inputFiles()) == sorted(tokens.inputFiles())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_a_long_repeated_unlabelled_row_with_clashing_columns(spark, name, stage):
+    text = prose(random.Random(2), 60_000)
+    docs = with_clashing_columns(documents(spark, [{"doc_id": 1, "text": text}] * 2))
+    result = stage(spark, docs, "")
+    if name == "sentencepiece_tokens":
+        result = result.select(decoded(F.col("token_ids"), load_pieces()).alias("text"))
+    else:
+        assert result.columns == DOCUMENTS.names
+    assert values_of(result, "text") == [text] * (1 if name == "minhash_near_dedup" else 2)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table_and_rows_of_nulls(spark, name, stage):
     assert stage(spark, documents(spark, []), "").collect() == []
