@@ -102,8 +102,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into 40 shards of equal row counts, and list each one's place."""
     content = "coalesce(cast(text AS binary), X'')"
-    docs = read_table(spark, data_dir).select("doc_id", "text")
-    return shuffle_into_shards(docs, SHARDS).selectExpr(
+    docs = Folder(spark, str(data_dir)).read_frame("documents").select("doc_id", "text")
+    return shuffle_into_shards(docs, SHARDS, is_stored=True).selectExpr(
         "doc_id",
         f"length({content}) + 16L AS size",
         f"crc32({content}) AS text_crc32",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +18,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import changes, offsets_of, records
-from creditloom.llm.groups import stored
+from creditloom.session import checkpointed, shuffle_partitions
 
-# Partitions and the slices of the shards aim at this many rows. There is a count for each of them
-# in every task, so beyond MAX_PARTS they grow instead.
-PART_ROWS = 2048
-MAX_PARTS = 1 << 16
+# The slices of the shards aim at this many rows. There is a count for each of them in every task,
+# so beyond MAX_SLICES they grow instead.
+SLICE_ROWS = 512
+MAX_SLICES = 1 << 20
 
-# Only a much repeated id makes a partition this many times as large as the average.
-CROWDING = 2
+# Where Spark puts the partition in a row's `monotonically_increasing_id`.
+_PARTITION_SHIFT = 33
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(
+    docs: DataFrame, shards: int, seed: int = 0, is_stored: bool = False
+) -> DataFrame:
     """The rows with a `shard` from 0, and a `slot` that counts from 0 without gaps in each shard.
 
-    The shards' row counts are at most one apart, lower shards being the fuller ones. Source
-    partitions are formed by a hash of `doc_id`, so a rerun or a retried task gives the same result
-    however the input is laid out. A large shard is filled as several slices, by as many tasks.
+    The shards' row counts are at most one apart, lower shards being the fuller ones. The input's
+    own partitions send the rows, which are exchanged once; a large shard is filled as several
+    slices. The partitions are counted first, so they are stored unless the input `is_stored`: a
+    plain scan of files. A rerun or a retried task gives the same result on the same partitions.
 
-    Every row gets a place of its own, whatever its text, also with a null or repeated id. Where
-    such an id crowds a partition, its rows are stored and dealt out by their position, so a rerun
-    then agrees only on the same input splits. Other columns stay, but `shard` and `slot` are
-    replaced. An empty table gives no rows.
+    Only its position decides where a row goes, so null, empty, long or equal texts and null or
+    repeated ids are all treated alike and there are no ties. Other columns stay, but `shard` and
+    `slot` are replaced. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("Expected at least one shard")
-    rows, sent = _source_partitions(docs.drop("shard", "slot"), seed)
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    rows = rows if is_stored else checkpointed(rows)
+    sent = _partition_sizes(rows)
     matrix = CommunicationMatrix.between(sent, shards, seed)
 
-    locally = Window.partitionBy("partition").orderBy("ticket", "row.doc_id")
-    rows = rows.withColumn("rank", F.row_number().over(locally) - 1)
     address = F.arrow_udf(matrix.address, "shard int, first bigint")
-    rows = rows.withColumn("slice", address("partition", "rank"))
-    again = Window.partitionBy("slice").orderBy(
-        F.xxhash64(F.lit(seed), F.lit("receive"), "partition", "rank"), "partition", "rank"
-    )
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    receivers = max(len(sent), shuffle_partitions(docs.sparkSession))
+    exchanged = numbered.withColumn("slice", address("number")).repartition(receivers, "slice")
+    again = Window.partitionBy("slice").orderBy(F.xxhash64(F.lit(seed), "number"), "number")
     slot = F.col("slice.first") + F.row_number().over(again) - 1
-    return rows.select("row.*", "slice.shard", slot.alias("slot"))
+    return exchanged.select("row.*", "slice.shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -61,28 +64,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _source_partitions(docs: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """Each `row` with its `partition` and the `ticket` that orders it; the partitions' sizes."""
-    partitions = min(max(math.ceil(docs.count() / PART_ROWS), 1), MAX_PARTS)
-
-    def deal(rows: DataFrame, key: str) -> DataFrame:
-        partition = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(partitions))
-        ticket = F.xxhash64(F.lit(seed), F.lit("send"), key, "row.text")
-        return rows.select(partition.alias("partition"), ticket.alias("ticket"), "row")
-
-    def sizes_of(rows: DataFrame) -> np.ndarray:
-        counted, sizes = rows.groupBy("partition").count().toArrow(), np.zeros(partitions, np.int64)
-        sizes[counted["partition"].to_numpy()] = counted["count"].to_numpy()
-        return sizes
-
-    rows = deal(docs.select(F.struct("*").alias("row")), "row.doc_id")
-    sizes = sizes_of(rows)
-    if crowded := np.flatnonzero(sizes > CROWDING * sizes.mean()).tolist():
-        in_crowd = F.col("partition").isin(crowded)
-        crowd = stored(rows.where(in_crowd).withColumn("number", F.monotonically_increasing_id()))
-        rows = rows.where(~in_crowd).union(deal(crowd, "number"))
-        sizes = sizes_of(rows)
-    return rows, sizes
+def _partition_sizes(rows: DataFrame) -> np.ndarray:
+    counted = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    return np.array([counted.get(partition, 0) for partition in range(max(counted, default=0) + 1)])
 
 
 @dataclass(frozen=True)
@@ -101,9 +85,10 @@ class CommunicationMatrix:
 
     @classmethod
     def between(cls, sent: np.ndarray, shards: int, seed: int) -> CommunicationMatrix:
-        """The matrix from partitions of the sizes `sent` to about as many slices of even shards."""
+        """The matrix from partitions of the sizes `sent` to the slices of even shards."""
         each, left_over = divmod(int(sent.sum()), shards)
-        sizes, slices = each + (np.arange(shards) < left_over), math.ceil(len(sent) / shards)
+        sizes = each + (np.arange(shards) < left_over)
+        slices = max(min(math.ceil(each / SLICE_ROWS), MAX_SLICES // shards), 1)
         bounds = sizes[:, None] * np.arange(slices + 1) // slices
         slice_shard = np.repeat(np.arange(shards, dtype=np.int32), slices)
         received, slice_first = np.diff(bounds).ravel(), bounds[:, :-1].ravel()
@@ -122,18 +107,21 @@ class CommunicationMatrix:
                 low, counts = middle, counts - lower
         return counts
 
-    def address(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        """For rows by partition and rank in it, the shard and first slot of their slice."""
-        current, ends = None, None
-        for partitions, ranks in batches:
-            partitions = partitions.to_numpy()
+    def destinations(self, partition: int) -> np.ndarray:
+        """The slice of each of a partition's rows: its row of the matrix, permuted locally."""
+        random = np.random.default_rng([self.seed % 2**64, partition, partition])
+        return random.permutation(np.repeat(np.arange(len(self.received)), self.row(partition)))
+
+    def address(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """For rows numbered by partition and position, the shard and first slot of their slice."""
+        destinations, sent = lru_cache(1)(self.destinations), np.diff(self.sent_before)
+        for numbers in batches:
+            partitions, positions = np.divmod(numbers.to_numpy(), 1 << _PARTITION_SHIFT)
             opening = np.flatnonzero(changes(partitions))
-            slices = []
-            for partition, own in zip(partitions[opening], np.split(ranks.to_numpy(), opening[1:])):
-                if partition != current:
-                    current, ends = partition, np.cumsum(self.row(partition))
-                slices.append(np.searchsorted(ends, own, "right"))
-            slices = np.concatenate(slices)
+            runs = zip(partitions[opening], np.split(positions, opening[1:]))
+            if partitions.max() >= len(sent) or (positions >= sent[partitions]).any():
+                raise ValueError("The input's partitions changed after they were counted")
+            slices = np.concatenate([destinations(partition)[own] for partition, own in runs])
             yield records(shard=self.slice_shard[slices], first=self.slice_first[slices])
 
 

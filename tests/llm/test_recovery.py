@@ -4,10 +4,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from creditloom.llm import groups, sharding
+from creditloom.llm import conversations, groups, pivot_index, sharding
+from creditloom.llm.conversations import repair_conversations, repair_report
 from creditloom.llm.embedding_dedup import similar_vectors
+from creditloom.llm.importance import HashedNgrams, Importance, resample
 from creditloom.llm.minhash import near_duplicates
 from creditloom.llm.mixing import cycling_weights, plan_mix
+from creditloom.llm.pivot_index import PivotIndex, on_grid
 from creditloom.llm.substring_dedup import remove_repeats
 from creditloom.session import checkpointed
 from tests.support import assert_same_rows
@@ -18,6 +21,9 @@ OPERATORS = {
     "shards": ("documents", lambda docs: sharding.shuffle_into_shards(docs, 5)),
     "repeats": ("documents", lambda docs: remove_repeats(docs).drop("spans")),
     "shingles": ("documents", near_duplicates),
+    "turns": ("conversations", lambda turns: repair_report(repair_conversations(turns))),
+    "products": ("embeddings", lambda it: PivotIndex.build(on_grid(it)).search(on_grid(it), 3)),
+    "draws": ("documents", lambda it: resample(it, Importance.fit(it, it, HashedNgrams()), 10)),
 }
 
 
@@ -52,10 +58,11 @@ def test_lost_shuffle_files_change_no_result(spark, small_dir, tmp_path, monkeyp
     copies = rows[:60].set_column(0, rows.field(0), pa.array(range(-60, 0)))
     pq.write_table(pa.concat_tables([rows, copies]), tmp_path / "rows.parquet")
     rows = spark.read.parquet(str(tmp_path / "rows.parquet")).repartition(4)
-    monkeypatch.setattr(sharding, "PART_ROWS", 16)
+    monkeypatch.setattr(sharding, "SLICE_ROWS", 16)
     undisturbed = operator(rows).toArrow()
 
     loss = ShuffleLoss(spark)
-    monkeypatch.setattr(groups, "checkpointed", lambda frame: checkpointed(loss.strike(frame)))
+    for module in (groups, conversations, pivot_index):
+        monkeypatch.setattr(module, "checkpointed", lambda frame: checkpointed(loss.strike(frame)))
     assert_same_rows(loss.strike(operator(rows)), undisturbed)
     assert loss.files > 2

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.llm import sharding
@@ -14,6 +15,7 @@ from creditloom.llm.sharding import (
     write_shards,
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.support import shuffled_rows, values_of
 
 
 def places_of(rows, shards):
@@ -37,10 +39,10 @@ def test_rows_drawn_apart_add_up_to_both_margins_beyond_a_billion():
     assert rows.sum(axis=0).tolist() == matrix.received.tolist()
 
 
-def test_every_row_gets_one_place_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "PART_ROWS", 100)
+def test_every_row_gets_one_place_and_a_rerun_the_same(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLICE_ROWS", 100)
     texts = [f"text {number}" for number in range(3001)]
-    one, other = (by_id(shuffle_into_shards(documents(spark, texts, n), 7)) for n in (1, 5))
+    one, other = (by_id(shuffle_into_shards(documents(spark, texts), 7)) for _ in range(2))
     assert one == other != by_id(shuffle_into_shards(documents(spark, texts), 7, seed=1))
     assert [one[number].text for number in range(3001)] == texts
     places = [(one[number].shard, one[number].slot) for number in range(3001)]
@@ -50,22 +52,46 @@ def test_every_row_gets_one_place_whatever_the_partitioning(spark, monkeypatch):
     assert neighbours_together == pytest.approx(1 / 7, abs=0.025)
 
 
-def test_an_id_on_a_third_of_the_rows_crowds_no_partition(spark, monkeypatch):
-    between, sizes = CommunicationMatrix.between, []
+def test_one_exchange_gives_the_shuffle_that_plain_lists_do(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLICE_ROWS", 50)
+    docs = spark.range(0, 1_000, 1, 4).selectExpr("id AS doc_id")
+    tickets = values_of(docs, "xxhash64(3, monotonically_increasing_id())")
+    matrix = CommunicationMatrix.between(np.full(4, 250), shards=7, seed=3)
+    received = [[] for _ in matrix.received]
+    for partition in range(4):
+        destinations = matrix.destinations(partition)
+        assert list(np.bincount(destinations)) == list(matrix.row(partition))
+        for position, destination in enumerate(destinations):
+            received[destination].append(250 * partition + position)
+    expected = [doc_id for own in received for doc_id in sorted(own, key=tickets.__getitem__)]
 
-    def noting_sizes(sent, shards, seed):
-        sizes.extend(sent)
-        return between(sent, shards, seed)
+    sharded = shuffle_into_shards(docs, 7, seed=3, is_stored=True)
+    assert values_of(sharded.orderBy("shard", "slot"), "doc_id") == expected
+    assert shuffled_rows(sharded) == 1_000
 
-    monkeypatch.setattr(sharding, "PART_ROWS", 100)
-    monkeypatch.setattr(CommunicationMatrix, "between", noting_sizes)
+
+def test_every_way_to_deal_four_rows_is_equally_likely():
+    matrices = (CommunicationMatrix.between(np.array([3, 1]), 4, seed) for seed in range(4_800))
+    deals = Counter((*it.destinations(0), *it.destinations(1)) for it in matrices)
+    assert len(deals) == 24 and all(150 < times < 250 for times in deals.values())
+
+
+def test_an_id_on_a_third_of_the_rows_crowds_no_task(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLICE_ROWS", 10)
     rows = [{"doc_id": (n, None, 7)[n % 3], "text": "same", "n_chars": n} for n in range(3000)]
-    sharded = shuffle_into_shards(documents(spark, rows), 7).collect()
-    assert len(sizes) == 30 and max(sizes) < 150
+    sharded = shuffle_into_shards(documents(spark, rows), 7)
+    sharded = sharded.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in sharded).values()) < 1.5 * 3000 / 8
     assert sorted((row.shard, row.slot) for row in sharded) == places_of(3000, 7)
     assert sorted(row.n_chars for row in sharded) == list(range(3000))
 
 
+def test_partitions_that_change_after_the_count_are_refused():
+    matrix = CommunicationMatrix.between(np.array([2, 1]), shards=2, seed=0)
+    with pytest.raises(ValueError, match="changed"):
+        list(matrix.address(iter([pa.array([0, 1, 2])])))
+
+
 def test_odd_rows_are_written_whole_even_to_more_shards_than_rows(spark, tmp_path):
     rows = [*ODD_TEXTS, "long " * 400_000, *[{"doc_id": None, "text": "same"}] * 3]
     docs = with_clashing_columns(documents(spark, rows))
