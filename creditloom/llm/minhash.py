@@ -24,17 +24,17 @@ from creditloom.operators.matrices import to_packed
 UNIVERSE_BITS = 20
 SHINGLES_PER_STEP = 1024
 
-# A block of a tile holds about this many shingles, and a document counts as some more than its own.
-BLOCK_SHINGLES = 500_000
-DOCUMENT_SHINGLES = 250
+# A block of a tile holds about this many words, and a document counts as some more than its own.
+BLOCK_WORDS = 500_000
+DOCUMENT_WORDS = 250
 
 # Around a single probe, small blocks cost hardly more than large ones, and spread better.
-FOLLOWER_SHINGLES = 4_000
+FOLLOWER_WORDS = 4_000
 
 # A group with more probes is cheaper to cut up by its rare shingles. The links are the same.
 CROWD_PROBES = 2_000
 
-SIGNED = "n_shingles bigint, digest binary, signature binary, parity binary"
+SIGNED = "n_words bigint, n_shingles bigint, digest binary, signature binary, parity binary"
 LINKS = "id bigint, other bigint"
 
 
@@ -81,6 +81,7 @@ def near_duplicates(
             signed.where("id IS NOT NULL AND n_shingles > 0"),
             ["digest"],
             id="min(id)",
+            n_words="any_value(n_words)",
             n_shingles="any_value(n_shingles)",
             signature="any_value(signature)",
             parity="any_value(parity)",
@@ -138,6 +139,7 @@ def _sign(hasher: CirculantHasher, similarity: Similarity, texts: Texts) -> pa.A
     # The low byte of a minimum is enough to tell it from another one 255 times in 256.
     signatures = hasher.signatures(np.split(hashes, shingles.offsets[1:-1])).astype(np.uint8)
     return records(
+        n_words=shingles.words.counts,
         n_shingles=shingles.sizes,
         digest=pa.array(shingles.digests()),
         signature=to_packed(signatures),
@@ -157,15 +159,15 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     texts = stored(texts.join(sharing, "id", "left_semi").dropDuplicates(["id"])).drop("lane")
 
     def tiles_of(members: DataFrame, overhead: int) -> DataFrame:
-        members = stored(members.join(sets.select("id", "n_shingles", "parity"), "id"))
-        return tiled(members, f"n_shingles + {overhead}", BLOCK_SHINGLES)
+        members = stored(members.join(sets.select("id", "n_words", "n_shingles", "parity"), "id"))
+        return tiled(members, f"n_words + {overhead}", BLOCK_WORDS)
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return map_tiles(tiles.join(texts, "id"), partial(_confirm, similarity), LINKS)
 
-    stars = tiles_of(_around_leaders(sharing), FOLLOWER_SHINGLES)
+    stars = tiles_of(_around_leaders(sharing), FOLLOWER_WORDS)
     components = connected_components(links_in(stars))
-    tiles = tiles_of(_uncrowded(sharing, components, texts, similarity), DOCUMENT_SHINGLES)
+    tiles = tiles_of(_uncrowded(sharing, components, texts, similarity), DOCUMENT_WORDS)
     likely = map_tiles(tiles, partial(_screen, similarity), tiles.schema)
     further = stored(links_in(likely)).drop("lane")
     return connected_components(further.union(components)) if further.count() else components

@@ -61,10 +61,10 @@ def crowded_corpus():
     return texts
 
 
-@pytest.mark.parametrize("width, block_shingles, crowd", [(2, 500_000, 0), (5, 4_000, 2_000)])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, block_shingles, crowd):
+@pytest.mark.parametrize("width, block_words, crowd", [(2, 500_000, 0), (5, 4_000, 2_000)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, block_words, crowd):
     monkeypatch.setattr(minhash, "CROWD_PROBES", crowd)
-    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(minhash, "BLOCK_WORDS", block_words)
     texts = crowded_corpus()
     docs = with_clashing_columns(documents(spark, texts))
     assert by_id(near_duplicates(docs, Similarity(width))) == brute_force(texts, width)
