@@ -22,8 +22,10 @@ from creditloom.llm.groups import stored
 from creditloom.llm.prefix_crc import PrefixCrc
 from creditloom.llm.texts import TEXT_SETTINGS, Texts, map_texts
 from creditloom.operators.frames import aggregate
+from creditloom.operators.membership import KeyList
 from creditloom.operators.ranking import ranged_totals
 from creditloom.session import apply_defaults, concurrently
+from creditloom.sources.storage import Folder
 
 # Logarithms are whole thousandths, so that sums are exact in any order.
 UNITS = 1000
@@ -112,6 +114,17 @@ class Importance:
             weights.append(np.diff(offsets_of(self.gains[buckets])[offsets_of(per_text)]))
         return records(n_words=counts[0], n_features=sum(counts), weight=sum(weights))
 
+    def save(self, folder: Folder) -> None:
+        """Write the gains, so that later batches of documents are weighed alike."""
+        row = (self.features.longest, self.gains)
+        folder.write_rows("importance", [row], "longest int, gains array<bigint>")
+
+    @classmethod
+    def load(cls, folder: Folder) -> Importance:
+        """Read what `save` wrote."""
+        (row,) = folder.read_rows("importance")
+        return cls(HashedNgrams(row["longest"], len(row["gains"])), np.array(row["gains"]))
+
 
 def resample(
     docs: DataFrame, importance: Importance, percent: int, min_words: int = 20, seed: int = 2024
@@ -140,3 +153,13 @@ def resample(
     )
     rank = f"IF(running <= {drawn}, running, NULL) AS rank"
     return ranked.selectExpr("doc_id", "n_features", "weight", "score", rank, "n_words")
+
+
+def keep_drawn(docs: DataFrame, resampled: DataFrame) -> DataFrame:
+    """The unchanged rows whose `doc_id` was drawn by `resample`; at most those texts are shuffled.
+
+    Rows that share an id stay together, and those without one go.
+    """
+    drawn = stored(resampled.where("rank IS NOT NULL").select("doc_id")).drop("lane")
+    kept, _ = KeyList.of(drawn).split(docs)
+    return kept

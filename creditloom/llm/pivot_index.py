@@ -12,9 +12,10 @@ could. What this saves depends on how well the vectors cluster; the result never
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from creditloom.llm.arrays import changes, columns_of, lists, mix, offsets_of, r
 from creditloom.operators.frames import aggregate, with_expressions
 from creditloom.operators.lookup import ID_BYTES, lookup
 from creditloom.session import checkpointed
+from creditloom.sources.storage import Folder
 
 CLUSTER_ROWS = 2048
 ANNULI_PER_PIVOT = 4
@@ -205,6 +207,23 @@ class PivotIndex:
         away = self._visit(checkpointed(bounded.withColumn("pages", further)), k)
         return _ranked(at_home.union(away), k)
 
+    def save(self, folder: Folder) -> None:
+        """Write the keyed `rows` and the `annuli`, so that later searches need not build them."""
+        folder.write_frame("rows", self.rows)
+        if self.annuli:
+            described, content = asdict(self.annuli), io.BytesIO()
+            np.savez(content, **described.pop("pivots"), **described)
+            folder.write_bytes("annuli.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, folder: Folder) -> PivotIndex:
+        """Read what `save` wrote; the rows stay on the cluster."""
+        if not folder.has("annuli.npz"):
+            return cls(folder.read_frame("rows"), None)
+        described = dict(np.load(io.BytesIO(folder.read_bytes("annuli.npz"))))
+        pivots = Pivots(described.pop("points"), described.pop("edges"))
+        return cls(folder.read_frame("rows"), Annuli(pivots, **described))
+
     def _visit(self, queries: DataFrame, k: int) -> DataFrame:
         """Stored queries' best in each of their `pages`. A busy page is copied to several lanes."""
         annuli = self.annuli

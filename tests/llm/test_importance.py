@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from creditloom.llm.importance import HashedNgrams, Importance, resample
+from creditloom.llm.importance import HashedNgrams, Importance, keep_drawn, resample
 from creditloom.llm.prefix_crc import PrefixCrc
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -69,12 +69,13 @@ def test_odd_documents_match_the_plain_draw(spark, uncoalesced, longest, buckets
     assert found == plain_draw(rows, targets, longest, buckets, percent)
 
 
-def test_documents_like_the_target_are_drawn(spark):
+def test_documents_like_the_target_are_drawn_and_kept_whole(spark, outputs):
     rng = random.Random(1)
     docs = documents(spark, [prose(rng, 50, "ab" if n < 20 else "yz") for n in range(200)])
-    target = documents(spark, [prose(rng, 5000, "ab")])
-    drawn = resample(docs, Importance.fit(docs, target, HashedNgrams()), 10).where("rank > 0")
-    assert sorted(row.doc_id for row in drawn.collect()) == list(range(20))
+    docs, target = with_clashing_columns(docs), documents(spark, [prose(rng, 5000, "ab")])
+    importance = outputs.save("importance", Importance.fit(docs, target, HashedNgrams()))
+    kept = keep_drawn(docs, resample(docs, importance, 10))
+    assert sorted(kept.collect()) == sorted(docs.where("doc_id < 20").collect())
 
 
 def test_either_table_may_be_empty(spark):

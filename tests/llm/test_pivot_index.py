@@ -85,6 +85,15 @@ def test_few_candidates_are_all_returned(spark, size):
     assert not search(spark, rows, [], 5)
 
 
+@pytest.mark.parametrize("size", [0, 300])
+def test_a_saved_index_answers_later_queries(spark, small_pages, outputs, size):
+    rows = list(enumerate(clustered(np.random.default_rng(4), size).tolist()))
+    queries = [(-1, [0.3] * 8), *rows[:9]]
+    indexed, asked = (on_grid(spark.createDataFrame(it, VECTORS)) for it in (rows, queries))
+    found = outputs.save("index", PivotIndex.build(indexed)).search(asked, 4)
+    assert Counter(map(tuple, found.collect())) == plain_search(rows, queries, 4)
+
+
 def test_bounds_spare_most_pages_and_most_annuli_of_clustered_vectors(
     spark, small_pages, monkeypatch
 ):
