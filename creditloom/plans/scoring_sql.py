@@ -1,15 +1,23 @@
 """DuckDB SQL for the results of the scoring and selection jobs."""
 
 from creditloom.plans.feature_tables_sql import filled_for, imputed, through_network
+from creditloom.plans.ingestion_sql import MERGED_LOANS
 from creditloom.plans.loans_sql import ALL_LOANS, INTERNET_LOANS, each
 from creditloom.sources.schemas import PUBLIC, TRAINING_SOURCES, measure_columns
 
 _RAW = f"""CASE input.feature {each("WHEN '{0}' THEN {0}", measure_columns(PUBLIC), " ")} END"""
-SCREEN_VECTORS = f"""(SELECT source, loan_id, is_default, list_transform(
+
+
+def screen_vectors(loans: str, *columns: str) -> str:
+    """Some columns of raw loans, and their scaled inputs `x` for the screening network."""
+    return f"""(SELECT {", ".join(columns)}, list_transform(
         (SELECT list(model_inputs ORDER BY slot) FROM model_inputs WHERE model_name = 'screen'),
         lambda input: (least(greatest({_RAW}, input.min_val), input.min_val + input.range_val)
                        - input.min_val) / (input.range_val + 1e-6)) AS x
-    FROM {ALL_LOANS})"""
+    FROM {loans})"""
+
+
+SCREEN_VECTORS = screen_vectors(ALL_LOANS, "source", "loan_id", "is_default")
 SCREENED = f"(SELECT *, x[1] AS score FROM {through_network('screen', SCREEN_VECTORS)})"
 
 
@@ -21,6 +29,10 @@ def scored_by(name: str, condition: str) -> str:
 
 SCREEN_SCORES = f"SELECT source, loan_id, score, (score > 0.5)::INT AS predicted FROM {SCREENED}"
 
+_MERGED_VECTORS = screen_vectors(f"({MERGED_LOANS})", "loan_id", "file_name")
+MERGED_LOAN_SCORES = f"""SELECT loan_id, file_name, x[1] AS score
+    FROM {through_network("screen", _MERGED_VECTORS)}"""
+
 SCORED_NEW_ROWS = scored_by("scorer", "source = 'test_public'")
 SUBMISSION = f"SELECT loan_id AS id, score AS isDefault FROM {SCORED_NEW_ROWS}"
 

@@ -46,7 +46,7 @@ def load_undeclared_csv(
     declared schemas are published together. Returns each loaded record's `integers`, `doubles` and
     `texts`, by ascending column name.
     """
-    paths = [stamp.path for stamp in Folder(spark, str(data_dir)).matching_stamps("*/*")]
+    paths = [stamp.path for stamp in Folder(spark, str(data_dir)).matching_stamps("[^_.]*/*")]
     records = numbered_records(spark, paths).selectExpr(
         "split_part(path, '/', -2) AS source",
         "split_part(path, '/', -1) AS file_name",

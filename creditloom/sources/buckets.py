@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sqltext import quoted
+from creditloom.operators.frames import pick
 from creditloom.operators.lookup import ID_BYTES
 from creditloom.operators.membership import BloomFilter, KeyList
 from creditloom.sources.commit_log import Commit, CommitLog
@@ -48,13 +49,16 @@ class Bucket(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The table as of one commit: the version with the `manifest` of its buckets, the rows
-    `settled` in them, and the rows of each version that holds a delta.
+    """The table as of one commit.
+
+    It names the version with the `manifest` of the buckets, and counts the rows `settled` in them,
+    those of each version among the `deltas`, and those `delivered` by this very commit.
     """
 
     manifest: str | None = None
     settled: int = 0
     deltas: dict[str, int] = field(default_factory=dict)
+    delivered: int = 0
 
     @classmethod
     def at(cls, commit: Commit | None) -> Snapshot:
@@ -112,6 +116,18 @@ class BucketedTable:
         settled = self._settled(buckets, range(len(buckets)))
         return self._merged(settled, self._pending(snapshot.deltas), snapshot.pending)
 
+    def changes(self, after: int, up_to: int) -> DataFrame:
+        """The rows as of commit `up_to` whose keys were delivered `after` another; all, after 0.
+
+        A later stage that remembers the last commit it saw thus works only on what is new.
+        """
+        if not after or self.snapshot(after).manifest is None:
+            return self.read(up_to)
+        commits = map(self.commits.read, range(after + 1, up_to + 1))
+        delivered = self._pending(it.version.name for it in commits if Snapshot.at(it).delivered)
+        changed, _ = KeyList.of(pick(delivered, *self.keys)).split(self.read(up_to))
+        return changed
+
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys. It does nothing if there are buckets."""
         if self.snapshot().manifest is None:
@@ -160,7 +176,7 @@ class BucketedTable:
     def _merged(self, settled: DataFrame, pending: DataFrame, most_pending: int) -> DataFrame:
         if not most_pending:
             return settled
-        changed_keys = BloomFilter(pending.select(*map(quoted, self.keys)), most_pending)
+        changed_keys = BloomFilter(pick(pending, *self.keys), most_pending)
         contested, untouched = changed_keys.screen(settled)
         return untouched.unionByName(self.resolve(contested.unionByName(pending)))
 
@@ -211,7 +227,7 @@ class BucketedTable:
             deltas = {name: rows for name, rows in now.deltas.items() if name not in used.deltas}
             deltas |= {version.name: delta_rows} if delta_rows else {}
             base = (now.manifest, now.settled) if settled is None else (version.name, settled)
-            return asdict(Snapshot(*base, deltas))
+            return asdict(Snapshot(*base, deltas, delivered=0 if used.deltas else delta_rows))
 
         try:
             self.commits.commit(version, revised)

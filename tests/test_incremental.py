@@ -6,7 +6,9 @@ from functools import partial
 import pytest
 
 from creditloom.operators.categories import CategoryDictionaries
-from creditloom.plans import encoding, encoding_sql, ingestion, ingestion_sql
+from creditloom.plans import encoding, encoding_sql, ingestion, ingestion_sql, scoring_sql
+from creditloom.plans.rescoring import rescore_changed_loans
+from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.schemas import INTERNET, PUBLIC, TABLE_TYPES, UNLABELLED, ddl
 from creditloom.streaming import results_sql, scoring, sinks, statistics
 from creditloom.streaming.copies import thin_copies
@@ -111,6 +113,28 @@ def test_a_rerun_merges_only_the_deliveries_with_new_lines(spark, odd_dir, outpu
     assert table.commits.latest() == latest
 
 
+def test_only_delivered_loans_are_scored_again(spark, odd_dir, outputs, tmp_path, monkeypatch):
+    _, data_dir = next(arrivals(tmp_path / "data", LINES, odd_dir, parts=1))
+    rescore_changed_loans(spark, data_dir, outputs.folder.path)
+    for name, line in (("a.csv", "17,33.3"), ("b.csv", "7777,1.0")):
+        lines = delivery(name, PUBLIC, ["loan_id,interest", line], hours=99)
+        write_rows(tmp_path / "data" / f"{LINES}.parquet" / f"{name}.parquet", LINES, lines)
+        ingestion.merge_loan_deliveries(spark, data_dir, outputs.folder.path)
+        ingestion.stored_loans(outputs / "merged").compact()
+
+    merge, scored = BucketedTable.merge, []
+
+    def noting_merge(table, rows):
+        scored.append(sorted(values_of(rows, "loan_id")))
+        merge(table, rows)
+
+    monkeypatch.setattr(BucketedTable, "merge", noting_merge)
+    for _ in range(2):
+        scores = rescore_changed_loans(spark, data_dir, outputs.folder.path)
+    assert scored == [[17, 7777]]
+    assert_same_rows(scores, run_sql(scoring_sql.MERGED_LOAN_SCORES, data_dir))
+
+
 def test_the_files_that_a_batch_reads_do_not_grow_with_the_stream(spark, outputs):
     table = sinks.CompactedTable(sinks.BatchTable(outputs, "id bigint"))
     for batch_id in range(40):

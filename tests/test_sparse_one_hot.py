@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 
 from creditloom.operators.sparse_one_hot import WideVocabulary
+from creditloom.plans.baseline_training import fit_wide_linear_scorer
 
 SCHEMA = "row int, title bigint, `the word` string, rate double"
 COLUMNS = ["title", "the word", "rate"]
@@ -43,3 +44,12 @@ def test_a_hundred_thousand_values_with_a_hot_one_make_the_round_trip(
     right = f"positions = array(id % 7, 7 + title DIV 3) AND region = id % 7 AND title = {title}"
     assert vocabulary.width == 100_007
     assert decoded.selectExpr("count(1)", f"count_if({right})").first() == (150_000, 150_000)
+
+
+def test_a_linear_model_learns_from_more_titles_than_columns_could_hold(spark, outputs, tmp_path):
+    # Made-up loans that default exactly if their title is a multiple of five.
+    columns = ("id AS loan_id", "id % 40000 AS title", "int(id % 5 = 0) AS is_default")
+    spark.range(160_000).selectExpr(*columns).write.parquet(f"{tmp_path}/train_public.parquet")
+    assert fit_wide_linear_scorer(spark, str(tmp_path), outputs.folder.path).count() == 160_000
+    report = outputs.read_table("wide_linear_scorer/reports/holdout").first()
+    assert report.loans == 16_000 and report.auc > 0.99
