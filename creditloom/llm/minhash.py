@@ -26,12 +26,12 @@ SHINGLES_PER_STEP = 1024
 
 # A block of a tile holds about this many words, and a document counts as some more than its own.
 BLOCK_WORDS = 500_000
-DOCUMENT_WORDS = 250
+DOCUMENT_WORDS = 1_000
 
 # Around a single probe, small blocks cost hardly more than large ones, and spread better.
 FOLLOWER_WORDS = 4_000
 
-# A group with more probes is cheaper to cut up by its rare shingles. The links are the same.
+# A group with more probes is cheaper to cut up by its rare shingles, which loses no link.
 CROWD_PROBES = 2_000
 
 SIGNED = "n_words bigint, n_shingles bigint, digest binary, signature binary, parity binary"
