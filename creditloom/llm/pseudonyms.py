@@ -67,8 +67,8 @@ IBAN_COUNTRIES = {
 _START = "(?<![0-9A-Za-z])(?=[0-9A-Z+(]|[a-z]{1,4}+[0-9:])(?<![0-9][.])"
 _END = "(?![0-9A-Za-z]|[.][0-9])"
 
-# Four digits that are not the year of a date.
-_GROUP = "[0-9]{4}(?![/-][0-9]{1,2}[/-][0-9])"
+# Four digits that begin neither a date nor a card with a group of six.
+_GROUP = "[0-9]{4}(?![/-][0-9]{1,2}[/-][0-9]|[ -][0-9]{6}[ -][0-9]{4})"
 
 
 @dataclass(frozen=True)
@@ -216,10 +216,11 @@ def _phone() -> Format:
     """International and North American numbers. The first digit of a country code stays."""
     american = "(?:[+]1[ .-]?)?(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     international = "[+][1-9](?:[ .()-]{0,2}[0-9]){7,14}"
+    rest_of_a_card = "(?:[ -][0-9]{4}){3}(?![ -][0-9]{4})"
     zone = "IF(value LIKE '+%', 2, 0)"
     return Format(
         "phone",
-        f"(?:{american}|{international}){_END}",
+        f"(?![0-9]{{3}} [0-9]{{3}} [0-9]{{4}}{rest_of_a_card})(?:{american}|{international}){_END}",
         valid="true",
         digits=_numbers(f"substr(value, {zone} + 1)"),
         radices="array_repeat(10, size(digits))",
@@ -344,6 +345,7 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     secret = docs.sparkSession.sql("VALUES (:digest)", args={"digest": digest}).scalar()
     # Looking for a digit or an at sign is far cheaper than trying every pattern at every place.
     matches = f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())"
+    # The column `findings` carries the key at first, since no input column of that name survives.
     parts = f"transform({_parts('found')}, value -> {_replacement(formats, secret='findings')})"
     replaced = docs.withColumn("findings", secret).withColumn(
         "findings", F.expr(f"transform({matches}, found -> {parts})")

@@ -104,9 +104,10 @@ def test_a_day_stays_linked_in_words_and_without_leading_zeros(spark, pseudonyms
 
 
 def test_a_number_beside_a_value_does_not_hide_it(spark, pseudonyms):
-    values = ("4111 1111 1111 1111", "BE68 5390 0754 7034", "2024-02-29")
+    values = ("4111 1111 1111 1111", "BE68 5390 0754 7034", "2024-02-29", "3782 822463 10005")
     layouts = ["in 2025 {0}.", "{0} 2025", "{0} {0}", "{0} {2}", "{1} 2025", "{1} {0}"]
     layouts += ["2020 2021 {0}", "ref 1234 {0} 0427", "2020-{0} 2021 {0} {0} {2}", "{0} " * 3_000]
+    layouts += ["100 200 {0}", "2020 2021 2022 {3}", "{0} {3}"]
     found = by_id(pseudonymise(documents(spark, [own.format(*values) for own in layouts]), "key"))
     for number, layout in enumerate(layouts):
         assert found[number].text == layout.format(*map(pseudonyms.get, values))
