@@ -89,7 +89,7 @@ def stored_quarantine(outputs: Outputs) -> BucketedTable:
     """The rejected lines of all merged deliveries."""
 
     def once_each(lines: DataFrame) -> DataFrame:
-        # A line that came before its header is judged again with it, and that verdict counts.
+        # A line that came before its header is judged again with it, and that status counts.
         judged = aggregate(lines, LINE_KEYS, line="max_by(struct(*), status != 'shape')")
         return judged.select("line.*")
 
