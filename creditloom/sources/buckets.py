@@ -1,7 +1,9 @@
 """A keyed table that takes changes at the cost of the changes, however scattered their keys are.
 
-Settled rows lie in hash buckets. A change is written beside them as a delta, and readers merge the
-two: a Bloom filter of the deltas' keys lets all other rows pass without a shuffle.
+Settled rows lie in hash buckets, sorted by key. A change is written beside them as a delta, and
+readers merge the two: buckets without a change are plain scans, and in the others a Bloom filter of
+the deltas' keys lets all other rows pass without a shuffle. A search for some keys reads only their
+buckets, so later stages can follow the changes without reading the table.
 
 Two kinds of upkeep bound what a reader has to merge. Deltas of about the same size are combined, so
 their number grows only with the logarithm of their rows. Once they hold a set share of the table,
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sqltext import quoted
-from creditloom.operators.frames import pick
+from creditloom.operators.frames import aggregate, align, pick
 from creditloom.operators.lookup import ID_BYTES
 from creditloom.operators.membership import BloomFilter, KeyList
 from creditloom.sources.commit_log import Commit, CommitLog
@@ -37,6 +39,9 @@ DELTAS_PER_TIER = 4
 # Buckets take in pending rows once there is more than this share of the settled ones.
 PENDING_SHARE = 0.25
 
+# Up to this many wanted ids are handed to Parquet, which skips the pages that hold none of them.
+PUSHED_IDS = 256
+
 log = logging.getLogger(__name__)
 
 
@@ -52,13 +57,15 @@ class Snapshot:
     """The table as of one commit.
 
     It names the version with the `manifest` of the buckets, and counts the rows `settled` in them,
-    those of each version among the `deltas`, and those `delivered` by this very commit.
+    those of each version among the `deltas`, and those `delivered` by this very commit. A table
+    that is derived from another has `followed` that one's commits up to this number.
     """
 
     manifest: str | None = None
     settled: int = 0
     deltas: dict[str, int] = field(default_factory=dict)
     delivered: int = 0
+    followed: int = 0
 
     @classmethod
     def at(cls, commit: Commit | None) -> Snapshot:
@@ -112,21 +119,34 @@ class BucketedTable:
     def read(self, commit_no: int | None = None) -> DataFrame:
         """The current rows, or those as of an earlier commit. Later changes do not show in them."""
         snapshot = self.snapshot(commit_no)
-        buckets = self.buckets(snapshot)
-        settled = self._settled(buckets, range(len(buckets)))
-        return self._merged(settled, self._pending(snapshot.deltas), snapshot.pending)
+        buckets, pending = self.buckets(snapshot), self._pending(snapshot.deltas)
+        behind = self._buckets_of(pending, len(buckets)) if snapshot.deltas else set()
+        current = self._settled(buckets, set(range(len(buckets))) - behind)
+        merged = self._merged(self._settled(buckets, behind), pending, snapshot.pending)
+        return current.union(merged)
+
+    def find(self, keys: DataFrame, commit_no: int | None = None) -> DataFrame:
+        """What `read` has for a stored table of keys, from one scan of just their buckets.
+
+        A key may be listed many times. One that is unknown or has a null in it finds nothing.
+        """
+        snapshot = self.snapshot(commit_no)
+        buckets, pending = self.buckets(snapshot), self._pending(snapshot.deltas)
+        # A hash depends on the type, so the keys are given those of the table.
+        wanted = KeyList.of(align(keys, dict(pick(pending, *self.keys).dtypes)))
+        found, _ = wanted.split(self._near(buckets, wanted).union(pending))
+        return self.resolve(found)
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The rows as of commit `up_to` whose keys were delivered `after` another; all, after 0.
 
         A later stage that remembers the last commit it saw thus works only on what is new.
         """
-        if not after or self.snapshot(after).manifest is None:
-            return self.read(up_to)
-        commits = map(self.commits.read, range(after + 1, up_to + 1))
-        delivered = self._pending(it.version.name for it in commits if Snapshot.at(it).delivered)
-        changed, _ = KeyList.of(pick(delivered, *self.keys)).split(self.read(up_to))
-        return changed
+        return self._delivered(after, up_to, as_of=up_to)
+
+    def replaced(self, after: int, up_to: int) -> DataFrame:
+        """The rows as of commit `after` whose place the same `changes` have taken."""
+        return self._delivered(after, up_to, as_of=after) if after else self._scan([])
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys. It does nothing if there are buckets."""
@@ -143,6 +163,19 @@ class BucketedTable:
         if upkeep:
             self.keep_up()
 
+    def follow(self, source: BucketedTable, derive: Callable[[int, int], DataFrame]) -> None:
+        """Merge `derive(after, up_to)` for the commits of `source` that are new to this table.
+
+        The rows and the number of the last commit are published together. So each change counts
+        exactly once, even if runs stop or overlap, and `derive` may build on this table's rows.
+        """
+        latest = source.commits.latest()
+        while latest and (seen := self.snapshot().followed) < latest.number:
+            version = self.commits.claim()
+            rows = self._write_delta(version, derive(seen, latest.number))
+            self._commit(version, Snapshot(followed=seen), delta_rows=rows, followed=latest.number)
+        self.keep_up()
+
     def keep_up(self) -> None:
         """Do the compactions that are due."""
         while (now := self.snapshot()).pending > PENDING_SHARE * now.settled:
@@ -173,6 +206,13 @@ class BucketedTable:
         remaining = self._write_delta(version, left) if len(due) < len(buckets) else 0
         self._commit(version, before, remaining, settled)
 
+    def _delivered(self, after: int, up_to: int, as_of: int) -> DataFrame:
+        if not after or self.snapshot(after).manifest is None:
+            return self.read(as_of)
+        commits = map(self.commits.read, range(after + 1, up_to + 1))
+        deliveries = (it.version.name for it in commits if Snapshot.at(it).delivered)
+        return self.find(self._pending(deliveries), as_of)
+
     def _merged(self, settled: DataFrame, pending: DataFrame, most_pending: int) -> DataFrame:
         if not most_pending:
             return settled
@@ -181,9 +221,23 @@ class BucketedTable:
         return untouched.unionByName(self.resolve(contested.unionByName(pending)))
 
     def _settled(self, buckets: Sequence[Bucket], numbers: Iterable[int]) -> DataFrame:
-        filled = (number for number in numbers if buckets[number].rows)
+        filled = (number for number in sorted(numbers) if buckets[number].rows)
         return self._scan([f"{buckets[number].holder}/rows/bucket={number}" for number in filled])
 
+    def _near(self, buckets: Sequence[Bucket], wanted: KeyList) -> DataFrame:
+        """The settled rows in the buckets of some keys or, for a few ids, only in their pages."""
+        name, kind = wanted.keys.dtypes[0]
+        if wanted.count > PUSHED_IDS or kind not in ("int", "bigint"):
+            return self._settled(buckets, self._buckets_of(wanted.keys, len(buckets)))
+        # Any id falls within some page of every bucket, so each bucket is asked only for its own.
+        # They are listed one by one, as Parquet would judge a long IN by its extremes.
+        placed, near = self._placed(wanted.keys.dropna(), len(buckets)), self._scan([])
+        by_bucket = aggregate(placed, ["bucket"], ids=f"collect_set({quoted(name)})")
+        for number, ids in by_bucket.collect():
+            is_wanted = " OR ".join(f"{quoted(name)} = {value}" for value in ids)
+            near = near.union(self._settled(buckets, [number]).where(is_wanted))
+        return near
+
     def _pending(self, versions: Iterable[str]) -> DataFrame:
         return self._scan([f"{version}/delta" for version in versions])
 
@@ -199,6 +253,12 @@ class BucketedTable:
         place = f"pmod(xxhash64({', '.join(map(quoted, self.keys))}), {span})"
         return rows.selectExpr("*", f"{place} - IF({place} < {buckets}, 0, {span // 2}) AS bucket")
 
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> set[int]:
+        if buckets == 1:
+            return {0}
+        placed = self._placed(pick(rows, *self.keys), buckets)
+        return {number for (number,) in placed.select("bucket").distinct().collect()}
+
     def _write_delta(self, version: Folder, rows: DataFrame) -> int:
         self.resolve(rows).write.parquet((version / "delta").path)
         return self._pending([version.name]).count()
@@ -206,7 +266,8 @@ class BucketedTable:
     def _write_buckets(self, version: Folder, rows: DataFrame, others: list[Bucket]) -> int:
         """Write rows and a manifest of their buckets among the `others`, and count all rows."""
         path, placed = (version / "rows").path, self._placed(rows, len(others))
-        placed.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+        in_order = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        in_order.write.parquet(path, partitionBy="bucket")
         written = self.folder.spark.read.schema(placed.schema).parquet(path)
         manifest = list(others)
         for number, count in written.groupBy("bucket").count().collect():
@@ -215,19 +276,26 @@ class BucketedTable:
         return sum(bucket.rows for bucket in manifest)
 
     def _commit(
-        self, version: Folder, used: Snapshot, delta_rows: int = 0, settled: int | None = None
+        self,
+        version: Folder,
+        used: Snapshot,
+        delta_rows: int = 0,
+        settled: int | None = None,
+        followed: int | None = None,
     ) -> None:
         """Put a version in the place of the deltas it `used` and, with `settled`, the buckets."""
 
         def revised(latest: Commit | None) -> dict:
             now = Snapshot.at(latest)
             is_stale = settled is not None and now.manifest != used.manifest
-            if is_stale or not used.deltas.keys() <= now.deltas.keys():
+            is_repeat = followed is not None and now.followed != used.followed
+            if is_stale or is_repeat or not used.deltas.keys() <= now.deltas.keys():
                 raise _Overtaken
             deltas = {name: rows for name, rows in now.deltas.items() if name not in used.deltas}
             deltas |= {version.name: delta_rows} if delta_rows else {}
             base = (now.manifest, now.settled) if settled is None else (version.name, settled)
-            return asdict(Snapshot(*base, deltas, delivered=0 if used.deltas else delta_rows))
+            delivered = 0 if used.deltas else delta_rows
+            return asdict(Snapshot(*base, deltas, delivered, followed or now.followed))
 
         try:
             self.commits.commit(version, revised)

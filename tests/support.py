@@ -66,6 +66,15 @@ def physical_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Compute a result, and count the rows that all its shuffles wrote."""
+    return _measured(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Compute a result, and count the rows that it read from Parquet files."""
+    return _measured(frame, "Scan parquet", "numOutputRows")
+
+
+def _measured(frame: DataFrame, step: str, metric: str) -> int:
     execution = frame.select("*")._jdf.queryExecution()
     execution.toRdd().count()
     pending, rows = [execution.executedPlan()], 0
@@ -75,8 +84,8 @@ def shuffled_rows(frame: DataFrame) -> int:
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName().strip() == step:
+            rows += node.metrics().apply(metric).value()
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return rows
 

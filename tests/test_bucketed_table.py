@@ -11,7 +11,7 @@ from creditloom.operators.frames import aggregate
 from creditloom.session import for_each
 from creditloom.sources import buckets
 from creditloom.sources.buckets import BucketedTable, bucket_of
-from tests.support import shuffled_rows
+from tests.support import scanned_rows, shuffled_rows
 
 SCHEMA = "id bigint, stamp bigint, payload string"
 
@@ -57,6 +57,37 @@ def test_a_scattered_delivery_costs_what_it_holds_to_write_and_read(spark, table
     assert shuffled_rows(merged) < 10_000
 
 
+def test_changes_are_read_from_their_own_buckets_and_pages(spark, table, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 250_000)
+    unsorted = spark.range(2_000_000).selectExpr("id * 7919 % 2000000 AS id")
+    table.create(unsorted.selectExpr("id", "0L AS stamp", "'' AS payload"))
+    in_two_buckets = stamped(spark.range(0, 2_000_000, 100_003), 1).where("xxhash64(id) & 7 < 2")
+    table.merge(in_two_buckets)
+    delivered = stamps_of(in_two_buckets)
+
+    assert stamps_of(table.changes(1, 2)) == delivered and len(delivered) > 2
+    assert stamps_of(table.replaced(1, 2)) == dict.fromkeys(delivered, 0)
+    assert 0 < scanned_rows(table.changes(1, 2)) <= len(delivered) * 20_100
+    assert scanned_rows(table.read()) < 2_510_000
+    monkeypatch.setattr(buckets, "PUSHED_IDS", 0)
+    assert 490_000 < scanned_rows(table.changes(1, 2)) < 510_000
+
+
+@pytest.mark.parametrize("pushed_ids", [0, 512])
+def test_keys_of_another_type_repeated_unknown_or_null_are_looked_up(
+    spark, table, as_if_large, monkeypatch, pushed_ids
+):
+    monkeypatch.setattr(buckets, "PUSHED_IDS", pushed_ids)
+    keys = spark.createDataFrame([(key,) for key in (None, 3, *range(-300, 700, 3))], "id int")
+    assert table.find(keys).isEmpty()
+    table.create(stamped(spark.range(-5, 100), 0))
+    table.merge(listed(spark, [3, 4, 600], 1))
+    first = dict.fromkeys(range(-3, 100, 3), 0)
+    assert stamps_of(table.find(keys, commit_no=1)) == first
+    assert stamps_of(table.find(keys)) == first | {3: 1, 600: 1}
+    assert table.find(keys.limit(0)).isEmpty() and table.changes(2, 2).isEmpty()
+
+
 def test_rows_equal_a_dictionary_through_compactions_and_splits(spark, table, monkeypatch):
     monkeypatch.setattr(buckets, "BUCKET_ROWS", 100)
     rng, expected, history = random.Random(1), dict.fromkeys(range(500), 0), {}
