@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
+from creditloom.functions.sqltext import array_of, literal, quoted
 from creditloom.operators.frames import aggregate, with_expressions
 
 # Where a stored row came from, by falling precedence. All are null for a row never delivered.
@@ -35,3 +39,27 @@ def newest_loans(rows: DataFrame) -> DataFrame:
     )
     outcome = {"outcome": "IF(outcome = 'inserted' AND was_stored, 'updated', outcome)"}
     return with_expressions(winners.select("newest.*", "was_stored"), outcome).drop("was_stored")
+
+
+def corrected_cells(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The cells that differ between two stored forms of the same loans, with the newer one's file.
+
+    A cell's `change` is 'filled', 'emptied' or 'changed'. A numeric column has its values in
+    `old_number` and `new_number`, any other in `old_text` and `new_text`.
+    """
+
+    def cell(name: str) -> str:
+        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        is_number = isinstance(after.schema[name].dataType, NumericType)
+        values = (old, new, "NULL", "NULL") if is_number else ("NULL", "NULL", old, new)
+        change = f"IF({old} IS NULL, 'filled', IF({new} IS NULL, 'emptied', 'changed'))"
+        return f"""IF({old} <=> {new}, NULL, struct(
+            {literal(name)} AS column_name, {change} AS change,
+            double({values[0]}) AS old_number, double({values[1]}) AS new_number,
+            string({values[2]}) AS old_text, string({values[3]}) AS new_text))"""
+
+    pairs = before.selectExpr("loan_id", "struct(*) AS old").join(
+        after.selectExpr("loan_id", "struct(*) AS new"), "loan_id"
+    )
+    cells = pairs.selectExpr("loan_id", "new.file_name", f"inline({array_of(map(cell, columns))})")
+    return cells.where("column_name IS NOT NULL")
