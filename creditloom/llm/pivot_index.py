@@ -8,6 +8,9 @@ no closer to a member of an annulus than their distances from the pivot differ,
 A query starts in the page of its own key. It then visits only the pages with an annulus that could
 match its k-th score, and in each expands from the most promising annulus until none is left that
 could. What this saves depends on how well the vectors cluster; the result never does.
+
+Equal queries are answered once, and a page scores only the first few copies of a vector. So a group
+of copies costs in proportion to its size, not to its square.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import changes, columns_of, lists, mix, offsets_of, ranges, records
+from creditloom.llm.groups import spread, stored, summarise
 from creditloom.operators.frames import aggregate, with_expressions
 from creditloom.operators.lookup import ID_BYTES, lookup
 from creditloom.session import checkpointed
@@ -47,7 +51,8 @@ PRODUCTS_PER_STEP = 1 << 20
 SLACK = 1e-5
 
 NO_SCORE = np.iinfo(np.int64).min
-_FOUND = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
+_FOUND = "query_no bigint, vec_id bigint, score bigint"
+_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 def on_grid(vectors: DataFrame, steps: int = 256) -> DataFrame:
@@ -181,31 +186,27 @@ class PivotIndex:
         Repeated rows each count, as candidates and as queries. An empty vector scores 0, other
         columns are ignored, and an empty table on either side gives no rows.
         """
-        annuli = self.annuli
-        if annuli is None:
-            return _ranked(queries.sparkSession.createDataFrame([], _FOUND), k)
-
-        @F.arrow_udf("bigint")
-        def home_page(batch: pa.Array, ids: pa.Array) -> pa.Array:
-            keys = [annuli.pivots.keys(matrix)[0] for _, matrix in _in_steps(batch)]
-            return pa.array(annuli.page_of(np.concatenate(keys), ids.to_numpy()))
-
-        @F.arrow_udf("array<bigint>")
-        def pages_in_reach(batch: pa.Array, floors: pa.Array) -> pa.Array:
-            steps, floors = _in_steps(batch, len(annuli.keys)), floors.to_numpy()
-            return pa.concat_arrays([annuli.pages_in_reach(it, floors[rows]) for rows, it in steps])
-
-        asked = queries.selectExpr(
-            "monotonically_increasing_id() AS query_no", "vec_id AS query_id", "vector"
+        if self.annuli is None:
+            return queries.sparkSession.createDataFrame([], _RESULT)
+
+        # One spare result makes up for a query's own row. Only an id with several rows has to be
+        # kept out of the search itself.
+        ids = aggregate(self.rows, ["vec_id"], repeats="count(*)").where("repeats > 1")
+        marked = queries.select("vec_id", "vector").join(ids, "vec_id", "left")
+        question = "struct(vector, IF(repeats > 1, vec_id, NULL) AS query_id) AS question"
+        askers = stored(marked.selectExpr("vec_id AS query_id", question))
+        distinct = summarise(askers, ["question"])
+        distinct = checkpointed(distinct.withColumn("query_no", F.monotonically_increasing_id()))
+
+        found = self._best(distinct.select("query_no", "question.*"), k + 1)
+        by_score = "sort_array(collect_list(struct(~score AS place, vec_id, score)))"
+        answers = distinct.join(aggregate(found, ["query_no"], best=by_score), "query_no")
+        others = f"slice(filter(best, it -> it.vec_id != query_id), 1, {k})"
+        return (
+            spread(askers, answers, ["question"])
+            .selectExpr("query_id", f"posexplode({others}) AS (place, it)")
+            .selectExpr("query_id", "place + 1 AS rank", "it.vec_id", "it.score")
         )
-        asked = checkpointed(asked.withColumn("pages", F.array(home_page("vector", "query_id"))))
-        at_home = checkpointed(self._visit(asked.withColumn("floor", F.lit(int(NO_SCORE))), k))
-        floors = aggregate(at_home, ["query_no"], floor=f"IF(count(*) = {k}, min(score), NULL)")
-        bounded = asked.join(floors, "query_no", "left")
-        bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(int(NO_SCORE))))
-        further = F.array_except(pages_in_reach("vector", "floor"), "pages")
-        away = self._visit(checkpointed(bounded.withColumn("pages", further)), k)
-        return _ranked(at_home.union(away), k)
 
     def save(self, folder: Folder) -> None:
         """Write the keyed `rows` and the `annuli`, so that later searches need not build them."""
@@ -224,6 +225,31 @@ class PivotIndex:
         pivots = Pivots(described.pop("points"), described.pop("edges"))
         return cls(folder.read_frame("rows"), Annuli(pivots, **described))
 
+    def _best(self, asked: DataFrame, k: int) -> DataFrame:
+        """The k best rows for each stored `query_no`, leaving out its `query_id` if it has one."""
+        annuli = self.annuli
+
+        @F.arrow_udf("bigint")
+        def home_page(batch: pa.Array, tickets: pa.Array) -> pa.Array:
+            keys = [annuli.pivots.keys(matrix)[0] for _, matrix in _in_steps(batch)]
+            return pa.array(annuli.page_of(np.concatenate(keys), tickets.to_numpy()))
+
+        @F.arrow_udf("array<bigint>")
+        def pages_in_reach(batch: pa.Array, floors: pa.Array) -> pa.Array:
+            steps, floors = _in_steps(batch, len(annuli.keys)), floors.to_numpy()
+            return pa.concat_arrays([annuli.pages_in_reach(it, floors[rows]) for rows, it in steps])
+
+        home = home_page("vector", F.xxhash64("vector"))
+        asked = checkpointed(asked.withColumn("pages", F.array(home)))
+        at_home = checkpointed(self._visit(asked.withColumn("floor", F.lit(int(NO_SCORE))), k))
+        floors = aggregate(at_home, ["query_no"], floor=f"IF(count(*) = {k}, min(score), NULL)")
+        bounded = asked.join(floors, "query_no", "left")
+        bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(int(NO_SCORE))))
+        further = F.array_except(pages_in_reach("vector", "floor"), "pages")
+        away = self._visit(checkpointed(bounded.withColumn("pages", further)), k)
+        rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, vec_id) AS rank"
+        return at_home.union(away).selectExpr("*", rank).where(f"rank <= {k}")
+
     def _visit(self, queries: DataFrame, k: int) -> DataFrame:
         """Stored queries' best in each of their `pages`. A busy page is copied to several lanes."""
         annuli = self.annuli
@@ -245,35 +271,44 @@ def search_page(annuli: Annuli, asked: pa.Table, page: pa.Table, k: int) -> pa.T
     """The k best of a page for each query, as far as they reach its `floor`."""
     if not len(asked) or not len(page):
         return pa.table({})
-    page = page.sort_by([("annulus", "ascending"), ("vec_id", "ascending")])
+    page = _first_copies(page, k + 1).sort_by([("annulus", "ascending"), ("vec_id", "ascending")])
     keys, ids = columns_of(page, "annulus", "vec_id")
     vectors, starts = _matrix(page["vector"]), np.flatnonzero(changes(keys))
     members = list(zip(np.split(ids, starts[1:]), np.split(vectors, starts[1:])))
     places = np.searchsorted(annuli.keys, keys[starts])
     found = []
     for rows, queries in _in_steps(asked["vector"], len(places)):
-        numbers, own_ids, floors = columns_of(asked[rows], "query_no", "query_id", "floor")
-        best = _Best(queries, own_ids, floors, k)
+        numbers, floors = columns_of(asked[rows], "query_no", "floor")
+        best = _Best(queries, asked["query_id"][rows], floors, k)
         _expand(best, annuli.bounds(queries, places), members)
         kept = (best.scores > NO_SCORE) & (best.scores >= floors[:, None])
-        query = kept.nonzero()[0]
-        found.append((numbers[query], own_ids[query], best.ids[kept], best.scores[kept]))
-    names = ["query_no", "query_id", "vec_id", "score"]
-    return pa.table(list(map(np.concatenate, zip(*found))), names)
+        found.append((numbers[kept.nonzero()[0]], best.ids[kept], best.scores[kept]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_no", "vec_id", "score"])
+
+
+def _first_copies(page: pa.Table, count: int) -> pa.Table:
+    """Of each group of equal vectors, the rows with the `count` smallest ids."""
+    ids, vectors = page["vec_id"].to_numpy(), _matrix(page["vector"])
+    hashes = vectors.view(np.uint64) @ mix(np.arange(1, vectors.shape[1] + 1, dtype=np.uint64))
+    order = np.lexsort((ids, hashes))
+    opens = np.append(True, np.diff(vectors[order], axis=0).any(axis=1))
+    id_no = np.cumsum(opens | changes(ids[order]))
+    return page.take(order[id_no - np.maximum.accumulate(id_no * opens) < count])
 
 
 class _Best:
     """The k best `ids` and `scores` of some queries so far, and the `floors` that these imply."""
 
-    def __init__(self, queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, k: int):
-        self.queries, self.own_ids, self.floors, self.k = queries, own_ids, floors.copy(), k
+    def __init__(self, queries: np.ndarray, own_ids: pa.ChunkedArray, floors: np.ndarray, k: int):
+        self.queries, self.floors, self.k = queries, floors.copy(), k
+        self.own_ids, self.has_id = own_ids.fill_null(0).to_numpy(), own_ids.is_valid().to_numpy()
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), NO_SCORE)
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Score vectors, in ascending order of id, against some of the queries."""
         products = exact_products(self.queries[rows], vectors)
-        products[self.own_ids[rows, None] == ids] = NO_SCORE
+        products[(self.own_ids[rows, None] == ids) & self.has_id[rows, None]] = NO_SCORE
         hopeful = products.max(axis=1) >= self.floors[rows]
         rows, products = rows[hopeful], products[hopeful]
         new_ids, new_scores = [self.ids[rows]], [self.scores[rows]]
@@ -311,11 +346,6 @@ def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :width].astype(kind) @ right[:, :width].astype(kind).T).astype(np.int64)
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
-
-
 def _fit_pivots(vectors: DataFrame, total: int, width: int) -> Pivots:
     affordable = math.ceil(SAMPLE_COMPONENTS / (width * SAMPLE_PER_PIVOT))
     count = min(math.ceil(total / CLUSTER_ROWS), MAX_PIVOTS, affordable)

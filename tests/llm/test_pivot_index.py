@@ -77,6 +77,27 @@ def test_odd_vectors_and_a_crowd_of_copies(spark, small_pages):
     assert max(row["count"] for row in pages.count().collect()) < 100
 
 
+def test_a_crowd_of_copies_is_not_scored_against_itself(spark, monkeypatch):
+    multiply, pairs = pivot_index.exact_products, spark.sparkContext.accumulator(0)
+
+    def counted(left, right):
+        pairs.add(len(left) * len(right))
+        return multiply(left, right)
+
+    monkeypatch.setattr(pivot_index, "exact_products", counted)
+    copies = spark.range(60_000).selectExpr("id AS vec_id", "array(3L, 4L) AS vector")
+    found = PivotIndex.build(copies).search(copies, 3).toArrow().to_pandas()
+    partners = found.pivot(index="query_id", columns="rank", values="vec_id").to_numpy().tolist()
+    assert partners == [[1, 2, 3], [0, 2, 3], [0, 1, 3], *[[0, 1, 2]] * 59_997]
+    assert set(found.score) == {25} and 0 < pairs.value < 100
+
+
+def test_an_id_that_fills_the_top_is_no_candidate_of_its_own_queries(spark, small_pages):
+    rows = [(0, [2.0, 0.0])] * 9 + [(0, [3.0, 0.0])] + [(n, [2.0, 0.0]) for n in range(1, 9)]
+    queries = [*rows, (0, [0.0, 0.0]), (77, [2.0, 0.0])]
+    assert search(spark, rows, queries, 3) == plain_search(rows, queries, 3)
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_candidates_are_all_returned(spark, size):
     rows = [(n, [n - 1.0, 0.25]) for n in range(size)]
