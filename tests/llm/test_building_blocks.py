@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from creditloom.llm import groups
 from creditloom.llm.arrays import stable_order
 from creditloom.llm.components import connected_components
 from creditloom.llm.double_array import DoubleArrayTrie
@@ -87,6 +88,15 @@ def test_a_hot_group_gets_its_summary_in_many_tasks(spark, uncoalesced):
     assert spark.conf.get(RELEASE_SHUFFLES) == "false"
 
 
+def test_storing_frees_its_own_shuffles_and_not_those_of_other_jobs(spark, monkeypatch):
+    def clean_up_of(frame):
+        return frame._jdf.queryExecution().shuffleCleanupMode().toString()
+
+    monkeypatch.setattr(groups, "checkpointed", lambda own: (own, spark.range(1).distinct()))
+    own, other = stored(spark.range(1).distinct())
+    assert (clean_up_of(own), clean_up_of(other)) == ("RemoveShuffleFiles", "DoNotCleanup")
+
+
 def test_a_probe_meets_every_other_member_of_its_group_in_one_tile(spark):
     members = spark.range(60).selectExpr("id", "id % 2 AS group", "id % 5 < 2 AS probe")
     tiles = {}
