@@ -46,9 +46,11 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return table.repartition(min(cores, math.ceil(size / SPREAD_PARTITION_BYTES)))
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms or, with a warning, a public one."""
+def pseudonym_key(spark: SparkSession, out_dir: str | None = None) -> str:
+    """The session's key for pseudonyms. Only a trial, without `out_dir`, may take a public one."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key and out_dir is not None:
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} before publishing pseudonyms in {out_dir}")
     if not key:
         log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     return key or TRIAL_KEY
@@ -75,9 +77,12 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
-def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the personal data in every document by pseudonyms of the same format."""
-    replaced = pseudonymise(read_table(spark, data_dir), pseudonym_key(spark))
+def pii_pseudonyms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the personal data in every document by pseudonyms of the same format.
+
+    A result that is meant for an `out_dir`, as on the command line, needs the session's own key.
+    """
+    replaced = pseudonymise(read_table(spark, data_dir), pseudonym_key(spark, out_dir))
     return replaced.selectExpr("doc_id", "text", "bigint(size(findings)) AS n_replaced", "findings")
 
 

@@ -197,6 +197,14 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def encode_copies(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like `encode_documents`, but equal rows are encoded once and get a `copy_no` from 1."""
+    distinct = docs.groupBy("doc_id", "text").count()
+    counted = distinct.select(F.struct("doc_id", "count").alias("doc_id"), "text")
+    copies = {"copy_no": F.explode(F.sequence(F.lit(1), "doc_id.count"))}
+    return encode_documents(counted, model).withColumns(copies | {"doc_id": F.col("doc_id.doc_id")})
+
+
 def _marked(text: Column) -> Column:
     return F.when(text != "", F.concat(F.lit(" "), text))
 
