@@ -17,7 +17,7 @@ from creditloom.llm.language_id import fit_languages, has_letter, keep_identifie
 from creditloom.llm.minhash import Similarity, drop_near_duplicates
 from creditloom.llm.mixing import cycling_weights, mix_sources
 from creditloom.llm.pseudonyms import pseudonymise
-from creditloom.llm.unigram import encode_documents, load_pieces
+from creditloom.llm.unigram import encode_copies, load_pieces
 from creditloom.operators.frames import pick, with_expressions
 from creditloom.sources.storage import Folder, Outputs
 
@@ -64,8 +64,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, copies included; null for a null text, none for an empty one."""
-    return encode_documents(docs, load_pieces())
+    """The token ids of each row; null for a null text, none for an empty one.
+
+    Repeated rows, such as the copies that the mix made, are told apart by their `copy_no` from 1.
+    """
+    return encode_copies(docs, load_pieces())
 
 
 STAGES = [
@@ -81,10 +84,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's `documents`, publishing each result in `out_dir`.
 
     A rerun on the same documents, key and `out_dir` goes on after the last finished stage. Columns
-    other than `DOCUMENT_COLUMNS` are left out, and an empty table gives no rows.
+    other than `DOCUMENT_COLUMNS` are left out, and an empty table gives no rows. With an `out_dir`,
+    the session has to have a pseudonym key of its own.
     """
     files = Folder(spark, str(sf_dir)).stamps("documents.parquet")
-    outputs = Outputs.at(spark, out_dir).based_on(files, pseudonym_key(spark))
+    outputs = Outputs.at(spark, out_dir).based_on(files, pseudonym_key(spark, out_dir))
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = outputs.table_once(name, partial(stage, spark, docs, sf_dir))
