@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from creditloom.llm.jobs import PSEUDONYM_KEY_SETTING, pii_pseudonyms
 from creditloom.llm.unigram import decoded, load_pieces
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import to_pandas, values_of
@@ -14,7 +15,21 @@ from tests.support import to_pandas, values_of
 CARD = "4111 1111 1111 1111"
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs, tmp_path):
+@pytest.fixture
+def own_key(spark):
+    spark.conf.set(PSEUDONYM_KEY_SETTING, "made up for the test")
+    yield
+    spark.conf.unset(PSEUDONYM_KEY_SETTING)
+
+
+@pytest.mark.parametrize("job", [corpus_pipeline.run, pii_pseudonyms])
+def test_nothing_is_published_under_the_public_key(spark, small_dir, tmp_path, job):
+    with pytest.raises(ValueError, match=PSEUDONYM_KEY_SETTING):
+        job(spark, small_dir, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs, tmp_path, own_key):
     rows = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     longest = max(rows, key=lambda row: len(set(row["text"].split())))
     everything = " ".join(row["text"] for row in rows if row["lang"] == "en")
@@ -44,6 +59,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, outputs,
     assert set(mixed.text) < set(masked.text) and mixed.doc_id.value_counts().max() in (2, 3)
     spelt = tokens.select(decoded(F.col("token_ids"), load_pieces())).collect()
     assert sorted(text for (text,) in spelt) == sorted(mixed.text)
+    numbered = tokens.fillna(-1).select("doc_id", "copy_no").collect()
+    assert sorted(numbered) == sorted(zip(mixed.doc_id, mixed.groupby("doc_id").cumcount() + 1))
 
     rerun = corpus_pipeline.run(spark, str(tmp_path), outputs.folder.path)
     assert sorted(rerun.inputFiles()) == sorted(tokens.inputFiles())
