@@ -39,7 +39,7 @@ class GroupTotals:
         """Each group's counts, and the commit of the source at which they last moved."""
         # Inside a struct, a null value joins like any other.
         types = {"group_key": f"struct<{ddl(self.group_types)}>", **self._count_types}
-        return BucketedTable(self.folder, ["group_key"], f"{ddl(types)}, commit_no int", _newest)
+        return BucketedTable.derived(self.folder, ["group_key"], ddl(types))
 
     def refresh(self) -> None:
         """Count in the source's changes since the last refresh, each exactly once."""
@@ -76,7 +76,3 @@ class GroupTotals:
 
     def _nonzero(self, totals: DataFrame) -> DataFrame:
         return totals.where(" OR ".join(f"{quoted(name)} != 0" for name in self.counts))
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, ["group_key"], newest="max_by(struct(*), commit_no)").select("newest.*")

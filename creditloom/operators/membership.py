@@ -74,6 +74,10 @@ class KeyList:
         size = f"coalesce(sum({ID_BYTES} + octet_length(string(struct(*)))), 0)"
         return cls(keys, *keys.selectExpr("count(1)", size).first())
 
+    def named(self, *columns: str) -> KeyList:
+        """The same list for key columns of other names."""
+        return KeyList(self.keys.toDF(*columns), self.count, self.size)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is listed, and all others."""
         if fits_broadcast(self.size):

@@ -40,6 +40,13 @@ class Points:
         """Some of the points."""
         return Points(self.ids[rows], self.radius[rows], self.vectors[rows])
 
+    def first_copies(self, count: int) -> Points:
+        """Of each group of equal vectors, the points with the `count` lowest ids."""
+        order = np.lexsort([self.ids, *self.vectors.T])
+        ordered, is_surplus = self.vectors[order], np.zeros(len(order), bool)
+        is_surplus[count:] = (ordered[count:] == ordered[:-count]).all(axis=1)
+        return self.take(order[~is_surplus])
+
     def pack(self) -> bytes:
         """Axis after axis, so that the long runs of equal indicators compress in a shuffle."""
         return np.vstack([self.ids.view(np.float64), self.radius, self.vectors.T]).tobytes()

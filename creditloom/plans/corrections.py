@@ -12,8 +12,7 @@ from creditloom.operators.categories import (
 from creditloom.operators.frames import pick
 from creditloom.operators.group_totals import GroupTotals
 from creditloom.operators.upsert import corrected_cells
-from creditloom.plans.ingestion import merge_loan_deliveries, stored_loans
-from creditloom.sources.buckets import BucketedTable
+from creditloom.plans.ingestion import merged_loans
 from creditloom.sources.schemas import PUBLIC, TABLE_TYPES
 from creditloom.sources.storage import Outputs
 
@@ -31,7 +30,7 @@ def recount_corrected_categories(
     Returns every category's loans, defaults, share and default score.
     """
     shared = Outputs.at(spark, out_dir)
-    loans, outputs = _merged_loans(shared, data_dir), shared / "recounted"
+    loans, outputs = merged_loans(shared, data_dir), shared / "recounted"
     folder = outputs.folder / "counts"
     totals = GroupTotals(folder, loans, count_categories, _CATEGORY_TYPES, _COUNTS)
     totals.refresh()
@@ -53,15 +52,10 @@ def audit_corrected_cells(
     out. The list is saved as `corrected_cells`.
     """
     outputs = Outputs.at(spark, out_dir)
-    loans = _merged_loans(outputs, data_dir)
+    loans = merged_loans(outputs, data_dir)
     latest = loans.commits.latest().number
     if not 1 <= since <= latest:
         raise ValueError(f"Expected a commit from 1 to {latest}, not {since}")
     before, after = loans.replaced(since, latest), loans.changes(since, latest)
     cells = corrected_cells(before, after, list(TABLE_TYPES[PUBLIC]))
     return outputs.write_table("corrected_cells", cells)
-
-
-def _merged_loans(outputs: Outputs, data_dir: str) -> BucketedTable:
-    merge_loan_deliveries(outputs.folder.spark, data_dir, outputs.folder.path)
-    return stored_loans(outputs / "merged")

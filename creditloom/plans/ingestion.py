@@ -79,6 +79,12 @@ def merge_loan_deliveries(
     return pick(loans.read(), *TABLE_TYPES[PUBLIC], "outcome", "file_name")
 
 
+def merged_loans(outputs: Outputs, data_dir: str) -> BucketedTable:
+    """The stored loans of `merge_loan_deliveries`, after it has merged all that is new."""
+    merge_loan_deliveries(outputs.folder.spark, data_dir, outputs.folder.path)
+    return stored_loans(outputs / "merged")
+
+
 def stored_loans(outputs: Outputs) -> BucketedTable:
     """The public loans that deliveries are merged into."""
     schema = ddl({**TABLE_TYPES[PUBLIC], **VERSION_TYPES, "outcome": "string"})

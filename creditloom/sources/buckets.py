@@ -94,6 +94,15 @@ class BucketedTable:
     schema: str
     resolve: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def derived(cls, folder: Folder, keys: Sequence[str], schema: str) -> BucketedTable:
+        """A table made from another. Rows end with that one's `commit_no`, and the latest wins."""
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return aggregate(rows, keys, newest="max_by(struct(*), commit_no)").select("newest.*")
+
+        return cls(folder, keys, f"{schema}, commit_no int", newest)
+
     @property
     def commits(self) -> CommitLog:
         """The log of the table's snapshots."""
