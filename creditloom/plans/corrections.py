@@ -12,7 +12,7 @@ from creditloom.operators.categories import (
 from creditloom.operators.frames import pick
 from creditloom.operators.group_totals import GroupTotals
 from creditloom.operators.upsert import corrected_cells
-from creditloom.plans.ingestion import merged_loans
+from creditloom.plans.ingestion import FIRST_COMMIT, merged_loans
 from creditloom.sources.schemas import PUBLIC, TABLE_TYPES
 from creditloom.sources.storage import Outputs
 
@@ -43,7 +43,7 @@ def recount_corrected_categories(
 
 
 def audit_corrected_cells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: int = FIRST_COMMIT
 ) -> DataFrame:
     """List every stored cell that deliveries have filled, emptied or changed, with both values.
 

@@ -27,6 +27,9 @@ from creditloom.sources.tables import Tables
 
 LINES = "loan_csv_lines"
 
+# The commit at which the stored loans are the public table without any delivery.
+FIRST_COMMIT = 1
+
 _MERGED_FILES = "merged_files"
 
 
@@ -67,10 +70,9 @@ def merge_loan_deliveries(
 
     _, checked = concurrently(spark, start_table, lambda: _unmerged_lines(tables, outputs, files))
     if checked is not None:
-        delivered = pick(checked.where("status = 'ok'"), *TABLE_TYPES[PUBLIC], *VERSION_TYPES)
         concurrently(
             spark,
-            lambda: loans.merge(as_delivered(delivered)),
+            lambda: loans.merge(_good_loans(checked)),
             lambda: stored_quarantine(outputs).merge(rejected_lines(checked)),
         )
         # A run that stops before this point is made up for by the next, as repeats do no harm.
@@ -79,6 +81,35 @@ def merge_loan_deliveries(
     return pick(loans.read(), *TABLE_TYPES[PUBLIC], "outcome", "file_name")
 
 
+def withdraw_faulty_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rejected_pct: float = 3
+) -> DataFrame:
+    """Take back from the merged loans all rows of the deliveries with too many rejected lines.
+
+    A file with that many faults cannot be trusted in its other lines either. Its loans fall back to
+    their newest other row, and go if they have none. This takes one commit, which later stages
+    follow like a delivery. Unlike a merge, it validates all delivered lines.
+
+    The files are reported as `faulty_deliveries`; one that gains lines is merged anew, so run this
+    job after such merges. Returns the stored loans as `merge_loan_deliveries` does.
+    """
+    outputs = Outputs.at(spark, out_dir)
+    loans = merged_loans(outputs, data_dir)
+    latest = loans.commits.latest().number
+    lines = Tables(spark, data_dir).raw(LINES).where(f"source = '{PUBLIC}'")
+    checked = checkpointed(validate_lines(lines))
+    files = aggregate(checked, ["file_name"], lines="count(1)", rejected="count_if(status != 'ok')")
+    too_many = f"100 * rejected > {max_rejected_pct} * lines"
+    faulty = outputs.report("faulty_deliveries", files.where(too_many))
+    names = KeyList.of(faulty.select("file_name"))
+
+    tainted, _ = names.split(loans.read(latest))
+    if not tainted.isEmpty():
+        _, trusted = names.split(checked)
+        loans.roll_back(FIRST_COMMIT, latest, keeping=_good_loans(trusted))
+    return pick(loans.read(), *TABLE_TYPES[PUBLIC], "outcome", "file_name")
+
+
 def merged_loans(outputs: Outputs, data_dir: str) -> BucketedTable:
     """The stored loans of `merge_loan_deliveries`, after it has merged all that is new."""
     merge_loan_deliveries(outputs.folder.spark, data_dir, outputs.folder.path)
@@ -112,6 +143,10 @@ def cache_stacked_loans(
     return read_csv_table(outputs, "stacked_loans")
 
 
+def _good_loans(checked: DataFrame) -> DataFrame:
+    return as_delivered(pick(checked.where("status = 'ok'"), *TABLE_TYPES[PUBLIC], *VERSION_TYPES))
+
+
 def _unmerged_lines(tables: Tables, outputs: Outputs, files: list[FileStamp]) -> DataFrame | None:
     """The validated public lines of the table's new files, if there are any such files."""
     known = outputs.current(_MERGED_FILES).read_rows("files") if outputs.has(_MERGED_FILES) else []

@@ -46,9 +46,12 @@ VALIDATED_LINES = f"""SELECT * EXCLUDE (sent_at) REPLACE ({ISSUED} AS issue_date
     FROM {_CHECKED_LINES}"""
 
 _PUBLIC_COLUMNS = each('"{0}"', TABLE_TYPES[PUBLIC])
-MERGED_LOANS = f"""
+
+
+def _merged_with(lines: str) -> str:
+    return f"""
     WITH winners AS (
-        FROM {_CHECKED_LINES} WHERE source = 'train_public' AND status = 'ok'
+        FROM {lines} WHERE status = 'ok'
         QUALIFY row_number() OVER (
             PARTITION BY loan_id ORDER BY sent_at DESC, file_name DESC, line_no DESC) = 1)
     SELECT {_PUBLIC_COLUMNS},
@@ -58,5 +61,13 @@ MERGED_LOANS = f"""
     UNION ALL
     SELECT {_PUBLIC_COLUMNS}, 'kept', NULL FROM {PUBLIC_LOANS} ANTI JOIN winners USING (loan_id)"""
 
+
+_PUBLIC_LINES = f"(FROM {_CHECKED_LINES} WHERE source = 'train_public')"
+MERGED_LOANS = _merged_with(_PUBLIC_LINES)
+LOANS_OF_TRUSTED_DELIVERIES = _merged_with(
+    f"""(FROM {_PUBLIC_LINES} WINDOW file AS (PARTITION BY file_name)
+        QUALIFY 100 * sum((status != 'ok')::INT) OVER file <= 3 * count(*) OVER file)"""
+)
+
 STACKED_LOANS = f"""SELECT source, {each('"{0}"', LOAN_TYPES)}
     FROM (SELECT * REPLACE ({each("nullif({0}, '') AS {0}", _TEXTS)}) FROM {ALL_LOANS})"""

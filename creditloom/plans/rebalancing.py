@@ -63,6 +63,8 @@ def rebalance_merged_loans(
     def fill_changes(after: int, up_to: int) -> DataFrame:
         changed = pick(loans.changes(after, up_to), *TABLE_TYPES[PUBLIC])
         rows = model.fill(model.preparation.apply(changed, PUBLIC), scorer.features)
+        # A loan that is gone keeps a row without a label, which belongs to neither class.
+        rows = rows.unionByName(loans.removed(after, up_to), allowMissingColumns=True)
         return rows.selectExpr("loan_id", "features", LABEL, f"{up_to} AS commit_no")
 
     def kept_neighbours(label: int) -> DataFrame:

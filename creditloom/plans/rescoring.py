@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.models.networks import MODEL_TABLES, input_vector, read_networks
-from creditloom.operators.frames import aggregate
-from creditloom.plans.ingestion import merge_loan_deliveries, stored_loans
+from creditloom.plans.ingestion import merged_loans
 from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.storage import Outputs
 from creditloom.sources.tables import Tables
 
-_SCORES_SCHEMA = "loan_id bigint, file_name string, score double, commit_no int"
+_SCORES_SCHEMA = "loan_id bigint, file_name string, score double"
 
 
 def rescore_changed_loans(
@@ -24,25 +23,22 @@ def rescore_changed_loans(
     the file of the row that it was computed from.
     """
     tables, shared = Tables(spark, data_dir), Outputs.at(spark, out_dir)
-    merge_loan_deliveries(spark, data_dir, shared.folder.path)
     outputs = shared / "rescored" / shared.based_on(tables.files(*MODEL_TABLES)).basis
-    loans = stored_loans(shared / "merged")
-    scores = BucketedTable(outputs.folder / "scores", ["loan_id"], _SCORES_SCHEMA, _newest_scores)
+    loans = merged_loans(shared, data_dir)
+    scores = BucketedTable.derived(outputs.folder / "scores", ["loan_id"], _SCORES_SCHEMA)
 
     seen, latest = _last_seen(outputs), loans.commits.latest().number
     if seen < latest:
         (screen,) = read_networks(tables, "screen")
         changed = loans.changes(seen, latest)
         scored = changed.withColumn("score", screen.score(input_vector(screen.inputs)))
-        scores.merge(scored.selectExpr("loan_id", "file_name", "score", f"{latest} AS commit_no"))
+        gone = loans.removed(seen, latest).selectExpr("loan_id", "NULL", "NULL")
+        rows = scored.select("loan_id", "file_name", "score").union(gone)
+        scores.merge(rows.selectExpr("*", f"{latest} AS commit_no"))
         with outputs.publish("seen") as version:
             version.write_rows("seen", [(latest,)], "commit_no int")
-    return scores.read().drop("commit_no")
+    return scores.read().where("score IS NOT NULL").drop("commit_no")
 
 
 def _last_seen(outputs: Outputs) -> int:
     return outputs.current("seen").read_rows("seen")[0]["commit_no"] if outputs.has("seen") else 0
-
-
-def _newest_scores(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, ["loan_id"], newest="max_by(struct(*), commit_no)").select("newest.*")

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from typing import NamedTuple
 
@@ -58,7 +58,8 @@ class Snapshot:
 
     It names the version with the `manifest` of the buckets, and counts the rows `settled` in them,
     those of each version among the `deltas`, and those `delivered` by this very commit. A table
-    that is derived from another has `followed` that one's commits up to this number.
+    that is derived from another has `followed` that one's commits up to this number. A roll-back
+    names the commit that it has `restored`.
     """
 
     manifest: str | None = None
@@ -66,6 +67,7 @@ class Snapshot:
     deltas: dict[str, int] = field(default_factory=dict)
     delivered: int = 0
     followed: int = 0
+    restored: int = 0
 
     @classmethod
     def at(cls, commit: Commit | None) -> Snapshot:
@@ -119,11 +121,16 @@ class BucketedTable:
             return [Bucket()]
         return [Bucket(**row) for row in (self.folder / snapshot.manifest).read_rows("manifest")]
 
-    def live_versions(self) -> set[str]:
-        """The versions that the current rows lie in. Only earlier commits need the others."""
-        now = self.snapshot()
-        holders = {bucket.holder for bucket in self.buckets(now)}
-        return {now.manifest, *now.deltas, *holders} - {None}
+    def live_versions(self, since: int | None = None) -> set[str]:
+        """The versions that the current rows lie in.
+
+        With `since`, also those needed to read any commit from that one on, or their `changes`.
+        """
+        names, latest = set(), self.commits.latest()
+        for commit in self._history(since or latest.number, latest.number) if latest else ():
+            then = Snapshot.at(commit)
+            names |= {then.manifest, *then.deltas, *(it.holder for it in self.buckets(then))}
+        return names - {None}
 
     def read(self, commit_no: int | None = None) -> DataFrame:
         """The current rows, or those as of an earlier commit. Later changes do not show in them."""
@@ -149,14 +156,22 @@ class BucketedTable:
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The rows as of commit `up_to` whose keys were delivered `after` another; all, after 0.
 
-        A later stage that remembers the last commit it saw thus works only on what is new.
+        A key whose delivery is rolled back counts too. A later stage that remembers the last commit
+        it saw thus works only on what is new, and on what is `removed`.
         """
         return self._delivered(after, up_to, as_of=up_to)
 
     def replaced(self, after: int, up_to: int) -> DataFrame:
-        """The rows as of commit `after` whose place the same `changes` have taken."""
+        """The rows as of commit `after` that are `removed`, or give way to the same `changes`."""
         return self._delivered(after, up_to, as_of=after) if after else self._scan([])
 
+    def removed(self, after: int, up_to: int) -> DataFrame:
+        """The keys of commit `after` that roll-backs have taken away by the commit `up_to`."""
+        if not after or not any(Snapshot.at(it).restored for it in self._history(after, up_to)):
+            return pick(self._scan([]), *self.keys)
+        before, now = self.replaced(after, up_to), self.changes(after, up_to)
+        return pick(before, *self.keys).subtract(pick(now, *self.keys))
+
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys. It does nothing if there are buckets."""
         if self.snapshot().manifest is None:
@@ -172,6 +187,27 @@ class BucketedTable:
         if upkeep:
             self.keep_up()
 
+    def roll_back(self, after: int, up_to: int, keeping: DataFrame | None = None) -> None:
+        """Undo the commits `after` one and `up_to` another, and merge `keeping` at the same stroke.
+
+        This is a new commit, which writes nothing but those rows. It is refused if the table's rows
+        have changed since `up_to`, as such changes would be lost unseen.
+        """
+        if not 1 <= after <= up_to:
+            raise ValueError(f"Expected a commit from 1 to {up_to}, not {after}")
+        earlier, version = self.snapshot(after), self.commits.claim()
+        rows = 0 if keeping is None else self._write_delta(version, keeping)
+        deltas = earlier.deltas | ({version.name: rows} if rows else {})
+
+        def restored(latest: Commit) -> dict:
+            unseen = map(self.snapshot, range(up_to + 1, latest.number + 1))
+            if any(it.delivered or it.restored for it in unseen):
+                raise RuntimeError(f"{self.folder.path} has changed since commit {up_to}")
+            return asdict(replace(earlier, deltas=deltas, delivered=rows, restored=after))
+
+        self.commits.commit(version, restored)
+        self.keep_up()
+
     def follow(self, source: BucketedTable, derive: Callable[[int, int], DataFrame]) -> None:
         """Merge `derive(after, up_to)` for the commits of `source` that are new to this table.
 
@@ -216,12 +252,19 @@ class BucketedTable:
         self._commit(version, before, remaining, settled)
 
     def _delivered(self, after: int, up_to: int, as_of: int) -> DataFrame:
-        if not after or self.snapshot(after).manifest is None:
+        *later, oldest = self._history(after, up_to) if after else [None]
+        if Snapshot.at(oldest).manifest is None:
             return self.read(as_of)
-        commits = map(self.commits.read, range(after + 1, up_to + 1))
-        deliveries = (it.version.name for it in commits if Snapshot.at(it).delivered)
+        deliveries = (it.version.name for it in later if Snapshot.at(it).delivered)
         return self.find(self._pending(deliveries), as_of)
 
+    def _history(self, after: int, up_to: int) -> Iterator[Commit]:
+        """The commits from `up_to` back to `after`, or to an older one that they have restored."""
+        while up_to > after:
+            yield (commit := self.commits.read(up_to))
+            up_to, after = up_to - 1, min(after, Snapshot.at(commit).restored or after)
+        yield self.commits.read(after)
+
     def _merged(self, settled: DataFrame, pending: DataFrame, most_pending: int) -> DataFrame:
         if not most_pending:
             return settled

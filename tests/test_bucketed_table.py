@@ -146,3 +146,35 @@ def test_a_stopped_compaction_changes_nothing_and_is_made_up_for(spark, table, m
     assert table.snapshot() == before and stamps_of(table.read()) == expected
     table.keep_up()
     assert not table.snapshot().deltas and stamps_of(table.read()) == expected
+
+
+def test_a_roll_back_writes_only_what_it_keeps_and_shows_in_the_changes(spark, table):
+    table.create(stamped(spark.range(5_000), 0))
+    table.merge(listed(spark, [1, 2, -1], 1))
+    table.merge(listed(spark, [2, 3, -2], 2))
+    before = stored_bytes(table)
+    table.roll_back(1, 3, keeping=listed(spark, [3, -2], 2))
+
+    assert stored_bytes(table) - before < before / 50
+    assert stamps_of(table.read().where("id < 5")) == {-2: 2, 0: 0, 1: 0, 2: 0, 3: 2, 4: 0}
+    assert stamps_of(table.changes(3, 4)) == {-2: 2, 1: 0, 2: 0, 3: 2}
+    assert stamps_of(table.replaced(3, 4)) == {-2: 2, -1: 1, 1: 1, 2: 2, 3: 2}
+    assert table.removed(3, 4).collect() == [(-1,)] and table.removed(1, 3).isEmpty()
+    assert table.live_versions() == {"v000001", "v000004"}
+    assert table.live_versions(since=3) == {f"v00000{number}" for number in range(1, 5)}
+
+    table.roll_back(3, 4)
+    assert stamps_of(table.changes(4, 5)) == {-2: 2, -1: 1, 1: 1, 2: 2, 3: 2}
+
+
+def test_a_roll_back_passes_a_compaction_but_loses_no_unseen_delivery(spark, table):
+    table.create(stamped(spark.range(20), 0))
+    table.merge(listed(spark, [1], 1))
+    table.compact()
+    table.roll_back(1, 2)
+    table.merge(listed(spark, [2], 2))
+    with pytest.raises(RuntimeError, match="has changed since commit 4"):
+        table.roll_back(1, 4)
+    with pytest.raises(ValueError, match="Expected a commit"):
+        table.roll_back(0, 5)
+    assert stamps_of(table.read().where("stamp > 0")) == {2: 2}

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from creditloom.models.networks import MODEL_TABLES
 from creditloom.operators.frames import aggregate
 from creditloom.operators.group_totals import GroupTotals
-from creditloom.plans import corrections, corrections_sql
+from creditloom.plans import corrections, corrections_sql, ingestion, rescoring
 from creditloom.session import for_each
 from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.schemas import PUBLIC
@@ -108,3 +109,31 @@ def test_a_correction_leaves_its_old_category_and_shows_in_the_audit(spark, outp
     assert later.collect() == [(2, "1.csv", "region", "changed", 7.0, 6.0, None, None)]
     with pytest.raises(ValueError, match="Expected a commit"):
         corrections.audit_corrected_cells(spark, *folders, since=99)
+
+
+def test_later_stages_follow_a_withdrawn_delivery(spark, small_dir, outputs, tmp_path):
+    loans = [{"loan_id": number, "region": 5, "is_default": 0} for number in range(1, 40)]
+    write_rows(tmp_path / f"{PUBLIC}.parquet", PUBLIC, loans)
+    header = "loan_id,region,is_default"
+    sound = delivery("sound.csv", PUBLIC, [header, "1,6,1", "50,6,0"])
+    faulty = delivery("faulty.csv", PUBLIC, [header, "1,7,0", "2,7,1", "51,7,1", "x,7"], hours=1)
+    write_rows(tmp_path / f"{LINES}.parquet", LINES, sound + faulty)
+    for name in MODEL_TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    folders = str(tmp_path), outputs.folder.path
+    stages = [corrections.recount_corrected_categories, rescoring.rescore_changed_loans]
+    for_each(spark, stages, lambda stage: stage(spark, *folders))
+
+    kept = ingestion.withdraw_faulty_deliveries(spark, *folders)
+    touched = kept.where("loan_id NOT BETWEEN 3 AND 39").select("loan_id", "region", "outcome")
+    assert sorted(touched.collect()) == [(1, 6, "updated"), (2, 5, "kept"), (50, 6, "inserted")]
+    assert outputs.read_table("reports/faulty_deliveries").collect() == [("faulty.csv", 4, 1)]
+
+    commits = ingestion.stored_loans(outputs / "merged").commits
+    latest, jobs = commits.latest(), [*stages, ingestion.withdraw_faulty_deliveries]
+    entries, scores, _ = for_each(spark, jobs, lambda job: job(spark, *folders)).values()
+    assert commits.latest() == latest
+    counts = entries.select("category", "loans", "defaults")
+    assert sorted(counts.collect()) == [(5, 38, 0), (6, 2, 1)]
+    files = dict(scores.select("loan_id", "file_name").collect())
+    assert files == dict.fromkeys(range(2, 40)) | {1: "sound.csv", 50: "sound.csv"}
