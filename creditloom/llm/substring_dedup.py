@@ -39,6 +39,9 @@ from creditloom.llm.groups import spread, stored, summarise
 from creditloom.llm.suffix_arrays import adjacent_prefixes, prefixes, two_stage_sort
 from creditloom.llm.texts import TEXT_SETTINGS, Texts
 from creditloom.operators.frames import aggregate
+from creditloom.operators.membership import KeyList
+from creditloom.operators.ranking import ranged_totals
+from creditloom.operators.sampling import repeat_rows
 from creditloom.session import apply_defaults
 
 # Documents are fingerprinted in bundles of about this size, and smaller ones if cores would idle.
@@ -50,6 +53,9 @@ WINDOWS_PER_STEP = 1 << 14
 SECTION_BYTES = 16 << 10
 SUFFIX_ARRAY_BYTES = 256 << 10
 
+# More bytes than any text can have.
+TEXT_PLACES = 1 << 31
+
 FINGERPRINTS = "bundle int, shard int, prints binary, anchors binary"
 PIECES = "anchor int, doc_id bigint, start bigint, data binary"
 FINDINGS = "doc_id bigint, starts array<bigint>, length bigint, window binary"
@@ -63,31 +69,55 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     holds too. Strings are judged on the input, and repeats within one document do not count. Spans
     are as long as possible, with `stop` exclusive, and may cut through a character.
 
-    A null text is empty. Shorter texts and rows without an id stay whole and affect no other. An id
-    stands for one text, so repeated rows do not remove each other. Texts of any length are handled
-    whole. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty. Shorter texts and rows without an id stay whole and affect no other. Rows
+    that share an id, with equal texts or not, are each judged alone and do not remove each other.
+    Texts of any length are handled whole. Other columns are ignored; an empty table gives no rows.
     """
     apply_defaults(docs.sparkSession, TEXT_SETTINGS)
-    texts = docs.selectExpr(
-        "cast(doc_id AS bigint) AS doc_id", "coalesce(cast(text AS binary), X'') AS data"
-    )
+    texts, most_rows = _distinct_texts(docs)
     spans = _repeated_spans(
         texts.where(f"doc_id IS NOT NULL AND length(data) >= {min_bytes}"), min_bytes
+    ).selectExpr("*", f"start - start % {TEXT_PLACES} AS origin")
+    in_text = "collect_list((start - origin AS start, stop - origin AS stop))"
+    per_text = aggregate(spans, ["doc_id", "origin"], spans=in_text)
+    cut = F.arrow_udf(_cut, CUT)("data", "spans").alias("cut")
+    results = (
+        texts.join(per_text, ["doc_id", "origin"], "left")
+        .select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), cut, "rows")
+        .select("doc_id", "n_bytes", "cut.*", "rows")
     )
-    per_document = aggregate(spans, ["doc_id"], spans="collect_list((start, stop))")
-    cut = F.arrow_udf(_cut, CUT)("data", "spans")
-    return (
-        texts.join(per_document, "doc_id", "left")
-        .select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), cut.alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+    return repeat_rows(results, "rows", most_rows, "row_no").drop("row_no")
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each different `doc_id` and `data` with its number of `rows`, and the most rows of any id.
+
+    The texts of one id count their places from different `origin`s, which tells their spans apart.
+    """
+    # Inside a struct, a null id joins like any other.
+    rows = docs.selectExpr(
+        "struct(bigint(doc_id) AS doc_id) AS owner", "coalesce(cast(text AS binary), X'') AS data"
     )
+    as_only_row = ["owner.doc_id", "data", "0L AS origin", "1L AS rows"]
+    shared_ids = stored(aggregate(rows, ["owner"], rows="count(*)").where("rows > 1"))
+    if not (most_rows := shared_ids.selectExpr("max(rows)").first()[0]):
+        return rows.selectExpr(*as_only_row), 1
+
+    sharing, alone = KeyList.of(shared_ids.select("owner")).split(rows)
+    distinct = stored(aggregate(sharing, ["owner", "data"], rows="count(*)"))
+    numbered = ranged_totals(distinct, ["owner"], [F.sha2("data", 256)], "1")
+    origins = numbered.selectExpr("owner.doc_id", "data", f"running * {TEXT_PLACES}", "rows")
+    return alone.selectExpr(*as_only_row).union(origins), most_rows
 
 
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
-    sizes = stored(texts.selectExpr("doc_id", "length(data) AS size", "sha2(data, 256) AS digest"))
+    sizes = stored(
+        texts.selectExpr("doc_id", "origin", "length(data) AS size", "sha2(data, 256) AS digest")
+    )
     equal = summarise(sizes, ["digest"], first="min(doc_id)", last="max(doc_id)")
     copies = spread(sizes, equal.where("first < last"), ["digest"]).where("doc_id > first")
-    copies = stored(copies.select("doc_id", "size"))
+    # Whole copies are skipped by their id, so those that share it go through the suffix arrays.
+    copies = stored(copies.where("origin = 0").select("doc_id", "origin", "size"))
 
     pieces = stored(_shared_pieces(texts, copies, _bundle_count(sizes), width))
     arrays = _dealt_to_arrays(pieces).groupBy("array_no")
@@ -115,8 +145,8 @@ def _bundle_count(sizes: DataFrame) -> int:
 
 def _shared_pieces(texts: DataFrame, copies: DataFrame, bundles: int, width: int) -> DataFrame:
     """The stretches of text, outside whole `copies`, whose fingerprints are in two documents."""
-    bundle = F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int").alias("bundle")
-    bundled = texts.select(bundle, "doc_id", "data").groupBy("bundle")
+    bundle = F.pmod(F.xxhash64("doc_id", "origin"), F.lit(bundles)).cast("int").alias("bundle")
+    bundled = texts.select(bundle, "doc_id", "origin", "data").groupBy("bundle")
     skipped = copies.select(bundle, F.col("doc_id").alias("copy_id"))
     offered = bundled.cogroup(skipped.groupBy("bundle")).applyInArrow(
         lambda key, docs, notes: _offer_fingerprints(width, bundles, key, docs, notes), FINGERPRINTS
@@ -175,8 +205,9 @@ class Segments:
         stops, owners = np.append(starts, windows)[1:], texts.owners(starts)
         keys = (values >> 32) % shards << 32 | values & 0xFFFFFFFF
         whole = starts + width <= texts.offsets[owners + 1]
-        columns = docs["doc_id"].to_numpy()[owners], starts, stops, starts - texts.offsets[owners]
-        return cls(texts, *(column[whole] for column in (*columns, keys)))
+        doc_ids, origins = (column[owners] for column in columns_of(docs, "doc_id", "origin"))
+        places = origins + starts - texts.offsets[owners]
+        return cls(texts, *(column[whole] for column in (doc_ids, starts, stops, places, keys)))
 
 
 def _least_gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -212,10 +243,10 @@ def _offer_fingerprints(
     keys, doc_ids = segments.keys[order], segments.doc_ids[order]
     sections = (segments.places[order] // SECTION_BYTES).view(np.uint64)
     anchors = ((mix(doc_ids.view(np.uint64)) + sections) << 1).astype(np.uint32)
-    opens = changes(keys)
-    anchors = np.minimum.reduceat(anchors, np.flatnonzero(opens))
-    anchors |= doc_ids[opens] != doc_ids[np.roll(opens, -1)]
-    keys = keys[opens]
+    firsts = np.flatnonzero(changes(keys))
+    anchors = np.minimum.reduceat(anchors, firsts)
+    anchors |= np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+    keys = keys[firsts]
     shard = (keys >> 32).astype(np.int32)
     blocks = np.append(np.flatnonzero(changes(shard)), len(keys))
     return pa.table(
