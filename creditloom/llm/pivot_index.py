@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import changes, columns_of, lists, mix, offsets_of, ranges, records
+from creditloom.llm.arrays import changes, columns_of, lists, mix, offsets_of, records
 from creditloom.llm.groups import spread, stored, summarise
 from creditloom.operators.frames import aggregate, with_expressions
 from creditloom.operators.lookup import ID_BYTES, lookup
@@ -52,6 +52,7 @@ SLACK = 1e-5
 
 NO_SCORE = np.iinfo(np.int64).min
 _FOUND = "query_no bigint, vec_id bigint, score bigint"
+_RUNS = "runs array<struct<first: bigint, last: bigint>>"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -131,13 +132,36 @@ class Annuli:
         return highest + SLACK * (lengths + longest + outer) ** 2
 
     def pages_in_reach(self, queries: np.ndarray, floors: np.ndarray) -> pa.Array:
-        """For each query, the pages with an annulus that may hold a score of its floor or more."""
+        """For each query, the runs of pages with an annulus that may hold a score of its floor.
+
+        A run has a `first` and a `last` page. There are no more runs than annuli, however many
+        pages these fill.
+        """
         query, places = (self.bounds(queries) >= floors[:, None]).nonzero()
         first = self.slots[places] // self.page_rows
-        spans = (self.slots[places + 1] - 1) // self.page_rows - first + 1
-        query, pages = query.repeat(spans), ranges(first, spans)
-        new = changes(query, pages)
-        return lists(pages[new], offsets_of(np.bincount(query[new], minlength=len(queries))))
+        last = (self.slots[places + 1] - 1) // self.page_rows
+        opens = changes(query)
+        opens[1:] |= first[1:] > last[:-1] + 1
+        runs = records(first=first[opens], last=last[np.roll(opens, -1)])
+        return lists(runs, offsets_of(np.bincount(query[opens], minlength=len(queries))))
+
+    def joined(self, other: Annuli) -> Annuli:
+        """The annuli that hold the members of these, and of others around the same pivots."""
+        order = np.argsort(np.append(self.keys, other.keys))
+        starts = np.flatnonzero(changes(np.append(self.keys, other.keys)[order]))
+
+        def merged(function: np.ufunc, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+            return function.reduceat(np.append(own, others)[order], starts)
+
+        return Annuli(
+            self.pivots,
+            merged(np.minimum, self.keys, other.keys),
+            merged(np.minimum, self.inner, other.inner),
+            merged(np.maximum, self.outer, other.outer),
+            merged(np.maximum, self.longest, other.longest),
+            offsets_of(merged(np.add, np.diff(self.slots), np.diff(other.slots))),
+            int(min(self.page_rows, other.page_rows)),
+        )
 
 
 @dataclass(frozen=True)
@@ -150,11 +174,19 @@ class PivotIndex:
     @classmethod
     def build(cls, vectors: DataFrame) -> PivotIndex:
         """Index every row of a result of `on_grid`. Shorter vectors count as padded with zeros."""
+        return cls(vectors.select("vec_id", "vector").limit(0), None).extended(vectors)
+
+    def extended(self, vectors: DataFrame) -> PivotIndex:
+        """This index with further rows of `on_grid`, without reading those that it has.
+
+        They are keyed by the same pivots. Searches stay exact, but rule out less if the new vectors
+        lie far from all pivots. A known id gains a row; it does not lose the old one.
+        """
         vectors = checkpointed(vectors.select("vec_id", "vector"))
         total, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         if not total:
-            return cls(vectors, None)
-        pivots = _fit_pivots(vectors, total, width)
+            return self
+        pivots = self.annuli.pivots if self.annuli else _fit_pivots(vectors, total, width)
 
         @F.arrow_udf("annulus bigint, distance double, length double")
         def key(batch: pa.Array) -> pa.Array:
@@ -171,12 +203,15 @@ class PivotIndex:
         *described, members = columns_of(found.sort_by("annulus"), *found.column_names)
         page_rows = min(PAGE_ROWS, math.ceil(PAGE_COMPONENTS / width))
         annuli = Annuli(pivots, *described, offsets_of(members), page_rows)
+        rows = keyed.drop("length")
+        if self.annuli:
+            annuli, rows = self.annuli.joined(annuli), self.rows.drop("page").unionByName(rows)
 
         @F.arrow_udf("bigint")
         def page(keys: pa.Array, ids: pa.Array) -> pa.Array:
             return pa.array(annuli.page_of(keys.to_numpy(), ids.to_numpy()))
 
-        return cls(keyed.withColumn("page", page("annulus", "vec_id")).drop("length"), annuli)
+        return PivotIndex(rows.withColumn("page", page("annulus", "vec_id")), annuli)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's k highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -234,26 +269,27 @@ class PivotIndex:
             keys = [annuli.pivots.keys(matrix)[0] for _, matrix in _in_steps(batch)]
             return pa.array(annuli.page_of(np.concatenate(keys), tickets.to_numpy()))
 
-        @F.arrow_udf("array<bigint>")
-        def pages_in_reach(batch: pa.Array, floors: pa.Array) -> pa.Array:
-            steps, floors = _in_steps(batch, len(annuli.keys)), floors.to_numpy()
-            return pa.concat_arrays([annuli.pages_in_reach(it, floors[rows]) for rows, it in steps])
+        def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, matrix in _in_steps(batch["vector"], len(annuli.keys)):
+                    runs = annuli.pages_in_reach(matrix, batch["floor"][rows].to_numpy())
+                    yield batch[rows].append_column("runs", runs)
 
-        home = home_page("vector", F.xxhash64("vector"))
-        asked = checkpointed(asked.withColumn("pages", F.array(home)))
+        asked = checkpointed(asked.withColumn("page", home_page("vector", F.xxhash64("vector"))))
         at_home = checkpointed(self._visit(asked.withColumn("floor", F.lit(int(NO_SCORE))), k))
         floors = aggregate(at_home, ["query_no"], floor=f"IF(count(*) = {k}, min(score), NULL)")
         bounded = asked.join(floors, "query_no", "left")
         bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(int(NO_SCORE))))
-        further = F.array_except(pages_in_reach("vector", "floor"), "pages")
-        away = self._visit(checkpointed(bounded.withColumn("pages", further)), k)
+        routed = checkpointed(bounded.mapInArrow(add_runs, f"{bounded.schema.toDDL()}, {_RUNS}"))
+        further = {"page": "explode(array_remove(sequence(first, last), page))"}
+        visits = with_expressions(routed.selectExpr(*bounded.columns, "inline(runs)"), further)
+        away = self._visit(visits.select(bounded.columns), k)
         rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, vec_id) AS rank"
         return at_home.union(away).selectExpr("*", rank).where(f"rank <= {k}")
 
-    def _visit(self, queries: DataFrame, k: int) -> DataFrame:
-        """Stored queries' best in each of their `pages`. A busy page is copied to several lanes."""
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each visiting query's best in its `page`. A busy page is copied to several lanes."""
         annuli = self.annuli
-        visits = queries.withColumn("page", F.explode("pages")).drop("pages")
         lanes = aggregate(visits, ["page"], lanes=f"ceil(count(*) / {annuli.page_rows})")
         lanes_bytes = (annuli.slots[-1] // annuli.page_rows + 1) * ID_BYTES
 

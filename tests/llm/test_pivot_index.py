@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from creditloom.llm import pivot_index
-from creditloom.llm.pivot_index import NO_SCORE, PivotIndex, on_grid, search_page
+from creditloom.llm.pivot_index import NO_SCORE, Annuli, PivotIndex, Pivots, on_grid, search_page
 from tests.llm.corpora import with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -115,6 +115,18 @@ def test_a_saved_index_answers_later_queries(spark, small_pages, outputs, size):
     assert Counter(map(tuple, found.collect())) == plain_search(rows, queries, 4)
 
 
+def test_a_saved_index_takes_in_longer_and_wider_vectors(spark, small_pages, outputs):
+    rng = np.random.default_rng(5)
+    old = list(enumerate(clustered(rng, 300).tolist()))
+    strays = clustered(rng, 100, width=11) * rng.lognormal(0, 1, (100, 1))
+    new = list(enumerate([*strays.tolist(), *(vector for _, vector in old[:50])], start=290))
+    first, none, second = (on_grid(spark.createDataFrame(it, VECTORS)) for it in (old, [], new))
+    grown = outputs.save("index", PivotIndex.build(first)).extended(none).extended(second)
+    found = outputs.save("index", grown).search(first.union(second), 4)
+    assert Counter(map(tuple, found.collect())) == plain_search(old + new, old + new, 4)
+    assert grown.annuli.slots[-1] == 450
+
+
 def test_bounds_spare_most_pages_and_most_annuli_of_clustered_vectors(
     spark, small_pages, monkeypatch
 ):
@@ -134,5 +146,13 @@ def test_bounds_spare_most_pages_and_most_annuli_of_clustered_vectors(
     monkeypatch.setattr(pivot_index, "exact_products", counted)
     floors = search_page(index.annuli, asked, everything, 5)["score"].to_numpy()[4::5]
     assert sum(pairs) < 0.05 * 100 * 3000
-    pages = index.annuli.pages_in_reach(np.array(vectors.to_pylist()), floors)
-    assert len(pages.flatten()) < 0.1 * 100 * 3000 / 64
+    runs = index.annuli.pages_in_reach(np.array(vectors.to_pylist()), floors).flatten().to_pylist()
+    assert sum(run["last"] - run["first"] + 1 for run in runs) < 0.1 * 100 * 3000 / 64
+
+
+def test_the_route_of_a_query_does_not_grow_with_the_pages():
+    pivots, radii = Pivots(np.zeros((1, 2)), np.array([2.0, 4.0])), np.array([1.0, 3.0, 5.0])
+    annuli = Annuli(pivots, np.arange(3), radii, radii, radii, np.arange(4) * 10**12, 1_000)
+    runs = annuli.pages_in_reach(np.array([[1, 0]] * 3), np.array([NO_SCORE, 4, 6]))
+    last = 3 * 10**9 - 1
+    assert runs.to_pylist() == [[{"first": n * 10**9, "last": last}] for n in (0, 2)] + [[]]
