@@ -2,14 +2,14 @@
 
 Turns are gathered into segments of bounded size, and only a symbol per turn goes to the editor.
 Nearly every conversation is one segment and is shuffled once. A longer one is cut into several,
-which exchange nothing but their transition matrices, so it is repaired exactly as if it were whole.
+whose transition matrices are multiplied up a tree, so it is repaired exactly as if it were whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import accumulate, batched, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from creditloom.functions.sqltext import literal
+from creditloom.llm.scans import Scan, scan_groups
 from creditloom.llm.texts import TEXT_SETTINGS
 from creditloom.llm.turn_edits import (
     CLOSING_COSTS,
@@ -29,6 +30,7 @@ from creditloom.llm.turn_edits import (
     UNUSABLE,
     Editor,
     costs_before,
+    min_plus,
     repaired_order,
 )
 from creditloom.operators.frames import aggregate, with_expressions
@@ -43,6 +45,7 @@ COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _TURN_BYTES = "(64L + octet_length(role) + octet_length(text))"
 _WHITESPACE = literal(" \t\n\x0b\x0c\r")
 _PLAN = "audit string, cost bigint, picks array<struct<place: int, role: string>>"
+_BORDER = "struct<turn: bigint, initial: string>"
 _REPORTS_PER_BATCH = 4096
 
 
@@ -125,7 +128,7 @@ def _whole_segments(rows: DataFrame) -> DataFrame:
     seen = "row_number() OVER (PARTITION BY key, role, text ORDER BY turn) > 1"
     gathered = _gathered(with_expressions(rows.repartition("key"), {"seen": seen, "segment": "0L"}))
     no_neighbours = {
-        "previous": "cast(NULL AS struct<turn: bigint, initial: string>)",
+        "previous": f"cast(NULL AS {_BORDER})",
         "state": str(START),
         "after": "cast(NULL AS array<double>)",
     }
@@ -159,27 +162,25 @@ def _gathered(rows: DataFrame) -> DataFrame:
 def _linked(segments: DataFrame) -> DataFrame:
     """Tell each segment the `previous` turn, the `state` it starts in and the costs `after` it."""
     segments, keys = checkpointed(segments), ["key", "segment"]
-    key_type = segments.schema["key"].dataType.simpleString()
+    last_no = segments.selectExpr("max(segment)").first()[0]
 
-    def scan(rows: DataFrame, summary: Column, fold: Callable, name: str, kind: str) -> DataFrame:
-        arrow_type = to_arrow_type(DataType.fromDDL(kind))
-
-        def along(conversation: pa.Table) -> pa.Table:
-            ordered = conversation.sort_by("segment")
-            results = pa.array(fold(ordered["summary"].to_pylist()), arrow_type)
-            return ordered.drop_columns("summary").append_column(name, results)
-
-        summaries = rows.select(*keys, summary.alias("summary")).groupBy("key")
-        return summaries.applyInArrow(along, f"key {key_type}, segment bigint, {name} {kind}")
+    def carried(scan: Scan, rows: DataFrame, summary: Column, name: str, order: str) -> DataFrame:
+        placed = rows.select("key", F.expr(order.format("segment")), summary)
+        values = scan_groups(scan, placed.toDF("key", "place", "summary"), last_no)
+        return values.selectExpr("key", f"{order.format('place')} AS segment", f"value AS {name}")
 
+    forwards, backwards = "{}", f"{last_no} - {{}}"
     matrix = _with_editor(_matrix, "array<array<double>>", "symbols")
-    costs = checkpointed(scan(segments, matrix, _costs_after, "after", "array<double>"))
+    remaining = Scan("array<double>", None, _costs_before, _matrix_before)
+    costs = checkpointed(carried(remaining, segments, matrix, "after", backwards))
+
     exits = _with_editor(_exit_states, "array<int>", "symbols", "after")
-    states = scan(segments.join(costs, keys), exits, _entry_states, "state", "int")
+    entering = Scan("int", START, lambda state, leads_to: leads_to[state], _exits_of_both)
+    states = carried(entering, segments.join(costs, keys), exits, "state", forwards)
+
     last = "struct(element_at(rows, -1).turn AS turn, element_at(rows, -1).initial AS initial)"
-    borders = segments.selectExpr(*keys, f"{last} AS last").selectExpr(
-        *keys, "lag(last) OVER (PARTITION BY key ORDER BY segment) AS previous"
-    )
+    latest = Scan(_BORDER, None, lambda _, turn: turn, lambda _, turn: turn)
+    borders = carried(latest, segments, F.expr(last), "previous", forwards)
     return segments.join(borders.join(states, keys).join(costs, keys), keys)
 
 
@@ -187,20 +188,20 @@ def _matrix(editor: Editor, symbols: str) -> list[list[float]]:
     return editor.matrix(symbols).tolist()
 
 
-def _costs_after(matrices: list) -> list:
-    def step_back(after: tuple, matrix: list) -> tuple:
-        return costs_before(np.array(matrix), after)
+def _costs_before(after: list | None, matrix: list) -> tuple[float, ...]:
+    return costs_before(np.array(matrix), after or CLOSING_COSTS)
+
 
-    _, *earlier = accumulate(reversed(matrices[1:]), step_back, initial=CLOSING_COSTS)
-    return [*reversed(earlier), None]
+def _matrix_before(later: list, earlier: list) -> list[list[float]]:
+    return min_plus(np.array(earlier), np.array(later)).tolist()
 
 
 def _exit_states(editor: Editor, symbols: str, after: list | None) -> list[int]:
     return [editor.edit(symbols, state, after).state for state in STATES]
 
 
-def _entry_states(exits: list[list[int]]) -> list[int]:
-    return list(accumulate(exits[:-1], lambda state, leads_to: leads_to[state], initial=START))
+def _exits_of_both(earlier: list[int], later: list[int]) -> list[int]:
+    return [later[state] for state in earlier]
 
 
 def _plan(editor: Editor, symbols: str, state: int, after: list | None) -> tuple:

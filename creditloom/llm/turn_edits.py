@@ -38,6 +38,11 @@ class Edits(NamedTuple):
         return Edits(self.audit + following.audit, self.cost + following.cost, following.state)
 
 
+def min_plus(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The least costs from state to state across two stretches of turns, given those of each."""
+    return (earlier[:, :, None] + later).min(axis=1)
+
+
 def costs_before(matrix: np.ndarray, after: Sequence[float]) -> tuple[float, ...]:
     """Each state's least remaining cost before some turns, above that of the cheapest state.
 
@@ -59,7 +64,7 @@ class Editor:
         """The least cost from each state to each state across all the turns."""
         product = np.where(np.eye(len(STATES)), 0, np.inf)
         for power in _binary_runs(symbols):
-            product = _min_plus(product, self._power(*power))
+            product = min_plus(product, self._power(*power))
         return product
 
     def edit(self, symbols: str, state: int = START, after: Sequence[float] | None = None) -> Edits:
@@ -83,7 +88,7 @@ class Editor:
         if (key := (symbol, doublings)) not in self._powers:
             if doublings:
                 half = self._power(symbol, doublings - 1)
-                self._powers[key] = _min_plus(half, half)
+                self._powers[key] = min_plus(half, half)
             else:
                 self._powers[key] = _transition(symbol)
         return self._powers[key]
@@ -141,10 +146,6 @@ def _transition(symbol: str) -> np.ndarray:
     return matrix
 
 
-def _min_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left[:, :, None] + right).min(axis=1)
-
-
 def _binary_runs(symbols: str) -> Iterator[tuple[str, int]]:
     """The runs of equal symbols, each as pieces of `2 ** doublings` turns."""
     for symbol, run in groupby(symbols):

@@ -2,12 +2,13 @@
 
 import hashlib
 import itertools
+import operator
 import random
 import re
 
 import pytest
 
-from creditloom.llm import conversations, turn_edits
+from creditloom.llm import conversations, scans, turn_edits
 from creditloom.llm.conversations import repair_conversations, repair_report, repaired_turns
 from creditloom.llm.turn_edits import Editor
 from tests.llm.corpora import ODD_TEXTS, by_id, with_clashing_columns
@@ -108,8 +109,8 @@ def test_the_editor_finds_the_first_of_the_cheapest_among_all_repairs():
 
 
 def test_a_run_takes_as_many_products_as_its_length_has_bits(monkeypatch):
-    products, multiply = [], turn_edits._min_plus
-    monkeypatch.setattr(turn_edits, "_min_plus", lambda *it: products.append(1) or multiply(*it))
+    products, multiply = [], turn_edits.min_plus
+    monkeypatch.setattr(turn_edits, "min_plus", lambda *it: products.append(1) or multiply(*it))
     audit, cost, _ = Editor().edit("u" * 1_000_000)
     assert (audit, cost, len(products)) == ("KR" * 500_000, 1_000_000, 19)
 
@@ -134,10 +135,14 @@ def test_a_worked_example(spark):
     ]
 
 
-@pytest.mark.parametrize("segment_bytes", [conversations.SEGMENT_BYTES, 400, 1])
+@pytest.mark.parametrize(
+    ("segment_bytes", "block_rows"),
+    [(conversations.SEGMENT_BYTES, 4), (400, scans.BLOCK_ROWS), (400, 6), (1, 300)],
+)
 def test_odd_conversations_match_the_plain_repair_however_they_are_cut(
-    spark, monkeypatch, uncoalesced, segment_bytes
+    spark, monkeypatch, uncoalesced, segment_bytes, block_rows
 ):
+    monkeypatch.setattr(scans, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(conversations, "SEGMENT_BYTES", segment_bytes)
     rows = odd_turns()
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS).repartition(5))
@@ -150,6 +155,23 @@ def test_odd_conversations_match_the_plain_repair_however_they_are_cut(
     assert most <= segment_bytes // 64 + 1
 
 
+def test_a_scan_keeps_the_order_and_never_holds_more_than_a_block(spark, monkeypatch):
+    def bounded(function):
+        return lambda scan, block: function(scan, block) if len(block) <= 5 else []
+
+    monkeypatch.setattr(scans, "BLOCK_ROWS", 5)
+    for name in ("total", "carry"):
+        monkeypatch.setattr(scans.Scan, name, bounded(getattr(scans.Scan, name)))
+    places = {1: [*range(40), 99], 2: [7, 60]}
+    rows = [(key, place, f"{place},") for key in places for place in places[key]]
+    table = spark.createDataFrame(rows, "key int, place bigint, summary string")
+    found = scans.scan_groups(scans.Scan("string", ">", operator.add, operator.add), table, 99)
+    assert sorted(found.collect()) == [
+        (key, place, ">" + "".join(f"{it}," for it in places[key] if it < place))
+        for key, place, _ in rows
+    ]
+
+
 def test_short_conversations_are_shuffled_once(spark):
     segments = repair_conversations(spark.createDataFrame(odd_turns(), TURNS))
     assert physical_plan(segments).count("Exchange") == 1
