@@ -10,7 +10,7 @@ import pytest
 from creditloom.operators import neighbour_graph
 from creditloom.operators.neighbour_graph import NeighbourGraph
 from creditloom.operators.point_blocks import Points
-from creditloom.plans import rebalancing, rebalancing_sql
+from creditloom.plans import ingestion, rebalancing, rebalancing_sql
 from creditloom.plans.ingestion_sql import MERGED_LOANS
 from creditloom.sources.buckets import BucketedTable
 from creditloom.sources.schemas import PUBLIC
@@ -98,7 +98,7 @@ def test_only_the_lowest_ids_of_equal_vectors_are_first_copies():
     assert len(points.first_copies(6).ids) == 5
 
 
-def test_jobs_follow_a_later_delivery(spark, small_dir, outputs, tmp_path):
+def test_jobs_follow_a_later_delivery_and_a_withdrawal(spark, small_dir, outputs, tmp_path):
     data = tmp_path / "data"
     (lines := data / f"{LINES}.parquet").mkdir(parents=True)
     for table in Path(small_dir).glob("*.parquet"):
@@ -122,3 +122,8 @@ def test_jobs_follow_a_later_delivery(spark, small_dir, outputs, tmp_path):
 
     found = rebalancing.refresh_minority_neighbours(spark, *folders)
     assert_same_rows(found, run_sql(rebalancing_sql.NEAREST_MERGED_DEFAULTS, str(data)))
+
+    trusted = ingestion.withdraw_faulty_deliveries(spark, *folders).where("is_default IN (0, 1)")
+    balanced = to_pandas(rebalancing.rebalance_merged_loans(spark, *folders))
+    assert stretch_of_synthetic_rows(balanced).max() <= 1 + 1e-12
+    assert set(balanced.loan_id) == set(to_pandas(trusted).loan_id) < set(labels)
