@@ -85,3 +85,10 @@ def test_an_oversized_result_is_refused_not_cut(spark):
     assert len(collect_bounded(spark.range(10), 10, "rows")) == 10
     with pytest.raises(ValueError, match="at most 9 rows"):
         collect_bounded(spark.range(10), 9, "rows")
+
+
+def test_a_large_table_is_not_broadcast_however_small_spark_thinks_it(spark):
+    table = spark.range(5_000).selectExpr("id", "array_repeat(double(id), 4000) AS vector")
+    plan = physical_plan(lookup(spark.range(99), table, "id", 5_000 * 4_000 * 8))
+    (join,) = (line for line in plan.splitlines() if "Join" in line and "salt" in line)
+    assert "SortMergeJoin" in join
