@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from creditloom.models import adversarial_imputer, training
 from creditloom.models.adversarial_imputer import AdversarialImputation
 from creditloom.models.classifiers import TrainedClassifier
 from creditloom.models.dense import DenseClassifier, DenseNet
@@ -85,6 +86,15 @@ def test_more_rows_give_more_rounds_but_no_larger_shares_or_batches(rows):
     assert sorted(np.concatenate(batches)) == list(range(share_rows))
 
 
+@pytest.mark.parametrize("rows, copies", [(200_000, 28), (19_000_000, 165), (10**9, 8_681)])
+def test_pooled_adversaries_make_all_steps_on_all_rows_with_fewer_copies(rows, copies):
+    schedule = adversarial_imputer.SCHEDULE.pooled(rows)
+    assert (schedule.shares(rows), schedule.rounds(rows)) == (copies, 1)
+    batches = schedule.batches(rows // copies, np.random.default_rng(0))
+    assert schedule.epochs * len(batches) == 10_000
+    assert set(np.concatenate(batches)) == set(range(rows // copies))
+
+
 @pytest.fixture
 def crossed(spark):
     """Rows that no straight line separates, sorted by label so that training must shuffle them."""
@@ -136,3 +146,13 @@ def test_stopped_training_ends_where_unbroken_training_does(crossed, outputs):
     assert (resumed.history[-1].arrays == unbroken.history[-1].arrays).all()
     with pytest.raises(ValueError, match="another model"):
         train("stopped", 4, DenseClassifier(DenseNet((2, 3, 1))))
+
+
+def test_pooled_shares_are_trained_as_one(crossed, outputs, monkeypatch):
+    def trained(name, **changes):
+        schedule, columns = replace(SCHEDULE, epochs=1, **changes), crossed.columns
+        return training.train_in_minibatches(CLASSIFIER, crossed, columns, schedule, outputs / name)
+
+    monkeypatch.setattr(training, "LEAST_POOLS", 2)
+    (pooled,), (plain,) = trained("pooled", pooling=3), trained("plain", batch_rows=3 * 16)
+    assert pooled.steps == plain.steps and (pooled.arrays == plain.arrays).all()
