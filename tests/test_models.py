@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from creditloom.models import adversarial_imputer, training
+from creditloom.models import adversarial_imputer, classifiers, training
 from creditloom.models.adversarial_imputer import AdversarialImputation
 from creditloom.models.classifiers import TrainedClassifier
 from creditloom.models.dense import DenseClassifier, DenseNet
@@ -156,3 +156,13 @@ def test_pooled_shares_are_trained_as_one(crossed, outputs, monkeypatch):
     monkeypatch.setattr(training, "LEAST_POOLS", 2)
     (pooled,), (plain,) = trained("pooled", pooling=3), trained("plain", batch_rows=3 * 16)
     assert pooled.steps == plain.steps and (pooled.arrays == plain.arrays).all()
+
+
+def test_past_epochs_stay_on_disk_and_are_scored_a_few_at_a_time(crossed, outputs, monkeypatch):
+    schedule = replace(SCHEDULE, epochs=3)
+    trained = TrainedClassifier.train(CLASSIFIER, crossed, ["a", "b"], schedule, outputs)
+    held = [value for epoch in trained.history for value in vars(epoch).values()]
+    assert not any(isinstance(value, np.ndarray) for value in held)
+    at_once = trained.evaluate_epochs(crossed)
+    monkeypatch.setattr(classifiers, "SNAPSHOT_BYTES", 2 * trained.history[0].parameters.nbytes)
+    assert_same_rows(trained.evaluate_epochs(crossed), at_once)
