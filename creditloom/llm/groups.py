@@ -8,31 +8,20 @@ large the group is, while a small group costs no extra copies.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import aggregate
-from creditloom.session import checkpointed
-
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_setting_lock = threading.Lock()
+from creditloom.session import RELEASE_SHUFFLES, checkpointed, switched_on
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute `frame` into the shared folder, with a `lane`, and let Spark free its shuffles."""
-    settings = frame.sparkSession.conf
     # A DataFrame keeps the setting that it was made under, so it is restored before the job runs.
-    with _setting_lock:
-        before = settings.get(RELEASE_SHUFFLES)
-        settings.set(RELEASE_SHUFFLES, "true")
-        try:
-            laned = frame.withColumn("lane", F.spark_partition_id())
-        finally:
-            settings.set(RELEASE_SHUFFLES, before)
+    with switched_on(frame.sparkSession, RELEASE_SHUFFLES):
+        laned = frame.withColumn("lane", F.spark_partition_id())
     return checkpointed(laned)
 
 

@@ -1,5 +1,8 @@
 """Neighbour search and oversampling against brute force."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -181,6 +184,27 @@ def test_internet_table_is_balanced_between_near_neighbours(spark, medium_dir, m
     assert (stretch_of_synthetic_rows(balanced) <= 1.1).mean() >= 0.9
 
 
+def test_a_forest_leaves_no_shuffled_vectors_on_disk(spark, monkeypatch):
+    def shuffle_files():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {path for it in blocks.localDirsString() for path in Path(it).glob("*/*.data")}
+
+    def bytes_left():
+        try:
+            return sum(path.stat().st_size for path in shuffle_files() - before)
+        except FileNotFoundError:
+            return bytes_left()
+
+    monkeypatch.setattr(cells, "CELL_ROWS", 1_024)
+    monkeypatch.setattr(forest_search, "PROBES", 50)
+    before, vectors = shuffle_files(), RNG.random((2_000, 2)) @ RNG.random((2, 200))
+    found = nearest_neighbours(as_points(spark, vectors)[1], recall=APPROXIMATE)
+    deadline = time.monotonic() + 5
+    while bytes_left() >= vectors.nbytes and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < vectors.nbytes and found.count() == 5 * len(vectors)
+
+
 def lopsided(spark, rare, rare_label=1):
     label = f"IF(id < {rare}, {rare_label}, {1 - rare_label}) AS is_default"
     return spark.range(3_000).selectExpr("id AS loan_id", "array(sqrt(id)) AS features", label)
