@@ -1,22 +1,24 @@
 """A distributed k-d tree that cuts vectors into compact cells of bounded size.
 
-No process holds the tree. A cell is named by its path, and rows move down one level at a time by
-meeting a bounded description of their current cell: a sample of its points, or its children's
-boxes. With 256 children a level, a million points need one level and a trillion need four.
+A cell is named by its path, and is cut once, by a task that sees a bounded sample of its points.
+With 256 children a level, a million points need one level and a trillion need four. While the cuts
+are small enough to broadcast, points find their cells without a shuffle. Otherwise rows move down
+one level at a time by meeting a description of their current cell: its cuts or children's boxes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from creditloom.operators.frames import aggregate, with_expressions
-from creditloom.operators.lookup import lookup
+from creditloom.operators.lookup import fits_broadcast, lookup
 from creditloom.operators.matrices import to_lists, to_matrix
 from creditloom.operators.sampling import chance_draw
 from creditloom.session import checkpointed
@@ -29,6 +31,11 @@ PARTY_CELLS = 8
 
 _STEP_DIGITS = 6
 _LANE_ENTRY_BYTES = 128
+_CUT_BYTES_PER_CELL = 256
+
+# A cut's lower side is the next node, and its upper side `skip` nodes on. Leaves name a `child`.
+_CUT_SCHEMA = "cell string, node bigint, axis bigint, cut double, skip bigint, child string"
+_CUT_ORDER = [("cell", "ascending"), ("node", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -54,14 +61,20 @@ class Cells:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the bottom `cell` of stored points, each with an `id` and a `vector`."""
-        located = with_expressions(points, {"cell": "''"})
-        move_down = partial(_move_down, self.seed)
+        located, known_cuts, seed = with_expressions(points, {"cell": "''"}), [], self.seed
         for level in range(self.depth):
-            located = checkpointed(located) if level else located
+            cut_bytes = self.rows // self._cell_rows(level + 1) * _CUT_BYTES_PER_CELL
+            in_place = level == 0 or fits_broadcast(cut_bytes)
+            if not in_place:
+                located, known_cuts = checkpointed(_led_through(located, known_cuts)), []
             rate = SAMPLE_PER_CELL / self._cell_rows(level + 1)
-            sample = located.where(chance_draw(["id"], rate, seed=level))
-            located = self.meet(located, sample, level, move_down, located.schema.toDDL())
-        return located
+            sample = _led_through(located.where(chance_draw(["id"], rate, seed=level)), known_cuts)
+            cuts = sample.groupBy("cell").applyInArrow(lambda it: _cut_up(it, seed), _CUT_SCHEMA)
+            if in_place:
+                known_cuts = [*known_cuts, cuts.toArrow().sort_by(_CUT_ORDER)]
+            else:
+                located = self.meet(located, cuts, level, _move_lane_down, located.schema.toDDL())
+        return _led_through(located, known_cuts)
 
     def in_reach(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
         """Repeat each visitor for every bottom `cell` within its `reach` of its `vector`.
@@ -121,24 +134,54 @@ class Cells:
         return meetings.applyInArrow(on_lane, schema)
 
 
-def _move_down(seed: int | None, points: pa.Table, sample: pa.Table) -> pa.Table:
-    """Cut a cell's sample in two until every part is small, and let the points follow."""
-    vectors, parent = to_matrix(points["vector"]), points["cell"][0].as_py()
-    sampled = to_matrix(sample.sort_by("id")["vector"]) if len(sample) else vectors[:0]
+def _cut_up(sample: pa.Table, seed: int | None) -> pa.Table:
+    """Cut a cell's sample in two until every part is small, and list the nodes depth first."""
+    parent = sample["cell"][0].as_py()
     rng = None if seed is None else np.random.default_rng([seed, *parent.encode()])
-    child_of, names = np.zeros(len(vectors), np.int64), []
-    pending = [(sampled, np.arange(len(vectors)))]
+    nodes, leaves, pending = [], 0, [(to_matrix(sample.sort_by("id")["vector"]), None)]
     while pending:
-        part, rows = pending.pop()
+        part, upper_side_of = pending.pop()
+        node = {"cell": parent, "node": len(nodes), "axis": 0, "cut": 0.0, "skip": 0, "child": ""}
+        nodes.append(node)
+        if upper_side_of:
+            upper_side_of["skip"] = node["node"] - upper_side_of["node"]
         if len(part) > SAMPLE_PER_CELL:
             axis, cut = _choose_cut(part, rng)
-            above, rows_above = part[:, axis] > cut, vectors[rows, axis] > cut
+            above = part[:, axis] > cut
             if 0 < above.sum() < len(part):
-                pending += [(part[above], rows[rows_above]), (part[~above], rows[~rows_above])]
+                node.update(axis=int(axis), cut=float(cut))
+                pending += [(part[above], node), (part[~above], None)]
                 continue
-        child_of[rows] = len(names)
-        names.append(f"{parent}{len(names):0{_STEP_DIGITS}d}")
-    cells = pa.array(names).take(child_of)
+        node["child"] = f"{parent}{leaves:0{_STEP_DIGITS}d}"
+        leaves += 1
+    return pa.Table.from_pylist(nodes)
+
+
+def _led_through(points: DataFrame, levels: list[pa.Table]) -> DataFrame:
+    """Move points down by the cuts of some levels, in the partitions where they are."""
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from reduce(_move_down, levels, pa.table(batch)).to_batches()
+
+    return points.mapInArrow(on_batches, points.schema.toDDL()) if levels else points
+
+
+def _move_lane_down(points: pa.Table, cuts: pa.Table) -> pa.Table:
+    return _move_down(points, cuts.sort_by(_CUT_ORDER))
+
+
+def _move_down(points: pa.Table, cuts: pa.Table) -> pa.Table:
+    """Let points follow the sorted cuts of their cells. A cell without any has a single child."""
+    vectors, roots = to_matrix(points["vector"]), pc.index_in(points["cell"], cuts["cell"])
+    axes, limits, skips = (cuts[name].to_numpy() for name in ("axis", "cut", "skip"))
+    nodes = roots.fill_null(-1).to_numpy().astype(np.int64)
+    rows = np.flatnonzero(nodes >= 0)
+    while (rows := rows[skips[nodes[rows]] > 0]).size:
+        at = nodes[rows]
+        nodes[rows] += np.where(vectors[rows, axes[at]] > limits[at], skips[at], 1)
+    only_children = pc.binary_join_element_wise(points["cell"], "0" * _STEP_DIGITS, "")
+    cells = pc.coalesce(cuts["child"].take(pa.array(nodes, mask=nodes < 0)), only_children)
     return points.set_column(points.column_names.index("cell"), "cell", cells)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from creditloom.functions.sqltext import array_of
-from creditloom.operators import cells, forest_search, point_blocks
+from creditloom.operators import cells, forest_search, lookup, point_blocks
 from creditloom.operators.cells import Cells
 from creditloom.operators.frames import aggregate
 from creditloom.operators.neighbours import APPROXIMATE, nearest_neighbours
@@ -17,7 +17,14 @@ from creditloom.plans import balancing
 from creditloom.plans.feature_tables_sql import FILLED_TRAINING_ROWS
 from creditloom.plans.scoring_sql import SCREEN_VECTORS
 from creditloom.sources.schemas import INTERNET, PUBLIC
-from tests.support import assert_same_rows, brute_force_neighbours, run_sql, to_pandas, values_of
+from tests.support import (
+    assert_same_rows,
+    brute_force_neighbours,
+    physical_plan,
+    run_sql,
+    to_pandas,
+    values_of,
+)
 
 RNG = np.random.default_rng(3)
 CLOUDS = {
@@ -71,6 +78,19 @@ def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     assert visits.count() / tree.rows < boxes.count() / 30
 
 
+def test_a_deep_tree_places_points_without_copying_or_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 100)
+    monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 4)
+    tree = Cells(3_000, seed=1)
+    _, points = as_points(spark, np.random.default_rng(5).random((tree.rows, 3)))
+    with monkeypatch.context() as patch:
+        patch.setattr(cells, "checkpointed", lambda _: pytest.fail("The points were copied"))
+        in_place = tree.locate(points)
+    assert tree.depth == 3 and "Exchange" not in physical_plan(in_place)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    assert_same_rows(in_place.drop("vector"), tree.locate(points).drop("vector"))
+
+
 @pytest.fixture(scope="module")
 def filled_vectors(medium_dir):
     """60,000 loans with 95 features, recombined from the measures and blocks of defaulted ones."""
