@@ -1,5 +1,6 @@
 """Neighbour search and oversampling against brute force."""
 
+import re
 import time
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from creditloom import session
 from creditloom.functions.sqltext import array_of
 from creditloom.operators import cells, forest_search, lookup, point_blocks
 from creditloom.operators.cells import Cells
@@ -66,6 +68,20 @@ def test_exact_search_equals_brute_force(spark, request, cloud, many_cells):
     assert_same_rows(nearest_neighbours(points), brute_force_neighbours(ids, CLOUDS[cloud]))
 
 
+def partitions_by(key, frame):
+    counts = re.findall(rf"partitioning\({key}#[^)]*, (\d+)\)", physical_plan(frame))
+    return list(map(int, counts))
+
+
+def test_more_travelling_blocks_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 128)
+    monkeypatch.setattr(session, "PARTITION_BYTES", 1_000)
+    ids, points = as_points(spark, CLOUDS["smooth"])
+    found = nearest_neighbours(points)
+    assert min(partitions_by("meeting", found)) >= CLOUDS["smooth"].nbytes / 1_000
+    assert_same_rows(found, brute_force_neighbours(ids, CLOUDS["smooth"]))
+
+
 def test_cells_are_bounded_and_few_are_in_reach(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_ROWS", 100)
     monkeypatch.setattr(cells, "CELLS_PER_LEVEL", 16)
