@@ -258,6 +258,16 @@ def test_draws_are_fair_and_repeat_on_any_plan(spark, request):
     assert_same_rows(oversample(loans.repartition(5), seed=1), balanced)
 
 
+def test_more_synthetic_rows_get_more_tasks(spark, monkeypatch):
+    loans = lopsided(spark, rare=50)
+    expected = oversample(loans, seed=1)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(session, "PARTITION_BYTES", 20_000)
+    balanced = oversample(loans, seed=1)
+    assert partitions_by(r"id#\w+, salt", balanced) == [11, 11]
+    assert_same_rows(balanced, expected)
+
+
 def test_a_balanced_table_is_left_alone_and_a_tiny_class_refused(spark):
     assert oversample(lopsided(spark, rare=1_500), seed=1).count() == 3_000
     with pytest.raises(ValueError, match="at least 6"):
