@@ -23,7 +23,7 @@ from creditloom.operators.cells import Cells
 from creditloom.operators.exact_search import exact_candidates
 from creditloom.operators.frames import aggregate
 from creditloom.operators.point_blocks import PAIR_SCHEMA, Closest, Points
-from creditloom.session import checkpointed, concurrently, for_each, settled
+from creditloom.session import checkpointed, concurrently, for_each, in_bounded_partitions, settled
 
 TREES_PER_PASS = 6
 MAX_TREES = 96
@@ -31,6 +31,9 @@ MAX_TREES = 96
 # So many measure a recall of 0.95 to within about 0.01.
 PROBES = 1_000
 
+# What a pair takes in the hash table that merges repeats, and in the sort that follows.
+_PAIR_BYTES = 128
+
 log = logging.getLogger(__name__)
 
 
@@ -41,7 +44,7 @@ def ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def forest_candidates(sites: DataFrame, count: int, k: int, recall: float) -> DataFrame:
-    """For `count` stored points, k neighbours each, of which the share `recall` are true ones.
+    """For `count` stored packed points, k neighbours each, the share `recall` of them true ones.
 
     If even `MAX_TREES` do not reach that, the search is finished exactly.
     """
@@ -65,15 +68,18 @@ def forest_candidates(sites: DataFrame, count: int, k: int, recall: float) -> Da
 
 def _growing_forest(points: DataFrame, count: int, k: int) -> Iterator[DataFrame]:
     """The best pairs so far, after each further pass of trees. Only one pass takes up disk."""
+    point_bytes = count * points.selectExpr("length(vector)").first()[0]
 
     def pairs_of(tree: int) -> DataFrame:
-        by_cell = Cells(count, seed=tree).locate(points).groupBy("cell")
+        located = Cells(count, seed=tree).locate(points)
+        by_cell = in_bounded_partitions(located, point_bytes, "cell").groupBy("cell")
         return by_cell.applyInArrow(lambda cell: _search_cell(cell, k), PAIR_SCHEMA)
 
     earlier = []
     for trees in batched(range(MAX_TREES), TREES_PER_PASS):
         parts = [*earlier, *for_each(points.sparkSession, trees, pairs_of).values()]
         pairs = reduce(DataFrame.union, parts).repartition("id")
+        pairs = in_bounded_partitions(pairs, len(parts) * count * k * _PAIR_BYTES, "id")
         best = ranked(pairs.dropDuplicates(["id", "neighbour_id"]), k)
         earlier = [settled(best.drop("neighbour_rank"))]
         yield from earlier

@@ -158,6 +158,17 @@ def test_the_forest_gives_every_point_of_an_odd_cloud_its_neighbours(spark, monk
     assert (found.distance <= found.id.map(fifth_distances(ids, CLOUDS[cloud]))).mean() >= 0.9
 
 
+def test_more_points_give_a_forest_more_tasks_and_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 256)
+    monkeypatch.setattr(forest_search, "TREES_PER_PASS", 1)
+    _, points = as_points(spark, np.tile(CLOUDS["smooth"], 20))
+    expected, passes = nearest_neighbours(points, recall=0.5), []
+    monkeypatch.setattr(session, "PARTITION_BYTES", 25_600)
+    monkeypatch.setattr(forest_search, "settled", lambda it: passes.append(it) or it.checkpoint())
+    assert_same_rows(nearest_neighbours(points, recall=0.5), expected)
+    assert set(partitions_by("cell", passes[0])) == set(partitions_by("id", passes[0])) == {10}
+
+
 def test_a_forest_that_falls_short_gives_way_to_the_exact_search(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(forest_search, "MAX_TREES", 1)
     ids, points = as_points(spark, CLOUDS["smooth"])
