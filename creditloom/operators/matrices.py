@@ -73,7 +73,8 @@ def sum_matrix(frame: DataFrame, vector: str, statistic: Statistic) -> np.ndarra
 class RowBlocks:
     """A distributed matrix, cached as dense blocks of rows for algorithms that scan it repeatedly.
 
-    The blocks keep their lineage, so those of a lost executor are simply computed again.
+    The blocks keep their lineage, so those of a lost executor are simply computed again. They are
+    compressed column by column, so a partition stays about as large as the file split it came from.
     """
 
     blocks: DataFrame
@@ -90,7 +91,7 @@ class RowBlocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _as_block(to_matrix(batch.column(0)).astype(dtype))
+                yield _as_block(_compressed(to_matrix(batch.column(0)).astype(dtype)))
 
         blocks = frame.selectExpr(f"{vector} AS vector").mapInArrow(pack, "block binary").persist()
         try:
@@ -103,12 +104,23 @@ class RowBlocks:
         width, dtype = self.width, self.dtype
 
         def on_partition(batches: Iterator[pa.Array]) -> np.ndarray:
-            blocks = _read_blocks(batches, dtype)
-            return sum(statistic(block.reshape(-1, width)) for block in blocks)
+            blocks = _read_blocks(batches, np.uint8)
+            return sum(statistic(_expanded(block, width, dtype)) for block in blocks)
 
         return tree_sum(self.blocks, self.partitions, on_partition)
 
 
+def _compressed(matrix: np.ndarray) -> np.ndarray:
+    """The bytes of a matrix's size, followed by its compressed columns."""
+    columns = pa.compress(matrix.T.tobytes(), "zstd", asbytes=True)
+    return np.frombuffer(matrix.nbytes.to_bytes(8) + columns, np.uint8)
+
+
+def _expanded(block: np.ndarray, width: int, dtype: type) -> np.ndarray:
+    columns = pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd")
+    return np.frombuffer(columns, dtype).reshape(width, -1).T.copy()
+
+
 def _as_block(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([values.tobytes()])], ["block"])
 

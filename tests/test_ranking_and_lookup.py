@@ -92,3 +92,10 @@ def test_a_large_table_is_not_broadcast_however_small_spark_thinks_it(spark):
     plan = physical_plan(lookup(spark.range(99), table, "id", 5_000 * 4_000 * 8))
     (join,) = (line for line in plan.splitlines() if "Join" in line and "salt" in line)
     assert "SortMergeJoin" in join
+
+
+def test_cached_indicators_take_a_fraction_of_their_dense_size(spark):
+    one_hot = "transform(sequence(0, 49), slot -> double(pmod(xxhash64(id), 50) = slot))"
+    with RowBlocks.of(spark.range(0, 20_000, 1, 2), one_hot, 50) as matrix:
+        assert matrix.blocks.selectExpr("sum(length(block))").first()[0] < 20_000 * 50 * 8 / 10
+        assert list(matrix.sum_blocks(lambda block: (block.sum(axis=1) == 1).sum())) == [20_000]
