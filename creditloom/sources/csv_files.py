@@ -12,6 +12,9 @@ from creditloom.sources.storage import Outputs
 COLUMNS_FILE = "_columns.json"
 SUBMISSION_SCHEMA = "id bigint, isDefault double"
 
+# A file with quoted line breaks cannot be split, so it has to be small enough for one task.
+FILE_ROWS = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -24,7 +27,8 @@ _DIALECT = {
 def write_csv_table(outputs: Outputs, name: str, frame: DataFrame) -> None:
     """Publish a table as CSV files with a header, and its column order and types beside them."""
     with outputs.publish(name) as version:
-        frame.write.options(**_DIALECT, quoteAll=True).csv((version / "rows").path)
+        writer = frame.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=FILE_ROWS)
+        writer.csv((version / "rows").path)
         version.write_bytes(COLUMNS_FILE, frame.schema.json().encode())
 
 
