@@ -158,6 +158,14 @@ def test_pooled_shares_are_trained_as_one(crossed, outputs, monkeypatch):
     assert pooled.steps == plain.steps and (pooled.arrays == plain.arrays).all()
 
 
+def test_the_shares_of_a_single_round_keep_all_cores_equally_busy(spark, crossed):
+    cores = spark.sparkContext.defaultParallelism
+    ((shares, tasks),) = training._deal(crossed, crossed.columns, 9 * cores + 1, rounds=1)
+    loads = to_pandas(shares.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert len(loads) == tasks == 2 * cores
+    assert loads.sum() == 9 * cores + 1 and loads.max() - loads.min() <= 1
+
+
 def test_past_epochs_stay_on_disk_and_are_scored_a_few_at_a_time(crossed, outputs, monkeypatch):
     schedule = replace(SCHEDULE, epochs=3)
     trained = TrainedClassifier.train(CLASSIFIER, crossed, ["a", "b"], schedule, outputs)
