@@ -16,6 +16,10 @@ PAIR_SCHEMA = "id bigint, neighbour_id bigint, distance double"
 _SCREENED_PAIRS = 1 << 20
 _MEASURED_PAIRS = 1 << 14
 
+# The vectors of so many pairs fit the processor's cache.
+_CACHED_PAIRS = 256
+_GROUPS_PER_KEPT = 16
+
 
 @dataclass(frozen=True)
 class Points:
@@ -97,7 +101,11 @@ class Closest:
         points, (rows, columns) = self.points, map(np.concatenate, zip(*passed))
         others = points.ids[rows] != hosts.ids[columns]
         rows, columns = rows[others], columns[others]
-        distances = np.sqrt(np.square(points.vectors[rows] - hosts.vectors[columns]).sum(axis=1))
+        distances = np.empty(len(rows))
+        for start in range(0, len(rows), _CACHED_PAIRS):
+            part = slice(start, start + _CACHED_PAIRS)
+            offsets = points.vectors[rows[part]] - hosts.vectors[columns[part]]
+            distances[part] = np.sqrt(np.square(offsets).sum(axis=1))
         known, new = (self.rows, self.ids, self.distances), (rows, hosts.ids[columns], distances)
         rows, ids, distances = map(np.concatenate, zip(known, new))
         order = np.lexsort((ids, distances, rows))
@@ -134,7 +142,18 @@ class _Screen:
             limits = np.square(self.radius[rows] / self.unit) - self.norms[rows] + margin
             passed = rough <= np.minimum(limits, 1e30).astype(np.float32)[:, None]
             if np.count_nonzero(passed) > 4 * keep * len(rows):
-                last_kept = np.partition(rough, keep - 1, axis=1)[:, keep - 1]
-                passed &= rough <= (last_kept + margin.astype(np.float32))[:, None]
+                passed &= rough <= (_kth_bound(rough, keep) + margin.astype(np.float32))[:, None]
             places, columns = np.divmod(np.flatnonzero(passed), len(hosts))
             yield rows[places], hosts.start + columns
+
+
+def _kth_bound(values: np.ndarray, k: int) -> np.ndarray:
+    """Per row, its k-th least value or a slightly later one, without ordering the whole row.
+
+    Among the minima of many groups of columns, the k-th least has k values at or below it.
+    """
+    groups = _GROUPS_PER_KEPT * k
+    if (size := values.shape[1] // groups) > 1:
+        grouped, rest = np.split(values, [size * groups], axis=1)
+        values = np.hstack([grouped.reshape(-1, size, groups).min(axis=1), rest])
+    return np.partition(values, k - 1, axis=1)[:, k - 1]

@@ -283,3 +283,19 @@ def test_a_balanced_table_is_left_alone_and_a_tiny_class_refused(spark):
     assert oversample(lopsided(spark, rare=1_500), seed=1).count() == 3_000
     with pytest.raises(ValueError, match="at least 6"):
         oversample(lopsided(spark, rare=5), seed=1)
+
+
+@pytest.mark.parametrize("cloud", [RNG.random((3_000, 6)), RNG.integers(0, 4, (3_000, 6)) / 3])
+def test_a_full_cell_is_searched_exactly_without_ordering_whole_rows(cloud, monkeypatch):
+    def measured_partition(values, *args, **options):
+        widths.append(values.shape[1])
+        return partition(values, *args, **options)
+
+    partition, widths, ids = np.partition, [], np.arange(len(cloud))
+    monkeypatch.setattr(np, "partition", measured_partition)
+    closest = point_blocks.Closest(point_blocks.Points(ids, np.full(len(ids), np.inf), cloud), 5)
+    closest.meet(closest.points)
+    assert max(widths) < len(cloud) / 10
+    for row in ids[::30]:
+        order = np.argsort(np.sqrt(np.square(cloud[row] - cloud).sum(axis=1)), kind="stable")
+        assert list(closest.ids[closest.rows == row]) == list(order[order != row][:5])
