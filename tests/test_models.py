@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditloom.models import adversarial_imputer, classifiers, training
@@ -11,6 +12,7 @@ from creditloom.models.classifiers import TrainedClassifier
 from creditloom.models.dense import DenseClassifier, DenseNet
 from creditloom.models.networks import read_networks
 from creditloom.models.training import Schedule
+from creditloom.operators.matrices import compressed
 from creditloom.sources.tables import Tables
 from tests.support import assert_same_rows, pairwise_auc, to_pandas
 
@@ -174,3 +176,23 @@ def test_past_epochs_stay_on_disk_and_are_scored_a_few_at_a_time(crossed, output
     at_once = trained.evaluate_epochs(crossed)
     monkeypatch.setattr(classifiers, "SNAPSHOT_BYTES", 2 * trained.history[0].parameters.nbytes)
     assert_same_rows(trained.evaluate_epochs(crossed), at_once)
+
+
+def test_stacked_copies_take_fewer_calls_and_learn_exactly_the_same(monkeypatch):
+    def trained():
+        calls.clear()
+        return training._train_shares(model, SCHEDULE, 10, start, [shares]), len(calls)
+
+    rng, model = np.random.default_rng(0), DenseClassifier(DenseNet((9, 16, 8, 1)), 5.0, 0.01, 0.01)
+    start = training.Checkpoint.start(model.initial(rng))
+    tables = (rng.random((rows, 10), np.float32).round() for rows in (500, 512, 530, 497))
+    blocks = (compressed(table).tobytes() for table in tables)
+    shares = pa.array([{"share_no": no, "block": block} for no, block in enumerate(blocks)])
+    calls, update = [], training.adam_update
+    monkeypatch.setattr(training, "adam_update", lambda *given: calls.append(1) or update(*given))
+    stacked, stacked_calls = trained()
+    assert stacked_calls == 31 + 1 + 1 + 3 + 1
+    monkeypatch.setattr(training, "STACKED_ROWS", 0)
+    single, single_calls = trained()
+    assert single_calls == 32 + 32 + 34 + 32
+    assert (stacked == single).all()
